@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortlens.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +27,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder with one subfolder of tables per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> Path:
+    """Realistic tables of about two thousand accounts."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    """Small tables in which most rows are awkward in some way."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return folder
 
 
 @pytest.fixture
