@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import french_date
 from cohortlens.functions.numbers import or_zero
-from cohortlens.functions.text import literal_pattern, matched_number
+from cohortlens.functions.text import as_number, literal_pattern, matched_number
 from cohortlens.settings import EXERCISE, FEMALE, MALE, PROBLEM, SITE, UNKNOWN
 
 # What marks a history label as a problem.
@@ -22,7 +21,7 @@ SIGNUP_DATE = r"\p{IsWhite_Space}*+([0-9]{1,2} [\p{L}\p{N}_]++ [0-9]{4})"
 
 def counter(text: Column) -> Column:
     """All digits of a profile counter as one number, so ``1 234`` is 1234; 0 if there is none that fits."""
-    return or_zero(F.regexp_replace(text, "[^0-9]+", "").try_cast("long"))
+    return or_zero(as_number(F.regexp_replace(text, "[^0-9]+", "")))
 
 
 def points_awarded(text: Column) -> Column:
@@ -54,12 +53,12 @@ def signup_gender(text: Column, site_name: str = SITE.name) -> Column:
     )
 
 
-def signup_date(text: Column, site_name: str = SITE.name) -> Column:
-    """The date in the sentence that decides ``signup_gender``; null if there is none or no such day."""
+def signup_date_text(text: Column, site_name: str = SITE.name) -> Column:
+    """The French date in the sentence that decides ``signup_gender``; empty if there is no such sentence."""
     feminine, masculine = (
         F.regexp_extract(text, _signup_sentence(gender, site_name), 1) for gender in (FEMALE, MALE)
     )
-    return french_date(F.when(feminine != "", feminine).otherwise(masculine))
+    return F.when(feminine != "", feminine).otherwise(masculine)
 
 
 def _signup_sentence(gender: str, site_name: str) -> str:

@@ -24,30 +24,23 @@ FRENCH_MONTHS = (
 # How exported member lines write the sign-up date.
 EXPORT_DATE_FORMAT = "MM/dd/yyyy"
 
-_FRENCH_DATE = r"(?U)\A\s*+(?:([0-9]++)\s++)?(\S++)\s++([0-9]++)\s*+\z"
+_FRENCH_DATE = r"(?U)\A\s*+(?:0*([0-9]{1,2})\s++)?(\S++)\s++0*+([1-9][0-9]{0,3})\s*+\z"
 _LEADING_DAY_MONTH_YY = r"(?sU)\A(?:\s*+([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}))?.*"
 _DATE_AND_CLOCK = r"(?s)\A(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([01][0-9]|2[0-3])h([0-5][0-9])\z)?.*"
 _THIRD_OF_THREE_PARTS = r"(?U)\A[^/]*+/[^/]*+/\s*+([+-]?[0-9]++)\s*+\z"
-_MONTH_DAY_YEAR = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
-
-
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date with these parts; null if there is no such day in the years 1 to 9999."""
-    known = year.between(1, 9999) & month.isNotNull() & day.isNotNull()
-    return F.when(known, F.concat_ws("-", F.lpad(year, 4, "0"), month, day).try_cast("date"))
+_MONTH_DAY_YEAR = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
 
 
 def french_date(text: Column) -> Column:
-    """Read ``3 août 2024``, or ``août 2024`` as the month's first day.
+    """Read ``3 août 2024``, or ``août 2024`` as the month's first day, in the years 1 to 9999.
 
     The month may have any case but needs its accents. Anything else, such as ``1er mai 2020``, is null.
     """
-    day, month, year = (F.regexp_extract(text, _FRENCH_DATE, group) for group in (1, 2, 3))
-    return calendar_date(
-        year=year.try_cast("int"),
-        month=F.array_position(F.lit(list(FRENCH_MONTHS)), F.lower(month)),
-        day=F.when(day == "", 1).otherwise(day.try_cast("int")),
-    )
+    day, month_name, year = (F.regexp_extract(text, _FRENCH_DATE, group) for group in (1, 2, 3))
+    numbers = F.map_from_arrays(F.lit(list(FRENCH_MONTHS)), F.sequence(F.lit(1), F.lit(12)))
+    month = F.try_element_at(numbers, F.lower(month_name)).cast("string")
+    dash = F.lit("-")
+    return F.concat(F.lpad(year, 4, "0"), dash, month, dash, F.regexp_replace(day, "^$", "1")).try_cast("date")
 
 
 def activity_date(text: Column) -> Column:
@@ -66,8 +59,8 @@ def activity_time(text: Column) -> Column:
 
 def export_date(text: Column) -> Column:
     """Read a real date written exactly ``MM/DD/YYYY``; null otherwise."""
-    month, day, year = (F.regexp_extract(text, _MONTH_DAY_YEAR, group).try_cast("int") for group in (1, 2, 3))
-    return calendar_date(year, month, day)
+    as_iso = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    return F.when(text.rlike(_MONTH_DAY_YEAR), as_iso.try_cast("date"))
 
 
 def export_year(text: Column) -> Column:

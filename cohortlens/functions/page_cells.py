@@ -4,7 +4,7 @@ This is the only step of extraction that runs in Python. It returns text as the
 filtering and deduplication stay with Spark.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from cohortlens.functions.markup import Page
+from cohortlens.functions.markup import KnownTags, Page
 from cohortlens.functions.text import WHITE_SPACE
 from cohortlens.schemas import INT, TEXT, table
 
@@ -49,8 +49,7 @@ def listing_cells(html: Column, country_id: Column) -> Column:
 
     @F.arrow_udf(LISTING_CELLS)
     def read_listings(pages: pa.Array, countries: pa.Array) -> pa.Array:
-        cells = (_listing(Page(page.as_py()), country.as_py()) for page, country in zip(pages, countries))
-        return pa.array(cells, arrow_type)
+        return pa.array(map(_listing, _each_page(pages), countries.to_pylist()), arrow_type)
 
     return read_listings(html, country_id)
 
@@ -61,11 +60,16 @@ def profile_cells(html: Column, with_history: bool = True) -> Column:
 
     @F.arrow_udf(PROFILE_CELLS)
     def read_profiles(pages: pa.Array) -> pa.Array:
-        return pa.array((_profile(Page(page.as_py()), with_history) for page in pages), arrow_type)
+        return pa.array((_profile(page, with_history) for page in _each_page(pages)), arrow_type)
 
     return read_profiles(html)
 
 
+def _each_page(batch: pa.Array) -> Iterator[Page]:
+    known_tags = KnownTags()
+    return (Page(html.as_py(), known_tags) for html in batch)
+
+
 def _listing(page: Page, country_id: int | None) -> dict:
     menus = page.having(page.find_all("select"), id=COUNTRY_SELECT_ID)
     option = next(page.having(page.find_under("option", menus), value=str(country_id)), None)
@@ -88,9 +92,8 @@ def _listed_accounts(page: Page) -> list[tuple[int, str, str]]:
 
 
 def _profile(page: Page, with_history: bool) -> dict:
-    blocks = {div: page.attributes(div).get("class", "").split() for div in page.find_all("div")}
-    signup = next((div for div, classes in blocks.items() if classes == SIGNUP_BLOCK_CLASSES.split()), None)
-    history_blocks = [div for div, classes in blocks.items() if HISTORY_BLOCK_CLASS in classes]
+    blocks = page.find_all("div")
+    signup = next((block for block in blocks if page.classes(block) == SIGNUP_BLOCK_CLASSES.split()), None)
     return {
         "name_raw": _first_text(page, page.having(page.find_all("span"), NAME_CLASS)),
         **{
@@ -98,11 +101,11 @@ def _profile(page: Page, with_history: bool) -> dict:
             for cell, (caption, tag, classes) in COUNTER_PLACES.items()
         },
         "evolution_text": None if signup is None else _tidy_text(page, signup),
-        "history": _history(page, history_blocks) if with_history else None,
+        "history": _history(page, page.having(blocks, HISTORY_BLOCK_CLASS)) if with_history else None,
     }
 
 
-def _history(page: Page, blocks: list[int]) -> list[tuple[str, str, str]]:
+def _history(page: Page, blocks: Iterable[int]) -> list[tuple[str, str, str]]:
     tables = page.having(page.find_under("table", blocks), HISTORY_TABLE_CLASSES)
     rows = (page.find_all("td", row) for row in page.find_under("tr", tables))
     return [

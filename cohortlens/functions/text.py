@@ -16,9 +16,15 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def as_number(digits: Column, kind: str = "long") -> Column:
+    """``digits`` as an integer; null if they are empty or do not fit ``kind``."""
+    # A cast that fails costs a JVM exception, so the common empty case is kept away from it.
+    return F.nullif(digits, F.lit("")).try_cast(kind)
+
+
 def matched_number(text: Column, pattern: str, kind: str = "long") -> Column:
     """The first group of ``pattern`` as an integer; null without a match or when it does not fit ``kind``."""
-    return F.regexp_extract(text, pattern, 1).try_cast(kind)
+    return as_number(F.regexp_extract(text, pattern, 1), kind)
 
 
 def literal_pattern(text: str) -> str:

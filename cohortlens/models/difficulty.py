@@ -14,8 +14,11 @@ from cohortlens.operators.ranking import value_counts
 from cohortlens.operators.tasks import solved_problems
 from cohortlens.sources.scratch import materialize
 
-TOLERANCE = 1e-8
-MAX_STEPS = 10_000
+TOLERANCE = 1e-6
+MAX_STEPS = 500
+
+# The curvature changes little over a step this short, so every step improves the fit.
+MAX_STEP_LENGTH = 0.5
 
 
 def problem_difficulty(raw_activity: DataFrame) -> DataFrame:
@@ -31,31 +34,27 @@ def problem_difficulty(raw_activity: DataFrame) -> DataFrame:
     return problems.join(levels, "solvers").select("problem", "solvers", "difficulty")
 
 
-def fit_difficulties(
-    solved: np.ndarray, accounts: np.ndarray, solvers: np.ndarray, problems: np.ndarray
-) -> np.ndarray:
-    """The difficulty for each number of ``solvers``, by Newton steps on abilities and difficulties in turn.
+def fit_difficulties(solved: np.ndarray, accounts: np.ndarray, solvers: np.ndarray, problems: np.ndarray) -> np.ndarray:
+    """The difficulty for each number of ``solvers``, by Newton's method on all abilities and difficulties.
 
     ``accounts[i]`` accounts solved ``solved[i]`` problems, and ``problems[j]`` problems have ``solvers[j]``.
     """
-    ability, difficulty = np.zeros(len(solved)), np.zeros(len(solvers))
-    if not len(solvers):
-        return difficulty
+    levels = np.zeros(len(solved) + len(solvers))
     for _ in range(MAX_STEPS):
-        ability_step = _newton_step(ability, difficulty, problems, solved)
-        ability += ability_step
-        difficulty_step = -_newton_step(-difficulty, -ability, accounts, solvers)
-        difficulty += difficulty_step
-        # Shifting both scales leaves every probability as it is, so the best shift is known outright.
-        shift = (accounts @ ability + problems @ difficulty) / (accounts.sum() + problems.sum())
-        ability -= shift
-        difficulty -= shift
-        if max(np.abs(ability_step).max(), np.abs(difficulty_step).max(), abs(shift)) < TOLERANCE:
+        ability, difficulty = np.split(levels, [len(solved)])
+        chance = 1 / (1 + np.exp(difficulty[None, :] - ability[:, None]))
+        variance = chance * (1 - chance)
+        # At the optimum, each level equals the gap between what was observed and what the model expects.
+        gaps = np.concatenate([solved - chance @ problems, accounts @ chance - solvers]) - levels
+        curvature = np.block(
+            [
+                [np.diag(variance @ problems + 1), -variance * problems],
+                [-variance.T * accounts, np.diag(accounts @ variance + 1)],
+            ]
+        )
+        step = np.linalg.solve(curvature, gaps)
+        length = np.abs(step).max(initial=0)
+        if length < TOLERANCE:
             return difficulty
+        levels = levels + step * min(1, MAX_STEP_LENGTH / length)
     raise RuntimeError(f"The difficulties did not converge in {MAX_STEPS} steps.")
-
-
-def _newton_step(own: np.ndarray, other: np.ndarray, others: np.ndarray, observed: np.ndarray) -> np.ndarray:
-    """Move each ``own`` level towards where it beats ``others[j]`` of level ``other[j]`` ``observed`` times."""
-    chance = 1 / (1 + np.exp(other[None, :] - own[:, None]))
-    return np.clip((observed - chance @ others - own) / ((chance * (1 - chance)) @ others + 1), -1, 1)

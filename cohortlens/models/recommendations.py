@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType
 
 from cohortlens.operators.cooccurrence import (
@@ -127,6 +128,8 @@ def _fit(matrix: SolvedMatrix) -> DataFrame:
 
 def _best_in_block(accounts: pa.Table, model: pa.Table, width: int, count: int) -> pa.Table:
     """The ``count`` best unsolved slots of one block, for each account and method."""
+    if not accounts or not model:
+        return to_arrow_schema(_CANDIDATES).empty_table()
     weights = np.frombuffer(model["weights"][0].as_py(), np.float32).reshape(width, width)
     solvers = np.frombuffer(model["solvers"][0].as_py())
     solved = dense_rows(accounts["slots"].combine_chunks(), width)
@@ -144,5 +147,5 @@ def _best_in_block(accounts: pa.Table, model: pa.Table, width: int, count: int)
     return pa.concat_tables(picks)
 
 
-def _each_number_below(limit: int):
+def _each_number_below(limit: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(limit - 1)))

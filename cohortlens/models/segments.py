@@ -21,15 +21,16 @@ def member_segments(activity: DataFrame, segments: int = 5, seed: int = 0) -> Da
     per_day = tally(activity, "link", "event_date")
     per_account = per_day.groupBy("link").agg(*solve_totals(per_day), F.count("event_date").alias("active_days"))
     totals = materialize(per_account, "account-totals")
-    # Most accounts are small and alike, so each distinct profile is clustered once, with a weight.
-    distinct = totals.groupBy(*MEASURES).agg(F.count("*").alias("accounts"))
     coordinates = _standardised(totals)
-    profiles = materialize(distinct.withColumn("position", F.array(*coordinates)), "profiles")
-    if profiles.isEmpty():
+    # Most accounts are small and alike, so each distinct position is clustered once, with a weight.
+    weighted = totals.groupBy(F.array(*coordinates).alias("position")).agg(F.count("*").alias("accounts"))
+    positions = materialize(weighted, "positions")
+    clusters = min(segments, positions.count())
+    if clusters < 2:
         return totals.withColumn("segment", F.lit(1))
 
-    learner = KMeans(k=segments, weightCol="accounts", initSteps=segments, tol=0.01, maxIter=100, seed=seed)
-    model = learner.fit(profiles.select(array_to_vector(F.col("position")).alias("features"), "accounts"))
+    learner = KMeans(k=clusters, weightCol="accounts", initSteps=clusters - 1, tol=0.01, maxIter=100, seed=seed)
+    model = learner.fit(positions.select(array_to_vector(F.col("position")).alias("features"), "accounts"))
     cluster = _nearest(coordinates, model.clusterCenters())
     by_points = totals.groupBy(cluster.alias("cluster")).agg(F.avg("points").alias("mean")).collect()
     rising = [row["cluster"] for row in sorted(by_points, key=lambda row: (row["mean"], row["cluster"]))]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import cells
-from cohortlens.functions.dates import activity_date
+from cohortlens.functions.dates import activity_date, french_date
 from cohortlens.functions.text import strip
 from cohortlens.functions.urls import absolute_link
 from cohortlens.operators.ranking import first_per_key, last_per_key
@@ -27,12 +27,13 @@ def profile_name(fallback: Column) -> Column:
 
 def type_profiles(raw_profiles: DataFrame, site: Site = SITE) -> DataFrame:
     """Add the three counters, ``signup_date`` and ``gender`` to raw profile cells."""
-    return raw_profiles.withColumns(
+    signup_text = cells.signup_date_text(F.col("evolution_text"), site.name)
+    return raw_profiles.withColumn("signup_date", signup_text).withColumns(
         {
             "score": cells.counter(F.col("score_raw")),
             "exercises_completed": cells.counter(F.col("exercises_raw")),
             "problems_solved": cells.counter(F.col("problems_raw")),
-            "signup_date": cells.signup_date(F.col("evolution_text"), site.name),
+            "signup_date": french_date(F.col("signup_date")),
             "gender": cells.signup_gender(F.col("evolution_text"), site.name),
         }
     )
@@ -48,27 +49,24 @@ def clean_members(raw_profiles: DataFrame, site: Site = SITE) -> DataFrame:
 
 
 def type_activity(raw_activity: DataFrame) -> DataFrame:
-    """Add ``event_date``, ``year``, ``points`` and ``event_type`` to raw history cells. No row is dropped."""
+    """Add the typed columns of activity, and ``label_key``, to raw history cells. No row is dropped."""
     return raw_activity.withColumn("event_date", activity_date(F.col("date_raw"))).withColumns(
         {
             "year": F.year("event_date"),
             "points": cells.points_awarded(F.col("points_raw")),
             "event_type": cells.activity_type(F.col("label")),
+            "label_key": cells.label_key(F.col("label")),
         }
     )
 
 
-def dated_solves(raw_activity: DataFrame) -> DataFrame:
-    """The typed history rows that have a date, with all columns of ``SOLVE_KEY``. Repeats are still there."""
-    dated = type_activity(raw_activity).where(F.col("event_date").isNotNull())
-    return dated.withColumn("label_key", cells.label_key(F.col("label")))
-
-
 def dedup_activity(raw_activity: DataFrame, columns: Sequence[str] = tuple(ACTIVITY.names)) -> DataFrame:
     """Each dated solve once, as first seen: ``fetch_id``, ``row_pos`` and the typed or raw ``columns``.
 
     Solves that differ only in time of day or label both stay, so the result may hold identical rows.
     """
     first_seen = ("fetch_id", "row_pos")
-    solves = dated_solves(raw_activity).select(*dict.fromkeys([*SOLVE_KEY, *first_seen, *columns]))
-    return first_per_key(solves, SOLVE_KEY, first_seen).select(*first_seen, *columns)
+    needed = dict.fromkeys([*SOLVE_KEY, *first_seen, "event_date", *columns])
+    solves = first_per_key(type_activity(raw_activity).select(*needed), SOLVE_KEY, first_seen)
+    # Filtering any earlier would make Spark parse every date twice, to save shuffling a few undated rows.
+    return solves.where(F.col("event_date").isNotNull()).select(*first_seen, *columns)

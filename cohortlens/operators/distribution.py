@@ -30,8 +30,8 @@ def member_year_roster(
     by: Sequence[str] = BY_COUNTRY,
 ) -> DataFrame:
     """One row per dated member and year in range, from the sign-up year on."""
-    roster = _each_year_since_signup(dated_accounts(members, *by, "name"), first_year, last_year)
-    return roster.select("link", "year", *by, "name")
+    years = F.explode(F.sequence("year", F.lit(last_year))).alias("year")
+    return _first_roster_years(members, first_year, last_year, by).select("link", years, *by, "name")
 
 
 def member_running_points(
@@ -46,22 +46,28 @@ def member_running_points(
     Points from before ``first_year`` or the sign-up carry in. As on the leaderboards, rows without a name
     or year do not count.
     """
-    # One entry per year keeps each account's list short, and the join at one row per account.
     gains = (
         activity.where(F.col("name").isNotNull() & (F.col("year") <= last_year))
         .groupBy("link", "year")
         .agg(F.sum("points").alias("points"))
-        .groupBy("link")
-        .agg(F.collect_list(F.struct("year", "points")).alias("gains"))
     )
-    with_gains = dated_accounts(members, *by, "name").join(gains, "link", "left")
-    earned = F.aggregate(
-        "gains",
-        F.lit(0).cast("long"),
-        lambda total, gain: total + or_zero(F.when(gain["year"] <= F.col("year"), gain["points"])),
+    joins = _first_roster_years(members, first_year, last_year, by)
+    # An account's story has a row per year with points and one for joining the roster. From that one on, each
+    # row's total holds until the year of the next.
+    story = gains.unionByName(
+        joins.select("link", "year", F.struct(*by, "name").alias("member")), allowMissingColumns=True
     )
-    roster = _each_year_since_signup(with_gains, first_year, last_year)
-    return roster.select("link", "year", *by, "name", or_zero(earned).alias(TOTAL))
+    in_order = Window.partitionBy("link").orderBy("year")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = story.withColumns(
+        {
+            "member": F.last("member", ignorenulls=True).over(so_far),
+            TOTAL: or_zero(F.sum("points").over(so_far)),
+            "until": F.lead("year", 1, last_year + 1).over(in_order) - 1,
+        }
+    )
+    lasting = spans.where(F.col("member").isNotNull() & (F.col("year") <= F.col("until")))
+    return lasting.select("link", F.explode(F.sequence("year", "until")).alias("year"), "member.*", TOTAL)
 
 
 def box_plot(running: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
@@ -145,9 +151,9 @@ def points_concentration(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) ->
     )
 
 
-def _each_year_since_signup(dated: DataFrame, first_year: int | None, last_year: int) -> DataFrame:
+def _first_roster_years(members: DataFrame, first_year: int | None, last_year: int, by: Sequence[str]) -> DataFrame:
     start = F.col("signup_year") if first_year is None else F.greatest("signup_year", F.lit(first_year))
-    return dated.where(start <= last_year).withColumn("year", F.explode(F.sequence(start, F.lit(last_year))))
+    return dated_accounts(members, *by, "name").withColumn("year", start).where(F.col("year") <= last_year)
 
 
 def _outlier_side(value: Column) -> Column:

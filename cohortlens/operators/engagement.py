@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import activity_time, minute_number
 from cohortlens.functions.numbers import or_zero
 from cohortlens.operators.accounts import accounts, dated_accounts
-from cohortlens.operators.cleaning import SOLVE_KEY, dated_solves
+from cohortlens.operators.cleaning import SOLVE_KEY, type_activity
 from cohortlens.operators.timeline import add_up, fill_gaps, running_totals
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR
 
@@ -177,7 +177,7 @@ def solve_sessions(raw_activity: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
     """
     time = activity_time(F.col("date_raw"))
     solves = (
-        dated_solves(raw_activity)
+        type_activity(raw_activity)
         .select(*SOLVE_KEY)
         .distinct()
         .withColumns({"session_start": time, "session_end": time, "solves": F.lit(1)})

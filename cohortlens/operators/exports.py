@@ -15,7 +15,7 @@ from cohortlens.sources.scratch import materialize
 _WHOLE_NUMBER = r"\A *+([0-9]{1,18}) *+\z"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with the ``reason`` to reject it, or else with its values in the struct ``typed``.
 
     The reason is the first of ``link``, ``counter``, ``date`` and ``gender`` that is malformed, or

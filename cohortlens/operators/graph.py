@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero
-from cohortlens.operators.joins import lookup, salted_join
+from cohortlens.operators.joins import salted_join
 from cohortlens.sources.scratch import materialize
 
 # PageRank writes its scores out after this many iterations, which bounds both plan depth and lost work.
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star around its lowest node, which
     takes O(log² n) iterations even for a long chain (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014). Each task also contracts the edges it holds, which saves most of those iterations.
+    Beyond", 2014). Each task also flattens the edges it holds, which saves most of those iterations.
     """
-    links = _contract(edges.toDF("node", "parent").distinct())
+    links = _flatten(edges.toDF("node", "parent").distinct())
     while not _is_forest_of_stars(links):
-        links = _contract(_small_star(_contract(_large_star(links))))
+        links = _flatten(_small_star(_flatten(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -55,16 +55,15 @@ def _transitions(nodes: DataFrame, edges: DataFrame, node_count: int) -> DataFra
     what a target gets of a score that is spread evenly.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    along_edges = lookup(edges, out_weights, ["source"]).select(
+    along_edges = edges.join(out_weights, "source").select(
         "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
     )
     evenly = nodes.select(F.col("node").alias("target"), F.lit(1 / node_count).alias("share"))
     passed = along_edges.unionByName(evenly, allowMissingColumns=True)
-    senders = out_weights.select(F.col("source").alias("target"))
     to_dead_ends = (
-        lookup(passed, senders.withColumn("sends", F.lit(True)), ["target"])
+        passed.join(out_weights.toDF("target", "out_weight"), "target", "left")
         .groupBy("source")
-        .agg(or_zero(F.sum(F.when(F.col("sends").isNull(), F.col("share")))).alias("share"))
+        .agg(or_zero(F.sum(F.when(F.col("out_weight").isNull(), F.col("share")))).alias("share"))
     )
     even_share = F.when(F.col("source").isNull(), F.col("share")).otherwise(0.0)
     return passed.unionByName(to_dead_ends, allowMissingColumns=True).withColumn("even_share", even_share)
@@ -89,7 +88,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return claims.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _flatten(links: DataFrame) -> DataFrame:
     """Within each task, point every node, the lowest included, at the lowest one it is connected to."""
     return materialize(links.mapInArrow(_union_find, links.schema).distinct(), "components")
 

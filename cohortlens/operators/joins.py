@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions.numbers import or_zero
 
@@ -36,9 +37,13 @@ def lookup(
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of flat columns: 16 bytes per value plus the length of its texts."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(16 * len(rows.columns)).cast("long"))
+    """A table's size in memory: 16 bytes per value, plus the length of each text or nested value."""
+    lengths = [
+        or_zero(F.octet_length(F.col(field.name).cast("string")))
+        for field in rows.schema
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType))
+    ]
+    row_bytes = sum(lengths, F.lit(16 * len(rows.columns)).cast("long"))
     return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 

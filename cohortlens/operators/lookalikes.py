@@ -13,8 +13,8 @@ from cohortlens.operators.joins import lookup, salted_join
 from cohortlens.operators.tasks import labelled
 from cohortlens.sources.scratch import materialize
 
-# A pair is proposed if any band agrees: for 99.8% of pairs of similarity 0.8, and 0.5% of those of 0.2.
-BANDS = 16
+# A pair is proposed if any band agrees: for 99.1% of pairs of similarity 0.8, 99.9% at 0.85 and 0.4% at 0.2.
+BANDS = 12
 HASHES_PER_BAND = 5
 
 # The work in a bucket grows with its square, so buckets are split over tasks long before they are large.
@@ -26,8 +26,8 @@ def lookalike_accounts(raw_activity: DataFrame, threshold: float = 0.8, min_solv
 
     The bands are tuned for thresholds of 0.8 and above; lower ones miss more pairs.
     """
-    dated = labelled(raw_activity).select("link", activity_date(F.col("date_raw")).alias("day"), "label")
-    records = materialize(dated.where(F.col("day").isNotNull()).distinct(), "records")
+    solves = labelled(raw_activity).select("link", activity_date(F.col("date_raw")).alias("day"), "label")
+    records = materialize(solves.distinct(), "records").where(F.col("day").isNotNull())
     signed = materialize(_signatures(records).where(F.col("size") >= min_solves), "signatures")
     originals = materialize(
         signed.groupBy("fingerprint", "size", "bands").agg(F.min("link").alias("link"), F.count("*").alias("twins")),

@@ -37,20 +37,15 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column])
     A sort cuts large groups into consecutive slices. Each slice numbers its own rows, and adds the sizes of
     the slices before it.
     """
-    in_order = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        ),
-        "sorted",
-    )
-    slices = in_order.groupBy(*groups, "_slice").agg(
-        F.count("*").alias("_rows"), F.min("_position").alias("_start")
-    )
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    in_order = materialize(rows.orderBy(*groups, *order).withColumns(places), "sorted")
+    slices = in_order.groupBy(*groups, "_slice").agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
     before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_rows")
-    shifts = slices.select(*groups, "_slice", (before + 1 - F.col("_start")).alias("_shift"))
-    return lookup(in_order, shifts, [*groups, "_slice"]).select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias("rank")
-    )
+    # As one struct, the key also matches where a group column is null.
+    key = F.struct(*groups, "_slice")
+    shifts = slices.select(key.alias("_key"), (before + 1 - F.col("_start")).alias("_shift"))
+    shifted = lookup(in_order.withColumn("_key", key), shifts, ["_key"])
+    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias("rank"))
 
 
 def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Estimates from small mergeable summaries, for when an exact answer would shuffle every account."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cohortlens.operators.distribution import TOTAL
-from cohortlens.schemas import INT, LONG, TEXT, table
+from cohortlens.schemas import INT, LONG, table
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -18,8 +17,8 @@ SKETCH_PRECISION = 14
 
 ACTIVE_SKETCHES = table(country_id=LONG, year=INT, solves=LONG, accounts_sketch=BinaryType())
 
-# A row without a link holds all the rows of its country that were too scattered to be worth keeping apart.
-_FREQUENT_LINKS = table(country_id=LONG, link=TEXT, rows=LONG)
+# A frequent-items sketch of m counters miscounts by at most 3.5/m of its rows.
+COUNTERS_PER_ERROR = 3.5
 
 
 def approx_points_distribution(
@@ -57,36 +56,18 @@ def approx_active_members(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_accounts(activity: DataFrame, share: float = 0.02, error: float = 0.005) -> DataFrame:
-    """The links that hold ``share`` of their country's rows, found in one pass with a tiny shuffle.
+def approx_heavy_accounts(activity: DataFrame, share: float = 0.02, error: float = 0.0025) -> DataFrame:
+    """The links that hold ``share`` of their country's rows, from one frequent-items sketch per country.
 
-    Each task passes on only the links above ``error`` of its own rows of a country, at most 1/``error`` of
-    them. An estimate is thus low by at most ``error`` of the country's rows: every link with ``share``
-    appears, and none below ``share - error``.
+    An estimate is off by at most ``error`` of the country's rows. Every link that has ``share`` appears,
+    and none that falls short of it by more than twice ``error``.
     """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = [_rows_per(pa.table(batch), "country_id", "link") for batch in batches]
-        if counted:
-            yield from _pool_rare_links(_rows_per(pa.concat_tables(counted), "country_id", "link"), error)
-
-    summaries = activity.select("country_id", "link", F.lit(1).alias("rows")).mapInArrow(summarise, _FREQUENT_LINKS)
+    lowest_share = share - error
+    candidates, counters = math.ceil(1 / (lowest_share - error)), math.ceil(COUNTERS_PER_ERROR / error)
+    frequent = F.call_function("approx_top_k", F.col("link"), F.lit(candidates), F.lit(counters))
     return (
-        summaries.groupBy("country_id", "link")
-        .agg(F.sum("rows").alias("estimated_rows"))
-        .withColumn("country_rows", F.sum("estimated_rows").over(Window.partitionBy("country_id")))
-        .where(F.col("link").isNotNull() & (F.col("estimated_rows") >= (share - error) * F.col("country_rows")))
+        activity.groupBy("country_id")
+        .agg(F.count("*").alias("country_rows"), frequent.alias("frequent"))
+        .select("country_id", F.inline("frequent").alias("link", "estimated_rows"), "country_rows")
+        .where(F.col("estimated_rows") >= lowest_share * F.col("country_rows"))
     )
-
-
-def _rows_per(counts: pa.Table, *keys: str) -> pa.Table:
-    summed = counts.group_by(list(keys), use_threads=False).aggregate([("rows", "sum")])
-    return summed.select([*keys, "rows_sum"]).rename_columns([*keys, "rows"])
-
-
-def _pool_rare_links(counts: pa.Table, error: float) -> list[pa.RecordBatch]:
-    totals = _rows_per(counts, "country_id")
-    country_rows = totals["rows"].take(pc.index_in(counts["country_id"], totals["country_id"]))
-    frequent = pc.greater(counts["rows"], pc.multiply(country_rows, error))
-    pooled = counts.set_column(1, "link", pc.if_else(frequent, counts["link"], None))
-    return _rows_per(pooled, "country_id", "link").to_batches()

@@ -73,14 +73,28 @@ def problem_pairs(raw_activity: DataFrame, tasks_per_block: int = TASKS_PER_BLOC
 
 
 def task_steps(raw_activity: DataFrame) -> DataFrame:
-    """Edges from each task to one solved directly after it; ``weight`` counts the accounts that did so."""
-    rows = labelled(raw_activity).select("fetch_id", "row_pos", "link", "label").distinct()
-    # Neighbours are joined on their position, which no page can make a hot key. Pages list newest first.
-    later = rows.withColumnRenamed("label", "target")
-    earlier = rows.select("fetch_id", (F.col("row_pos") - 1).alias("row_pos"), F.col("label").alias("source"))
+    """How many accounts (``weight``) solved each ``target`` task directly after each ``source`` task.
+
+    ``source`` is null where no task came directly before, so every task occurs as a target.
+    """
+    # Pages list the newest solve first: a row is the target of its own step and the source of the step above.
+    # Grouping the two halves by position needs no window over a page, however long it is.
+    unknown = F.lit(None).cast("string")
+    halves = F.array(
+        F.struct("row_pos", unknown.alias("source"), F.col("label").alias("target"), "link"),
+        F.struct(
+            (F.col("row_pos") - 1).alias("row_pos"),
+            F.col("label").alias("source"),
+            unknown.alias("target"),
+            unknown.alias("link"),
+        ),
+    )
     return (
-        later.join(earlier, ["fetch_id", "row_pos"])
-        .where(F.col("source") != F.col("target"))
+        labelled(raw_activity)
+        .select("fetch_id", F.inline(halves))
+        .groupBy("fetch_id", "row_pos")
+        .agg(*(F.any_value(part, True).alias(part) for part in ("source", "target", "link")))
+        .where(F.col("target").isNotNull())
         .groupBy("source", "target")
         .agg(F.count_distinct("link").alias("weight"))
     )
@@ -88,8 +102,10 @@ def task_steps(raw_activity: DataFrame) -> DataFrame:
 
 def task_path_rank(raw_activity: DataFrame, iterations: int = 20) -> DataFrame:
     """How central each task is on members' paths: its PageRank over ``task_steps``, and the steps into it."""
-    tasks = materialize(labelled(raw_activity).select(F.col("label").alias("node")).distinct(), "tasks")
     steps = materialize(task_steps(raw_activity), "task-steps")
-    incoming = steps.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    ranked = page_rank(tasks, steps, iterations).join(incoming, "node", "left")
-    return ranked.select(F.col("node").alias("label"), "score", or_zero("in_weight").alias("in_weight"))
+    leads_on = F.col("source") != F.col("target")
+    tasks = steps.groupBy(F.col("target").alias("node")).agg(
+        or_zero(F.sum(F.when(leads_on, F.col("weight")))).alias("in_weight")
+    )
+    ranked = page_rank(tasks, steps.where(leads_on), iterations).join(tasks, "node")
+    return ranked.select(F.col("node").alias("label"), "score", "in_weight")

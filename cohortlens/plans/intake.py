@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.exports import judge_lines
+from cohortlens.operators.exports import check_lines
 from cohortlens.operators.quality import offending_rows, violation_counts
 from cohortlens.schemas import ACTIVITY, MEMBERS, require_schema
 from cohortlens.settings import AS_OF_YEAR, SITE, Site
@@ -23,10 +23,10 @@ def import_member_exports(lines: DataFrame, import_dir: str) -> tuple[DataFrame,
     is in exactly one.
     """
     spark = lines.sparkSession
-    judged = materialize(judge_lines(lines), "judged-lines")
+    checked = materialize(check_lines(lines), "checked-lines")
     outcomes = {
-        "accepted": judged.where(F.col("reason").isNull()).select(*LINE_COLUMNS, "typed.*"),
-        "quarantine": judged.where(F.col("reason").isNotNull()).drop("typed"),
+        "accepted": checked.where(F.col("reason").isNull()).select(*LINE_COLUMNS, "typed.*"),
+        "quarantine": checked.where(F.col("reason").isNotNull()).drop("typed"),
     }
     with new_version(spark, import_dir) as folder:
         for name, rows in outcomes.items():

@@ -7,9 +7,11 @@ part of the table's schema.
 
 import posixpath
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.accounts import account_years
 from cohortlens.operators.cleaning import clean_members, dedup_activity
 from cohortlens.operators.merging import merge_rows, replace_histories
 from cohortlens.operators.metrics import yearly_metrics
@@ -77,3 +79,24 @@ def refresh_yearly_metrics(
     """Restate the metrics and drop years that no longer exist. Returns the rows with their ``action``."""
     current = yearly_metrics(members, activity, as_of_year=as_of_year)
     return publish(merge_rows(table.read(), current, ["country_id", "year"], keep_unmatched=False), table.root)
+
+
+def restate_yearly_metrics(
+    table: StoredTable,
+    members: DataFrame,
+    activity: DataFrame,
+    raw_profiles: DataFrame,
+    raw_activity: DataFrame,
+    site: Site = SITE,
+    as_of_year: int = AS_OF_YEAR,
+) -> DataFrame:
+    """``refresh_yearly_metrics`` for a re-crawl, without rewriting the saved ``members`` and ``activity``.
+
+    Histories are swapped as yearly tallies instead of solve by solve. A table that does not exist yet starts
+    as the metrics before the re-crawl.
+    """
+    tallies = (account_years(solves) for solves in (activity, dedup_activity(raw_activity)))
+    saved, recrawled = run_together(table.spark, [partial(materialize, tally, "account-years") for tally in tallies])
+    table.create(yearly_metrics(members, saved, as_of_year=as_of_year))
+    merged = merge_rows(members.distinct(), clean_members(raw_profiles, site), ["link"], keep_unmatched=True)
+    return refresh_yearly_metrics(table, merged, replace_histories(saved, recrawled), as_of_year)

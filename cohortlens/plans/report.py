@@ -15,8 +15,7 @@ from cohortlens.plans.extraction import extract, report_failed_countries
 from cohortlens.schemas import ACTIVITY, FLOWS, MEMBERS, STOCKS
 from cohortlens.settings import AS_OF_YEAR, FEMALE, LAST_COMPLETE_YEAR, MALE, SITE, Site
 from cohortlens.sources.scratch import materialize
-from cohortlens.sources.snapshot import load_snapshot, read_snapshot_tables, write_snapshot_tables
-from cohortlens.sources.versions import new_version
+from cohortlens.sources.snapshot import load_snapshot, save_snapshot
 
 Report = dict[str, DataFrame]
 
@@ -30,13 +29,21 @@ def report_from_pages(
 ) -> Report:
     """Build the full report of one country or of all from stored pages, saving its data as a snapshot.
 
-    Beyond ``complete_report``, it lists the ``failed_countries`` and holds the ``page_layout_audit``.
+    Beyond ``complete_report``, it tells how the crawl went: ``summary``, ``failed_countries`` and
+    ``page_layout_audit``.
     """
+    spark = fetches.sparkSession
     failed = report_failed_countries(fetches, country_id, site)
     extraction = extract(fetches, country_id, site)
-    data = build_snapshot(extraction.members(), extraction.activity(), snapshot_dir, extraction.sizes, as_of_year)
-    report = complete_report(data, as_of_year - 1, site)
-    return {**report, "failed_countries": failed, "page_layout_audit": extraction.layout_audit()}
+    members, activity = extraction.stored_tables()
+    data = report_data(members, activity, extraction.sizes, as_of_year)
+    save_snapshot(spark, data, snapshot_dir)
+    return {
+        **complete_report(data | load_snapshot(spark, snapshot_dir), as_of_year - 1, site),
+        "summary": report_summary(members, activity, extraction.sizes, as_of_year),
+        "failed_countries": failed,
+        "page_layout_audit": extraction.layout_audit(),
+    }
 
 
 def report_from_snapshot(
@@ -54,41 +61,27 @@ def report_from_snapshot(
     return {name: rows.where(F.col("country_id") == country_id) for name, rows in report.items()}
 
 
-def build_snapshot(
-    members: DataFrame,
-    activity: DataFrame,
-    snapshot_dir: str,
-    sizes: DataFrame | None = None,
-    as_of_year: int = AS_OF_YEAR,
+def report_data(
+    members: DataFrame, activity: DataFrame, sizes: DataFrame | None = None, as_of_year: int = AS_OF_YEAR
 ) -> Report:
-    """Save members, activity and their yearly tables as one snapshot, and return its tables.
+    """The tables of a snapshot. ``sizes``, from ``directory_size``, adds its two figures to the scalars.
 
-    The two inputs are computed once: the yearly tables are derived from the files just written.
+    Activity is read once, into ``account_years``, from which every derived table follows.
     """
-    spark = members.sparkSession
-    with new_version(spark, snapshot_dir) as folder:
-        inputs = {"members": members.select(*MEMBERS.names).distinct(), "activity": activity.select(*ACTIVITY.names)}
-        write_snapshot_tables(spark, inputs, folder)
-        saved = read_snapshot_tables(spark, folder)
-        write_snapshot_tables(spark, yearly_tables(saved["members"], saved["activity"], sizes, as_of_year), folder)
-    return read_snapshot_tables(spark, folder)
-
-
-def yearly_tables(
-    members: DataFrame, activity: DataFrame, sizes: DataFrame | None = None, as_of_year: int = AS_OF_YEAR
-) -> Report:
-    """The four derived tables of a snapshot and its scalars, all from one pass over activity."""
-    tally = materialize(account_years(activity), "account-years")
+    tally = _stored_account_years(activity)
     yearly = metrics.yearly_metrics(members, tally, as_of_year=as_of_year)
     scalars = yearly.groupBy("country_id").agg(F.min("year").alias("first_year"))
     if sizes is not None:
         scalars = scalars.join(sizes.select("country_id", "country_count", "num_pages"), "country_id", "full")
     return {
+        "activity": activity.select(*ACTIVITY.names),
+        "members": members.select(*MEMBERS.names).distinct(),
         "yearly_metrics": yearly,
         "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, tally),
         "top_member": leaderboards.top_member(tally),
         "top_member_by_gender": leaderboards.top_member_by_gender(members, tally),
         "scalars": scalars,
+        "account_years": tally,
     }
 
 
@@ -98,21 +91,20 @@ def complete_report(
     """The snapshot tables ``data`` as they are, plus podiums, a summary and chart data up to ``last_year``.
 
     ``charts`` holds the 15 published charts, and the four ``overview_*`` tables the all-in-one views.
-    Nothing is computed until a table is used.
     """
-    members, activity = data["members"], data["activity"]
+    members = data["members"]
+    tally = data["account_years"] if "account_years" in data else _stored_account_years(data["activity"])
     yearly, by_gender = data["yearly_metrics"], data["yearly_metrics_by_gender"]
-    best_by_gender = leaderboards.top_n_by_gender(members, activity)
+    best_by_gender = leaderboards.top_n_by_gender(members, tally)
     gender_podium = leaderboards.podium_by_gender(best_by_gender)
     podium_points = leaderboards.podium_points(best_by_gender, last_year=last_year)
-    running = distribution.member_running_points(members, activity, last_year=last_year)
+    running = distribution.member_running_points(members, tally, last_year=last_year)
     boxes = distribution.box_plot(running)
     return {
         **data,
-        "podium": leaderboards.podium(leaderboards.top_n(activity)),
+        "podium": leaderboards.podium(leaderboards.top_n(tally)),
         "podium_by_gender": gender_podium,
         "podium_side_by_side": leaderboards.podium_side_by_side(gender_podium),
-        "summary": report_summary(members, activity, data["scalars"].drop("first_year"), last_year + 1),
         "charts": series.chart_data(yearly, by_gender, podium_points, boxes, last_year, points_cap=site.points_cap),
         "points_outliers": distribution.points_outliers(running, boxes),
         "overview_stocks": series.metric_series(yearly, STOCKS, last_year=last_year),
@@ -157,3 +149,7 @@ def yearly_overview(report: Mapping[str, DataFrame]) -> DataFrame:
         .join(leaders, keys, "left")
         .join(report["scalars"].drop("first_year"), "country_id", "left")
     )
+
+
+def _stored_account_years(activity: DataFrame) -> DataFrame:
+    return materialize(account_years(activity), "account-years")

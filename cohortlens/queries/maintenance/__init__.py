@@ -6,7 +6,7 @@ from cohortlens.operators import exports
 from cohortlens.plans import intake, refresh
 from cohortlens.sources.scratch import new_folder
 from cohortlens.sources.stored_table import publish
-from cohortlens.sources.tables import read_community, read_table, read_tables
+from cohortlens.sources.tables import read_table, read_tables
 
 
 def members_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,10 +24,9 @@ def activity_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def yearly_metrics_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the re-crawl to all stored tables, and show which published years it restated."""
-    warehouse = _warehouse(spark, output_dir)
-    warehouse.seed(*read_community(spark, data_dir))
-    return warehouse.refresh(*read_tables(spark, data_dir, "raw_profiles", "raw_activity"))
+    """Apply the re-crawl to the stored yearly metrics, and show which published years it restated."""
+    inputs = read_tables(spark, data_dir, "members", "activity", "raw_profiles", "raw_activity")
+    return refresh.restate_yearly_metrics(_warehouse(spark, output_dir).yearly_metrics, *inputs)
 
 
 def import_member_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortlens.plans import export, report
 from cohortlens.plans.extraction import extract
 from cohortlens.sources.csv_report import read_csv_records, summarise_records
 from cohortlens.sources.scratch import new_folder
-from cohortlens.sources.snapshot import load_snapshot
+from cohortlens.sources.snapshot import load_snapshot, save_snapshot
 from cohortlens.sources.tables import read_community, read_table
 
 
@@ -79,5 +79,5 @@ def fresh_report_export(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _saved_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> str:
     snapshot_dir = snapshot_dir or new_folder(spark, "snapshot")
-    report.build_snapshot(*read_community(spark, data_dir), snapshot_dir)
+    save_snapshot(spark, report.report_data(*read_community(spark, data_dir)), snapshot_dir)
     return snapshot_dir

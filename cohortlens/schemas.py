@@ -35,11 +35,6 @@ def table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
-    """``schema`` followed by further columns."""
-    return T.StructType([*schema, *table(**columns)])
-
-
 def require_schema(rows: DataFrame, schema: T.StructType, table_name: str) -> None:
     """Raise ``SchemaMismatch`` naming every declared column that is missing or mistyped in ``rows``."""
     found = dict(rows.dtypes)

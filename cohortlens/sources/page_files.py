@@ -9,11 +9,12 @@ from cohortlens.operators.pages import HTTP_OK
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files ``<percent-encoded url>.html`` anywhere under ``folder``, as a table of stored pages.
 
-    Each counts as a successful fetch at the time when the file was last modified.
+    Each counts as a successful fetch at the UTC time when the file was last modified.
     """
     saved = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
     encoded_url = F.regexp_extract("path", r"([^/]+)\.html\z", 1)
-    fetched_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    fetched_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
     return saved.select(
         F.xxhash64("path").alias("fetch_id"),
         F.url_decode(encoded_url).alias("url"),

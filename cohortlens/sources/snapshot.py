@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlens.schemas import SNAPSHOT_TABLES
 from cohortlens.session import run_together
@@ -23,7 +24,12 @@ def save_snapshot(spark: SparkSession, report: Mapping[str, DataFrame], snapshot
     are not saved.
     """
     with new_version(spark, snapshot_dir) as folder:
-        write_snapshot_tables(spark, report, folder)
+        writes = [
+            partial(rows.write.parquet, posixpath.join(folder, name), partitionBy=PARTITION_COLUMNS.get(name))
+            for name, rows in report.items()
+            if name in SNAPSHOT_TABLES
+        ]
+        run_together(spark, writes)
 
 
 def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
@@ -32,24 +38,12 @@ def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame
     A table that was not saved is empty and a scalar that was not saved is null. Raises
     ``FileNotFoundError`` if no snapshot was ever completed in the folder.
     """
-    return read_snapshot_tables(spark, current_folder(spark, snapshot_dir, "snapshot"))
-
-
-def write_snapshot_tables(spark: SparkSession, report: Mapping[str, DataFrame], folder: str) -> None:
-    """Write the snapshot tables among ``report`` into one version's folder."""
-
-    def write(name: str) -> None:
-        report[name].write.parquet(posixpath.join(folder, name), partitionBy=PARTITION_COLUMNS.get(name))
-
-    run_together(spark, [partial(write, name) for name in SNAPSHOT_TABLES if name in report])
+    folder = current_folder(spark, snapshot_dir, "snapshot")
+    saved = files.children(spark, folder)
 
+    def load(name: str, schema: StructType) -> DataFrame:
+        if name not in saved:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(posixpath.join(folder, name)).select(*schema.names)
 
-def read_snapshot_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the snapshot tables of one version's folder."""
-    saved = files.children(spark, folder)
-    return {
-        name: spark.read.schema(schema).parquet(posixpath.join(folder, name)).select(*schema.names)
-        if name in saved
-        else empty_table(spark, schema)
-        for name, schema in SNAPSHOT_TABLES.items()
-    }
+    return {name: load(name, schema) for name, schema in SNAPSHOT_TABLES.items()}

@@ -4,9 +4,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.functions.urls import is_profile_url
-from cohortlens.operators.cleaning import FETCH_ORDER, SOLVE_KEY, dated_solves
+from cohortlens.operators.cleaning import FETCH_ORDER, SOLVE_KEY, type_activity
 from cohortlens.operators.crawl import crawl_health
 from cohortlens.operators.pages import parse_profiles
 from cohortlens.operators.profiles import profile_summaries
@@ -37,7 +38,7 @@ def ingest_pages(fetches: DataFrame, job: StreamJob, site: Site = SITE) -> LiveT
         parsed = materialize(parse_profiles(batch), "pages")
         members.upsert(profile_summaries(parsed, site), batch_id)
 
-    profile_fetches = fetches.where(is_profile_url(fetches["url"], site))
+    profile_fetches = fetches.where(is_profile_url(F.col("url"), site))
     return LiveTable(job.for_each_batch(profile_fetches, upsert_profiles), members.read)
 
 
@@ -47,8 +48,9 @@ def ingest_activity(raw_activity: DataFrame, job: StreamJob) -> LiveTable:
     Every re-crawl repeats whole histories, so all solves seen so far are remembered as state. A batch then
     costs as much as it is large, without reading the table.
     """
-    solves = dated_solves(raw_activity).select(*SOLVE_KEY, "event_date", "year")
-    new_solves = solves.mapInArrow(_drop_nearby_copies, solves.schema).dropDuplicates(list(SOLVE_KEY))
+    solves = type_activity(raw_activity).select(*SOLVE_KEY, "event_date", "year")
+    thinned = solves.mapInArrow(_drop_nearby_copies, solves.schema)
+    new_solves = thinned.where(F.col("event_date").isNotNull()).dropDuplicates(list(SOLVE_KEY))
     query = job.start(new_solves, lambda writer: writer.format("parquet").option("path", job.path()))
     return LiveTable(query, lambda: solves.sparkSession.read.schema(solves.schema).parquet(job.path()))
 

@@ -63,16 +63,15 @@ def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> Liv
 def leaderboard(activity: DataFrame, job: StreamJob, n: int = leaderboards.PODIUM_PLACES) -> LiveTable:
     """Keep each country's ``n`` best names of every year current. Names off the board keep their points."""
     spark, groups = activity.sparkSession, ["country_id", "year"]
-    key = [*groups, "name"]
     running = leaderboards.points_by_name(activity)
-    totals = StoredTable(spark, job.path("totals"), running.schema, key)
+    totals = StoredTable(spark, job.path("totals"), running.schema, [*groups, "name"])
     board = StoredTable(spark, job.path(), LEADERBOARD)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         try:
             totals.upsert(changed, batch_id)
-            contenders = _contenders(board.read().drop("rank"), changed, key) or totals.read()
+            contenders = _contenders(board.read().drop("rank"), changed, totals)
             board.replace(leaderboards.rank_by_points(contenders, groups, n), batch_id)
         finally:
             changed.unpersist()
@@ -91,12 +90,14 @@ def member_totals(activity: DataFrame, job: StreamJob, points_cap: int = SITE.po
     return job.upsert_changes(totals.withColumn("over_cap", F.col("points") > points_cap), ["link"])
 
 
-def _contenders(leaders: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame | None:
-    """The names that can be on the next board: the present ``leaders`` and those whose total ``changed``.
+def _contenders(leaders: DataFrame, changed: DataFrame, totals: StoredTable) -> DataFrame:
+    """The names that can be on the next board.
 
-    None if a correction cost a leader points, since any name could then move up.
+    These are the present ``leaders`` and the names whose total ``changed``, unless a correction cost a leader
+    points. Then any name could move up.
     """
+    key = list(totals.key)
     before = leaders.withColumnRenamed("points_gained", "before")
     if not before.join(changed, key).where(F.col("points_gained") < F.col("before")).isEmpty():
-        return None
+        return totals.read()
     return changed.unionByName(leaders).groupBy(*key).agg(F.max("points_gained").alias("points_gained"))
