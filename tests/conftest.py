@@ -40,6 +40,12 @@ def odd_dir(tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> Path:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def scattered(spark):
     """Run as on a cluster: no automatic broadcasts, and rows spread over many partitions and Arrow batches."""

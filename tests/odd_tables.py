@@ -30,7 +30,20 @@ NAMES = [
 ]
 NBSP = "\N{NO-BREAK SPACE}"
 ARABIC_SIX = "\N{ARABIC-INDIC DIGIT SIX}"
-COUNTER_CELLS = ["0", "12", f"1{NBSP}234", "12/444", "-5", "–", "", None, "9" * 22, str(2**63), "0" * 30 + "7", ARABIC_SIX]
+COUNTER_CELLS = [
+    "0",
+    "12",
+    f"1{NBSP}234",
+    "12/444",
+    "-5",
+    "–",
+    "",
+    None,
+    "9" * 22,
+    str(2**63),
+    "0" * 30 + "7",
+    ARABIC_SIX,
+]
 FRENCH_DATES = [
     "3 août 2024",
     "03 AOÛT 2024",
@@ -68,8 +81,33 @@ SIGNUP_TEXTS = [
     "",
     None,
 ]
-POINT_CELLS = ["+ 6", "+6", f"+{NBSP}3", "+ 1 200", "75", "+", "4 + 2", "- 3", "+ " + "9" * 22, f"+ {ARABIC_SIX}", "", None]
-ODD_DATE_CELLS = ["9/09/2025", "4/7/24", f"{NBSP}4/07/24 08h15 ", "4/07/24 24h00", "4/07/24 08h15\n", "31/02/24 10h00", "0/1/24", "123/1/24", "hier", "", None]
+POINT_CELLS = [
+    "+ 6",
+    "+6",
+    f"+{NBSP}3",
+    "+ 1 200",
+    "75",
+    "+",
+    "4 + 2",
+    "- 3",
+    "+ " + "9" * 22,
+    f"+ {ARABIC_SIX}",
+    "",
+    None,
+]
+ODD_DATE_CELLS = [
+    "9/09/2025",
+    "4/7/24",
+    f"{NBSP}4/07/24 08h15 ",
+    "4/07/24 24h00",
+    "4/07/24 08h15\n",
+    "31/02/24 10h00",
+    "0/1/24",
+    "123/1/24",
+    "hier",
+    "",
+    None,
+]
 LABELS = [
     *(f"Exercice {number} - Suites" for number in range(1, 7)),
     *(f"Problème #{number} - Cercles" for number in ("7", "07", "10", "123")),
@@ -81,8 +119,25 @@ LABELS = [
     "",
     None,
 ]
-EXPORT_COUNTERS = ["0", "12", "7", "33", " 4 ", "120", "5", "6", "8", "9", "12.0", "-1", "\t3", "3\n", "9" * 19, "", None]
-EXPORT_DATES = ["03/01/2020", "12/31/2024", " 02/29/2020 ", "02/29/2021", "99/99/2020", "3/1/2020", "03/01/20", "03/01/0000", "2020-03-01", "1/2/x", "03/01/2020/", "// -7\n", "1/1/2147483648", "  ", "", None]
+EXPORT_COUNTERS = ["0", "12", "007", " 4 ", "9" * 18] * 12 + ["12.0", "-1", "\t3", "3\n", "9" * 19, "", None]
+EXPORT_DATES = [
+    "03/01/2020",
+    "12/31/2024",
+    " 02/29/2020 ",
+    "02/29/2021",
+    "99/99/2020",
+    "3/1/2020",
+    "03/01/20",
+    "03/01/0000",
+    "2020-03-01",
+    "1/2/x",
+    "03/01/2020/",
+    "// -7\n",
+    "1/1/2147483648",
+    "  ",
+    "",
+    None,
+]
 
 # The night on which summer time starts in Europe, when 02:00 to 03:00 does not exist on a zoned clock.
 SHORT_NIGHT = datetime(2026, 3, 29)
@@ -117,7 +172,8 @@ def listing_url(country: int | str, page: int | str = 1) -> str:
 def listing_html(accounts=(), options=(), pagination=()) -> str:
     """A directory page from (name, href) pairs, (country, text) menu entries and pagination hrefs."""
     menu = "".join(f"<option value={country}>{escape(text)}</option>" for country, text in options)
-    lines = "".join(f'<TR><td>1</td><TD> <a href="{escape(href)}">{escape(name)}</a></td></tr>' for name, href in accounts)
+    row = '<TR><td>1</td><TD> <a href="{}">{}</a></td></tr>'
+    lines = "".join(row.format(escape(href), escape(name)) for name, href in accounts)
     bar = "".join(f"<li><a href='{escape(href)}'>…</a></li>" for href in pagination)
     return (
         f'<!-- <table id="users_table"></table> --><select id="country">{menu}</select>'
@@ -236,7 +292,8 @@ def _raw_activity(chance: random.Random) -> list[dict]:
             "country_id": chance.choice([1, 2, 8]),
         }
         for row_pos in chance.sample(range(1, 25), chance.randint(1, 22)):
-            cells.append({**account, "row_pos": row_pos, **dict(zip(("points_raw", "date_raw", "label"), _history_cells(chance)))})
+            texts = dict(zip(("points_raw", "date_raw", "label"), _history_cells(chance)))
+            cells.append({**account, "row_pos": row_pos, **texts})
     undated_only = {**cells[0], "fetch_id": 99, "link": link(3), "date_raw": "hier"}
     return _with_copies(chance, [*cells, undated_only])
 
@@ -249,7 +306,7 @@ def _member_exports(chance: random.Random) -> list[dict]:
             "country_id": chance.choice([1] * 5 + [2]),
             "name": chance.choice([f"Membre {number // 2}"] * 100 + NAMES),
             "link": chance.choice([link(number)] * 20 + ["", None]),
-            **{counter: chance.choice(EXPORT_COUNTERS[:10] * 5 + EXPORT_COUNTERS) for counter in ("score", "exercises_completed", "problems_solved")},
+            **{counter: chance.choice(EXPORT_COUNTERS) for counter in ("score", "exercises_completed", "problems_solved")},
             "sign_up_date": chance.choice(EXPORT_DATES[:3] * 8 + EXPORT_DATES),
             "gender_inferred": chance.choice(["male", "female", "unknown"] * 4 + ["Male", "f", None]),
         }
@@ -261,6 +318,8 @@ def _stored_pages(chance: random.Random) -> list[dict]:
     def accounts(numbers):
         return [(chance.choice(NAMES) or "", chance.choice(["", SITE]) + f"/users/{number}") for number in numbers]
 
+    pagination = ["?country=48&page=2", "?country=5&page=9", "?country=4&per_page=7"]
+    no_profiles = [("Liste", listing_url(3)), ("Hors site", "http://example.net/a")]
     pages = [
         (listing_url(1), 200, listing_html(accounts(range(15)), [(2, "Deux (999)"), (1, "Un (Nord) (120)")])),
         (listing_url(1, 2), 200, listing_html(accounts(range(12, 22)))),
@@ -270,8 +329,8 @@ def _stored_pages(chance: random.Random) -> list[dict]:
         (listing_url(2), 500, listing_html(accounts([39]), [(2, "Deux (700)")])),
         (listing_url(3), 503, "Indisponible"),
         (listing_url(3), None, None),
-        (listing_url(4), 200, listing_html(accounts([30, 31, 90]), [(4, "Quatre (1234567890)")], ["?country=48&page=2", "?country=5&page=9", "?country=4&per_page=7"])),
-        (listing_url(4, 2), 200, listing_html([*accounts([32]), ("Liste", listing_url(3)), ("Hors site", "http://example.net/a")])),
+        (listing_url(4), 200, listing_html(accounts([30, 31, 90]), [(4, "Quatre (1234567890)")], pagination)),
+        (listing_url(4, 2), 200, listing_html(accounts([32]) + no_profiles)),
         (listing_url(5), 200, None),
         (listing_url(6), 200, listing_html(accounts([33]), pagination=["?country=6&page=0"])),
         (listing_url("07"), 200, listing_html(accounts([34]))),
@@ -281,7 +340,8 @@ def _stored_pages(chance: random.Random) -> list[dict]:
     ]
     for number in [*range(40), *chance.choices(range(40), k=25)]:
         history = [_history_cells(chance) for _ in range(chance.choice([0, 3, 30]))]
-        html = profile_html(chance.choice(NAMES), chance.choices(COUNTER_CELLS, k=3), chance.choice(SIGNUP_TEXTS), history)
+        counters = chance.choices(COUNTER_CELLS, k=3)
+        html = profile_html(chance.choice(NAMES), counters, chance.choice(SIGNUP_TEXTS), history)
         cut_off = html[: html.index(">", chance.randrange(len(html))) + 1]
         status = chance.choice([200] * 8 + [404, 429, None])
         pages.append((link(number), status, chance.choice([html] * 8 + [cut_off, None])))

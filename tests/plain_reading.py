@@ -12,6 +12,7 @@ from html.parser import HTMLParser
 
 SITE = "https://example.org"
 MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+SIGNUP = r"s'est inscrit(e?) sur Example le\s*([0-9]{1,2}) (\w+) ([0-9]{4})"
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 
 
@@ -136,7 +137,7 @@ def profile_fields(cells):
     """The three counters, the sign-up date and the gender."""
     raw = [cells[name] or "" for name in ("score_raw", "exercises_raw", "problems_raw")]
     counters = [fitting("".join(char for char in text if char in "0123456789")) for text in raw]
-    sentences = re.findall(r"s'est inscrit(e?) sur Example le\s*([0-9]{1,2}) (\w+) ([0-9]{4})", cells["evolution_text"] or "")
+    sentences = re.findall(SIGNUP, cells["evolution_text"] or "")
     if not sentences:
         return (*counters, None, "unknown")
     ending, day, month, year = max(sentences, key=lambda sentence: sentence[0])

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -88,6 +90,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     assert_same_rows(result, expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _close(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, (int, float)):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
