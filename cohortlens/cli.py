@@ -48,14 +48,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Build the report from stored pages, save its snapshot and show what was extracted."""
+    """Build the report from stored pages, save its snapshot and show each country's size and first year."""
     built = report.report_from_pages(_pages(args), args.snapshot_dir, args.country, _site(args), args.as_of_year)
-    _show(built["summary"].orderBy("country_id"))
+    _show(built.data["scalars"].orderBy("country_id"))
 
 
 def _export(args: argparse.Namespace) -> None:
     """Write CSV tables and chart data from a snapshot, or with --build straight from stored pages."""
-    options = (args.export_dir, args.country, _site(args), args.as_of_year)
+    options = (args.export_dir, args.country, _site(args), args.as_of_year, not args.no_charts)
     if args.build:
         print(export.export_from_pages(_pages(args), *options))
     else:
@@ -165,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("source", help="a snapshot folder, or with --build the stored pages")
     added.add_argument("export_dir", help="where the files are written")
     added.add_argument("--build", action="store_true", help="extract from pages instead of loading a snapshot")
+    added.add_argument("--no-charts", action="store_true", help="write the CSV tables only")
 
     added = command("refresh", _refresh, site)
     added.add_argument("data_dir", help="a folder with the raw_profiles and raw_activity tables")

@@ -13,7 +13,7 @@ from cohortlens.functions.dates import activity_time, minute_number
 from cohortlens.functions.numbers import or_zero
 from cohortlens.operators.accounts import accounts, dated_accounts
 from cohortlens.operators.cleaning import SOLVE_KEY, type_activity
-from cohortlens.operators.timeline import add_up, fill_gaps, running_totals
+from cohortlens.operators.timeline import fill_gaps, running_totals
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -97,18 +97,15 @@ def rolling_active_members(
     figures[f"points_{longest}d"] = (F.col("points"), F.lit(longest))
     offsets = F.array_distinct(F.array(F.lit(0), *(duration for _, duration in figures.values())))
     offset = F.col("offset")
-    changes = spans.withColumn("offset", F.explode(offsets)).select(
-        *by,
-        (F.col("day") + offset).alias("day"),
-        F.when(offset == 0, 1).alias("starts"),
-        *(
-            F.when(offset == 0, amount).when(offset == duration, -amount).alias(name)
-            for name, (amount, duration) in figures.items()
-        ),
-    )
-    last_active_day = F.max(F.when(F.col("starts") > 0, F.col("day"))).over(Window.partitionBy(*by))
+    changes = [
+        F.sum(F.when(offset == 0, amount).when(offset == duration, -amount)).alias(name)
+        for name, (amount, duration) in figures.items()
+    ]
+    last_active_day = F.max(F.when(F.col("is_active"), F.col("day"))).over(Window.partitionBy(*by))
     daily = (
-        add_up([changes], by, ["day"], ["starts", *figures])
+        spans.withColumn("offset", F.explode(offsets))
+        .groupBy(*by, (F.col("day") + offset).alias("day"))
+        .agg(F.bool_or(offset == 0).alias("is_active"), *changes)
         .withColumn("last_active_day", last_active_day)
         .where(F.col("day") <= F.col("last_active_day"))
     )

@@ -75,6 +75,20 @@ def yearly_metrics(
     return with_stocks(flows, by)
 
 
+def first_years(
+    members: DataFrame, activity: DataFrame, by: Sequence[str] = BY_COUNTRY, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """The ``first_year`` of each community in ``yearly_metrics``, and how many rows it has in both tables."""
+    signups = members.select(*by, F.lit(True).alias("is_member"), F.year("signup_date").alias("signup_year"))
+    both = signups.unionByName(activity.select(*by, "year"), allowMissingColumns=True)
+    extent = both.groupBy(*by).agg(
+        F.least(F.coalesce(F.min("signup_year"), F.lit(as_of_year)), F.min("year")).alias("first_year"),
+        F.count("is_member").alias("member_rows"),
+        F.count_if(F.col("is_member").isNull()).alias("activity_rows"),
+    )
+    return extent.where(F.col("member_rows") > 0)
+
+
 def yearly_flows_by_gender(
     members: DataFrame, activity: DataFrame, by: Sequence[str] = BY_COUNTRY, segment: str = "gender"
 ) -> DataFrame:

@@ -24,9 +24,10 @@ def succeeded() -> Column:
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each url's latest successful fetch, with all its columns and the url's number of ``attempts``.
 
-    A later failure does not hide an earlier success. Every column is shuffled, so select first.
+    A later failure does not hide an earlier success. Every column is shuffled, so select first. With its
+    ``html`` the result is a compacted fetch log, on which extraction gives the same results.
     """
-    others = [name for name in fetches.columns if name not in ("url", "status", *FETCH_ORDER)]
+    others = [name for name in fetches.columns if name not in ("url", *FETCH_ORDER)]
     latest = F.max(F.when(succeeded(), F.struct(*FETCH_ORDER, *others)))
     per_url = fetches.groupBy("url").agg(latest.alias("latest"), F.count("*").alias("attempts"))
     return per_url.where(F.col("latest").isNotNull()).select("url", "latest.*", "attempts")

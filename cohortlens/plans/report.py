@@ -1,10 +1,7 @@
-"""The yearly report: a dictionary of named DataFrames, each covering all countries in it.
+"""The yearly report, from stored pages or from a saved snapshot. One report can cover all countries."""
 
-A snapshot holds the data tables ``members``, ``activity``, ``yearly_metrics``, ``yearly_metrics_by_gender``,
-``top_member``, ``top_member_by_gender`` and ``scalars``. ``complete_report`` derives the rest from them.
-"""
-
-from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,139 +14,146 @@ from cohortlens.settings import AS_OF_YEAR, FEMALE, LAST_COMPLETE_YEAR, MALE, SI
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.snapshot import load_snapshot, save_snapshot
 
-Report = dict[str, DataFrame]
+Tables = dict[str, DataFrame]
 
 
-def report_from_pages(
-    fetches: DataFrame,
-    snapshot_dir: str,
-    country_id: int | None = None,
-    site: Site = SITE,
-    as_of_year: int = AS_OF_YEAR,
-) -> Report:
-    """Build the full report of one country or of all from stored pages, saving its data as a snapshot.
+@dataclass(frozen=True)
+class Report:
+    """A report's ``data`` tables, and what is derived from them on first use.
 
-    Beyond ``complete_report``, it tells how the crawl went: ``summary``, ``failed_countries`` and
-    ``page_layout_audit``.
+    ``data`` is what a snapshot holds: ``members``, ``activity``, ``yearly_metrics``,
+    ``yearly_metrics_by_gender``, ``top_member``, ``top_member_by_gender`` and ``scalars``. They are used as
+    they are. Charts end with ``last_year``. ``known_tally`` saves a pass over activity if it is at hand.
     """
-    spark = fetches.sparkSession
-    failed = report_failed_countries(fetches, country_id, site)
-    extraction = extract(fetches, country_id, site)
-    members, activity = extraction.stored_tables()
-    data = report_data(members, activity, extraction.sizes, as_of_year)
-    save_snapshot(spark, data, snapshot_dir)
-    return {
-        **complete_report(data | load_snapshot(spark, snapshot_dir), as_of_year - 1, site),
-        "summary": report_summary(members, activity, extraction.sizes, as_of_year),
-        "failed_countries": failed,
-        "page_layout_audit": extraction.layout_audit(),
-    }
-
 
-def report_from_snapshot(
-    spark: SparkSession,
-    snapshot_dir: str,
-    country_id: int | None = None,
+    data: Tables
+    last_year: int = LAST_COMPLETE_YEAR
+    site: Site = SITE
+    known_tally: DataFrame | None = None
+
+    @cached_property
+    def podiums(self) -> Tables:
+        """The published ``podium`` and ``podium_by_gender``, and the latter as ``podium_side_by_side``."""
+        by_gender = leaderboards.podium_by_gender(self._best_by_gender)
+        return {
+            "podium": leaderboards.podium(leaderboards.top_n(self._tally)),
+            "podium_by_gender": by_gender,
+            "podium_side_by_side": leaderboards.podium_side_by_side(by_gender),
+        }
+
+    @cached_property
+    def charts(self) -> DataFrame:
+        """The data of the 15 published charts, as one long table."""
+        return series.chart_data(
+            self.data["yearly_metrics"],
+            self.data["yearly_metrics_by_gender"],
+            leaderboards.podium_points(self._best_by_gender, last_year=self.last_year),
+            self._boxes,
+            self.last_year,
+            points_cap=self.site.points_cap,
+        )
+
+    @cached_property
+    def points_outliers(self) -> DataFrame:
+        """The members that the box plot draws as single points."""
+        return distribution.points_outliers(self._running_points, self._boxes)
+
+    @cached_property
+    def overview_charts(self) -> Tables:
+        """The data of four all-in-one charts: all stocks, all flows, and stocks and points by gender."""
+        yearly, by_gender = self.data["yearly_metrics"], self.data["yearly_metrics_by_gender"]
+        years = {"last_year": self.last_year}
+        return {
+            "stocks": series.metric_series(yearly, STOCKS, **years),
+            "flows": series.metric_series(yearly, FLOWS, **years),
+            "stocks_by_gender": series.gender_series(by_gender, STOCKS, **years),
+            "points_by_gender": series.year_gender_grid(by_gender, ["points_gained_per_year"], **years),
+        }
+
+    @cached_property
+    def at_a_glance(self) -> DataFrame:
+        """Per country and year: the metrics, the podium, the leaders and the size of the directory."""
+        keys = ["country_id", "year"]
+        top_points = self.data["top_member"].select(*keys, F.col("points_gained").alias("top_points"))
+        names = (F.max(F.when(F.col("gender") == kind, F.col("name"))).alias(f"top_{kind}") for kind in (MALE, FEMALE))
+        return (
+            self.data["yearly_metrics"]
+            .join(self.podiums["podium"], keys, "left")
+            .join(top_points, keys, "left")
+            .join(self.data["top_member_by_gender"].groupBy(*keys).agg(*names), keys, "left")
+            .join(self.data["scalars"].drop("first_year"), "country_id", "left")
+        )
+
+    @cached_property
+    def _tally(self) -> DataFrame:
+        return _stored_tally(self.data["activity"]) if self.known_tally is None else self.known_tally
+
+    @cached_property
+    def _best_by_gender(self) -> DataFrame:
+        return leaderboards.top_n_by_gender(self.data["members"], self._tally)
+
+    @cached_property
+    def _running_points(self) -> DataFrame:
+        return distribution.member_running_points(self.data["members"], self._tally, last_year=self.last_year)
+
+    @cached_property
+    def _boxes(self) -> DataFrame:
+        return materialize(distribution.box_plot(self._running_points), "box-plots")
+
+
+def build_report(
+    members: DataFrame,
+    activity: DataFrame,
+    sizes: DataFrame | None = None,
     site: Site = SITE,
-    last_year: int = LAST_COMPLETE_YEAR,
-) -> Report:
-    """Rebuild the full report of one country or of all from a saved snapshot."""
-    data = load_snapshot(spark, snapshot_dir)
-    report = complete_report(data, last_year, site)
-    if country_id is None:
-        return report
-    return {name: rows.where(F.col("country_id") == country_id) for name, rows in report.items()}
-
-
-def report_data(
-    members: DataFrame, activity: DataFrame, sizes: DataFrame | None = None, as_of_year: int = AS_OF_YEAR
+    as_of_year: int = AS_OF_YEAR,
 ) -> Report:
-    """The tables of a snapshot. ``sizes``, from ``directory_size``, adds its two figures to the scalars.
+    """The report on typed tables. ``sizes``, from ``directory_size``, adds its two figures to the scalars.
 
-    Activity is read once, into ``account_years``, from which every derived table follows.
+    Activity is read once, into a tally from which every derived table follows.
     """
-    tally = _stored_account_years(activity)
-    yearly = metrics.yearly_metrics(members, tally, as_of_year=as_of_year)
-    scalars = yearly.groupBy("country_id").agg(F.min("year").alias("first_year"))
+    tally = _stored_tally(activity)
+    scalars = metrics.first_years(members, tally, as_of_year=as_of_year).select("country_id", "first_year")
     if sizes is not None:
         scalars = scalars.join(sizes.select("country_id", "country_count", "num_pages"), "country_id", "full")
-    return {
+    data = {
         "activity": activity.select(*ACTIVITY.names),
         "members": members.select(*MEMBERS.names).distinct(),
-        "yearly_metrics": yearly,
+        "yearly_metrics": metrics.yearly_metrics(members, tally, as_of_year=as_of_year),
         "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, tally),
         "top_member": leaderboards.top_member(tally),
         "top_member_by_gender": leaderboards.top_member_by_gender(members, tally),
         "scalars": scalars,
-        "account_years": tally,
     }
+    return Report(data, as_of_year - 1, site, tally)
 
 
-def complete_report(
-    data: Mapping[str, DataFrame], last_year: int = LAST_COMPLETE_YEAR, site: Site = SITE
+def report_from_pages(
+    fetches: DataFrame,
+    snapshot_dir: str | None = None,
+    country_id: int | None = None,
+    site: Site = SITE,
+    as_of_year: int = AS_OF_YEAR,
 ) -> Report:
-    """The snapshot tables ``data`` as they are, plus podiums, a summary and chart data up to ``last_year``.
+    """The report of one country or of all, from stored pages. With a ``snapshot_dir`` its data is saved there.
 
-    ``charts`` holds the 15 published charts, and the four ``overview_*`` tables the all-in-one views.
+    Countries whose first directory page failed are logged.
     """
-    members = data["members"]
-    tally = data["account_years"] if "account_years" in data else _stored_account_years(data["activity"])
-    yearly, by_gender = data["yearly_metrics"], data["yearly_metrics_by_gender"]
-    best_by_gender = leaderboards.top_n_by_gender(members, tally)
-    gender_podium = leaderboards.podium_by_gender(best_by_gender)
-    podium_points = leaderboards.podium_points(best_by_gender, last_year=last_year)
-    running = distribution.member_running_points(members, tally, last_year=last_year)
-    boxes = distribution.box_plot(running)
-    return {
-        **data,
-        "podium": leaderboards.podium(leaderboards.top_n(tally)),
-        "podium_by_gender": gender_podium,
-        "podium_side_by_side": leaderboards.podium_side_by_side(gender_podium),
-        "charts": series.chart_data(yearly, by_gender, podium_points, boxes, last_year, points_cap=site.points_cap),
-        "points_outliers": distribution.points_outliers(running, boxes),
-        "overview_stocks": series.metric_series(yearly, STOCKS, last_year=last_year),
-        "overview_flows": series.metric_series(yearly, FLOWS, last_year=last_year),
-        "overview_stocks_by_gender": series.gender_series(by_gender, STOCKS, last_year=last_year),
-        "overview_points_by_gender": series.year_gender_grid(
-            by_gender, ["points_gained_per_year"], last_year=last_year
-        ),
-    }
+    report_failed_countries(fetches, country_id, site)
+    extraction = extract(fetches, country_id, site)
+    report = build_report(*extraction.stored_tables(), extraction.sizes, site, as_of_year)
+    if snapshot_dir is None:
+        return report
+    save_snapshot(fetches.sparkSession, report.data, snapshot_dir)
+    return replace(report, data=load_snapshot(fetches.sparkSession, snapshot_dir))
+
+
+def report_from_snapshot(
+    spark: SparkSession, snapshot_dir: str, site: Site = SITE, as_of_year: int = AS_OF_YEAR
+) -> Report:
+    """The report on a saved snapshot, without extracting or recomputing its tables."""
+    return Report(load_snapshot(spark, snapshot_dir), as_of_year - 1, site)
 
 
-def report_summary(
-    members: DataFrame, activity: DataFrame, sizes: DataFrame, as_of_year: int = AS_OF_YEAR
-) -> DataFrame:
-    """Per country of ``sizes``: the first year of its series, and what was extracted beside what was stated."""
-    joined = members.groupBy("country_id").agg(
-        F.count("*").alias("member_rows"),
-        F.coalesce(F.year(F.min("signup_date")), F.lit(as_of_year)).alias("first_signup"),
-    )
-    solved = activity.groupBy("country_id").agg(
-        F.count("*").alias("activity_rows"), F.min("year").alias("first_solve")
-    )
-    first_year = F.when(F.col("member_rows") > 0, F.least("first_signup", "first_solve")).alias("first_year")
-    return (
-        sizes.join(joined, "country_id", "left")
-        .join(solved, "country_id", "left")
-        .select("country_id", first_year, "member_rows", "activity_rows", "country_count", "num_pages")
-        .fillna(0, ["member_rows", "activity_rows"])
-    )
-
-
-def yearly_overview(report: Mapping[str, DataFrame]) -> DataFrame:
-    """A report at a glance: per country and year its metrics, podium and leaders, and the directory's size."""
-    keys = ["country_id", "year"]
-    leaders = report["top_member_by_gender"].groupBy(*keys).agg(
-        *(F.max(F.when(F.col("gender") == gender, F.col("name"))).alias(f"top_{gender}") for gender in (MALE, FEMALE))
-    )
-    return (
-        report["yearly_metrics"]
-        .join(report["podium"], keys, "left")
-        .join(report["top_member"].select(*keys, F.col("points_gained").alias("top_points")), keys, "left")
-        .join(leaders, keys, "left")
-        .join(report["scalars"].drop("first_year"), "country_id", "left")
-    )
-
-
-def _stored_account_years(activity: DataFrame) -> DataFrame:
+def _stored_tally(activity: DataFrame) -> DataFrame:
     return materialize(account_years(activity), "account-years")

@@ -18,13 +18,12 @@ from cohortlens.sources.tables import read_community, read_table
 def country_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and save every country's report from stored pages, and show it by country and year."""
     fetches = read_table(spark, data_dir, "stored_pages")
-    return report.yearly_overview(report.report_from_pages(fetches, output_dir or new_folder(spark, "snapshot")))
+    return report.report_from_pages(fetches, output_dir or new_folder(spark, "snapshot")).at_a_glance
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: the stated size of its directory, what was extracted, and the first year of its series."""
-    extraction = extract(read_table(spark, data_dir, "stored_pages"))
-    return report.report_summary(extraction.members(), extraction.activity(), extraction.sizes)
+    return extract(read_table(spark, data_dir, "stored_pages")).summary()
 
 
 def snapshot_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +58,7 @@ def snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def report_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a snapshot, and rebuild the data of the 15 charts from its files alone."""
-    return report.report_from_snapshot(spark, _saved_snapshot(spark, data_dir, output_dir))["charts"]
+    return report.report_from_snapshot(spark, _saved_snapshot(spark, data_dir, output_dir)).charts
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,5 +78,5 @@ def fresh_report_export(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _saved_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> str:
     snapshot_dir = snapshot_dir or new_folder(spark, "snapshot")
-    save_snapshot(spark, report.report_data(*read_community(spark, data_dir)), snapshot_dir)
+    save_snapshot(spark, report.build_report(*read_community(spark, data_dir)).data, snapshot_dir)
     return snapshot_dir

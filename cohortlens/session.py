@@ -30,6 +30,7 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(config or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -23,6 +23,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared folder.
 
 A result that several steps read, or that an iteration builds on, is written there once. Unlike a cache it
-outlives any executor, cuts the lineage, and tells the optimizer its true size. The library never deletes
-these folders, because lazy results may still read them: give the shared folder an expiry rule.
+outlives any executor, cuts the lineage, and tells the optimizer its true size. Lazy results may read it at
+any time, so it stays until the application that wrote it ends.
 """
 
 import posixpath
@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,4 +38,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -17,16 +17,16 @@ from cohortlens.sources.versions import current_folder, new_version
 PARTITION_COLUMNS = {"activity": ["year"]}
 
 
-def save_snapshot(spark: SparkSession, report: Mapping[str, DataFrame], snapshot_dir: str) -> None:
-    """Replace the snapshot in ``snapshot_dir`` by the data tables of ``report``, all at once.
+def save_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot_dir: str) -> None:
+    """Replace the snapshot in ``snapshot_dir`` by those of ``tables`` that belong in one, all at once.
 
-    Tables and scalars that the report lacks are skipped. Podiums and chart data are cheap to rebuild and
+    Tables and scalars that are absent are skipped. Podiums and chart data are cheap to rebuild and
     are not saved.
     """
     with new_version(spark, snapshot_dir) as folder:
         writes = [
             partial(rows.write.parquet, posixpath.join(folder, name), partitionBy=PARTITION_COLUMNS.get(name))
-            for name, rows in report.items()
+            for name, rows in tables.items()
             if name in SNAPSHOT_TABLES
         ]
         run_together(spark, writes)

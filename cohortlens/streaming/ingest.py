@@ -13,9 +13,8 @@ from cohortlens.operators.pages import parse_profiles
 from cohortlens.operators.profiles import profile_summaries
 from cohortlens.schemas import COUNTERS, DATE, LONG, TEXT, TIME, table
 from cohortlens.settings import SITE, Site
-from cohortlens.sources.scratch import materialize
 from cohortlens.sources.stored_table import StoredTable
-from cohortlens.streaming.runner import LiveTable, StreamJob
+from cohortlens.streaming.runner import LiveTable, StreamJob, cached
 
 LIVE_MEMBERS = table(
     link=TEXT,
@@ -35,8 +34,8 @@ def ingest_pages(fetches: DataFrame, job: StreamJob, site: Site = SITE) -> LiveT
     members = StoredTable(fetches.sparkSession, job.path(), LIVE_MEMBERS, key=["link"], precedence=FETCH_ORDER)
 
     def upsert_profiles(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_profiles(batch), "pages")
-        members.upsert(profile_summaries(parsed, site), batch_id)
+        with cached(parse_profiles(batch)) as parsed:
+            members.upsert(profile_summaries(parsed, site), batch_id)
 
     profile_fetches = fetches.where(is_profile_url(F.col("url"), site))
     return LiveTable(job.for_each_batch(profile_fetches, upsert_profiles), members.read)

@@ -9,7 +9,7 @@ from cohortlens.schemas import DATE, INT, LONG, TEXT, YEARLY_METRICS, table
 from cohortlens.settings import AS_OF_YEAR, SITE
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.stored_table import StoredTable
-from cohortlens.streaming.runner import LiveTable, StreamJob
+from cohortlens.streaming.runner import LiveTable, StreamJob, cached
 
 GENDER_FLOWS = table(
     country_id=LONG, month_start=DATE, gender=TEXT, points_gained=LONG, exercises=LONG, problems=LONG
@@ -68,13 +68,10 @@ def leaderboard(activity: DataFrame, job: StreamJob, n: int = leaderboards.PODIU
     board = StoredTable(spark, job.path(), LEADERBOARD)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
+        with cached(changed):
             totals.upsert(changed, batch_id)
             contenders = _contenders(board.read().drop("rank"), changed, totals)
             board.replace(leaderboards.rank_by_points(contenders, groups, n), batch_id)
-        finally:
-            changed.unpersist()
 
     return LiveTable(job.for_each_batch(running, publish), board.read)
 

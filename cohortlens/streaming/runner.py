@@ -1,7 +1,8 @@
 """Starting a streaming job, and reading the table that it maintains."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,3 +69,12 @@ class StreamJob:
         """
         table = StoredTable(totals.sparkSession, self.path(), totals.schema, key)
         return LiveTable(self.for_each_batch(totals, table.upsert), table.read)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep part of a micro-batch while several steps read it. Spark recomputes what a lost executor held."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

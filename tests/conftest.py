@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -46,16 +47,27 @@ def data_dir(request) -> Path:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def scattered(spark):
-    """Run as on a cluster: no automatic broadcasts, and rows spread over many partitions and Arrow batches."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in settings:
-        spark.conf.unset(key)
+    """A session that acts as on a cluster: no automatic broadcasts, and many partitions and Arrow batches."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+@pytest.fixture(scope="session")
+def start_cases(spark, request):
+    """Start ``work(name)`` for all selected cases of a test at once, and return the futures by name.
+
+    Queries on small tables leave most cores idle, so running them side by side saves minutes.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+
+        def start(test, work):
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            return {name: pool.submit(work, name) for name in names}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

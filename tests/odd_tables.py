@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from html import escape
 from pathlib import Path
 
+from cohortlens.schemas import COUNTERS
 from tests.support import add_file
 
 SITE = "https://example.org"
@@ -306,7 +307,7 @@ def _member_exports(chance: random.Random) -> list[dict]:
             "country_id": chance.choice([1] * 5 + [2]),
             "name": chance.choice([f"Membre {number // 2}"] * 100 + NAMES),
             "link": chance.choice([link(number)] * 20 + ["", None]),
-            **{counter: chance.choice(EXPORT_COUNTERS) for counter in ("score", "exercises_completed", "problems_solved")},
+            **{counter: chance.choice(EXPORT_COUNTERS) for counter in COUNTERS},
             "sign_up_date": chance.choice(EXPORT_DATES[:3] * 8 + EXPORT_DATES),
             "gender_inferred": chance.choice(["male", "female", "unknown"] * 4 + ["Male", "f", None]),
         }

@@ -22,7 +22,7 @@ def run(spark, capsys):
 
 def test_exporting_a_saved_report_equals_exporting_a_fresh_one(spark, run, odd_dir, tmp_path):
     pages, snapshot, export = odd_dir / "stored_pages.parquet", tmp_path / "snapshot", tmp_path / "export"
-    assert "member_rows" in run("report", pages, snapshot)
+    assert "country_count" in run("report", pages, snapshot)
     # The directory of country 5 was fetched but lists nobody.
     assert (5, None, 50, 1) in rows(load_snapshot(spark, str(snapshot))["scalars"])
 

@@ -22,13 +22,23 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def empty_runs(start_cases, spark, empty_dir):
+    def run(name):
+        result = QUERIES[name](spark, str(empty_dir))
+        # Running a copy leaves the plan of the result as it was made, before adapting to the empty input.
+        return result, result.alias("copy").collect()
+
+    return start_cases(test_empty_tables_give_no_rows_and_a_sound_plan, run)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_a_sound_plan(spark, empty_dir, name):
-    result = QUERIES[name](spark, str(empty_dir))
+def test_empty_tables_give_no_rows_and_a_sound_plan(empty_runs, name):
+    result, found = empty_runs[name].result()
+    assert found == []
     plan = physical_plan(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert bool(re.search("ArrowEvalPython|InArrow", plan)) == (name in ENDING_IN_PYTHON)
-    assert result.collect() == []
 
 
 def scans(plan, table):
