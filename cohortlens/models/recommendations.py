@@ -94,7 +94,8 @@ def back_test(
     pairs = materialize(rows.select("link", F.col("label").alias("task")).distinct(), "solved-tasks")
     seasoned = pairs.groupBy("link").count().where(F.col("count") >= min_tasks)
     newest = rows.groupBy("link").agg(F.max(recency)["label"].alias("task"))
-    hidden = materialize(newest.join(seasoned, "link", "left_semi"), "held-out")
+    # Spark would move a semi join ahead of the aggregate, and shuffle the busiest account's rows to one task.
+    hidden = materialize(newest.join(seasoned, "link").drop("count"), "held-out")
     training = materialize(pairs.join(hidden, ["link", "task"], "left_anti"), "training")
 
     suggestions = recommend(training, hidden, count, tasks_per_block)

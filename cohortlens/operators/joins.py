@@ -11,31 +11,32 @@ from cohortlens.functions.numbers import or_zero
 # A table is broadcast only after it has been measured to be at most this large.
 BROADCAST_BYTES = 32 * 2**20
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SPLIT = 1_000_000
+# A key with more rows than this is spread over several tasks, though not over more than a cluster can use.
+ROWS_PER_SPLIT = 20_000
+MAX_SPLITS = 20_000
 
 # Only the largest keys are spread, which bounds their list. Any other key holds under 1/10,000 of the rows
 # and is joined as usual.
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join unaggregated ``facts`` to a ``dimension`` that has one row per key.
 
     The dimension is measured first, so pass one that is cheap to read twice. A small one is broadcast and
     the facts are not shuffled at all; a large one goes through ``salted_join``.
     """
-    if measured_bytes(dimension) <= broadcast_bytes:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table measures at most ``BROADCAST_BYTES``, in a session that has not turned broadcasts off."""
+    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and measured_bytes(rows) <= BROADCAST_BYTES
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """A table's size in memory: 16 bytes per value, plus the length of each text or nested value."""
     lengths = [
@@ -58,20 +59,21 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the hot keys of ``left`` over many tasks.
 
     Left rows of a hot key are dealt out by ``spread_by`` and its right rows are repeated for each share.
-    The default deals by input partition, which separates even identical rows and is the same when a lost
-    task runs again.
+    The default deals by content and input partition, which separates even identical rows and, unlike a random
+    salt, is the same when a lost task runs again.
     """
     keys = list(keys)
     hot_keys = F.broadcast(
         left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_split).alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"), *keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > rows_per_split)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"))
     )
     splits = F.coalesce("_splits", F.lit(1))
     dealt = (
-        left.withColumn("_salt", F.spark_partition_id() if spread_by is None else spread_by)
+        left.withColumn("_salt", F.hash(F.spark_partition_id(), *left.columns) if spread_by is None else spread_by)
         .join(hot_keys, keys, "left")
         .withColumn("_salt", F.pmod("_salt", splits))
     )

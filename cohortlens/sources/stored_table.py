@@ -29,11 +29,6 @@ class StoredTable:
     precedence: Sequence[str] = ()
     max_changes: int = 16
 
-    def last_batch_id(self) -> int | None:
-        """The micro-batch that made the latest write, by which a stream can recognise a replay."""
-        live = live_versions(self.spark, self.root)
-        return live[-1].batch_id if live else None
-
     def read(self) -> DataFrame:
         """The rows as committed now; later writes do not affect them. Empty if nothing was written."""
         return self._fold(self._layers())
@@ -57,6 +52,16 @@ class StoredTable:
         else:
             self.replace(self._fold([*layers, rows.select(*self.schema.names)]), batch_id)
 
+    def accumulate(self, gains: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's ``gains`` to the stored totals of their keys, unless that batch is in already."""
+        live = live_versions(self.spark, self.root)
+        if live and live[-1].batch_id == batch_id:
+            return
+        both = gains.withColumn("_changed", F.lit(True)).unionByName(self.read(), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        totals = both.groupBy(*self.key).agg(F.bool_or("_changed").alias("_changed"), *sums)
+        self.upsert(totals.where("_changed"), batch_id)
+
     def _layers(self) -> list[DataFrame]:
         live = live_versions(self.spark, self.root)
         return [self.spark.read.schema(self.schema).parquet(version.path) for version in live]

@@ -2,4 +2,7 @@
 
 Solves turn up years late, so no job sets a watermark and none drops a row. Each keeps its checkpoint and
 its tables in one folder; started again on that folder, it resumes where it stopped.
+
+Totals that grow with the accounts live in Spark's state store, and a batch upserts those that it changed.
+Totals that the calendar bounds are simply added up in their table, which spares a store per partition.
 """

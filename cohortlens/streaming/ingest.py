@@ -27,6 +27,9 @@ LIVE_MEMBERS = table(
     activity_rows=LONG,
     points=LONG,
 )
+CRAWL_HOURS = table(
+    hour_start=TIME, kind=TEXT, fetches=LONG, succeeded=LONG, throttled=LONG, timeouts=LONG, failed=LONG
+)
 
 
 def ingest_pages(fetches: DataFrame, job: StreamJob, site: Site = SITE) -> LiveTable:
@@ -56,7 +59,12 @@ def ingest_activity(raw_activity: DataFrame, job: StreamJob) -> LiveTable:
 
 def watch_crawl(fetches: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the hourly counts of successes, throttling, timeouts and failures current."""
-    return job.upsert_changes(crawl_health(fetches), ["hour_start", "kind"])
+    hours = StoredTable(fetches.sparkSession, job.path(), CRAWL_HOURS, ["hour_start", "kind"])
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        hours.accumulate(crawl_health(batch), batch_id)
+
+    return LiveTable(job.for_each_batch(fetches.drop("html"), add_batch), hours.read)
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,35 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import leaderboards, metrics
-from cohortlens.operators.accounts import TOTALS, solve_totals, tally, with_gender
-from cohortlens.schemas import DATE, INT, LONG, TEXT, YEARLY_METRICS, table
+from cohortlens.operators.accounts import solve_totals, tally, with_gender
+from cohortlens.schemas import ACTIVITY_FLOWS, DATE, INT, LONG, TEXT, YEARLY_METRICS, table
 from cohortlens.settings import AS_OF_YEAR, SITE
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.streaming.runner import LiveTable, StreamJob, cached
 
+YEARLY_FLOWS = table(country_id=LONG, year=INT, **dict.fromkeys(ACTIVITY_FLOWS, LONG))
 GENDER_FLOWS = table(
     country_id=LONG, month_start=DATE, gender=TEXT, points_gained=LONG, exercises=LONG, problems=LONG
 )
 LEADERBOARD = table(country_id=LONG, year=INT, rank=INT, name=TEXT, points_gained=LONG)
 
 
-def yearly_metrics(
-    members: DataFrame, activity: DataFrame, job: StreamJob, as_of_year: int = AS_OF_YEAR
-) -> LiveTable:
+def yearly_metrics(members: DataFrame, activity: DataFrame, job: StreamJob, as_of_year: int = AS_OF_YEAR) -> LiveTable:
     """Keep the yearly metrics of static ``members`` and streaming ``activity`` current.
 
-    The state is one row of flows per country and year. A late solve restates all later stocks, so every
-    batch rebuilds the small table from these.
+    A late solve restates all later stocks, so every batch rebuilds the small table from the yearly flows.
     """
+    flows = StoredTable(members.sparkSession, job.path("flows"), YEARLY_FLOWS, ["country_id", "year"])
     published = StoredTable(members.sparkSession, job.path(), YEARLY_METRICS)
     signups = materialize(metrics.signup_timeline(members, as_of_year=as_of_year), "signups")
-    flows = metrics.activity_per_year(activity)
 
-    def publish(all_flows: DataFrame, batch_id: int) -> None:
-        published.replace(metrics.with_stocks(metrics.yearly_flows(signups, all_flows)), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        flows.accumulate(metrics.activity_per_year(batch), batch_id)
+        published.replace(metrics.with_stocks(metrics.yearly_flows(signups, flows.read())), batch_id)
 
-    return LiveTable(job.for_each_batch(flows, publish, "complete"), published.read)
+    return LiveTable(job.for_each_batch(activity.drop("link", "name", "event_date"), publish), published.read)
 
 
 def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> LiveTable:
@@ -41,20 +40,12 @@ def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> Liv
     A batch is tallied per account before it meets the static ``members``, which a stream-static join could
     not do, and is then added to the stored totals.
     """
-    key = ["country_id", "month_start", "gender"]
-    published = StoredTable(members.sparkSession, job.path(), GENDER_FLOWS, key)
+    published = StoredTable(members.sparkSession, job.path(), GENDER_FLOWS, ["country_id", "month_start", "gender"])
+    month = F.trunc("event_date", "month").alias("month_start")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if published.last_batch_id() == batch_id:
-            return
-        per_account = tally(batch, "country_id", F.trunc("event_date", "month").alias("month_start"), "link")
-        gains = with_gender(per_account, members).select(*key, *TOTALS, F.lit(True).alias("changed"))
-        stored = published.read().withColumnRenamed("points_gained", "points")
-        both = gains.unionByName(stored, allowMissingColumns=True)
-        totals = both.groupBy(*key).agg(
-            *solve_totals(both, GENDER_FLOWS.names[len(key) :]), F.bool_or("changed").alias("changed")
-        )
-        published.upsert(totals.where("changed"), batch_id)
+        per_account = tally(batch, "country_id", month, "link").withColumnRenamed("points", "points_gained")
+        published.accumulate(with_gender(per_account, members), batch_id)
 
     dated = activity.where(F.col("event_date").isNotNull()).drop("name", "year")
     return LiveTable(job.for_each_batch(dated, add_batch), published.read)
@@ -84,7 +75,9 @@ def member_totals(activity: DataFrame, job: StreamJob, points_cap: int = SITE.po
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    return job.upsert_changes(totals.withColumn("over_cap", F.col("points") > points_cap), ["link"])
+    flagged = totals.withColumn("over_cap", F.col("points") > points_cap)
+    published = StoredTable(activity.sparkSession, job.path(), flagged.schema, ["link"])
+    return LiveTable(job.for_each_batch(flagged, published.upsert), published.read)
 
 
 def _contenders(leaders: DataFrame, changed: DataFrame, totals: StoredTable) -> DataFrame:

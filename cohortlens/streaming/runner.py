@@ -1,7 +1,7 @@
 """Starting a streaming job, and reading the table that it maintains."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortlens.session import default_settings
-from cohortlens.sources.stored_table import StoredTable
 
 # State that is never evicted grows with the accounts, so it is kept on disk and only its changes are saved.
 STATE_ON_DISK = {
@@ -56,19 +55,12 @@ class StreamJob:
         with default_settings(rows.sparkSession, STATE_ON_DISK):
             return sink(writer).start()
 
-    def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], output_mode: str = "update"
-    ) -> StreamingQuery:
-        """Start passing each micro-batch to ``apply``, which must tolerate seeing the last one again."""
-        return self.start(rows, lambda writer: writer.outputMode(output_mode).foreachBatch(apply))
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start passing the new or changed rows of each micro-batch to ``apply``.
 
-    def upsert_changes(self, totals: DataFrame, key: Sequence[str]) -> LiveTable:
-        """Mirror a streaming aggregate in a stored table.
-
-        A batch writes the new totals of the groups that it changed, so writing it twice does no harm.
+        After a failure, ``apply`` sees the last batch again.
         """
-        table = StoredTable(totals.sparkSession, self.path(), totals.schema, key)
-        return LiveTable(self.for_each_batch(totals, table.upsert), table.read)
+        return self.start(rows, lambda writer: writer.outputMode("update").foreachBatch(apply))
 
 
 @contextmanager

@@ -45,12 +45,19 @@ def test_keys_beyond_the_hot_list_are_still_joined(facts, dimension, monkeypatch
     assert rows(salted) == rows(facts.join(dimension, "key"))
 
 
-def test_lookup_broadcasts_only_what_it_measured_to_be_small(facts, dimension):
-    size = joins.measured_bytes(dimension)
-    assert size == sum(32 + len(name) for _, name in rows(dimension))
-    small, large = (joins.lookup(facts, dimension, ["key"], broadcast_bytes=limit) for limit in (size, size - 1))
-    assert "_salt" not in physical_plan(small) and "_salt" in physical_plan(large)
-    assert rows(small) == rows(large) == rows(facts.join(dimension, "key", "left"))
+@pytest.mark.parametrize(("spare_bytes", "salted"), [(0, False), (-1, True)])
+def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark, monkeypatch, spare_bytes, salted):
+    facts = spark.range(4)
+    dimension = spark.createDataFrame([(1, "é"), (2, None), (9, "abc")], "id long, name string")
+    assert joins.measured_bytes(dimension) == 6 * 16 + 5
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 6 * 16 + 5 + spare_bytes)
+    found = joins.lookup(facts, dimension, ["id"])
+    assert ("_salt" in physical_plan(found)) == salted
+    assert rows(found) == [(0, None), (1, "é"), (2, None), (3, None)]
+
+
+def test_lookup_respects_a_session_without_broadcasts(facts, dimension):
+    assert "_salt" in physical_plan(joins.lookup(facts, dimension, ["key"]))
 
 
 def test_scatter_join_equals_a_plain_join(facts, dimension):
