@@ -5,16 +5,19 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import export, report
+from cohortlens.plans import export, intake, report
 from cohortlens.plans.refresh import Warehouse
 from cohortlens.queries.catalog import all_queries
 from cohortlens.schemas import STORED_PAGES
 from cohortlens.session import build_session
 from cohortlens.settings import AS_OF_YEAR, SITE, Site
+from cohortlens.sources.csv_report import read_member_lines
 from cohortlens.sources.page_files import read_page_files
+from cohortlens.sources.snapshot import load_snapshot
 from cohortlens.sources.tables import read_community, read_table, read_tables, stream_table
 from cohortlens.sources.versions import superseded_folders
 from cohortlens.streaming import ingest, live_metrics
@@ -73,6 +76,20 @@ def _refresh(args: argparse.Namespace) -> None:
     _show(years.where(years["action"] != "unchanged").orderBy("country_id", "year"))
 
 
+def _import_members(args: argparse.Namespace) -> None:
+    """Load the members CSV of an earlier report into a typed table, and show the lines set aside."""
+    lines = read_member_lines(_spark(args), args.source, args.country, args.report_date)
+    _, quarantine = intake.import_member_exports(lines, args.import_dir)
+    _show(quarantine.orderBy("line_id"))
+
+
+def _validate(args: argparse.Namespace) -> None:
+    """Check a snapshot's members and activity, write the offending rows and show their counts."""
+    saved = load_snapshot(_spark(args), args.snapshot_dir)
+    options = (args.findings_dir, _site(args), args.as_of_year)
+    _show(intake.validate_snapshot(saved["members"], saved["activity"], *options).orderBy("country_id", "rule"))
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files of an input table, resuming where it last stopped."""
     _show(_start_stream(args).result())
@@ -172,6 +189,16 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("warehouse_dir", help="where the stored tables are kept")
     added.add_argument("--seed", metavar="DATA_DIR", help="start missing tables from this members and activity")
 
+    added = command("import-members", _import_members)
+    added.add_argument("source", help="a CSV file, or a folder of them")
+    added.add_argument("import_dir", help="where the accepted and quarantine tables are written")
+    added.add_argument("--country", type=int, required=True, help="the id of the report's country")
+    added.add_argument("--report-date", type=date.fromisoformat, required=True, help="as YYYY-MM-DD")
+
+    added = command("validate", _validate, site)
+    added.add_argument("snapshot_dir", help="a snapshot folder")
+    added.add_argument("findings_dir", help="where the offending rows are written")
+
     added = command("stream", _stream, site)
     added.add_argument("name", choices=STREAMED_TABLE)
     added.add_argument("data_dir", help="a folder of input tables")

@@ -25,6 +25,7 @@ def test_exporting_a_saved_report_equals_exporting_a_fresh_one(spark, run, odd_d
     assert "country_count" in run("report", pages, snapshot)
     # The directory of country 5 was fetched but lists nobody.
     assert (5, None, 50, 1) in rows(load_snapshot(spark, str(snapshot))["scalars"])
+    assert "member_undated" in run("validate", snapshot, tmp_path / "findings")
 
     saved = run("export", snapshot, export, "--country", 2)
     fresh = run("export", "--build", pages, export, "--country", 2)
@@ -43,6 +44,18 @@ def test_refresh_shows_only_restated_years(run, odd_dir, tmp_path):
     assert "updated" not in run("refresh", odd_dir, tmp_path)
 
 
+def test_import_shows_the_lines_set_aside(run, tmp_path):
+    # Both members are made up for the test.
+    (tmp_path / "members.csv").write_text(
+        "Name,Link,Score,Exercises Completed,Problems Solved,Sign Up Date,gender_inferred\r\n"
+        "Ana,https://example.org/users/1,12,3,0,06/24/2023,female\r\n"
+        "Bo,https://example.org/users/2,n/a,3,0,,male\r\n"
+    )
+    origin = ("--country", 1, "--report-date", "2025-01-31")
+    shown = run("import-members", tmp_path / "members.csv", tmp_path / "import", *origin)
+    assert "Bo" in shown and "counter" in shown and "Ana" not in shown
+
+
 def test_stream(run, odd_dir, tmp_path):
     assert "2030" in run("stream", "yearly_metrics", odd_dir, tmp_path, "--as-of-year", 2030)
 
