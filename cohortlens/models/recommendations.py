@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType
@@ -35,6 +35,7 @@ RIDGE_PENALTY = 300.0
 
 # Accounts are scored in groups of about this many, which bounds the matrices that a task holds.
 ACCOUNTS_PER_SHARD = 5_000
+MODEL_COPIES_PER_TASK = 100
 
 # The two ways of scoring a task: by the model, and as a yardstick by its number of solvers.
 MODEL, MOST_SOLVED = "model", "most_solved"
@@ -63,12 +64,16 @@ def recommend(
 
     ``solved`` holds distinct ``link`` and ``task`` pairs. Both tables are read several times.
     """
+    spark = solved.sparkSession
     matrix = solved_matrix(solved, tasks_per_block)
     width = matrix.width
-    shards = max(math.ceil(audience.count() / ACCOUNTS_PER_SHARD), 1)
-    models = _fit(matrix).withColumn("shard", _each_number_below(shards))
+    shards = max(math.ceil(audience.count() / ACCOUNTS_PER_SHARD), spark.sparkContext.defaultParallelism)
+    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(matrix.blocks - 1))).alias("block")
+    # Each shard looks its models up, so that the copies are made by many tasks instead of the one that fitted.
+    shard_blocks = spark.range(shards).select(F.col("id").alias("shard"), each_block)
+    models = lookup(shard_blocks, materialize(_fit(matrix), "models"), ["block"], "inner", MODEL_COPIES_PER_TASK)
     baskets = (
-        audience.select("link", _each_number_below(matrix.blocks).alias("block"))
+        audience.select("link", each_block)
         .join(matrix.baskets, ["link", "block"], "left")
         .withColumn("shard", F.pmod(F.xxhash64("link"), F.lit(shards)))
     )
@@ -146,7 +151,3 @@ def _best_in_block(accounts: pa.Table, model: pa.Table, width: int, count: int)
         columns = [accounts["link"].take(rows), *constants, slots, scores[rows, slots].astype(float)]
         picks.append(pa.table(columns, names=_CANDIDATES.names))
     return pa.concat_tables(picks)
-
-
-def _each_number_below(limit: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(limit - 1)))

@@ -58,7 +58,7 @@ def attach_gender(activity: DataFrame, members: DataFrame, segment: str = "gende
 
 
 def with_gender(totals: DataFrame, members: DataFrame, segment: str = "gender") -> DataFrame:
-    """``attach_gender`` for per-account aggregates, which have no hot links and can be joined plainly."""
+    """``attach_gender`` for per-account aggregates, in which even the busiest link has few rows."""
     labelled = totals.join(accounts(members, segment), "link", "left")
     return labelled.withColumn(segment, F.coalesce(segment, F.lit(UNKNOWN)))
 

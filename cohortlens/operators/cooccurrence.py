@@ -52,7 +52,7 @@ def solved_matrix(solved: DataFrame, tasks_per_block: int = TASKS_PER_BLOCK) ->
         .groupBy("link", "block")
         .agg(F.collect_list("slot").alias("slots"))
     )
-    return SolvedMatrix(catalogue, baskets, blocks, width)
+    return SolvedMatrix(catalogue, materialize(baskets, "baskets"), blocks, width)
 
 
 def cooccurrences(matrix: SolvedMatrix, across_blocks: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero, percentage, wide
 from cohortlens.operators.accounts import dated_accounts
-from cohortlens.operators.joins import lookup, scatter_join
+from cohortlens.operators.joins import lookup
 from cohortlens.operators.ranking import count_above, value_counts
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR, SITE
 from cohortlens.sources.scratch import materialize
@@ -93,8 +93,11 @@ def box_plot(running: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
 
 
 def points_outliers(running: DataFrame, boxes: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
-    """The rows of ``member_running_points`` beyond the fences of their ``box_plot``, and on which ``side``."""
-    fenced = scatter_join(running, boxes.select(*by, "year", "q1", "q3"), [*by, "year"], "link")
+    """The rows of ``member_running_points`` beyond the fences of their ``box_plot``, and on which ``side``.
+
+    ``boxes`` is read twice, so pass a stored table.
+    """
+    fenced = lookup(running, boxes.select(*by, "year", "q1", "q3"), [*by, "year"], "inner")
     sided = fenced.select(*running.columns, _outlier_side(F.col(TOTAL)).alias("side"))
     return sided.where(F.col("side").isNotNull())
 

@@ -20,7 +20,9 @@ MAX_SPLITS = 20_000
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
     """Join unaggregated ``facts`` to a ``dimension`` that has one row per key.
 
     The dimension is measured first, so pass one that is cheap to read twice. A small one is broadcast and
@@ -28,7 +30,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, rows_per_split=rows_per_split)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -77,9 +79,7 @@ def salted_join(
         .join(hot_keys, keys, "left")
         .withColumn("_salt", F.pmod("_salt", splits))
     )
-    repeated = right.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
-    )
+    repeated = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.drop("_splits").join(repeated.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
 
 

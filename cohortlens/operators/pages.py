@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.page_cells import listing_cells, profile_cells
 from cohortlens.functions.urls import is_listing_url, listing_country
 from cohortlens.operators.cleaning import FETCH_ORDER
-from cohortlens.settings import SITE, Site
-
-HTTP_OK = 200
+from cohortlens.settings import HTTP_OK, SITE, Site
 
 
 def succeeded() -> Column:

@@ -53,9 +53,8 @@ def task_popularity(raw_activity: DataFrame) -> DataFrame:
 
 def problem_pairs(raw_activity: DataFrame, tasks_per_block: int = TASKS_PER_BLOCK) -> DataFrame:
     """For each pair of problems with a common solver, how much more often than by chance (``lift``)."""
-    solved = materialize(solved_problems(raw_activity), "solved-problems")
-    all_solvers = solved.select("link").distinct().count()
-    matrix = solved_matrix(solved, tasks_per_block)
+    matrix = solved_matrix(materialize(solved_problems(raw_activity), "solved-problems"), tasks_per_block)
+    all_solvers = matrix.baskets.select("link").distinct().count()
     pairs = cooccurrences(matrix)
     for side in ("a", "b"):
         named = matrix.catalogue.select("block", "slot", F.struct("task", "solvers"))

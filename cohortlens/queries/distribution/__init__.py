@@ -30,7 +30,7 @@ def points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members beyond the whiskers of their country's yearly box plot."""
     running = materialize(member_running_points(spark, data_dir), "running-points")
-    return distribution.points_outliers(running, distribution.box_plot(running))
+    return distribution.points_outliers(running, materialize(distribution.box_plot(running), "box-plots"))
 
 
 def yearly_best_vs_cap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Facts about the analysed site and the reporting calendar. All are defaults that callers can override."""
+"""Defaults for the analysed site and the reporting calendar, and the fixed vocabulary of the tables."""
 
 from dataclasses import dataclass
 
@@ -28,3 +28,5 @@ MALE, FEMALE, UNKNOWN = "male", "female", "unknown"
 GENDERS = (MALE, FEMALE, UNKNOWN)
 
 EXERCISE, PROBLEM = "exercise", "problem"
+
+HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429

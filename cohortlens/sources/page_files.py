@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.pages import HTTP_OK
+from cohortlens.settings import HTTP_OK
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
