@@ -67,7 +67,9 @@ def profile_cells(html: Column, with_history: bool = True) -> Column:
 
 def _each_page(batch: pa.Array) -> Iterator[Page]:
     known_tags = KnownTags()
-    return (Page(html.as_py(), known_tags) for html in batch)
+    for page in batch.cast(pa.large_binary()).fill_null(b""):
+        # Spark does not validate text, and a page may have been cut off inside a character.
+        yield Page(page.as_py().decode(errors="replace"), known_tags)
 
 
 def _listing(page: Page, country_id: int | None) -> dict:

@@ -113,9 +113,7 @@ def rolling_active_members(
     return levels.select(*by, F.date_from_unix_date("day").alias("event_date"), *figures)
 
 
-def points_milestones(
-    members: DataFrame, activity: DataFrame, milestones: Sequence[int] = MILESTONES
-) -> DataFrame:
+def points_milestones(members: DataFrame, activity: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """The day on which each account's total first reached each milestone, and how long after its sign-up."""
     per_day = (
         activity.where(F.col("event_date").isNotNull())

@@ -136,9 +136,7 @@ def site_top_accounts(members: DataFrame, activity: DataFrame, countries: DataFr
     )
 
 
-def _places_as_columns(
-    ranked: DataFrame, groups: Sequence[str], value: str, prefix: str, places: int
-) -> DataFrame:
+def _places_as_columns(ranked: DataFrame, groups: Sequence[str], value: str, prefix: str, places: int) -> DataFrame:
     return ranked.groupBy(*groups).agg(
         *(
             F.max(F.when(F.col("rank") == place, F.col(value))).alias(f"{prefix}_{place}")

@@ -33,9 +33,7 @@ def activity_by_gender(
     return activity_per_year(with_gender(per_account, dated, segment), [*by, segment])
 
 
-def signup_timeline(
-    members: DataFrame, by: Sequence[str] = BY_COUNTRY, as_of_year: int = AS_OF_YEAR
-) -> DataFrame:
+def signup_timeline(members: DataFrame, by: Sequence[str] = BY_COUNTRY, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """``signups_per_year`` plus one zero row per community, which makes its series reach ``as_of_year``.
 
     A community whose first sign-up comes later than that starts with the sign-up.

@@ -22,9 +22,7 @@ def year_range(
     return rows if first_year is None else rows.where(F.col(column) >= first_year)
 
 
-def add_up(
-    parts: Sequence[DataFrame], by: Sequence[str], axes: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def add_up(parts: Sequence[DataFrame], by: Sequence[str], axes: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Merge aggregates that each hold some of the ``measures``; one that no part supplies stays null.
 
     The result is partitioned by ``by``, so the other steps of this module need no further shuffle.

@@ -88,9 +88,7 @@ MEMBERS = table(
     gender=TEXT,
 )
 
-ACTIVITY = table(
-    link=TEXT, name=TEXT, country_id=LONG, event_date=DATE, year=INT, points=LONG, event_type=TEXT
-)
+ACTIVITY = table(link=TEXT, name=TEXT, country_id=LONG, event_date=DATE, year=INT, points=LONG, event_type=TEXT)
 
 MEMBER_EXPORTS = table(
     line_id=LONG,

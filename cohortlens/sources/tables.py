@@ -32,9 +32,7 @@ def read_community(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     return read_tables(spark, data_dir, "members", "activity")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One of the input tables as a stream of the files that it has and of those that are added to it."""
     # A file stream refuses the path of a single file but takes a pattern, which also matches a folder.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")

@@ -12,9 +12,7 @@ from cohortlens.sources.stored_table import StoredTable
 from cohortlens.streaming.runner import LiveTable, StreamJob, cached
 
 YEARLY_FLOWS = table(country_id=LONG, year=INT, **dict.fromkeys(ACTIVITY_FLOWS, LONG))
-GENDER_FLOWS = table(
-    country_id=LONG, month_start=DATE, gender=TEXT, points_gained=LONG, exercises=LONG, problems=LONG
-)
+GENDER_FLOWS = table(country_id=LONG, month_start=DATE, gender=TEXT, points_gained=LONG, exercises=LONG, problems=LONG)
 LEADERBOARD = table(country_id=LONG, year=INT, rank=INT, name=TEXT, points_gained=LONG)
 
 

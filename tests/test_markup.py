@@ -104,6 +104,11 @@ def test_profile_cells(spark):
     }
 
 
+def test_a_page_cut_off_inside_a_character_is_still_read(spark):
+    html = F.lit("<span class=fw-bold>René".encode()[:-1]).cast("string")
+    assert cells_of(spark, profile_cells(html))["name_raw"] == "Ren\N{REPLACEMENT CHARACTER}"
+
+
 def test_listing_cells(spark):
     html = """
     <select id="title"><option value="7">Titre (3)</option></select>
