@@ -1,5 +1,6 @@
 """The command line, run in the tests' own session."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -68,3 +69,8 @@ def test_query(spark, run, odd_dir, tmp_path):
 
 def test_list_describes_every_query(run):
     assert [line.split()[0] for line in run("list").splitlines()] == sorted(all_queries())
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[?`(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
