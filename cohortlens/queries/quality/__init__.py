@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import exports, lookalikes, metrics, quality
+from cohortlens.operators import accounts, exports, lookalikes, metrics, quality
 from cohortlens.plans.intake import validate_snapshot
-from cohortlens.sources.scratch import new_folder
+from cohortlens.sources.scratch import materialize, new_folder
 from cohortlens.sources.tables import read_community, read_table, table_path
 
 
@@ -22,8 +22,9 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much activity the breakdown by gender leaves out."""
-    community = read_community(spark, data_dir)
-    yearly, by_gender = metrics.yearly_metrics(*community), metrics.yearly_metrics_by_gender(*community)
+    members, activity = read_community(spark, data_dir)
+    tally = materialize(accounts.tally(activity, "country_id", "link", "year"), "account-years")
+    yearly, by_gender = metrics.yearly_metrics(members, tally), metrics.yearly_metrics_by_gender(members, tally)
     return quality.gender_coverage_gap(yearly, by_gender)
 
 
