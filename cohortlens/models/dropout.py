@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 # Risks closer than one part in this many count as tied when the ROC curve is drawn.
 RISK_LEVELS = 100_000
 
+# Weeks are counted back from the year's end, and an account's active weeks are the bits of one number.
+MID_YEAR = 26
+LAST_QUARTER = 2**13 - 1
+
 
 @dataclass(frozen=True)
 class BackTest:
@@ -66,18 +70,19 @@ def back_test(scored: DataFrame) -> BackTest:
 
 def _account_year_features(members: DataFrame, activity: DataFrame, last_year: int) -> DataFrame:
     """Per account and active year: ``features`` known at its end, and ``left`` if the next year was idle."""
-    # Counting weeks back from the year's end keeps a date outside its own year from telling the future.
+    # A date outside its row's year is ignored, as it could tell the future.
     day = F.when(F.year("event_date") == F.col("year"), F.dayofyear("event_date"))
     weeks_ago = F.floor((366 - day) / 7).cast("int")
+    week_bit = F.call_function("shiftleft", F.lit(1).cast("long"), weeks_ago)
     per_year = (
         activity.where(F.col("year") <= last_year)
         .groupBy("link", "year")
         .agg(
             F.count("*").alias("solves"),
             F.count_if(F.col("event_type") == PROBLEM).alias("problems"),
-            or_zero(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), weeks_ago))).alias("weeks"),
-            F.coalesce(F.min(weeks_ago), F.lit(26)).alias("last_week"),
-            F.coalesce(F.max(weeks_ago), F.lit(26)).alias("first_week"),
+            or_zero(F.bit_or(week_bit)).alias("weeks"),
+            F.coalesce(F.min(weeks_ago), F.lit(MID_YEAR)).alias("last_week"),
+            F.coalesce(F.max(weeks_ago), F.lit(MID_YEAR)).alias("first_week"),
         )
     )
     by_year = Window.partitionBy("link").orderBy("year")
@@ -86,7 +91,7 @@ def _account_year_features(members: DataFrame, activity: DataFrame, last_year: i
         F.log1p("solves"),
         F.log1p("problems"),
         F.log1p(F.bit_count("weeks")),
-        F.log1p(F.bit_count(F.col("weeks").bitwiseAND(2**13 - 1))),
+        F.log1p(F.bit_count(F.col("weeks").bitwiseAND(LAST_QUARTER))),
         F.col("last_week"),
         F.log1p("last_week"),
         F.col("first_week"),

@@ -57,12 +57,16 @@ def salted_join(
     how: str = "inner",
     spread_by: Column | None = None,
     rows_per_split: int = ROWS_PER_SPLIT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``left`` over many tasks.
 
     Left rows of a hot key are dealt out by ``spread_by`` and its right rows are repeated for each share.
     The default deals by content and input partition, which separates even identical rows and, unlike a random
     salt, is the same when a lost task runs again.
+
+    Spark broadcasts or coalesces small inputs, which undoes the spreading. Where small inputs give a large
+    result, prevent that by fixing the number of ``tasks``.
     """
     keys = list(keys)
     hot_keys = F.broadcast(
@@ -79,6 +83,8 @@ def salted_join(
         .join(hot_keys, keys, "left")
         .withColumn("_salt", F.pmod("_salt", splits))
     )
+    if tasks:
+        dealt = dealt.repartition(tasks, *keys, "_salt").hint("merge")
     repeated = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.drop("_splits").join(repeated.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
 

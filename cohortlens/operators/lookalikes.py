@@ -54,7 +54,7 @@ def _proposals(originals: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and whose sizes allow a similarity of ``threshold``."""
     bucketed = originals.select(F.explode("bands"), "link", "size")
     one, other = (bucketed.toDF("bucket", f"link_{side}", f"size_{side}") for side in ("a", "b"))
-    met = salted_join(one, other, ["bucket"], spread_by=F.xxhash64("link_a"), rows_per_split=ACCOUNTS_PER_SPLIT)
+    met = _pair_up(one, other, "bucket", "link_a")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return met.where((F.col("link_a") < F.col("link_b")) & (size_ratio >= threshold)).drop("bucket").distinct()
 
@@ -75,13 +75,7 @@ def _verified(proposals: DataFrame, records: DataFrame, threshold: float) -> Dat
 def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
     """Repeat each pair of representatives, or of one with itself, for the accounts that they stand for."""
     with_a = materialize(twins.toDF("link_a", "twin_a").join(pairs, "link_a"), "lookalikes")
-    with_both = salted_join(
-        with_a,
-        twins.toDF("link_b", "twin_b"),
-        ["link_b"],
-        spread_by=F.xxhash64("twin_a"),
-        rows_per_split=ACCOUNTS_PER_SPLIT,
-    )
+    with_both = _pair_up(with_a, twins.toDF("link_b", "twin_b"), "link_b", "twin_a")
     once = (F.col("link_a") != F.col("link_b")) | (F.col("twin_a") < F.col("twin_b"))
     return with_both.where(once).select(
         F.least("twin_a", "twin_b").alias("link_a"),
@@ -89,3 +83,9 @@ def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
         "shared",
         "similarity",
     )
+
+
+def _pair_up(one: DataFrame, other: DataFrame, group: str, account: str) -> DataFrame:
+    """Join on ``group``, dealing the accounts of ``one`` in a large group out to many tasks."""
+    tasks = int(one.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(one, other, [group], "inner", F.xxhash64(account), ACCOUNTS_PER_SPLIT, tasks)
