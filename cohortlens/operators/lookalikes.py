@@ -5,7 +5,7 @@ one of them. MinHash signatures then propose pairs of representatives, and each
 the full records, so every reported figure is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import activity_date
@@ -17,7 +17,9 @@ from cohortlens.sources.scratch import materialize
 BANDS = 12
 HASHES_PER_BAND = 5
 
-# The work in a bucket grows with its square, so buckets are split over tasks long before they are large.
+# The work in a bucket grows with its square. Crowded ones are therefore taken apart, and any that remain large,
+# because their accounts really are alike, are split over tasks.
+CROWDED_BUCKET = 100
 ACCOUNTS_PER_SPLIT = 500
 
 
@@ -33,7 +35,7 @@ def lookalike_accounts(raw_activity: DataFrame, threshold: float = 0.8, min_solv
         signed.groupBy("fingerprint", "size", "bands").agg(F.min("link").alias("link"), F.count("*").alias("twins")),
         "originals",
     )
-    similar = _verified(_proposals(originals, threshold), records, threshold)
+    similar = _verified(_proposals(_buckets(originals, records, threshold), threshold), records, threshold)
     identical = originals.where(F.col("twins") > 1).select("link", "link", "size", F.lit(1.0))
     twins = lookup(signed, originals.select("fingerprint", F.col("link").alias("original")), ["fingerprint"])
     return _for_all_twins(similar.union(identical), twins.select("original", "link"))
@@ -50,10 +52,31 @@ def _signatures(records: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(originals: DataFrame, threshold: float) -> DataFrame:
+def _buckets(originals: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
+    """Each account, with its ``size``, in every ``bucket`` in which it could meet a look-alike.
+
+    A class that did the same homework crowds one band's bucket without being alike. The accounts of crowded
+    buckets therefore meet on their rarest solves instead. That loses no pair: similar records must share one
+    of these (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+    """
+    banded = originals.select(F.explode("bands").alias("bucket"), "link", "size")
+    crowded = banded.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+    if crowded.isEmpty():
+        return banded
+    crowd = lookup(banded, crowded, ["bucket"], "inner").select("link", "size").distinct()
+    of_crowd = lookup(records, materialize(crowd, "crowd"), ["link"], "inner")
+    solves = materialize(of_crowd.select(F.xxhash64("day", "label").alias("bucket"), "link", "size"), "solves")
+    counted = lookup(solves, solves.groupBy("bucket").count(), ["bucket"])
+    rarer = F.row_number().over(Window.partitionBy("link").orderBy("count", "bucket")) - 1
+    # A solve is needed while the record could still reach the threshold without any of its rarer ones.
+    rarest = counted.withColumn("needed", (F.col("size") - rarer) / F.col("size") >= threshold).where("needed")
+    quiet = lookup(banded, crowded, ["bucket"], "left_anti")
+    return materialize(quiet.unionByName(rarest.select(*banded.columns)), "buckets")
+
+
+def _proposals(buckets: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and whose sizes allow a similarity of ``threshold``."""
-    bucketed = originals.select(F.explode("bands"), "link", "size")
-    one, other = (bucketed.toDF("bucket", f"link_{side}", f"size_{side}") for side in ("a", "b"))
+    one, other = (buckets.toDF("bucket", f"link_{side}", f"size_{side}") for side in ("a", "b"))
     met = _pair_up(one, other, "bucket", "link_a")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return met.where((F.col("link_a") < F.col("link_b")) & (size_ratio >= threshold)).drop("bucket").distinct()
