@@ -25,10 +25,15 @@ def yearly_metrics(members: DataFrame, activity: DataFrame, job: StreamJob, as_o
     published = StoredTable(members.sparkSession, job.path(), YEARLY_METRICS)
     signups = materialize(metrics.signup_timeline(members, as_of_year=as_of_year), "signups")
 
+    def restated() -> DataFrame:
+        return metrics.with_stocks(metrics.yearly_flows(signups, flows.read()))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         flows.accumulate(metrics.activity_per_year(batch), batch_id)
-        published.replace(metrics.with_stocks(metrics.yearly_flows(signups, flows.read())), batch_id)
+        published.replace(restated(), batch_id)
 
+    # Sign-ups are known before any activity arrives.
+    published.create(restated())
     return LiveTable(job.for_each_batch(activity.drop("link", "name", "event_date"), publish), published.read)
 
 

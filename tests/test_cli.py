@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 
@@ -9,6 +10,7 @@ from cohortlens.cli import main
 from cohortlens.queries.catalog import all_queries
 from cohortlens.sources.csv_report import read_csv_records
 from cohortlens.sources.snapshot import load_snapshot
+from tests.odd_tables import listing_html, profile_html
 from tests.support import rows
 
 
@@ -35,6 +37,22 @@ def test_exporting_a_saved_report_equals_exporting_a_fresh_one(spark, run, odd_d
     assert run("superseded", export) == saved
 
 
+def test_export_from_saved_files_of_another_site(spark, run, tmp_path):
+    # Both pages are made up for the test.
+    pages = {
+        "users?country=3&page=1&title=0": listing_html([("A.", "/users/1")]),
+        "users/1": profile_html("Ana", ("5", "1", "0"), "s'est inscrite sur Autre le 3 mai 2024"),
+    }
+    for path, html in pages.items():
+        (tmp_path / f"{quote(f'https://example.net/{path}', safe='')}.html").write_text(html, encoding="utf-8")
+    site = ("--site-name", "Autre", "--base-url", "https://example.net", "--as-of-year", 2027)
+    folder = run("export", "--build", "--html-files", "--no-charts", tmp_path, tmp_path / "export", *site)
+    assert set(rows(read_csv_records(spark, folder))) >= {
+        ("members", 3, "Ana,https://example.net/users/1,5,1,0,05/03/2024,female"),
+        ("yearly_metrics", 3, "2027,0,1,0,0,0,0,0,0"),
+    }
+
+
 def test_a_missing_snapshot_is_an_error(spark, tmp_path, capsys):
     assert main(["export", str(tmp_path), str(tmp_path / "export")]) == 1
     assert "No complete snapshot" in capsys.readouterr().err

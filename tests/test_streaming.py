@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +59,13 @@ def test_three_runs_with_a_crash_equal_one_run(spark, odd_dir, tmp_path, monkeyp
     assert_same_rows(resume(), rows(query(spark, str(odd_dir))))
 
 
+def test_yearly_metrics_show_signups_before_any_activity_arrives(spark, tmp_path):
+    add_file(tmp_path, "members", [{"link": "u1", "country_id": 1, "signup_date": date(2025, 6, 1)}])
+    (tmp_path / "activity.parquet").mkdir()
+    yearly = live.stream_yearly_metrics(spark, str(tmp_path))
+    assert rows(yearly, "year", "signups_per_year", "cumulative_accounts_eoy") == [(2025, 1, 1), (2026, 0, 1)]
+
+
 def solves(**points):
     return [{"country_id": 1, "year": 2024, "name": name, "points": gained} for name, gained in points.items()]
 
