@@ -78,7 +78,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and all of its parents, at the lowest of those parents."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    moved = salted_join(links, lowest, ["node"])
+    # Flattening leaves a node at most one parent per task, so no key is hot here.
+    moved = links.join(lowest, "node")
     return moved.select(F.explode(F.array("node", "parent")), "lowest").toDF("node", "parent").distinct()
 
 

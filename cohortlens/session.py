@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's tuning. Without ``master``, the one given to spark-submit applies."""
@@ -41,15 +44,19 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` for which the session has no value of its own."""
-    applied = _unset(spark, settings)
-    for key, value in applied.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    """Within the block, apply those of ``settings`` for which the session has no value of its own.
+
+    Threads take turns, or one would mistake another's defaults for the session's choice. Keep the block short.
+    """
+    with _SETTINGS_LOCK:
+        applied = _unset(spark, settings)
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
