@@ -1,8 +1,11 @@
 """Iterative graph jobs: connected components and PageRank."""
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +16,38 @@ from cohortlens.sources.scratch import materialize
 # PageRank writes its scores out after this many iterations, which bounds both plan depth and lost work.
 ITERATIONS_PER_CHECKPOINT = 10
 
+# A task flattens at most this many edges at a time, however large its partition is.
+EDGES_PER_PASS = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_pass: int = EDGES_PER_PASS) -> DataFrame:
     """Each ``node`` of a two-column table of undirected edges, with the lowest node of its ``component``.
 
     Large-star and small-star steps alternate until every component is a star around its lowest node, which
     takes O(log² n) iterations even for a long chain (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014). Each task also flattens the edges it holds, which saves most of those iterations.
     """
-    links = _flatten(edges.toDF("node", "parent").distinct())
-    while not _is_forest_of_stars(links):
-        links = _flatten(_small_star(_flatten(_large_star(links))))
+    links = materialize(edges.toDF("node", "parent").distinct(), "edges")
+    passes = max(1, math.ceil(links.count() / edges_per_pass))
+    links = _flatten(links.coalesce(passes), edges_per_pass)
+    while passes > 1 and not _is_forest_of_stars(links):
+        links = _flatten(_small_star(_flatten(_large_star(links), edges_per_pass)), edges_per_pass)
     return links.withColumnRenamed("parent", "component")
 
 
+def lowest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the lowest that the edges from ``one`` to ``other`` connect it with."""
+    lowest = np.arange(nodes)
+    while len(one):
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        one, other = lowest[one], lowest[other]
+        apart = one != other
+        one, other = one[apart], other[apart]
+    return lowest
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank ``score`` of every ``node``, for ``edges`` of ``source``, ``target`` and ``weight``.
 
@@ -78,7 +99,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node, and all of its parents, at the lowest of those parents."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    # Flattening leaves a node at most one parent per task, so no key is hot here.
+    # Flattening leaves a node at most one parent per pass, so no key is hot here.
     moved = links.join(lowest, "node")
     return moved.select(F.explode(F.array("node", "parent")), "lowest").toDF("node", "parent").distinct()
 
@@ -89,25 +110,24 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return claims.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _flatten(links: DataFrame) -> DataFrame:
-    """Within each task, point every node, the lowest included, at the lowest one it is connected to."""
-    return materialize(links.mapInArrow(_union_find, links.schema).distinct(), "components")
+def _flatten(links: DataFrame, edges_per_pass: int) -> DataFrame:
+    """Within each run of edges, point every node, the lowest included, at the lowest one it is connected to."""
 
+    def flatten_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, edges = [], 0
+        for batch in batches:
+            run.append(batch)
+            edges += len(batch)
+            if edges >= edges_per_pass:
+                yield _stars(pa.Table.from_batches(run))
+                run, edges = [], 0
+        if edges:
+            yield _stars(pa.Table.from_batches(run))
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
+    return materialize(links.mapInArrow(flatten_runs, links.schema).distinct(), "components")
 
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
 
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for one, other in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted((root(one), root(other)))
-            parents[high] = low
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes = pa.chunked_array([*edges[0].chunks, *edges[1].chunks]).unique().sort()
+    one, other = (pc.index_in(ends, nodes).to_numpy().astype(np.int64) for ends in edges.columns)
+    return pa.record_batch([nodes, nodes.take(lowest_connected(one, other, len(nodes)))], schema=edges.schema)

@@ -33,10 +33,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), "cohortlens", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a table in the shared folder."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

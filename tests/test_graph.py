@@ -30,10 +30,11 @@ def shapes():
     ]
 
 
+@pytest.mark.parametrize("edges_per_pass", [100, graph.EDGES_PER_PASS])
 @pytest.mark.parametrize("edges", [shapes(), []], ids=["chains, a star and a sparse graph", "no edges"])
-def test_components_spread_over_partitions(scattered, edges):
+def test_components_spread_over_partitions(scattered, edges, edges_per_pass):
     table = scattered.createDataFrame(edges, "one long, other long")
-    assert rows(graph.connected_components(table)) == plain_components(edges)
+    assert rows(graph.connected_components(table, edges_per_pass)) == plain_components(edges)
 
 
 def plain_path_rank(records):
