@@ -5,16 +5,22 @@ and written back in its own layout. Equal values thus get equal pseudonyms in al
 replacements and no shuffle, and a pseudonym passes the same validation as the original.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import let, record, with_fields
 from cohortlens.llm.feistel import Feistel
 
+log = logging.getLogger(__name__)
+
+KEY_SETTING = "spark.cohortlens.pseudonym.secret"
+PUBLIC_TRIAL_KEY = "public key for trial runs"
+
 # A character of an e-mail address is replaced by one of the same alphabet; any other stays.
 ALPHABETS = (
     "0123456789",
@@ -187,6 +193,19 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     return with_fields(docs, _rewritten(F.col("text"), Feistel(key), formats))
 
 
+def pseudonymized_text(text: Column, key: str, formats: Sequence[Format] = FORMATS) -> Column:
+    """Any ``text`` column as ``pseudonymize`` would rewrite it."""
+    return _rewritten(text, Feistel(key), formats)["text"]
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key in the session's ``KEY_SETTING``. Without one, a public key serves for trial runs, with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can undo these pseudonyms.", KEY_SETTING)
+    return key or PUBLIC_TRIAL_KEY
+
+
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """``docs`` with the original ``text`` again, given the key that ``pseudonymize`` used.
 

@@ -3,29 +3,34 @@
 The ``.sql`` files beside this module state in DuckDB SQL those columns that involve no learned model.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.corpus import read_corpus_table
+from cohortlens.llm.corpus import in_fold, read_corpus_table
+from cohortlens.llm.decontamination import flag_contaminated
+from cohortlens.llm.language_id import identify_languages, learn_languages
+from cohortlens.llm.language_model import score_texts
 from cohortlens.llm.license_rules import PHRASES, RULES
 from cohortlens.llm.licenses import scan_licenses
-from cohortlens.llm.pseudonyms import pseudonymize
+from cohortlens.llm.near_duplicates import find_near_duplicates
+from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.pseudonyms import pseudonymize, session_key
 from cohortlens.llm.quality import apply_quality_rules
+from cohortlens.llm.secret_scan import PATTERNS, labelled_samples, learn_randomness, scan_secrets
+from cohortlens.llm.tokenizer import read_tokenizer
+from cohortlens.llm.toxicity import learn_toxicity, score_toxicity
 
-log = logging.getLogger(__name__)
-
-PSEUDONYM_KEY_SETTING = "spark.cohortlens.pseudonym.secret"
-PUBLIC_TRIAL_KEY = "public key for trial runs"
 
-
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a public key serves for trial runs, with a warning."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so anyone can undo these pseudonyms.", PSEUDONYM_KEY_SETTING)
-    return key or PUBLIC_TRIAL_KEY
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths of the documents."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    held_out = in_fold(0, 5)
+    return score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and how many there are of which kinds."""
-    return pseudonymize(read_corpus_table(spark, data_dir), pseudonym_key(spark)).select(
+    return pseudonymize(read_corpus_table(spark, data_dir), session_key(spark)).select(
         "doc_id",
         "text",
         F.size("pseudonyms").cast("long").alias("n_pseudonyms"),
@@ -65,5 +70,65 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of them, and under its unigrams."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(2, 7))
+    return score_texts(docs, ~F.col("held_out"), keep=("doc_id", "held_out")).select(
+        *("doc_id", "held_out", "n_tokens", "n_known", "train_tokens"),
+        F.col("unigram_log10").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and all its ``languages``, learned from three quarters of the documents."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(2, 4))
+    return identify_languages(docs, learn_languages(docs.where(~F.col("held_out")))).select(
+        *("doc_id", "held_out", "lang_pred"),
+        F.col("lang_score").alias("score"),
+        _listed(F.map_keys("lang_shares")).alias("languages"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies, with a checksum of its ids. A piece fills its sequence."""
+    return pack_documents(read_corpus_table(spark, data_dir), read_tokenizer()).select(
+        *("doc_id", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+        "batch_id",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those of the fixed patterns."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_corpus_table(spark, data_dir)
+    return scan_secrets(docs, learn_randomness(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(written(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy or a paraphrase of benchmark items, and of which."""
+    return flag_contaminated(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
