@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.names import exact_column, spare_name
 from cohortlens.functions.numbers import or_zero
 
 # A table is broadcast only after it has been measured to be at most this large.
@@ -69,24 +70,27 @@ def salted_join(
     result, prevent that by fixing the number of ``tasks``.
     """
     keys = list(keys)
+    salt, shares = (spare_name(name, left, right) for name in ("_salt", "_splits"))
     hot_keys = F.broadcast(
         left.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > rows_per_split)
         .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"))
+        .select(*keys, F.least(F.ceil(F.col("_rows") / rows_per_split), F.lit(MAX_SPLITS)).alias(shares))
     )
-    splits = F.coalesce("_splits", F.lit(1))
+    splits = F.coalesce(shares, F.lit(1))
+    # Spark cannot hash maps.
+    content = (exact_column(name) for name, kind in left.dtypes if "map<" not in kind)
     dealt = (
-        left.withColumn("_salt", F.hash(F.spark_partition_id(), *left.columns) if spread_by is None else spread_by)
+        left.withColumn(salt, F.hash(F.spark_partition_id(), *content) if spread_by is None else spread_by)
         .join(hot_keys, keys, "left")
-        .withColumn("_salt", F.pmod("_salt", splits))
+        .withColumn(salt, F.pmod(salt, splits))
     )
     if tasks:
-        dealt = dealt.repartition(tasks, *keys, "_salt").hint("merge")
-    repeated = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.drop("_splits").join(repeated.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+        dealt = dealt.repartition(tasks, *keys, salt).hint("merge")
+    repeated = right.join(hot_keys, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), splits - 1)))
+    return dealt.drop(shares).join(repeated.drop(shares), [*keys, salt], how).drop(salt)
 
 
 def scatter_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
