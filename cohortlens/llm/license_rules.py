@@ -68,6 +68,26 @@ _WORDINGS = (
     ("postgresql", "hereby", "for any purpose without fee and without a written agreement is hereby granted"),
     ("ofl", "font", "neither the font software nor any of its individual components"),
     ("hpnd", "publicity", "not be used in advertising or publicity pertaining to distribution of the software"),
+    ("apache-2.0", "compliance", "you may not use this file except in compliance with the license you may obtain"),
+    ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    ("mpl-1.1", "developer", "the initial developer of the original code is"),
+    ("cddl", "cddl", "when distributing covered code include this cddl header"),
+    ("epl", "eclipse", "(?:www )?eclipse org legal epl"),
+    ("eupl", "commission", "as soon (?:as )?they will be approved by the european commission"),
+    ("agpl", "cooperation", "to ensure cooperation with the community in the case of network server software"),
+    ("gfdl", "document", "permission is granted to copy distribute and or modify this document"),
+    ("lppl", "lppl", "this work has the lppl maintenance status"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("x11", "consortium", "the name of the x consortium shall not be used"),
+    ("ncsa", "deal", "to deal with the software without restriction"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    ("fsful", "unlimited", "gives unlimited permission to copy(?: and or)? distribute"),
+    ("verbatim", "verbatim", "verbatim copying and distribution of this entire article (?:is|are) permitted"),
+    ("latex2e", "verbatim", "permission is granted to make and distribute verbatim copies of this manual"),
+    ("elastic-2.0", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
+    ("ogl-uk", "sector", "contains public sector information licensed under"),
+    ("public-domain", "government", "a work of the (?:u s|united states)(?: federal)? government"),
+    ("font-exception-2.0", "font", "if you create a document which uses this font and embed this font"),
     ("classpath-exception-2.0", "classpath", "classpath exception(?: 2 0)?"),
     ("llvm-exception", "llvm", "llvm exceptions?"),
     ("gcc-exception", "gcc", "gcc (?:runtime library )?exception"),
@@ -121,10 +141,9 @@ _FAMILIES = (
 
 # GNU licenses, whose notices may allow any later version: label, keywords, name and versions.
 _GNU_FAMILIES = (
-    ("agpl", "affero agpl agplv1 agplv3", f"affero (?:general public {_LICENSE}|gpl)|agpl", "1.0 3.0"),
-    ("lgpl", "lesser library lgpl lgplv2 lgplv3", f"(?:lesser|library) (?:general public {_LICENSE}|gpl)|lgpl",
-     "2.0 2.1 3.0"),
-    ("gpl", "general gpl gplv1 gplv2 gplv3", f"general public {_LICENSE}(?: gpl)?|gpl", "1.0 2.0 3.0"),
+    ("agpl", "affero agpl", f"affero (?:general public {_LICENSE}|gpl)|agpl", "1.0 3.0"),
+    ("lgpl", "lesser library lgpl", f"(?:lesser|library) (?:general public {_LICENSE}|gpl)|lgpl", "2.0 2.1 3.0"),
+    ("gpl", "general gpl", f"general public {_LICENSE}(?: gpl)?|gpl", "1.0 2.0 3.0"),
     ("gfdl", "documentation gfdl", f"free documentation {_LICENSE}|gfdl", "1.1 1.2 1.3"),
 )
 
@@ -192,7 +211,7 @@ _NAMES = (
     Rule("public-domain", "gemeinfrei", "gemeinfrei", MENTION),
     Rule("public-domain", "domaine dominio", "(?:dans le|du) domaine public|(?:de|en el) dominio público", MENTION),
     Rule("creative-commons", "commons", "creative commons", MENTION),
-    Rule("reserved", "réservés reserves", "tous droits r[ée]serv[ée]s", MENTION),
+    Rule("reserved", "droits", "tous droits r[ée]serv[ée]s", MENTION),
     Rule("reserved", "vorbehalten", "alle rechte vorbehalten", MENTION),
     Rule("reserved", "reservados", "todos (?:los derechos|os direitos) reservados", MENTION),
     Rule("reserved", "riservati", "tutti i diritti (?:sono )?riservati", MENTION),
@@ -212,16 +231,17 @@ _NAMES = (
 )
 
 
-def _version(number: str) -> str:
-    """How a version follows a name. A final ".0" may be left out, unless another digit follows."""
+def _versioned(label: str, keywords: str, name: str, number: str) -> Rule:
+    """A name and its version, also in one word as in "GPLv3". A final ".0" may be left out if no digit follows."""
     major, minor = number.split(".")
     digits = rf"{major}(?: 0|(?! \d(?: |$)))" if minor == "0" else f"{major} {minor}"
-    return f"(?: version | ver | v | v|v| ){digits}"
+    all_keywords = " ".join(f"{keyword} {keyword}v{major}" for keyword in keywords.split())
+    return Rule(f"{label}-{number}", all_keywords, f"(?:{name})(?: version | ver | v | v|v| ){digits}", VERSION)
 
 
 def _family(label: str, keywords: str, name: str, short_name: str, versions: str) -> Iterator[Rule]:
     for number in versions.split():
-        yield Rule(f"{label}-{number}", keywords, f"(?:{name}|{short_name}){_version(number)}", VERSION)
+        yield _versioned(label, keywords, f"{name}|{short_name}", number)
     yield Rule(label, keywords, name)
 
 
@@ -229,7 +249,8 @@ def _gnu_family(label: str, keywords: str, name: str, versions: str) -> Iterator
     notice = f"(?:{name})(?: as published by the free software foundation)?(?: either)?"
     later = f"(?: of the {_LICENSE})? or(?: at your option)?(?: any)? (?:later|newer|higher)"
     for number in versions.split():
-        yield Rule(f"{label}-{number}-or-later", keywords, notice + _version(number) + later, GRANT)
+        exact = _versioned(label, keywords, notice, number)
+        yield Rule(f"{exact.label}-or-later", exact.keywords, exact.pattern + later, GRANT)
     yield from _family(label, keywords, name, notice, versions)
 
 
