@@ -84,8 +84,8 @@ def learn_randomness(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 500, size: int = 4000) -> DataFrame:
     """Training strings for a corpus that has none: ``size`` random ones and up to twice as many others per style.
 
-    Random strings are digests written in the alphabets that keys use. Ordinary ones are identifiers, paths and
-    numbers, built from ``CODE_WORDS`` and from the words of about ``max_documents`` of ``docs``.
+    Random strings are digests written in the alphabets that keys use. Ordinary ones are identifiers, paths, numbers
+    and placeholders, built from ``CODE_WORDS`` and from the words of about ``max_documents`` of ``docs``.
     """
     numbers = docs.sparkSession.range(size)
     picks = (F.lit(CODE_WORDS)[F.pmod(F.hash("id", F.lit(place)), len(CODE_WORDS))] for place in range(3))
@@ -155,6 +155,7 @@ def _identifier_styles(words: Column) -> list[Column]:
         capitalised,
         F.concat(F.left(words, F.lit(1)), F.substr(capitalised, F.lit(2)), F.left(number, F.lit(2))),
         F.concat_ws("-", F.left(number, F.lit(4)), F.right(number, F.lit(2)), joined(F.initcap(words), "_")),
+        F.repeat(F.right(words, F.lit(1)), 12),
         number,
     ]
 
