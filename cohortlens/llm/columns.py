@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.names import spare_name
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -16,17 +18,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def spare_name(docs: DataFrame, wanted: str) -> str:
-    """A column name like ``wanted`` that ``docs`` does not use."""
-    taken = {name.lower() for name in docs.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """``docs`` with each field of the struct ``result`` as a column, in place of any column of that name."""
-    holder = spare_name(docs, "_result")
+    holder = spare_name("_result", docs)
     held = docs.withColumn(holder, result)
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 

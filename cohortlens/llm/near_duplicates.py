@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import spare_name, with_fields
+from cohortlens.functions.names import exact_column, spare_name
+from cohortlens.llm.columns import with_fields
 from cohortlens.llm.tiles import Comparison, connect_within_groups
 from cohortlens.llm.words import HASH_STEP, offsets_of, per_text, ranges, split_words, struct_of
 from cohortlens.operators.graph import connected_components
@@ -103,10 +104,10 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = SETT
     If the kept id has several rows, the one that is lowest by its hash stays.
     """
     found = find_near_duplicates(docs, settings).where(F.col("doc_id").isNotNull())
-    kept, row = spare_name(docs, "_kept"), spare_name(docs, "_row")
+    kept, row = spare_name("_kept", docs), spare_name("_row", docs)
     verdicts = found.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     verdicts = materialize(verdicts.select("doc_id", F.col("kept").alias(kept)), "verdicts")
-    unique = lookup(docs, verdicts, ["doc_id"], "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
+    unique = lookup(docs, verdicts, ["doc_id"], "left_anti").select(*map(exact_column, docs.columns))
     if verdicts.where(kept).isEmpty():
         return unique
     repeated = lookup(docs.select("doc_id", F.struct("*").alias(row)), verdicts.where(kept), ["doc_id"], "left_semi")

@@ -1,6 +1,6 @@
 """Ready-made corpus queries of ``(spark, data_dir)``: each applies one operator to all documents and digests it.
 
-The ``.sql`` files beside this module state in DuckDB SQL those columns that involve no learned model.
+The module ``definitions`` states in DuckDB SQL those columns that involve no learned model.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
