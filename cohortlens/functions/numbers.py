@@ -1,8 +1,10 @@
 """Arithmetic shared by the reports."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+LARGEST_TOTAL = 2**63 - 1
+
 
 def or_zero(value: Column | str) -> Column:
     """``value``, or 0 where it is null."""
@@ -17,3 +19,20 @@ def percentage(part: Column, whole: Column) -> Column:
 def wide(value: Column) -> Column:
     """An integer as a decimal, so that sums of its products with counts stay exact and cannot overflow."""
     return value.cast("decimal(38, 0)")
+
+
+def narrowed(value: Column) -> Column:
+    """A ``wide`` integer as a long, or ±``LARGEST_TOTAL`` if it does not fit."""
+    return F.coalesce(value.try_cast("long"), F.signum(value).cast("long") * LARGEST_TOTAL)
+
+
+def total(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of whole numbers, in a group or ``over`` a window, ``narrowed`` instead of overflowing.
+
+    One page with absurd points must not fail a job. The high and low halves are added apart, which is exact like a
+    decimal sum and as fast as a plain one.
+    """
+    number = (F.col(value) if isinstance(value, str) else value).cast("long")
+    halves = F.sum(F.call_function("div", number, F.lit(2**32))), F.sum(number % 2**32)
+    high, low = halves if over is None else (half.over(over) for half in halves)
+    return narrowed(wide(high) * 2**32 + low)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import total
 from cohortlens.operators.joins import lookup
 from cohortlens.settings import BY_COUNTRY, EXERCISE, PROBLEM, UNKNOWN
 
@@ -28,7 +29,7 @@ def solve_totals(activity: DataFrame, names: Sequence[str] = TOTALS) -> list[Col
         counts = [F.count_if(F.col("event_type") == kind) for kind in (EXERCISE, PROBLEM)]
     else:
         counts = [F.sum("exercises"), F.sum("problems")]
-    return [total.alias(name) for total, name in zip([F.sum("points"), *counts], names, strict=True)]
+    return [figure.alias(name) for figure, name in zip([total("points"), *counts], names, strict=True)]
 
 
 def tally(activity: DataFrame, *keys: str | Column, names: Sequence[str] = TOTALS) -> DataFrame:
@@ -48,7 +49,7 @@ def account_years(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFr
 def points_by_member(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
     """Points gained per account, name and year. Namesakes stay apart; undated and nameless rows are left out."""
     known = activity.where(F.col("year").isNotNull() & F.col("name").isNotNull())
-    return known.groupBy(*by, "link", "name", "year").agg(F.sum("points").alias("points_gained"))
+    return known.groupBy(*by, "link", "name", "year").agg(total("points").alias("points_gained"))
 
 
 def attach_gender(activity: DataFrame, members: DataFrame, segment: str = "gender") -> DataFrame:

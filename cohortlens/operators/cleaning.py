@@ -67,6 +67,8 @@ def dedup_activity(raw_activity: DataFrame, columns: Sequence[str] = tuple(ACTIV
     """
     first_seen = ("fetch_id", "row_pos")
     needed = dict.fromkeys([*SOLVE_KEY, *first_seen, "event_date", *columns])
-    solves = first_per_key(type_activity(raw_activity).select(*needed), SOLVE_KEY, first_seen)
+    # Links share a long prefix. With the key's hash in front, the sort settles nearly every comparison on that alone.
+    hashed = type_activity(raw_activity).select(*needed).withColumn("key_hash", F.xxhash64(*SOLVE_KEY))
+    solves = first_per_key(hashed, ["key_hash", *SOLVE_KEY], first_seen)
     # Filtering any earlier would make Spark parse every date twice, to save shuffling a few undated rows.
     return solves.where(F.col("event_date").isNotNull()).select(*first_seen, *columns)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import or_zero, percentage, wide
+from cohortlens.functions.numbers import narrowed, or_zero, percentage, total, wide
 from cohortlens.operators.accounts import dated_accounts
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.ranking import count_above, value_counts
@@ -49,7 +49,7 @@ def member_running_points(
     gains = (
         activity.where(F.col("name").isNotNull() & (F.col("year") <= last_year))
         .groupBy("link", "year")
-        .agg(F.sum("points").alias("points"))
+        .agg(total("points").alias("points"))
     )
     joins = _first_roster_years(members, first_year, last_year, by)
     # An account's story has a row per year with points and one for joining the roster. From that one on, each
@@ -62,7 +62,7 @@ def member_running_points(
     spans = story.withColumns(
         {
             "member": F.last("member", ignorenulls=True).over(so_far),
-            TOTAL: or_zero(F.sum("points").over(so_far)),
+            TOTAL: or_zero(total("points", so_far)),
             "until": F.lead("year", 1, last_year + 1).over(in_order) - 1,
         }
     )
@@ -133,7 +133,7 @@ def points_concentration(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) ->
     """The share of each year's points that its best tenth of accounts gained, and the Gini coefficient."""
     groups = [*by, "year"]
     per_account = (
-        activity.where(F.col("year").isNotNull()).groupBy(*groups, "link").agg(F.sum("points").alias("points"))
+        activity.where(F.col("year").isNotNull()).groupBy(*groups, "link").agg(total("points").alias("points"))
     )
     histogram = value_counts(per_account, groups, "points").withColumns(
         {
@@ -146,11 +146,11 @@ def points_concentration(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) ->
     # Summed over all pairs of accounts, a total is added once per lower one and subtracted once per higher.
     below = size - above - frequency
     differences = F.sum(wide(points) * frequency * (below - above)).cast("double")
-    total = F.sum(points * frequency)
+    gained = F.sum(wide(points) * frequency)
     return histogram.groupBy(*groups, "accounts").agg(
-        total.alias("points_gained"),
-        percentage(F.sum(points * in_top_decile), total).alias("top_decile_pct"),
-        F.try_divide(differences, size * total.cast("double")).alias("gini"),
+        narrowed(gained).alias("points_gained"),
+        percentage(F.sum(wide(points) * in_top_decile), gained).alias("top_decile_pct"),
+        F.try_divide(differences, size * gained.cast("double")).alias("gini"),
     )
 
 

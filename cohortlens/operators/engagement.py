@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import activity_time, minute_number
-from cohortlens.functions.numbers import or_zero
+from cohortlens.functions.numbers import or_zero, total
 from cohortlens.operators.accounts import accounts, dated_accounts
 from cohortlens.operators.cleaning import SOLVE_KEY, type_activity
 from cohortlens.operators.timeline import fill_gaps, running_totals
@@ -39,10 +39,10 @@ def cohort_retention(
     active = (
         activity.where(F.col("year") <= last_year)
         .groupBy("link", "year")
-        .agg(F.sum("points").alias("points"))
+        .agg(total("points").alias("points"))
         .join(joined, "link")
         .groupBy(*cohort, "year")
-        .agg(F.count("*").alias("active_accounts"), F.sum("points").alias("points_gained"))
+        .agg(F.count("*").alias("active_accounts"), total("points").alias("points_gained"))
     )
     return (
         cohort_years.join(active, [*cohort, "year"], "left")
@@ -87,10 +87,10 @@ def rolling_active_members(
     spans = (
         activity.where(F.col("event_date").isNotNull())
         .groupBy(*by, "link", F.unix_date("event_date").alias("day"))
-        .agg(F.sum("points").alias("points"))
+        .agg(total("points").alias("points"))
         .withColumn("span", F.least(next_day - F.col("day"), F.lit(longest)))
         .groupBy(*by, "day", "span")
-        .agg(F.count("*").alias("accounts"), F.sum("points").alias("points"))
+        .agg(F.count("*").alias("accounts"), total("points").alias("points"))
     )
     # Each figure with the amount that it rises by on a span's first day, and the days until it falls back.
     figures = {f"active_{days}d": (F.col("accounts"), F.least("span", F.lit(days))) for days in windows}
@@ -98,7 +98,7 @@ def rolling_active_members(
     offsets = F.array_distinct(F.array(F.lit(0), *(duration for _, duration in figures.values())))
     offset = F.col("offset")
     changes = [
-        F.sum(F.when(offset == 0, amount).when(offset == duration, -amount)).alias(name)
+        total(F.when(offset == 0, amount).when(offset == duration, -amount)).alias(name)
         for name, (amount, duration) in figures.items()
     ]
     last_active_day = F.max(F.when(F.col("is_active"), F.col("day"))).over(Window.partitionBy(*by))
@@ -118,7 +118,7 @@ def points_milestones(members: DataFrame, activity: DataFrame, milestones: Seque
     per_day = (
         activity.where(F.col("event_date").isNotNull())
         .groupBy("link", "event_date")
-        .agg(F.sum("points").alias("points"))
+        .agg(total("points").alias("points"))
     )
     earlier_days = Window.partitionBy("link").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
     milestone, record = F.col("milestone"), F.col("record")
@@ -192,5 +192,5 @@ def _merge_solves(runs: DataFrame, unit: str) -> DataFrame:
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("solves").alias("solves"),
-        F.sum("points").alias("points"),
+        total("points").alias("points"),
     )

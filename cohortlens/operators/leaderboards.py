@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import total
 from cohortlens.operators.accounts import accounts, in_communities_with_members, with_gender
 from cohortlens.operators.ranking import top_per_group
 from cohortlens.operators.timeline import fill_grid, year_range
@@ -24,7 +25,7 @@ EMPTY_PLACE = "—"
 def points_by_name(activity: DataFrame, by: Sequence[str] = BY_COUNTRY, identity: str = "name") -> DataFrame:
     """Points gained per year and name. Rows without either are left out."""
     known = activity.where(F.col("year").isNotNull() & F.col(identity).isNotNull())
-    return known.groupBy(*by, "year", identity).agg(F.sum("points").alias("points_gained"))
+    return known.groupBy(*by, "year", identity).agg(total("points").alias("points_gained"))
 
 
 def rank_by_points(totals: DataFrame, groups: Sequence[str], n: int, identity: str = "name") -> DataFrame:
@@ -58,7 +59,7 @@ def top_n_by_gender(
     totals = (
         with_gender(per_account, members, segment)
         .groupBy(*groups, identity)
-        .agg(F.sum("points_gained").alias("points_gained"))
+        .agg(total("points_gained").alias("points_gained"))
     )
     return in_communities_with_members(rank_by_points(totals, groups, n, identity), members, by)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_number, month_start
-from cohortlens.functions.numbers import percentage
+from cohortlens.functions.numbers import percentage, total
 from cohortlens.operators.accounts import accounts, dated_accounts, solve_totals, tally, with_gender
 from cohortlens.operators.timeline import add_up, fill_gaps, fill_grid, running_totals, stack_metrics
 from cohortlens.schemas import ACTIVITY_FLOWS, FLOWS, METRICS, STOCK_OF_FLOW
@@ -153,12 +153,12 @@ def country_ranking(activity: DataFrame, countries: DataFrame) -> DataFrame:
     per_country = (
         activity.where(F.col("year").isNotNull())
         .groupBy("year", "country_id")
-        .agg(F.sum("points").alias("points_gained"), F.count_distinct("link").alias("active_accounts"))
+        .agg(total("points").alias("points_gained"), F.count_distinct("link").alias("active_accounts"))
     )
     that_year = Window.partitionBy("year")
     ranked = per_country.withColumns(
         {
-            "share_pct": percentage(F.col("points_gained"), F.sum("points_gained").over(that_year)),
+            "share_pct": percentage(F.col("points_gained"), total("points_gained", that_year)),
             "rank": F.rank().over(that_year.orderBy(F.desc("points_gained"))),
         }
     )

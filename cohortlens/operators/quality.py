@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import or_zero, percentage
+from cohortlens.functions.numbers import or_zero, percentage, total
 from cohortlens.operators.accounts import TOTALS, accounts, points_by_member, tally
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.ranking import number_rows
@@ -33,7 +33,7 @@ def violation_counts(offences: DataFrame) -> DataFrame:
 
 def counter_reconciliation(members: DataFrame, activity: DataFrame) -> DataFrame:
     """Per member, by how much each counter on the profile exceeds the total of the extracted history."""
-    gaps = {f"{total}_gap": F.col(counter) - or_zero(total) for counter, total in zip(COUNTERS, TOTALS)}
+    gaps = {f"{name}_gap": F.col(counter) - or_zero(name) for counter, name in zip(COUNTERS, TOTALS)}
     consistent = F.forall(F.array(*gaps.values()), lambda gap: gap == 0)
     compared = accounts(members, "country_id", *COUNTERS).join(tally(activity, "link"), "link", "left")
     return compared.withColumns(gaps).select("link", "country_id", *gaps, consistent.alias("consistent"))
@@ -47,7 +47,7 @@ def account_digest(members: DataFrame, activity: DataFrame) -> DataFrame:
     extent = activity.groupBy("link").agg(
         F.count("*").alias("activity_rows"),
         F.count_if(F.col("year").isNull()).alias("undated_rows"),
-        F.sum("points").alias("points"),
+        total("points").alias("points"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
@@ -58,7 +58,7 @@ def gender_coverage_gap(yearly: DataFrame, by_gender: DataFrame, by: Sequence[st
     """How much of each activity flow in ``yearly_metrics`` is missing from ``yearly_metrics_by_gender``."""
     keys = [*by, "year", "metric"]
     overall = stack_metrics(yearly, [*by, "year"], ACTIVITY_FLOWS).withColumnRenamed("value", "overall")
-    covered = by_gender.groupBy(*keys).agg(F.sum("value").alias("by_gender"))
+    covered = by_gender.groupBy(*keys).agg(total("value").alias("by_gender"))
     missing = F.col("overall") - F.col("by_gender")
     return (
         overall.join(covered, keys, "left")
@@ -76,7 +76,7 @@ def namesake_merges(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> Data
         .groupBy(*groups, "name")
         .agg(
             F.count("*").alias("accounts"),
-            F.sum("points_gained").alias("points_gained"),
+            total("points_gained").alias("points_gained"),
             best["link"].alias("best_link"),
             (-best["deficit"]).alias("best_points"),
         )
@@ -87,7 +87,7 @@ def namesake_merges(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> Data
 
 def _offending_members(members: DataFrame, activity: DataFrame, as_of_year: int, points_cap: int) -> DataFrame:
     copies = members.groupBy(*MEMBERS.names).agg(F.count("*").alias("copies"))
-    earned = activity.groupBy("link").agg(F.sum("points").alias("earned"))
+    earned = activity.groupBy("link").agg(total("points").alias("earned"))
     rules = {
         "member_repeated": F.col("copies") > 1,
         "member_undated": F.col("signup_date").isNull(),

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import or_zero
+from cohortlens.functions.numbers import or_zero, total
 from cohortlens.settings import LAST_COMPLETE_YEAR
 
 
@@ -29,7 +29,7 @@ def add_up(parts: Sequence[DataFrame], by: Sequence[str], axes: Sequence[str], m
     """
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     together = stacked.repartition(*by) if by else stacked
-    return together.groupBy(*by, *axes).agg(*(F.sum(name).alias(name) for name in measures))
+    return together.groupBy(*by, *axes).agg(*(total(name).alias(name) for name in measures))
 
 
 def fill_gaps(sparse: DataFrame, by: Sequence[str], axis: str, measures: Sequence[str]) -> DataFrame:
@@ -63,14 +63,14 @@ def fill_grid(
     )
     own = F.col("_own") == F.col(segment)
     return cells.groupBy(*by, axis, segment).agg(
-        *(or_zero(F.sum(F.when(own, F.col(name)))).alias(name) for name in measures)
+        *(or_zero(total(F.when(own, F.col(name)))).alias(name) for name in measures)
     )
 
 
 def running_totals(series: DataFrame, by: Sequence[str], axis: str, totals: Mapping[str, str]) -> DataFrame:
     """Add, for each ``measure: total`` of ``totals``, the group's sum of the measure up to that row."""
     so_far = Window.partitionBy(*by).orderBy(axis).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return series.withColumns({total: F.sum(measure).over(so_far) for measure, total in totals.items()})
+    return series.withColumns({name: total(measure, so_far) for measure, name in totals.items()})
 
 
 def stack_metrics(series: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
