@@ -1,5 +1,8 @@
 """The few file system calls that DataFrame readers and writers lack, through Spark's Hadoop client."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small file; None if it is missing or cannot be read, as while it is being written."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError:
+        return None
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, own_folder)

@@ -1,16 +1,20 @@
 """A Parquet table that jobs can replace or upsert into without readers ever seeing half a write."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens.functions.numbers import total
 from cohortlens.operators.ranking import last_per_key
+from cohortlens.session import run_together
+from cohortlens.sources import files
 from cohortlens.sources.tables import empty_table
-from cohortlens.sources.versions import CHANGES, FULL, live_versions, new_version
+from cohortlens.sources.versions import Version, live_versions, new_version
 
 
 @dataclass(frozen=True)
@@ -18,8 +22,9 @@ class StoredTable:
     """The table in the versioned folder ``root``.
 
     ``key`` is needed for upserts only. Of two rows with one key, the one that is higher in the ``precedence``
-    columns stays, and otherwise the one written later. An upsert writes just its own rows; after
-    ``max_changes`` of them the next one folds them all into a full version, so reads stay cheap too.
+    columns stays, and otherwise the one written later. An upsert writes just its own rows. With
+    ``max_changes`` such layers, the next one takes in the newest of them, so reads stay cheap too. A layer is
+    rewritten only when those after it add up to its size, and so the whole table only when the changes do.
     """
 
     spark: SparkSession
@@ -31,7 +36,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as committed now; later writes do not affect them. Empty if nothing was written."""
-        return self._fold(self._layers())
+        return self._fold(self._layers(live_versions(self.spark, self.root)))
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless a write has been committed already."""
@@ -40,17 +45,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from ``read()``."""
-        self._write(rows, FULL, batch_id)
+        self._write(rows, [], batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, which hold each key once, in place of stored rows with the same key."""
         if not self.key:
             raise ValueError("An upsert needs a table with a key.")
-        layers = self._layers()
-        if 0 < len(layers) <= self.max_changes:
-            self._write(rows, CHANGES, batch_id)
-        else:
-            self.replace(self._fold([*layers, rows.select(*self.schema.names)]), batch_id)
+        live = live_versions(self.spark, self.root)
+        staying = len(live) if len(live) <= self.max_changes else self._worth_keeping(live)
+        merged = self._fold([*self._layers(live[staying:]), rows.select(*self.schema.names)])
+        self._write(merged, live[:staying], batch_id)
 
     def accumulate(self, gains: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's ``gains`` to the stored totals of their keys, unless that batch is in already."""
@@ -58,13 +62,18 @@ class StoredTable:
         if live and live[-1].batch_id == batch_id:
             return
         both = gains.withColumn("_changed", F.lit(True)).unionByName(self.read(), allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        sums = (total(name).alias(name) for name in self.schema.names if name not in self.key)
         totals = both.groupBy(*self.key).agg(F.bool_or("_changed").alias("_changed"), *sums)
         self.upsert(totals.where("_changed"), batch_id)
 
-    def _layers(self) -> list[DataFrame]:
-        live = live_versions(self.spark, self.root)
-        return [self.spark.read.schema(self.schema).parquet(version.path) for version in live]
+    def _worth_keeping(self, live: list[Version]) -> int:
+        """How many of the oldest layers are each larger than all later ones together."""
+        sizes = [files.size(self.spark, version.path) for version in live]
+        outgrown = (n for n in range(self.max_changes) if sizes[n] <= sum(sizes[n + 1 :]))
+        return next(outgrown, self.max_changes)
+
+    def _layers(self, versions: list[Version]) -> list[DataFrame]:
+        return [self.spark.read.schema(self.schema).parquet(version.path) for version in versions]
 
     def _fold(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) <= 1:
@@ -74,9 +83,9 @@ class StoredTable:
         )
         return last_per_key(stacked, self.key, [*self.precedence, "_layer"]).drop("_layer")
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+    def _write(self, rows: DataFrame, on_top_of: list[Version], batch_id: int | None) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        with new_version(self.spark, self.root, kind, batch_id) as folder:
+        with new_version(self.spark, self.root, on_top_of, batch_id) as folder:
             typed.write.parquet(folder)
 
 
@@ -85,3 +94,21 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, root, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Make ``tables`` the contents of ``root`` all at once, each in a folder of its name, and read them from there."""
+
+    def write(rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with new_version(spark, root) as folder:
+        writes = [partial(write, rows, posixpath.join(folder, name)) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(spark, writes)))
+
+
+def publish_figures(spark: SparkSession, figures: Mapping[str, float | None], root: str) -> DataFrame:
+    """Make ``figures`` the one row of the table in ``root``. Counts are long, and all other figures double."""
+    typed = (F.lit(value).cast("long" if isinstance(value, int) else "double") for value in figures.values())
+    return publish(spark.range(0, 1, numPartitions=1).select(*typed).toDF(*figures), root)

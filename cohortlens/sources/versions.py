@@ -1,16 +1,18 @@
 """Replacing the contents of an output folder all at once.
 
-Every write goes to a new numbered folder and ends by creating a marker in it. Readers take the newest
-marked folder, so a job that stops midway leaves the earlier contents in force and a rerun simply
-supersedes them. Nothing is renamed or deleted, which also makes this safe on object stores. One job at a
-time may write to a folder.
+Every write goes to a new numbered folder, marks it as complete and then names it in the file ``_CURRENT``. A job
+that stops midway leaves the earlier contents in force, and a rerun simply supersedes them. Reading that one file
+finds the contents however many versions there have been; only if it is missing or half-written is the folder listed
+for its newest marked versions. No data is renamed or deleted, which also makes this safe on object stores. One job
+at a time may write to a folder.
 """
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,9 @@ from cohortlens.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
 
+# Lists the live versions, newest first, one per line.
+POINTER = "_CURRENT"
+
 # A version holds either the full contents or the changes since the version before it.
 FULL, CHANGES = "full", "changes"
 
@@ -35,18 +40,27 @@ class Version:
 
 
 @contextmanager
-def new_version(spark: SparkSession, root: str, kind: str = FULL, batch_id: int | None = None) -> Iterator[str]:
-    """Yield a fresh folder to write to, and commit it if the block ends without an error."""
-    number = max((version.number for version in _attempts(spark, root)), default=0) + 1
-    suffix = "" if batch_id is None else f"-batch{batch_id}"
-    folder = posixpath.join(root, f"v{number:08d}-{kind}{suffix}")
+def new_version(
+    spark: SparkSession, root: str, on_top_of: Sequence[Version] = (), batch_id: int | None = None
+) -> Iterator[str]:
+    """Yield a fresh folder to write to, and commit it if the block ends without an error.
+
+    It holds the changes to the live versions in ``on_top_of``, or without any the full contents.
+    """
+    newest = max((version.number for version in _pointed_at(spark, root) or _attempts(spark, root)), default=0)
+    suffix = (CHANGES if on_top_of else FULL) + ("" if batch_id is None else f"-batch{batch_id}")
+    candidates = (posixpath.join(root, f"v{number:08d}-{suffix}") for number in count(newest + 1))
+    folder = next(path for path in candidates if not files.exists(spark, path))
     yield folder
     files.create_marker(spark, posixpath.join(folder, COMMIT_MARKER))
+    live = [folder, *(version.path for version in reversed(on_top_of))]
+    files.write_text(spark, posixpath.join(root, POINTER), "".join(f"{posixpath.basename(path)}\n" for path in live))
 
 
 def live_versions(spark: SparkSession, root: str) -> list[Version]:
     """What readers need, oldest first: the last committed full version and the changes committed since."""
-    live = []
+    if live := _pointed_at(spark, root):
+        return live
     for version in reversed(_attempts(spark, root)):
         if files.exists(spark, posixpath.join(version.path, COMMIT_MARKER)):
             live.append(version)
@@ -67,11 +81,22 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     """The old and abandoned versions that a retention job may remove once their readers have finished."""
     live = live_versions(spark, root)
     newest = live[-1].number if live else 0
-    return [old.path for old in _attempts(spark, root) if old.number < newest and old not in live]
+    return [old.path for old in _attempts(spark, root) if old.number <= newest and old not in live]
+
+
+def _pointed_at(spark: SparkSession, root: str) -> list[Version]:
+    """The versions that the pointer names. It is whole only if it ends with the line of a full version."""
+    text = files.read_text(spark, posixpath.join(root, POINTER)) or ""
+    named = _parse(root, text.splitlines())
+    return named if text.endswith("\n") and named and named[0].kind == FULL else []
 
 
 def _attempts(spark: SparkSession, root: str) -> list[Version]:
     """All versions, committed or not, oldest first."""
+    return _parse(root, files.children(spark, root))
+
+
+def _parse(root: str, names: Iterable[str]) -> list[Version]:
     versions = [
         Version(
             number=int(match["number"]),
@@ -79,7 +104,7 @@ def _attempts(spark: SparkSession, root: str) -> list[Version]:
             batch_id=None if match["batch"] is None else int(match["batch"]),
             path=posixpath.join(root, name),
         )
-        for name in files.children(spark, root)
+        for name in names
         if (match := _FOLDER_NAME.fullmatch(name))
     ]
     return sorted(versions, key=lambda version: version.number)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import leaderboards, metrics
-from cohortlens.operators.accounts import solve_totals, tally, with_gender
+from cohortlens.operators.accounts import accounts, solve_totals, tally
+from cohortlens.operators.joins import fits_broadcast, lookup
 from cohortlens.schemas import ACTIVITY_FLOWS, DATE, INT, LONG, TEXT, YEARLY_METRICS, table
-from cohortlens.settings import AS_OF_YEAR, SITE
+from cohortlens.settings import AS_OF_YEAR, SITE, UNKNOWN
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.streaming.runner import LiveTable, StreamJob, cached
@@ -41,14 +42,21 @@ def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> Liv
     """Keep monthly points, exercises and problems per country and gender current.
 
     A batch is tallied per account before it meets the static ``members``, which a stream-static join could
-    not do, and is then added to the stored totals.
+    not do, and is then added to the stored totals. The members' genders are prepared and measured once, at the start.
     """
     published = StoredTable(members.sparkSession, job.path(), GENDER_FLOWS, ["country_id", "month_start", "gender"])
     month = F.trunc("event_date", "month").alias("month_start")
+    genders = materialize(accounts(members, "gender"), "genders")
+    few_members = fits_broadcast(genders)
+
+    def genders_of(tallied: DataFrame) -> DataFrame:
+        if few_members:
+            return F.broadcast(genders)
+        return lookup(genders, tallied.select("link").distinct(), ["link"], "left_semi")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        per_account = tally(batch, "country_id", month, "link").withColumnRenamed("points", "points_gained")
-        published.accumulate(with_gender(per_account, members), batch_id)
+        with cached(tally(batch, "country_id", month, "link").withColumnRenamed("points", "points_gained")) as tallied:
+            published.accumulate(tallied.join(genders_of(tallied), "link", "left").fillna(UNKNOWN, "gender"), batch_id)
 
     dated = activity.where(F.col("event_date").isNotNull()).drop("name", "year")
     return LiveTable(job.for_each_batch(dated, add_batch), published.read)

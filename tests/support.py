@@ -1,18 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlens.schemas import INPUT_TABLES
+from cohortlens.sources import files
 
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
@@ -91,10 +93,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """What ``explain("formatted")`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print. Capturing its output would mix up the plans of several threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def stop_before_commit(number: int) -> Iterator[None]:
+    """Expect the block to be stopped when it has written its ``number``-th version, but not yet committed it."""
+    commit, commits = files.create_marker, count(1)
+
+    def commit_or_stop(*args):
+        if next(commits) == number:
+            raise RuntimeError("stopped midway")
+        commit(*args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped midway"):
+        patch.setattr(files, "create_marker", commit_or_stop)
+        yield
 
 
 def _close(found, expected) -> bool:

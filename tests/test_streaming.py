@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortlens.queries import live
+from cohortlens.queries.catalog import all_definitions
 from cohortlens.sources.stored_table import StoredTable
-from cohortlens.sources.tables import stream_table
+from cohortlens.sources.tables import read_table, stream_table
 from cohortlens.streaming import live_metrics
 from cohortlens.streaming.runner import StreamJob
-from tests.support import add_file, assert_same_rows, read_records, rows
+from tests.support import add_file, assert_matches_sql, assert_same_rows, read_records, rows
 
 STREAMED_TABLE = {
     live.stream_page_ingest: "stored_pages",
@@ -49,8 +50,11 @@ def test_three_runs_with_a_crash_equal_one_run(spark, odd_dir, tmp_path, monkeyp
     resume()
     add_file(arrivals, name, records[1::3])
     if query is live.stream_activity_ingest:
-        # This job appends through Spark's own file sink, which has no write of ours to interrupt.
+        # This job appends through Spark's own file sink. Taking back the record of its batch leaves what a crash
+        # just after writing would.
         resume()
+        for record in (tmp_path / "job" / "checkpoint" / "commits").glob("*1*"):
+            record.unlink()
     else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed after writing"):
             crash_after_next_write(patch)
@@ -66,6 +70,21 @@ def test_yearly_metrics_show_signups_before_any_activity_arrives(spark, tmp_path
     assert rows(yearly, "year", "signups_per_year", "cumulative_accounts_eoy") == [(2025, 1, 1), (2026, 0, 1)]
 
 
+def test_gender_flows_read_the_members_once(scattered, odd_dir, tmp_path):
+    reads = scattered.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    members = read_table(scattered, str(odd_dir), "members")
+    activity = stream_table(scattered, str(odd_dir), "activity", bytes_per_batch=1)
+    flows = live_metrics.gender_flows(members.mapInArrow(counted, members.schema), activity, StreamJob(str(tmp_path)))
+    assert_matches_sql(flows.result(), all_definitions()["stream_gender_flows"], odd_dir)
+    assert (len(flows.query.recentProgress), reads.value) == (3, members.count())
+
+
 def solves(**points):
     return [{"country_id": 1, "year": 2024, "name": name, "points": gained} for name, gained in points.items()]
 
