@@ -44,9 +44,7 @@ def dropout_risk(members: DataFrame, activity: DataFrame, outcome_year: int = LA
     """The risks as predicted the year before ``outcome_year``, beside whether the account ``dropped_out``."""
     stayed = activity.where(F.col("year") == outcome_year).select("link", "year").distinct()
     outcomes = predict_dropout(members, activity, outcome_year - 1).join(stayed, "link", "left")
-    scored = materialize(outcomes.select("link", "risk", F.col("year").isNull().alias("dropped_out")), "risks")
-    log.info("Dropout model on %s: %s", outcome_year, back_test(scored))
-    return scored
+    return materialize(outcomes.select("link", "risk", F.col("year").isNull().alias("dropped_out")), "risks")
 
 
 def back_test(scored: DataFrame) -> BackTest:
@@ -65,7 +63,9 @@ def back_test(scored: DataFrame) -> BackTest:
         F.sum("error") / (left + stayed),
         left * stayed / (left + stayed) ** 2,
     )
-    return BackTest(*figures.first())
+    quality = BackTest(*figures.first())
+    log.info("Dropout model: %s", quality)
+    return quality
 
 
 def _account_year_features(members: DataFrame, activity: DataFrame, last_year: int) -> DataFrame:

@@ -2,27 +2,24 @@
 
 The model is a ridge regression of each task on all others (Steck, "Embarrassingly Shallow Autoencoders for
 Sparse Data", 2019). It needs only the co-occurrence counts, so training is one distributed aggregation and
-one matrix inverse per block of tasks. Every block scores all its tasks for every account.
+one matrix inverse. Tasks are dealt into blocks only to bound each piece of work: the inverse is that of the
+whole matrix, and a task's score adds up an account's solves in all blocks.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType
 
-from cohortlens.operators.cooccurrence import (
-    TASKS_PER_BLOCK,
-    SolvedMatrix,
-    cooccurrences,
-    dense_rows,
-    solved_matrix,
-)
+from cohortlens.models.tiled_inverse import as_matrix, invert_tiles
+from cohortlens.operators.cooccurrence import SolvedMatrix, cooccurrences, dense_rows, solved_matrix
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.ranking import top_per_group
 from cohortlens.operators.tasks import labelled
@@ -33,14 +30,15 @@ log = logging.getLogger(__name__)
 
 RIDGE_PENALTY = 300.0
 
-# Accounts are scored in groups of about this many, which bounds the matrices that a task holds.
+# Tasks and accounts are handled in groups of about this many, which bounds the matrices held at a time.
+TASKS_PER_BLOCK = 1024
 ACCOUNTS_PER_SHARD = 5_000
 MODEL_COPIES_PER_TASK = 100
 
 # The two ways of scoring a task: by the model, and as a yardstick by its number of solvers.
 MODEL, MOST_SOLVED = "model", "most_solved"
 
-_BLOCK_MODEL = table(block=LONG, weights=BinaryType(), solvers=BinaryType())
+_TILES = table(row=LONG, column=LONG, values=BinaryType())
 _CANDIDATES = table(link=TEXT, method=TEXT, block=LONG, slot=LONG, score=DoubleType())
 
 
@@ -52,9 +50,10 @@ class HitRates:
     model_hits: int
     most_solved_hits: int
 
-    def __str__(self) -> str:
-        model, most_solved = (hits / max(self.accounts, 1) for hits in (self.model_hits, self.most_solved_hits))
-        return f"hit rate {model:.1%} on {self.accounts} accounts; most-solved tasks reach {most_solved:.1%}"
+    def rates(self) -> dict[str, float | None]:
+        """Both methods' hits as shares of the accounts; None without any account."""
+        hits = {"model_hit_rate": self.model_hits, "most_solved_hit_rate": self.most_solved_hits}
+        return {name: count / self.accounts if self.accounts else None for name, count in hits.items()}
 
 
 def recommend(
@@ -66,21 +65,19 @@ def recommend(
     """
     spark = solved.sparkSession
     matrix = solved_matrix(solved, tasks_per_block)
-    width = matrix.width
     shards = max(math.ceil(audience.count() / ACCOUNTS_PER_SHARD), spark.sparkContext.defaultParallelism)
     each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(matrix.blocks - 1))).alias("block")
-    # Each shard looks its models up, so that the copies are made by many tasks instead of the one that fitted.
-    shard_blocks = spark.range(shards).select(F.col("id").alias("shard"), each_block)
-    models = lookup(shard_blocks, materialize(_fit(matrix), "models"), ["block"], "inner", MODEL_COPIES_PER_TASK)
     baskets = (
         audience.select("link", each_block)
         .join(matrix.baskets, ["link", "block"], "left")
-        .withColumn("shard", F.pmod(F.xxhash64("link"), F.lit(shards)))
+        .groupBy(F.pmod(F.xxhash64("link"), F.lit(shards)).alias("shard"), F.col("block").alias("row"))
+        .agg(F.sort_array(F.collect_list(F.struct("link", "slots"))).alias("accounts"))
     )
     candidates = (
-        baskets.groupBy("block", "shard")
-        .cogroup(models.groupBy("block", "shard"))
-        .applyInArrow(lambda accounts, model: _best_in_block(accounts, model, width, count), _CANDIDATES)
+        lookup(baskets, _fit(matrix), ["row"], "inner", MODEL_COPIES_PER_TASK)
+        .repartition("shard", "column")
+        .sortWithinPartitions("shard", "column", "row")
+        .mapInArrow(lambda batches: _best_per_block(batches, count), _CANDIDATES)
     )
     named = lookup(candidates, matrix.catalogue.select("block", "slot", "task"), ["block", "slot"], "inner")
     best = top_per_group(named, ["link", "method"], [F.desc("score"), F.asc("task")], count)
@@ -111,43 +108,56 @@ def back_test(
     )
     hits = [F.count_if(F.col("held_out") & (F.col("method") == method)) for method in (MODEL, MOST_SOLVED)]
     rates = HitRates(hidden.count(), *marked.agg(*hits).first())
-    log.info("Task recommendations: %s", rates)
+    log.info("Task recommendations on %s accounts: %s", rates.accounts, rates.rates())
     of_model = marked.where(F.col("method") == MODEL)
     return of_model.select("link", "rank", F.col("task").alias("label"), "held_out"), rates
 
 
 def _fit(matrix: SolvedMatrix) -> DataFrame:
-    """One row per block, with its weight matrix and its tasks' numbers of solvers as raw arrays."""
-    width = matrix.width
-
-    def fit_block(counts: pa.Table) -> pa.Table:
-        one, other, both = (counts[name].to_numpy() for name in ("slot_a", "slot_b", "both_solvers"))
-        gram = np.zeros((width, width))
-        gram[one, other] = gram[other, one] = both
-        inverse = np.linalg.inv(gram + RIDGE_PENALTY * np.eye(width))
-        weights = (np.eye(width) - inverse / np.diag(inverse)).astype(np.float32)
-        columns = [counts["block_a"][:1], [weights.tobytes()], [np.diag(gram).tobytes()]]
-        return pa.table(columns, names=_BLOCK_MODEL.names)
-
-    return cooccurrences(matrix, across_blocks=False).groupBy("block_a").applyInArrow(fit_block, _BLOCK_MODEL)
-
-
-def _best_in_block(accounts: pa.Table, model: pa.Table, width: int, count: int) -> pa.Table:
-    """The ``count`` best unsolved slots of one block, for each account and method."""
-    if not accounts or not model:
-        return to_arrow_schema(_CANDIDATES).empty_table()
-    weights = np.frombuffer(model["weights"][0].as_py(), np.float32).reshape(width, width)
-    solvers = np.frombuffer(model["solvers"][0].as_py())
-    solved = dense_rows(accounts["slots"].combine_chunks(), width)
-    open_to = (solved == 0) & (solvers > 0)
-    picks = []
-    for method, scores in ((MODEL, solved @ weights), (MOST_SOLVED, solvers)):
-        scores = np.where(open_to, scores, -np.inf)
-        # Slots are in task order, so a stable sort breaks ties as the final ranking does.
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        rows, places = np.nonzero(np.take_along_axis(open_to, best, axis=1))
-        slots = best[rows, places]
-        constants = [pa.repeat(value, len(rows)) for value in (method, model["block"][0])]
-        columns = [accounts["link"].take(rows), *constants, slots, scores[rows, slots].astype(float)]
-        picks.append(pa.table(columns, names=_CANDIDATES.names))
-    return pa.concat_tables(picks)
+    """The tiles of the inverse of the penalised co-occurrence matrix, each with the ``solvers`` of its columns."""
+    width, blocks = matrix.width, matrix.blocks
+
+    def dense_tile(counts: pa.Table) -> pa.Table:
+        tile = np.zeros((width, width))
+        np.add.at(tile, (counts["one"].to_numpy(), counts["other"].to_numpy()), counts["both"].to_numpy())
+        if counts["row"][0] == counts["column"][0]:
+            tile += np.triu(tile, 1).T + RIDGE_PENALTY * np.eye(width)
+        return pa.table([counts["row"][:1], counts["column"][:1], [tile.tobytes()]], names=_TILES.names)
+
+    upper = cooccurrences(matrix).toDF("row", "one", "column", "other", "both")
+    lower = upper.where(F.col("row") != F.col("column")).toDF("column", "other", "row", "one", "both")
+    # A zero in every tile makes it exist even where no account solved tasks of both blocks.
+    number, zero = F.col("id"), F.lit(0)
+    zeros = upper.sparkSession.range(blocks**2).select(F.floor(number / blocks), zero, number % blocks, zero, zero)
+    tiles = upper.unionByName(lower).union(zeros).groupBy("row", "column").applyInArrow(dense_tile, _TILES)
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "solvers")))
+    solvers = matrix.catalogue.groupBy(F.col("block").alias("column")).agg(by_slot["solvers"].alias("solvers"))
+    return invert_tiles(tiles, blocks).join(solvers, "column")
+
+
+def _best_per_block(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Score a shard of accounts on a block of tasks. Its tiles arrive in a row, and one is in memory at a time."""
+    tiles = (tile for batch in batches for tile in batch.to_struct_array())
+    for (_, block), column in groupby(tiles, key=lambda tile: (tile["shard"], tile["column"])):
+        product = 0
+        for tile in column:
+            inverse, accounts = as_matrix(tile["values"]), tile["accounts"].values
+            history = dense_rows(accounts.field("slots"), len(inverse))
+            product += history @ inverse
+            if tile["row"] == block:
+                solved, diagonal = history, np.diag(inverse)
+        solvers = tile["solvers"].values.to_numpy()
+        # Rounding keeps the last bits of the arithmetic, which depend on the tiling, from breaking ties.
+        by_model = np.round(-product / diagonal, 10)[:, : len(solvers)]
+        for method, scores in ((MODEL, by_model), (MOST_SOLVED, solvers)):
+            open_scores = np.where(solved[:, : len(solvers)] == 0, scores, -np.inf)
+            yield _best_slots(accounts.field("link"), open_scores, count, method, block)
+
+
+def _best_slots(links: pa.Array, scores: np.ndarray, count: int, method: str, block: pa.Scalar) -> pa.RecordBatch:
+    # Slots are in task order, so a stable sort breaks ties as the final ranking does.
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+    slots = best[rows, places]
+    constants = [pa.repeat(value, len(rows)) for value in (method, block)]
+    return pa.record_batch([links.take(rows), *constants, slots, scores[rows, slots]], names=_CANDIDATES.names)

@@ -55,13 +55,10 @@ def solved_matrix(solved: DataFrame, tasks_per_block: int = TASKS_PER_BLOCK) ->
     return SolvedMatrix(catalogue, materialize(baskets, "baskets"), blocks, width)
 
 
-def cooccurrences(matrix: SolvedMatrix, across_blocks: bool = True) -> DataFrame:
-    """``both_solvers`` for each unordered pair of slots, a slot with itself included, that has any.
-
-    Without ``across_blocks``, only pairs within one block are counted.
-    """
+def cooccurrences(matrix: SolvedMatrix) -> DataFrame:
+    """``both_solvers`` for each unordered pair of slots, a slot with itself included, that has any."""
     left = matrix.baskets.withColumnsRenamed({"block": "block_a", "slots": "slots_a"})
-    if across_blocks and matrix.blocks > 1:
+    if matrix.blocks > 1:
         right = matrix.baskets.withColumnsRenamed({"block": "block_b", "slots": "slots_b"})
         tiles = left.join(right, "link").where(F.col("block_a") <= F.col("block_b"))
     else:

@@ -1,9 +1,13 @@
 """Retention and habits of members."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models import dropout, segments
 from cohortlens.operators import engagement
+from cohortlens.sources.scratch import new_folder
+from cohortlens.sources.stored_table import publish_figures
 from cohortlens.sources.tables import read_community, read_table
 
 
@@ -42,6 +46,8 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.member_segments(read_table(spark, data_dir, "activity"))
 
 
-def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted risk of solving nothing in the last complete year, beside the outcome. Logs its quality."""
-    return dropout.dropout_risk(*read_community(spark, data_dir))
+def dropout_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The predicted risk of solving nothing in the last complete year, beside the outcome. Writes its quality."""
+    scored = dropout.dropout_risk(*read_community(spark, data_dir))
+    publish_figures(spark, asdict(dropout.back_test(scored)), output_dir or new_folder(spark, "dropout-quality"))
+    return scored

@@ -1,9 +1,13 @@
 """The tasks themselves: popularity, affinity, difficulty and what to suggest next."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models import difficulty, recommendations
 from cohortlens.operators import tasks
+from cohortlens.sources.scratch import new_folder
+from cohortlens.sources.stored_table import publish_figures
 from cohortlens.sources.tables import read_table
 
 
@@ -27,7 +31,8 @@ def problem_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return difficulty.problem_difficulty(read_table(spark, data_dir, "raw_activity"))
 
 
-def task_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten next tasks per account, tested against its hidden newest one. Logs the hit rate."""
-    suggestions, _ = recommendations.back_test(read_table(spark, data_dir, "raw_activity"))
+def task_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ten next tasks per account, tested against its hidden newest one. Writes the hits as a one-row table."""
+    suggestions, hits = recommendations.back_test(read_table(spark, data_dir, "raw_activity"))
+    publish_figures(spark, asdict(hits) | hits.rates(), output_dir or new_folder(spark, "recommendation-quality"))
     return suggestions

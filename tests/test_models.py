@@ -1,13 +1,18 @@
 """The learned models: optimality where it can be checked, accuracy on held-out data otherwise."""
 
 from collections import Counter, defaultdict
+from dataclasses import astuple
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.models import difficulty, dropout, recommendations, segments
+from cohortlens.queries import engagement, tasks
+from cohortlens.session import run_together
 from cohortlens.sources.tables import read_community, read_table
+from cohortlens.sources.versions import current_folder
 from tests.support import assert_matches_sql, frame, read_records, rows, run_sql
 
 
@@ -138,3 +143,26 @@ def test_recommendations_cover_all_blocks_and_shards(scattered, odd_dir, monkeyp
     monkeypatch.setattr(recommendations, "ACCOUNTS_PER_SHARD", 2)
     raw_activity = read_table(scattered, str(odd_dir), "raw_activity")
     assert_sound_recommendations(*recommendations.back_test(raw_activity, tasks_per_block=1), odd_dir)
+
+
+def test_recommendations_do_not_depend_on_the_block_size(spark, sample_dir):
+    raw_activity = read_table(spark, str(sample_dir), "raw_activity")
+    labels = len(set().union(*held_out_split(sample_dir)[1].values()))
+    trials = [partial(recommendations.back_test, raw_activity, tasks_per_block=-(-labels // n)) for n in (1, 4, 13)]
+    results = run_together(spark, trials)
+    for suggestions, rates in results:
+        assert rows(suggestions) == rows(results[0][0])
+        assert rates.model_hits >= 1.1 * rates.most_solved_hits
+
+
+def test_back_tests_are_written_as_tables(spark, odd_dir, tmp_path):
+    def written(name):
+        (figures,) = spark.read.parquet(current_folder(spark, str(tmp_path / name), "table")).collect()
+        return figures
+
+    scored = engagement.dropout_risk(spark, str(odd_dir), str(tmp_path / "dropout"))
+    assert tuple(written("dropout")) == pytest.approx(astuple(dropout.back_test(scored)))
+    hits = tasks.task_recommendations(spark, str(odd_dir), str(tmp_path / "tasks")).where("held_out").count()
+    figures = written("tasks")
+    assert (figures.model_hits, figures.model_hit_rate) == (hits, hits / len(held_out_split(odd_dir)[0]))
+    assert figures.most_solved_hit_rate == figures.most_solved_hits / figures.accounts
