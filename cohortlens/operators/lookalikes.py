@@ -5,11 +5,12 @@ one of them. MinHash signatures then propose pairs of representatives, and each
 the full records, so every reported figure is exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import activity_date
 from cohortlens.operators.joins import lookup, salted_join
+from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.tasks import labelled
 from cohortlens.sources.scratch import materialize
 
@@ -55,23 +56,25 @@ def _signatures(records: DataFrame) -> DataFrame:
 def _buckets(originals: DataFrame, records: DataFrame, threshold: float) -> DataFrame:
     """Each account, with its ``size``, in every ``bucket`` in which it could meet a look-alike.
 
-    A class that did the same homework crowds one band's bucket without being alike. The accounts of crowded
-    buckets therefore meet on their rarest solves instead. That loses no pair: similar records must share one
-    of these (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+    A class that did the same homework crowds one band's bucket without being alike. Such a bucket is
+    therefore divided by its accounts' rarest solves. That changes no result: similar records must share one of
+    these (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
     """
     banded = originals.select(F.explode("bands").alias("bucket"), "link", "size")
     crowded = banded.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
     if crowded.isEmpty():
         return banded
-    crowd = lookup(banded, crowded, ["bucket"], "inner").select("link", "size").distinct()
-    of_crowd = lookup(records, materialize(crowd, "crowd"), ["link"], "inner")
-    solves = materialize(of_crowd.select(F.xxhash64("day", "label").alias("bucket"), "link", "size"), "solves")
-    counted = lookup(solves, solves.groupBy("bucket").count(), ["bucket"])
-    rarer = F.row_number().over(Window.partitionBy("link").orderBy("count", "bucket")) - 1
+    in_crowds = lookup(banded, crowded, ["bucket"], "inner").groupBy("link", "size")
+    crowd = materialize(in_crowds.agg(F.collect_list("bucket").alias("buckets")), "crowd")
+    of_crowd = lookup(records, crowd.select("link", "size"), ["link"], "inner")
+    solves = materialize(of_crowd.select(F.xxhash64("day", "label").alias("solve"), "link", "size"), "solves")
+    counted = lookup(solves, solves.groupBy("solve").count(), ["solve"])
+    ranked = number_rows(counted, ["link"], [F.col("count"), F.col("solve")])
     # A solve is needed while the record could still reach the threshold without any of its rarer ones.
-    rarest = counted.withColumn("needed", (F.col("size") - rarer) / F.col("size") >= threshold).where("needed")
-    quiet = lookup(banded, crowded, ["bucket"], "left_anti")
-    return materialize(quiet.unionByName(rarest.select(*banded.columns)), "buckets")
+    rarest = ranked.where((F.col("size") - F.col("rank") + 1) / F.col("size") >= threshold)
+    parts = F.explode(F.transform("buckets", lambda bucket: F.xxhash64(bucket, "solve"))).alias("bucket")
+    divided = lookup(rarest, crowd.drop("size"), ["link"], "inner").select(parts, "link", "size")
+    return materialize(lookup(banded, crowded, ["bucket"], "left_anti").unionByName(divided), "buckets")
 
 
 def _proposals(buckets: DataFrame, threshold: float) -> DataFrame:
