@@ -9,12 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import export, intake, report
+from cohortlens.plans import export, intake, renewal, report
+from cohortlens.plans.extraction import CountryUnavailable
 from cohortlens.plans.refresh import Warehouse
 from cohortlens.queries.catalog import all_queries
 from cohortlens.schemas import STORED_PAGES
 from cohortlens.session import build_session
-from cohortlens.settings import AS_OF_YEAR, SITE, Site
+from cohortlens.settings import SITE, Site, year_or_current
 from cohortlens.sources.csv_report import read_member_lines
 from cohortlens.sources.page_files import read_page_files
 from cohortlens.sources.snapshot import load_snapshot
@@ -44,18 +45,33 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(args)
-    except FileNotFoundError as missing:
+    except (FileNotFoundError, CountryUnavailable) as missing:
         print(missing, file=sys.stderr)
         return 1
     return 0
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Build the report from stored pages, save its snapshot and show each country's size and first year."""
+    """Build the report from stored pages, save its snapshot, podiums and overview charts, and show its countries."""
     built = report.report_from_pages(_pages(args), args.snapshot_dir, args.country, _site(args), args.as_of_year)
     _show(built.data["scalars"].orderBy("country_id"))
 
 
+def _overview(args: argparse.Namespace) -> None:
+    """Write the data of the four overview charts and the podium by gender, straight from stored pages."""
+    built = report.report_from_pages(_pages(args), None, args.country, _site(args), args.as_of_year)
+    _show(report.publish_overview(built, args.overview_dir).orderBy("country_id", "section", "year", "series"))
+
+
+def _renew(args: argparse.Namespace) -> None:
+    """Renew a snapshot from a new crawl. Countries that were not fetched keep their earlier report."""
+    spark = _spark(args)
+    fetches = read_table(spark, args.data_dir, "stored_pages")
+    countries = read_table(spark, args.data_dir, "countries") if args.country is None else args.country
+    renewed = renewal.renew_snapshot(fetches, args.snapshot_dir, countries, _site(args), args.as_of_year)
+    _show(renewed.summary().orderBy("country_id"))
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write CSV tables and chart data from a snapshot, or with --build straight from stored pages."""
     options = (args.export_dir, args.country, _site(args), args.as_of_year, not args.no_charts)
@@ -70,9 +86,9 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = _spark(args)
     warehouse = Warehouse.at(spark, args.warehouse_dir)
     if args.seed:
-        warehouse.seed(*read_community(spark, args.seed), args.as_of_year)
+        warehouse.seed(*read_community(spark, args.seed), _year(args))
     recrawl = read_tables(spark, args.data_dir, "raw_profiles", "raw_activity")
-    years = warehouse.refresh(*recrawl, _site(args), args.as_of_year)
+    years = warehouse.refresh(*recrawl, _site(args), _year(args))
     _show(years.where(years["action"] != "unchanged").orderBy("country_id", "year"))
 
 
@@ -86,7 +102,7 @@ def _import_members(args: argparse.Namespace) -> None:
 def _validate(args: argparse.Namespace) -> None:
     """Check a snapshot's members and activity, write the offending rows and show their counts."""
     saved = load_snapshot(_spark(args), args.snapshot_dir)
-    options = (args.findings_dir, _site(args), args.as_of_year)
+    options = (args.findings_dir, _site(args), _year(args))
     _show(intake.validate_snapshot(saved["members"], saved["activity"], *options).orderBy("country_id", "rule"))
 
 
@@ -127,7 +143,7 @@ def _start_stream(args: argparse.Namespace) -> LiveTable:
         "page_ingest": lambda: ingest.ingest_pages(rows, job, _site(args)),
         "crawl_health": lambda: ingest.watch_crawl(rows, job),
         "activity_ingest": lambda: ingest.ingest_activity(rows, job),
-        "yearly_metrics": lambda: live_metrics.yearly_metrics(members(), rows, job, args.as_of_year),
+        "yearly_metrics": lambda: live_metrics.yearly_metrics(members(), rows, job, _year(args)),
         "gender_flows": lambda: live_metrics.gender_flows(members(), rows, job),
         "leaderboard": lambda: live_metrics.leaderboard(rows, job),
         "member_totals": lambda: live_metrics.member_totals(rows, job, args.points_cap),
@@ -143,6 +159,10 @@ def _site(args: argparse.Namespace) -> Site:
     return Site(args.site_name, args.base_url, args.accounts_per_page, args.points_cap)
 
 
+def _year(args: argparse.Namespace) -> int:
+    return year_or_current(args.as_of_year)
+
+
 def _pages(args: argparse.Namespace) -> DataFrame:
     if args.html_files:
         return read_page_files(_spark(args), args.source)
@@ -159,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     site.add_argument("--base-url", default=SITE.base_url, help="the site's address, without a final slash")
     site.add_argument("--accounts-per-page", type=int, default=SITE.accounts_per_page, help="on a directory page")
     site.add_argument("--points-cap", type=int, default=SITE.points_cap, help="the most points that the site awards")
-    site.add_argument("--as-of-year", type=int, default=AS_OF_YEAR, help="the unfinished year; charts end before it")
+    site.add_argument("--as-of-year", type=int, help="the unfinished year (default: now, or an exported snapshot's)")
 
     pages = argparse.ArgumentParser(add_help=False)
     pages.add_argument("--country", type=int, help="the id of one country (default: all)")
@@ -178,6 +198,15 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("source", help="the stored pages")
     added.add_argument("snapshot_dir", help="where the snapshot is saved")
 
+    added = command("overview", _overview, pages, site)
+    added.add_argument("source", help="the stored pages")
+    added.add_argument("overview_dir", help="where the five tables are written")
+
+    added = command("renew", _renew, site)
+    added.add_argument("data_dir", help="a folder with the stored_pages and countries tables")
+    added.add_argument("snapshot_dir", help="the snapshot to renew")
+    added.add_argument("--country", type=int, help="the id of one country (default: all in the countries table)")
+
     added = command("export", _export, pages, site)
     added.add_argument("source", help="a snapshot folder, or with --build the stored pages")
     added.add_argument("export_dir", help="where the files are written")

@@ -68,6 +68,43 @@ def member_history(lines: DataFrame) -> DataFrame:
     return versions.select("link", "version", "name", "country_id", "valid_from", valid_to, "last_seen", "reports")
 
 
+def report_comparison(lines: DataFrame) -> DataFrame:
+    """For each report but a country's first: which accounts joined or left since the one before, and others' gains.
+
+    Any line puts its link in a report, but only an accepted one gives it counters. Without those on both sides, an
+    account that stayed is ``unreadable``.
+    """
+    report, in_order = ["country_id", "report_date"], Window.partitionBy("country_id").orderBy("report_date")
+    neighbours = {"previous_date": F.lag("report_date"), "next_date": F.lead("report_date")}
+    reports = lines.select(*report).distinct().withColumns({name: n.over(in_order) for name, n in neighbours.items()})
+    linked = check_lines(lines).where(~_is_blank(F.col("link")))
+    listed = lookup(linked, materialize(reports, "reports"), report, "inner")
+    # Every line takes part in two comparisons: as the later side of its own report's, and the earlier of the next's.
+    sides = F.array(
+        F.struct("report_date", "previous_date", F.lit(True).alias("later")),
+        F.struct(
+            F.col("next_date").alias("report_date"),
+            F.col("report_date").alias("previous_date"),
+            F.lit(False).alias("later"),
+        ),
+    )
+    sided = listed.select("country_id", "link", "typed", F.inline(sides)).dropna(subset=[*report, "previous_date"])
+    later = F.col("later")
+    gains = {
+        f"{name}_gain": F.max(F.when(later, F.col("typed")[counter])) - F.max(F.when(~later, F.col("typed")[counter]))
+        for name, counter in zip(("score", "exercises", "problems"), COUNTERS)
+    }
+    status = (
+        F.when(F.bool_and(later), "joined")
+        .when(~F.bool_or(later), "left")
+        .when(gains["score_gain"].isNull(), "unreadable")
+        .when(F.forall(F.array(*gains.values()), lambda gain: gain == 0), "unchanged")
+        .otherwise("changed")
+    )
+    figures = (gain.alias(name) for name, gain in gains.items())
+    return sided.groupBy(*report, "link", "previous_date").agg(status.alias("status"), *figures)
+
+
 def name_linked_accounts(lines: DataFrame) -> DataFrame:
     """Group the accounts that ever shared a name within a country, directly or through other accounts.
 

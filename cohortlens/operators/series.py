@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import percentage
+from cohortlens.functions.numbers import percentage, total
 from cohortlens.operators.distribution import BOX_FIGURES
 from cohortlens.operators.timeline import fill_grid, stack_metrics, year_range
 from cohortlens.schemas import FLOWS, METRICS, STOCKS
@@ -62,8 +62,8 @@ def gender_share(
     slices = gender_series(by_gender, metrics, year, year).where(
         F.col("gender").isin(MALE, FEMALE) & (F.col("value") > 0)
     )
-    total = F.sum("value").over(Window.partitionBy(*by, "metric"))
-    shares = [total.alias("total"), percentage(F.col("value"), total).alias("pct")]
+    whole = total("value", Window.partitionBy(*by, "metric"))
+    shares = [whole.alias("total"), percentage(F.col("value"), whole).alias("pct")]
     return slices.select(*by, "year", "metric", "gender", "value", *shares)
 
 
@@ -103,3 +103,29 @@ def chart_data(
         chart(distribution, F.lit("points_distribution"), metric),
     ]
     return reduce(DataFrame.unionByName, charts)
+
+
+def overview(
+    stocks: DataFrame,
+    flows: DataFrame,
+    stocks_by_gender: DataFrame,
+    points_by_gender: DataFrame,
+    podium_by_gender: DataFrame,
+    by: Sequence[str] = BY_COUNTRY,
+) -> DataFrame:
+    """Four charts and a podium as one table of (section, year, series), with a chart's value or a place's name."""
+    metric, gender = F.col("metric"), F.col("gender")
+    places = stack_metrics(podium_by_gender, [*by, "year", "gender"], ["name_1", "name_2"]).dropna(subset="value")
+
+    def section(rows: DataFrame, name: str, series: Column, content: Column | str = "value") -> DataFrame:
+        return rows.select(*by, F.lit(name).alias("section"), "year", series.alias("series"), content)
+
+    place = F.concat_ws(":", gender, F.substring_index(metric, "_", -1))
+    sections = [
+        section(stocks, "cumulative", metric),
+        section(flows, "per_year", metric),
+        section(stocks_by_gender, "cumulative_by_gender", F.concat_ws(":", metric, gender)),
+        section(points_by_gender, "points_by_gender", gender, F.col("points_gained_per_year").alias("value")),
+        section(places, "podium_by_gender", place, F.col("value").alias("name")),
+    ]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), sections)

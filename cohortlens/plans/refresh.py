@@ -2,20 +2,24 @@
 
 Each table is replaced in one commit and each step is idempotent, so after a failure the whole refresh can
 simply run again. A version's files also record what the refresh did to each row, in a column that is not
-part of the table's schema.
+part of the table's schema. A merge that changes nothing writes nothing and returns the last merge that did, so a
+retry still shows which rows were restated.
 """
 
 import posixpath
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortlens.operators.accounts import account_years
 from cohortlens.operators.cleaning import clean_members, dedup_activity
 from cohortlens.operators.merging import merge_rows, replace_histories
 from cohortlens.operators.metrics import yearly_metrics
-from cohortlens.schemas import ACTIVITY, MEMBERS, YEARLY_METRICS
+from cohortlens.schemas import ACTIVITY, MEMBERS, TEXT, YEARLY_METRICS
 from cohortlens.session import run_together
 from cohortlens.settings import AS_OF_YEAR, SITE, Site
 from cohortlens.sources.scratch import materialize
@@ -63,8 +67,7 @@ class Warehouse:
 
 def upsert_members(table: StoredTable, raw_profiles: DataFrame, site: Site = SITE) -> DataFrame:
     """Add new accounts, replace re-crawled ones and keep the rest. Returns the rows with their ``action``."""
-    merged = merge_rows(table.read(), clean_members(raw_profiles, site), ["link"], keep_unmatched=True)
-    return publish(merged, table.root)
+    return _merge_into(table, clean_members(raw_profiles, site), ["link"], keep_unmatched=True)
 
 
 def refresh_activity(table: StoredTable, raw_activity: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def refresh_yearly_metrics(
 ) -> DataFrame:
     """Restate the metrics and drop years that no longer exist. Returns the rows with their ``action``."""
     current = yearly_metrics(members, activity, as_of_year=as_of_year)
-    return publish(merge_rows(table.read(), current, ["country_id", "year"], keep_unmatched=False), table.root)
+    return _merge_into(table, current, ["country_id", "year"], keep_unmatched=False)
 
 
 def restate_yearly_metrics(
@@ -100,3 +103,14 @@ def restate_yearly_metrics(
     table.create(yearly_metrics(members, saved, as_of_year=as_of_year))
     merged = merge_rows(members.distinct(), clean_members(raw_profiles, site), ["link"], keep_unmatched=True)
     return refresh_yearly_metrics(table, merged, replace_histories(saved, recrawled), as_of_year)
+
+
+def _merge_into(table: StoredTable, incoming: DataFrame, key: Sequence[str], keep_unmatched: bool) -> DataFrame:
+    action = F.col("action")
+    last_merge = replace(table, schema=StructType([*table.schema, StructField("action", TEXT)])).read()
+    if not last_merge.where(action.isNotNull()).isEmpty():
+        incoming = materialize(incoming, "incoming")
+        changes = merge_rows(table.read(), incoming, key, keep_unmatched=False).where(action != "unchanged")
+        if changes.isEmpty() and (keep_unmatched or incoming.count() == last_merge.count()):
+            return last_merge
+    return publish(merge_rows(table.read(), incoming, key, keep_unmatched), table.root)

@@ -1,21 +1,29 @@
 """The yearly report, from stored pages or from a saved snapshot. One report can cover all countries."""
 
+import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import distribution, leaderboards, metrics, series
 from cohortlens.operators.accounts import account_years
-from cohortlens.plans.extraction import extract, report_failed_countries
+from cohortlens.operators.joins import lookup
+from cohortlens.plans.extraction import extract, report_failed_countries, require_fetched
 from cohortlens.schemas import ACTIVITY, FLOWS, MEMBERS, STOCKS
-from cohortlens.settings import AS_OF_YEAR, FEMALE, LAST_COMPLETE_YEAR, MALE, SITE, Site
+from cohortlens.settings import AS_OF_YEAR, FEMALE, MALE, SITE, Site, year_or_current
 from cohortlens.sources.scratch import materialize
-from cohortlens.sources.snapshot import load_snapshot, save_snapshot
+from cohortlens.sources.snapshot import load_snapshot, write_snapshot_tables
+from cohortlens.sources.stored_table import publish_tables
+from cohortlens.sources.versions import new_version
 
 Tables = dict[str, DataFrame]
 
+# The folder, beside a snapshot's versions, of the podiums and chart data that were last derived from it.
+DELIVERED = "delivered"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -23,11 +31,12 @@ class Report:
 
     ``data`` is what a snapshot holds: ``members``, ``activity``, ``yearly_metrics``,
     ``yearly_metrics_by_gender``, ``top_member``, ``top_member_by_gender`` and ``scalars``. They are used as
-    they are. Charts end with ``last_year``. ``known_tally`` saves a pass over activity if it is at hand.
+    they are. Charts end with ``last_year``, or else before the ``as_of_year`` in each country's scalars.
+    ``known_tally`` saves a pass over activity if it is at hand.
     """
 
     data: Tables
-    last_year: int = LAST_COMPLETE_YEAR
+    last_year: int | None = None
     site: Site = SITE
     known_tally: DataFrame | None = None
 
@@ -44,31 +53,41 @@ class Report:
     @cached_property
     def charts(self) -> DataFrame:
         """The data of the 15 published charts, as one long table."""
-        return series.chart_data(
-            self.data["yearly_metrics"],
-            self.data["yearly_metrics_by_gender"],
-            leaderboards.podium_points(self._best_by_gender, last_year=self.last_year),
-            self._boxes,
-            self.last_year,
-            points_cap=self.site.points_cap,
-        )
+
+        def through(last_year: int) -> DataFrame:
+            return series.chart_data(
+                self.data["yearly_metrics"],
+                self.data["yearly_metrics_by_gender"],
+                leaderboards.podium_points(self._best_by_gender, last_year=last_year),
+                self._boxes,
+                last_year,
+                points_cap=self.site.points_cap,
+            )
+
+        return self._through_last_year(through)
 
     @cached_property
     def points_outliers(self) -> DataFrame:
         """The members that the box plot draws as single points."""
         return distribution.points_outliers(self._running_points, self._boxes)
 
+    @property
+    def chart_tables(self) -> Tables:
+        """All that the 15 charts need, by name."""
+        return {"charts": self.charts, "points_outliers": self.points_outliers}
+
     @cached_property
     def overview_charts(self) -> Tables:
         """The data of four all-in-one charts: all stocks, all flows, and stocks and points by gender."""
         yearly, by_gender = self.data["yearly_metrics"], self.data["yearly_metrics_by_gender"]
-        years = {"last_year": self.last_year}
-        return {
-            "stocks": series.metric_series(yearly, STOCKS, **years),
-            "flows": series.metric_series(yearly, FLOWS, **years),
-            "stocks_by_gender": series.gender_series(by_gender, STOCKS, **years),
-            "points_by_gender": series.year_gender_grid(by_gender, ["points_gained_per_year"], **years),
+        points = ["points_gained_per_year"]
+        charts = {
+            "stocks": lambda year: series.metric_series(yearly, STOCKS, last_year=year),
+            "flows": lambda year: series.metric_series(yearly, FLOWS, last_year=year),
+            "stocks_by_gender": lambda year: series.gender_series(by_gender, STOCKS, last_year=year),
+            "points_by_gender": lambda year: series.year_gender_grid(by_gender, points, last_year=year),
         }
+        return {name: self._through_last_year(through) for name, through in charts.items()}
 
     @cached_property
     def at_a_glance(self) -> DataFrame:
@@ -90,16 +109,41 @@ class Report:
 
     @cached_property
     def _best_by_gender(self) -> DataFrame:
-        return leaderboards.top_n_by_gender(self.data["members"], self._tally)
+        return materialize(leaderboards.top_n_by_gender(self.data["members"], self._tally), "best-by-gender")
 
     @cached_property
     def _running_points(self) -> DataFrame:
-        return distribution.member_running_points(self.data["members"], self._tally, last_year=self.last_year)
+        def through(last_year: int) -> DataFrame:
+            return distribution.member_running_points(self.data["members"], self._tally, last_year=last_year)
+
+        return materialize(self._through_last_year(through), "running-points")
 
     @cached_property
     def _boxes(self) -> DataFrame:
         return materialize(distribution.box_plot(self._running_points), "box-plots")
 
+    @cached_property
+    def _last_years(self) -> list[int]:
+        """The years with which some country's charts end. There are as many as renewals that left a country out."""
+        if self.last_year is not None:
+            return [self.last_year]
+        return [year for (year,) in self._chart_ends.select("last_year").distinct().collect()] or [AS_OF_YEAR - 1]
+
+    @property
+    def _chart_ends(self) -> DataFrame:
+        last_year = F.coalesce("as_of_year", F.lit(AS_OF_YEAR)) - 1
+        return self.data["scalars"].select("country_id", last_year.alias("last_year"))
+
+    def _through_last_year(self, through: Callable[[int], DataFrame]) -> DataFrame:
+        """Each country's rows of the table that ``through`` gives for its own last year."""
+        if len(self._last_years) == 1:
+            return through(self._last_years[0])
+        parts = (
+            lookup(through(year), self._chart_ends.where(F.col("last_year") == year), ["country_id"], "left_semi")
+            for year in self._last_years
+        )
+        return reduce(DataFrame.unionByName, parts)
+
 
 def build_report(
     members: DataFrame,
@@ -123,7 +167,7 @@ def build_report(
         "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, tally),
         "top_member": leaderboards.top_member(tally),
         "top_member_by_gender": leaderboards.top_member_by_gender(members, tally),
-        "scalars": scalars,
+        "scalars": scalars.withColumn("as_of_year", F.lit(as_of_year)),
     }
     return Report(data, as_of_year - 1, site, tally)
 
@@ -133,26 +177,40 @@ def report_from_pages(
     snapshot_dir: str | None = None,
     country_id: int | None = None,
     site: Site = SITE,
-    as_of_year: int = AS_OF_YEAR,
+    as_of_year: int | None = None,
 ) -> Report:
-    """The report of one country or of all, from stored pages. With a ``snapshot_dir`` its data is saved there.
+    """The report of one country or of all, from stored pages, as of the given or the current year.
 
-    Countries whose first directory page failed are logged.
+    With a ``snapshot_dir`` its data is saved there, and its podiums and overview charts are delivered beside it.
+    Countries whose first directory page failed are logged. If the one country asked for has no first page,
+    ``CountryUnavailable`` is raised before anything is written.
     """
+    spark, as_of_year = fetches.sparkSession, year_or_current(as_of_year)
+    require_fetched(fetches, country_id, site)
     report_failed_countries(fetches, country_id, site)
     extraction = extract(fetches, country_id, site)
-    report = build_report(*extraction.stored_tables(), extraction.sizes, site, as_of_year)
     if snapshot_dir is None:
-        return report
-    save_snapshot(fetches.sparkSession, report.data, snapshot_dir)
-    return replace(report, data=load_snapshot(fetches.sparkSession, snapshot_dir))
+        return build_report(*extraction.stored_tables(), extraction.sizes, site, as_of_year)
+    with new_version(spark, snapshot_dir) as folder:
+        extracted = extraction.tables()
+        report = build_report(*write_snapshot_tables(spark, extracted, folder), extraction.sizes, site, as_of_year)
+        write_snapshot_tables(spark, {name: report.data[name] for name in report.data.keys() - extracted}, folder)
+    saved = replace(report, data=load_snapshot(spark, snapshot_dir))
+    publish_tables(spark, saved.podiums | saved.overview_charts, posixpath.join(snapshot_dir, DELIVERED))
+    return saved
 
 
 def report_from_snapshot(
-    spark: SparkSession, snapshot_dir: str, site: Site = SITE, as_of_year: int = AS_OF_YEAR
+    spark: SparkSession, snapshot_dir: str, site: Site = SITE, as_of_year: int | None = None
 ) -> Report:
-    """The report on a saved snapshot, without extracting or recomputing its tables."""
-    return Report(load_snapshot(spark, snapshot_dir), as_of_year - 1, site)
+    """The report on a saved snapshot, without recomputing its tables. ``as_of_year`` overrides the stored years."""
+    return Report(load_snapshot(spark, snapshot_dir), None if as_of_year is None else as_of_year - 1, site)
+
+
+def publish_overview(report: Report, overview_dir: str) -> DataFrame:
+    """Write the overview charts and the podium by gender, and return them from there as one long table."""
+    tables = report.overview_charts | {"podium_by_gender": report.podiums["podium_by_gender"]}
+    return series.overview(**publish_tables(report.data["members"].sparkSession, tables, overview_dir))
 
 
 def _stored_tally(activity: DataFrame) -> DataFrame:

@@ -42,5 +42,10 @@ def member_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(history, output_dir or new_folder(spark, "member-history"))
 
 
+def report_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earlier report against the country's previous one: who joined or left, and what the others gained."""
+    return exports.report_comparison(read_table(spark, data_dir, "member_exports"))
+
+
 def _warehouse(spark: SparkSession, folder: str | None) -> refresh.Warehouse:
     return refresh.Warehouse.at(spark, folder or new_folder(spark, "warehouse"))

@@ -6,19 +6,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import total
 from cohortlens.operators.quality import account_digest
-from cohortlens.plans import export, report
+from cohortlens.plans import export, renewal, report
 from cohortlens.plans.extraction import extract
+from cohortlens.settings import AS_OF_YEAR
 from cohortlens.sources.csv_report import read_csv_records, summarise_records
 from cohortlens.sources.scratch import new_folder
 from cohortlens.sources.snapshot import load_snapshot, save_snapshot
-from cohortlens.sources.tables import read_community, read_table
+from cohortlens.sources.stored_table import publish_tables
+from cohortlens.sources.tables import read_community, read_table, read_tables
+from cohortlens.sources.versions import live_versions
 
 
 def country_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and save every country's report from stored pages, and show it by country and year."""
+    """Build, save and deliver every country's report from stored pages, and show it by country and year."""
     fetches = read_table(spark, data_dir, "stored_pages")
-    return report.report_from_pages(fetches, output_dir or new_folder(spark, "snapshot")).at_a_glance
+    snapshot_dir = output_dir or new_folder(spark, "snapshot")
+    return report.report_from_pages(fetches, snapshot_dir, as_of_year=AS_OF_YEAR).at_a_glance
+
+
+def report_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every country's four overview charts and podium by gender from stored pages, and return their rows."""
+    fresh = report.report_from_pages(read_table(spark, data_dir, "stored_pages"), as_of_year=AS_OF_YEAR)
+    return report.publish_overview(fresh, output_dir or new_folder(spark, "overview"))
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +55,7 @@ def snapshot_save(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return (
         reduce(DataFrame.unionByName, rows)
         .groupBy("table_name", "country_id")
-        .agg(F.count("*").alias("row_count"), F.sum("points").alias("points_total"))
+        .agg(F.count("*").alias("row_count"), total("points").alias("points_total"))
         .join(saved["scalars"], "country_id", "left")
         .select("table_name", "country_id", "row_count", "points_total", "first_year")
     )
@@ -57,8 +68,19 @@ def snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def report_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a snapshot, and rebuild the data of the 15 charts from its files alone."""
-    return report.report_from_snapshot(spark, _saved_snapshot(spark, data_dir, output_dir)).charts
+    """Save a snapshot, deliver podiums, outliers and the 15 charts from its files alone, and return the charts."""
+    snapshot_dir = _saved_snapshot(spark, data_dir, output_dir)
+    rebuilt = report.report_from_snapshot(spark, snapshot_dir)
+    delivered = posixpath.join(snapshot_dir, report.DELIVERED)
+    return publish_tables(spark, rebuilt.podiums | rebuilt.chart_tables, delivered)["charts"]
+
+
+def snapshot_country_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Renew the saved snapshot from stored pages for the next report year, and show what became of each country."""
+    if output_dir is None or not live_versions(spark, output_dir):
+        output_dir = _saved_snapshot(spark, data_dir, output_dir)
+    fetches, countries = read_tables(spark, data_dir, "stored_pages", "countries")
+    return renewal.renew_snapshot(fetches, output_dir, countries, as_of_year=AS_OF_YEAR + 1).summary()
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +94,7 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def fresh_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from stored pages straight to CSV tables and chart data, and measure the written tables."""
     fetches = read_table(spark, data_dir, "stored_pages")
-    folder = export.export_from_pages(fetches, output_dir or new_folder(spark, "export"))
+    folder = export.export_from_pages(fetches, output_dir or new_folder(spark, "export"), as_of_year=AS_OF_YEAR)
     return summarise_records(read_csv_records(spark, folder))
 
 

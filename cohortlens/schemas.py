@@ -122,5 +122,5 @@ SNAPSHOT_TABLES = {
     "yearly_metrics_by_gender": table(country_id=LONG, year=INT, gender=TEXT, metric=TEXT, value=LONG),
     "top_member": table(country_id=LONG, year=INT, name=TEXT, points_gained=LONG),
     "top_member_by_gender": table(country_id=LONG, year=INT, gender=TEXT, name=TEXT, points_gained=LONG),
-    "scalars": table(country_id=LONG, first_year=INT, country_count=LONG, num_pages=INT),
+    "scalars": table(country_id=LONG, first_year=INT, country_count=LONG, num_pages=INT, as_of_year=INT),
 }

@@ -1,6 +1,7 @@
 """Defaults for the analysed site and the reporting calendar, and the fixed vocabulary of the tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,8 @@ class Site:
 
 SITE = Site()
 
-# The year in which reports are made. It is a setting, not the clock, so that a rerun gives the same report.
+# The report year of operators and ready-made queries. It is fixed, so that a rerun gives the same result. Jobs that
+# start from a crawl default to the current year instead, and store it with their snapshot.
 AS_OF_YEAR = 2026
 
 # Charts stop here: the unfinished year would read as a slump.
@@ -30,3 +32,8 @@ GENDERS = (MALE, FEMALE, UNKNOWN)
 EXERCISE, PROBLEM = "exercise", "problem"
 
 HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
+
+
+def year_or_current(year: int | None) -> int:
+    """``year``, or the present one if none is given."""
+    return date.today().year if year is None else year

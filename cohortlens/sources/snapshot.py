@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cohortlens.schemas import SNAPSHOT_TABLES
 from cohortlens.session import run_together
@@ -24,12 +23,20 @@ def save_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot
     are not saved.
     """
     with new_version(spark, snapshot_dir) as folder:
-        writes = [
-            partial(rows.write.parquet, posixpath.join(folder, name), partitionBy=PARTITION_COLUMNS.get(name))
-            for name, rows in tables.items()
-            if name in SNAPSHOT_TABLES
-        ]
-        run_together(spark, writes)
+        write_snapshot_tables(spark, tables, folder)
+
+
+def write_snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Add those of ``tables`` that belong in a snapshot to an uncommitted version, and read them from there."""
+
+    def write(name: str) -> DataFrame:
+        columns = PARTITION_COLUMNS.get(name)
+        # Without regrouping, every task would write a file into every partition.
+        rows = tables[name].hint("rebalance", *columns) if columns else tables[name]
+        rows.write.parquet(posixpath.join(folder, name), partitionBy=columns)
+        return _read(spark, folder, name)
+
+    return run_together(spark, [partial(write, name) for name in tables if name in SNAPSHOT_TABLES])
 
 
 def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
@@ -40,10 +47,12 @@ def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame
     """
     folder = current_folder(spark, snapshot_dir, "snapshot")
     saved = files.children(spark, folder)
+    return {
+        name: _read(spark, folder, name) if name in saved else empty_table(spark, schema)
+        for name, schema in SNAPSHOT_TABLES.items()
+    }
 
-    def load(name: str, schema: StructType) -> DataFrame:
-        if name not in saved:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(posixpath.join(folder, name)).select(*schema.names)
 
-    return {name: load(name, schema) for name, schema in SNAPSHOT_TABLES.items()}
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema = SNAPSHOT_TABLES[name]
+    return spark.read.schema(schema).parquet(posixpath.join(folder, name)).select(*schema.names)

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import re
+from datetime import date
 from pathlib import Path
 from urllib.parse import quote
 
@@ -25,16 +26,37 @@ def run(spark, capsys):
 
 def test_exporting_a_saved_report_equals_exporting_a_fresh_one(spark, run, odd_dir, tmp_path):
     pages, snapshot, export = odd_dir / "stored_pages.parquet", tmp_path / "snapshot", tmp_path / "export"
-    assert "country_count" in run("report", pages, snapshot)
+    assert "country_count" in run("report", pages, snapshot, "--as-of-year", 2029)
     # The directory of country 5 was fetched but lists nobody.
-    assert (5, None, 50, 1) in rows(load_snapshot(spark, str(snapshot))["scalars"])
+    assert (5, None, 50, 1, 2029) in rows(load_snapshot(spark, str(snapshot))["scalars"])
     assert "member_undated" in run("validate", snapshot, tmp_path / "findings")
 
     saved = run("export", snapshot, export, "--country", 2)
-    fresh = run("export", "--build", pages, export, "--country", 2)
+    fresh = run("export", "--build", pages, export, "--country", 2, "--as-of-year", 2029)
     assert rows(read_csv_records(spark, saved)) == rows(read_csv_records(spark, fresh)) != []
-    assert Path(fresh, "charts").is_dir()
+    for folder in (saved, fresh):
+        assert max(rows(spark.read.parquet(f"{folder}/charts"), "year")) == (2028,)
     assert run("superseded", export) == saved
+    assert {"podium", "podium_by_gender", "stocks"} <= {path.name for path in snapshot.glob("delivered/v*/*")}
+
+    # The first page of country 3 failed, and country 77 was never tried.
+    before = sorted(tmp_path.rglob("*"))
+    for country in (3, 77):
+        for command in [
+            ("report", pages, snapshot),
+            ("renew", odd_dir, snapshot),
+            ("overview", pages, tmp_path / "overview"),
+            ("export", "--build", pages, export),
+            ("export", snapshot, export),
+        ]:
+            assert main([*map(str, command), "--country", str(country)]) == 1
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_fetched_country_without_members_is_reported_as_of_this_year(spark, run, odd_dir, tmp_path):
+    run("report", odd_dir / "stored_pages.parquet", tmp_path / "snapshot", "--country", 5)
+    assert rows(load_snapshot(spark, str(tmp_path / "snapshot"))["scalars"]) == [(5, None, 50, 1, date.today().year)]
+    assert "cumulative" not in run("overview", odd_dir / "stored_pages.parquet", tmp_path / "overview", "--country", 5)
 
 
 def test_export_from_saved_files_of_another_site(spark, run, tmp_path):
@@ -59,8 +81,9 @@ def test_a_missing_snapshot_is_an_error(spark, tmp_path, capsys):
 
 
 def test_refresh_shows_only_restated_years(run, odd_dir, tmp_path):
-    assert "updated" in run("refresh", odd_dir, tmp_path, "--seed", odd_dir)
-    assert "updated" not in run("refresh", odd_dir, tmp_path)
+    shown = run("refresh", odd_dir, tmp_path, "--seed", odd_dir)
+    assert "updated" in shown and "unchanged" not in shown
+    assert run("refresh", odd_dir, tmp_path) == shown
 
 
 def test_import_shows_the_lines_set_aside(run, tmp_path):

@@ -1,8 +1,10 @@
 """Every query copes with empty tables, and is planned in a way that holds up on large ones."""
 
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cohortlens.queries.catalog import all_queries
 from cohortlens.schemas import INPUT_TABLES
@@ -23,22 +25,48 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_runs(start_cases, spark, empty_dir):
+def written_plans():
+    """The plan of every Parquet table that a session writes, intermediate ones included."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans[writer._df.sparkSession].append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def empty_runs(start_cases, spark, empty_dir, written_plans):
     def run(name):
-        result = QUERIES[name](spark, str(empty_dir))
-        # Running a copy leaves the plan of the result as it was made, before adapting to the empty input.
-        return result, result.alias("copy").collect()
+        session = spark.newSession()
+        result = QUERIES[name](session, str(empty_dir))
+        return physical_plan(result), written_plans[session], result.collect()
 
     return start_cases(test_empty_tables_give_no_rows_and_a_sound_plan, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_and_a_sound_plan(empty_runs, name):
-    result, found = empty_runs[name].result()
+    last_plan, earlier_plans, found = empty_runs[name].result()
     assert found == []
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert bool(re.search("ArrowEvalPython|InArrow", plan)) == (name in ENDING_IN_PYTHON)
+    for plan in (*earlier_plans, last_plan):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert bool(re.search("ArrowEvalPython|InArrow", last_plan)) == (name in ENDING_IN_PYTHON)
+
+
+def test_a_report_parses_pages_once_and_writes_activity_once(spark, odd_dir, written_plans):
+    session = spark.newSession()
+    QUERIES["country_report"](session, str(odd_dir))
+    assert sum("MapInArrow" in plan for plan in written_plans[session]) == 1
+    assert sum("event_date" in plan for plan in written_plans[session]) == 1
+
+
+def test_solves_are_deduplicated_within_their_page(spark, odd_dir):
+    shuffles = re.findall(r"hashpartitioning\(.*", physical_plan(QUERIES["activity_history"](spark, str(odd_dir))))
+    assert shuffles and not any("date_raw" in keys for keys in shuffles)
 
 
 def scans(plan, table):
