@@ -6,10 +6,12 @@ add what needs no model, such as an ordinary word assigned to ``password``.
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ from cohortlens.llm.words import as_bytes, per_text
 
 # Each fixed kind's pattern, and the least length of its last group.
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
-RANDOM = "random"
+
+# The same for the strings that the models judge.
+RANDOM, CANDIDATE = "random", (r"([A-Za-z0-9+/_-]{16,})", 16)
 
 # The characters that the models know. A space stands before the start of a string.
 ALPHABET = " " + string.ascii_letters + string.digits + "+/_-"
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 
 # The weights of the estimates given two characters, one and none, and of the even distribution.
 INTERPOLATION = (0.35, 0.4, 0.2, 0.05)
@@ -112,21 +115,24 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(text, model, min_log_ratio) for text in texts.to_pylist()], _SPANS)
+        spans = [[] for _ in range(len(texts))]
+        for kind, (pattern, least) in (PATTERNS | {RANDOM: CANDIDATE}).items():
+            for row, match in _matches(texts, pattern):
+                value = match[match.lastindex]
+                log_ratio = model.log_ratio(value)
+                if len(value) >= least and (kind != RANDOM or log_ratio >= min_log_ratio):
+                    spans[row].append((kind, *match.span(), log_ratio))
+        return pa.array([sorted(found, key=lambda span: span[1]) for found in spans], _SPANS)
 
     returns = "array<struct<kind: string, start: long, end: long, log_ratio: double>>"
     return docs.withColumn("secrets", per_text(scan, returns))
 
 
-def _spans(text: str, model: RandomnessModel, min_log_ratio: float) -> list[tuple[str, int, int, float]]:
-    fixed = [
-        (kind, *match.span(), model.log_ratio(match[match.lastindex]))
-        for kind, (pattern, least) in PATTERNS.items()
-        for match in re.finditer(pattern, text)
-        if len(match[match.lastindex]) >= least
-    ]
-    scored = ((RANDOM, *match.span(), model.log_ratio(match[0])) for match in re.finditer(CANDIDATE, text))
-    return sorted(fixed + [span for span in scored if span[-1] >= min_log_ratio], key=lambda span: span[1])
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """Every match, with its row. Arrow's matcher gives no positions, but is far quicker at skipping the other texts."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+            yield row, match
 
 
 def _codes(characters: np.ndarray) -> np.ndarray:

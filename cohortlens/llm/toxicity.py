@@ -82,9 +82,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, bounds: TrainingBounds =
     def described(texts: pa.Array) -> pa.Array:
         return pa.array(list(_text_features(texts, machine)), pa.list_(pa.float64()))
 
-    drawn = examples.orderBy("example").limit(2 * bounds.texts_per_class).repartition("example")
-    known = drawn.select("example", "toxic", "weight", per_text(described, "array<double>", _closed_up()).alias("x"))
-    known = known.toArrow().sort_by("example")
+    known = examples.withColumn("x", per_text(described, "array<double>", _closed_up())).drop("text")
+    known = known.orderBy("example").limit(2 * bounds.texts_per_class).toArrow()
     features, weights = np.stack(known["x"].to_numpy()), known["weight"].to_numpy()
     calibration = _newton(features, known["toxic"].to_numpy(), 10 * weights / weights.mean(), _logistic_loss)
     return ToxicityModel(machine, calibration)
