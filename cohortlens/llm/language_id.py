@@ -56,11 +56,11 @@ class LanguageProfiles:
 
 
 def learn_languages(examples: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of every ``text`` by its ``lang``. Rows without a language or without letters add nothing.
+    """Count the n-grams of every ``text`` by its ``lang``. Rows without letters, or null or ``und``, add nothing.
 
     Tasks add up their own counts, so only partial tables are shuffled, however common a language is.
     """
-    labelled = examples.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    labelled = examples.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned at once.")
     partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count double")

@@ -17,8 +17,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir, sample_docu
 
     monkeypatch.setattr(corpus_pipeline, "materialize", store_and_note)
     sequences = by_id(corpus_pipeline.run(spark, str(sample_dir)))
-    assert list(outputs) == ["language_id", "near_dedup", "decontamination", "pii", "packing"]
-    identified, distinct, clean, private = map(by_id, list(outputs.values())[:4])
+    assert list(outputs) == ["language_id", "near_dedup", "decontamination", "pii"]
+    identified, distinct, clean, private = map(by_id, outputs.values())
 
     assert identified == sample_documents
     _, components = run_corpus_sql(definitions.NEAR_DUPLICATE_COMPONENTS, sample_dir)
