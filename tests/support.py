@@ -75,11 +75,10 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(sql: str, data_dir: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, as Spark's ``dtypes`` would list them, and the rows of DuckDB SQL over ``data_dir``."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = data_dir / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in data_dir.glob("*.parquet"):
+            if path.stem in sql:
+                parts = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{parts}')")
         answer = database.sql(sql)
         kinds = [SPARK_TYPE_OF.get(str(kind), str(kind)) for kind in answer.types]
         return list(zip(answer.columns, kinds)), answer.fetchall()

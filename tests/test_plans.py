@@ -60,7 +60,7 @@ def test_empty_tables_give_no_rows_and_a_sound_plan(empty_runs, name):
 def test_a_report_parses_pages_once_and_writes_activity_once(spark, odd_dir, written_plans):
     session = spark.newSession()
     QUERIES["country_report"](session, str(odd_dir))
-    assert sum("MapInArrow" in plan for plan in written_plans[session]) == 1
+    assert sum("ArrowEvalPython" in plan for plan in written_plans[session]) == 1
     assert sum("event_date" in plan for plan in written_plans[session]) == 1
 
 
