@@ -1,9 +1,10 @@
 """Connecting the similar members of groups of any size, without listing their pairs.
 
 Members are compared in tiles of bounded weight, and a tile returns only a spanning forest of its similar pairs. A
-group that fits is one tile. A larger one is first dealt into tiles twice, which takes linear time and connects a group
-of copies whatever its size. Members that are then still outside their group's largest component are compared with all
-others, in tiles that spread over the cluster, so no link that matters is lost.
+group that fits is one tile. Members of larger ones are first dealt into the tiles of their two largest groups, twice
+over, which takes linear time and connects a crowd of copies whatever its size. Members that are then still outside a
+group's largest component are compared with all others of that group, in tiles that spread over the cluster, so no link
+that matters is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,16 +37,23 @@ class Comparison:
 def connect_within_groups(members: DataFrame, comparison: Comparison, tile_weight: int) -> DataFrame:
     """Each ``doc_id`` that is similar to another of one of its groups, with the lowest id of its ``component``.
 
-    ``members`` has a ``group``, a ``doc_id`` and a ``weight`` per row, and is read several times.
+    ``members`` has a ``group``, a ``doc_id`` and a ``weight`` per row, and is read several times. Similar documents
+    of two overlapping groups may be connected as well.
     """
     blocks = F.ceil(F.sum("weight") / tile_weight).alias("blocks")
-    large = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1), "large-groups")
-    deals = [F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)]
-    tiles = F.when(F.col("blocks").isNull(), F.array("group")).otherwise(F.array(*deals))
-    components = connected_components(_links(lookup(members, large, ["group"]), tiles, comparison))
+    # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
+    crowd = F.min(F.xxhash64("doc_id")).alias("crowd")
+    large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
+    deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
+    in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
+    of_largest = F.flatten(F.slice(F.sort_array(F.collect_list(in_large), asc=False), 1, 2)["tiles"])
+    tiles = F.concat(F.collect_set(F.when(F.col("blocks").isNull(), F.col("group"))), of_largest)
+    unconnected = lookup(members, large, ["group"]).withColumn("label", F.col("doc_id"))
+    components = connected_components(_links(unconnected, tiles, comparison))
     if not large.isEmpty():
-        labelled = lookup(members, large, ["group"], "inner").join(components.toDF("doc_id", "label"), "doc_id", "left")
-        labelled = labelled.select("group", "doc_id", "weight", F.coalesce("label", "doc_id").alias("label"))
+        crowds = lookup(members, large, ["group"], "inner").select(F.col("crowd").alias("group"), "doc_id", "weight")
+        labelled = crowds.distinct().join(components.toDF("doc_id", "label"), "doc_id", "left")
+        labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
         remaining = _remaining_links(materialize(labelled, "labelled"), comparison, tile_weight)
         components = connected_components(components.union(remaining))
     return components.withColumnRenamed("node", "doc_id")
@@ -70,26 +78,26 @@ def _remaining_links(labelled: DataFrame, comparison: Comparison, tile_weight: i
     # A tile compares all its members, so a block meets itself wherever it meets another.
     others = F.filter(partners, lambda partner: partner != own)
     tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
-    return _links(unsettled, tiles, comparison)
+    return _links(unsettled, F.flatten(F.collect_set(tiles)), comparison)
 
 
 def _links(members: DataFrame, tiles: Column, comparison: Comparison) -> DataFrame:
-    """A spanning forest of the similar pairs within each tile, where ``tiles`` lists those of a member."""
+    """The pairs of ``label`` values that each tile connects, where the aggregate ``tiles`` lists a document's."""
     similar = comparison.similar
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seated = batch["members"].values
-            ids, (data, offsets) = seated.field("doc_id").to_numpy(), as_bytes(seated.field("payload"))
+            ids, (data, offsets) = seated.field("label").to_numpy(), as_bytes(seated.field("payload"))
             roots = ids.copy()
             for start, end in pairwise(batch["members"].offsets.to_numpy()):
                 bounds = offsets[start : end + 1]
                 pairs = np.nonzero(similar(data[bounds[0] : bounds[-1]], bounds - bounds[0]))
                 roots[start:end] = ids[start + lowest_connected(*pairs, end - start)]
-            yield pa.record_batch({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
+            yield pa.record_batch({"label": ids[ids != roots], "root": roots[ids != roots]})
 
-    seats = members.groupBy("doc_id").agg(F.flatten(F.collect_set(tiles)).alias("tiles"))
+    seats = members.groupBy("doc_id", "label").agg(tiles.alias("tiles"))
     loaded = lookup(comparison.source, materialize(seats, "seats"), ["doc_id"], "inner")
-    seated = loaded.select(F.struct("doc_id", comparison.payload.alias("payload")).alias("member"), "tiles")
+    seated = loaded.select(F.struct("label", comparison.payload.alias("payload")).alias("member"), "tiles")
     tiled = seated.select(F.explode("tiles").alias("tile"), "member").repartition("tile").groupBy("tile")
-    return tiled.agg(F.collect_list("member").alias("members")).mapInArrow(span, "doc_id long, root long")
+    return tiled.agg(F.collect_list("member").alias("members")).mapInArrow(span, "label long, root long")
