@@ -1,7 +1,7 @@
 """Randomised SVD of a tall sparse matrix whose rows stay distributed.
 
-It is subspace iteration on AᵀA (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011). Only matrices
-of columns × rank values reach the application.
+It is subspace iteration on AᵀA (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011). Only
+matrices of columns × rank values reach the application.
 """
 
 import math

@@ -41,7 +41,7 @@ def test_mixtures_give_their_languages_and_proportions(spark, profiles, unseen_w
 
 
 def test_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark, profiles, unseen_words):
-    texts = [None, "", "12 ... 34 €", "Это совсем другой язык, которого модель не видела", " ".join(unseen_words["de"])]
+    texts = [None, "", "12 ... 34 €", "Это совсем другой язык", " ".join(unseen_words["de"])]
     found = by_id(language_id.identify_languages(corpus(spark, texts), profiles))
     assert [(row["lang_pred"], row["lang_score"], row["lang_shares"]) for row in found[:3]] == [("und", 0, [])] * 3
     assert found[3]["lang_pred"] in profiles.languages and found[3]["lang_shares"] == [("und", 1)]
