@@ -76,22 +76,25 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = SETT
     nothing and kept, with a null component. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Ids may repeat, so while texts are compared they go by a key of their own.
+    texts = texts.withColumn("member", F.xxhash64("doc_id", "text"))
     signed = materialize(sign(texts, settings).drop("text"), "signatures")
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     repeated = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     repeated = materialize(repeated.where(F.col("copies") > 1).drop("copies"), "repeated-sets")
-    traced = lookup(linkable, repeated, ["fingerprint"]).withColumn("original", F.coalesce("original", "doc_id"))
-    originals = traced.where(F.col("doc_id") == F.col("original"))
+    copies = lookup(linkable, repeated, ["fingerprint"], "inner")
+    firsts = copies.where(F.col("doc_id") == F.col("original")).drop("original").dropDuplicates(["fingerprint"])
+    originals = lookup(linkable, repeated, ["fingerprint"], "left_anti").unionByName(materialize(firsts, "originals"))
 
+    clusters = hamming_clusters(originals, settings).toDF("member", "group").join(originals, "member")
     seats = F.ceil(F.col("n_shingles") / SHINGLES_PER_SEAT).alias("weight")
-    clusters = hamming_clusters(originals, settings).withColumnRenamed("component", "group")
-    members = materialize(clusters.join(originals.select("doc_id", seats), "doc_id").distinct(), "clusters")
+    members = materialize(clusters.select("group", "member", F.col("doc_id").alias("label"), seats), "clusters")
     full_sets = per_text(partial(_packed_sets, settings), "binary")
     on_full_sets = Comparison(texts, full_sets, partial(_similar_sets, settings))
     confirmed = connect_within_groups(members, on_full_sets, settings.tile_seats)
 
-    copies = traced.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
-    components = connected_components(confirmed.union(copies)).toDF("doc_id", "component_id")
+    links = confirmed.union(copies.select("doc_id", "original"))
+    components = connected_components(links).toDF("doc_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return lookup(signed.select("doc_id", "n_shingles"), components, ["doc_id"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -122,15 +125,15 @@ def sign(docs: DataFrame, settings: NearDuplicateSettings = SETTINGS) -> DataFra
 
 
 def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTINGS) -> DataFrame:
-    """Each ``doc_id`` with a ``signature`` within the radius of another, and its ``component`` under all such pairs."""
-    signatures = signed.select("doc_id", "signature")
+    """The components of all pairs of distinct ``member`` values whose ``signature`` values lie within the radius."""
+    signatures = signed.select("member", "signature")
     keys = _chunk_keys(signatures, settings)
     # Near copies share dozens of keys. Of the keys that the very same documents share, one is enough.
-    buckets = keys.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    buckets = keys.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("who"))
     distinct = buckets.where(F.col("size") > 1).groupBy("size", "who").agg(F.min("group").alias("group"))
     members = lookup(keys, materialize(distinct.select("group"), "buckets"), ["group"], "inner")
     by_signature = Comparison(signatures, F.col("signature"), partial(_within_radius, settings))
-    weighted = materialize(members.withColumn("weight", F.lit(1)), "members")
+    weighted = materialize(members, "members").withColumns({"label": F.col("member"), "weight": F.lit(1)})
     return connect_within_groups(weighted, by_signature, settings.tile_seats)
 
 
@@ -141,7 +144,7 @@ def _chunk_keys(signatures: DataFrame, settings: NearDuplicateSettings) -> DataF
     choices = enumerate(combinations(symbols, size - settings.chunk_errors))
     keys = F.array(*(F.xxhash64("chunk", F.lit(choice), *trusted) for choice, trusted in choices))
     chunks = signatures.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(settings.chunks - 1))))
-    return chunks.select(F.explode(keys).alias("group"), "doc_id")
+    return chunks.select(F.explode(keys).alias("group"), "member")
 
 
 def _shingle_sets(settings: NearDuplicateSettings, texts: pa.Array) -> list[np.ndarray]:

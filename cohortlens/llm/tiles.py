@@ -24,7 +24,7 @@ from cohortlens.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Comparison:
-    """How to compare documents: by a binary ``payload`` of their rows in ``source``.
+    """How to compare members: by a binary ``payload`` of their rows in ``source``, which may be repeated.
 
     ``similar`` takes the payloads of a tile, as bytes and offsets, and returns a square matrix of booleans.
     """
@@ -35,32 +35,31 @@ class Comparison:
 
 
 def connect_within_groups(members: DataFrame, comparison: Comparison, tile_weight: int) -> DataFrame:
-    """Each ``doc_id`` that is similar to another of one of its groups, with the lowest id of its ``component``.
+    """Each ``label`` that similar members of a group connect with another, and the lowest of its ``component``.
 
-    ``members`` has a ``group``, a ``doc_id`` and a ``weight`` per row, and is read several times. Similar documents
-    of two overlapping groups may be connected as well.
+    ``members`` has a row per ``group`` and ``member``, with the member's ``label`` and ``weight``, and is read several
+    times. Similar members of two overlapping groups may be connected as well.
     """
     blocks = F.ceil(F.sum("weight") / tile_weight).alias("blocks")
     # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
-    crowd = F.min(F.xxhash64("doc_id")).alias("crowd")
+    crowd = F.min(F.xxhash64("member")).alias("crowd")
     large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
     deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
     in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
     of_largest = F.flatten(F.slice(F.sort_array(F.collect_list(in_large), asc=False), 1, 2)["tiles"])
     tiles = F.concat(F.collect_set(F.when(F.col("blocks").isNull(), F.col("group"))), of_largest)
-    unconnected = lookup(members, large, ["group"]).withColumn("label", F.col("doc_id"))
-    components = connected_components(_links(unconnected, tiles, comparison))
+    components = connected_components(_links(lookup(members, large, ["group"]), tiles, comparison))
     if not large.isEmpty():
-        crowds = lookup(members, large, ["group"], "inner").select(F.col("crowd").alias("group"), "doc_id", "weight")
-        labelled = crowds.distinct().join(components.toDF("doc_id", "label"), "doc_id", "left")
-        labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+        crowds = lookup(members, large, ["group"], "inner").withColumn("group", F.col("crowd"))
+        labelled = lookup(crowds.select(*members.columns).distinct(), components.toDF("label", "lowest"), ["label"])
+        labelled = labelled.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")
         remaining = _remaining_links(materialize(labelled, "labelled"), comparison, tile_weight)
         components = connected_components(components.union(remaining))
-    return components.withColumnRenamed("node", "doc_id")
+    return components.withColumnRenamed("node", "label")
 
 
 def _block(blocks: Column, deal: int = 0) -> Column:
-    return F.pmod(F.xxhash64("group", "doc_id", F.lit(deal)), blocks)
+    return F.pmod(F.xxhash64("group", "member", F.lit(deal)), blocks)
 
 
 def _remaining_links(labelled: DataFrame, comparison: Comparison, tile_weight: int) -> DataFrame:
@@ -82,7 +81,7 @@ def _remaining_links(labelled: DataFrame, comparison: Comparison, tile_weight: i
 
 
 def _links(members: DataFrame, tiles: Column, comparison: Comparison) -> DataFrame:
-    """The pairs of ``label`` values that each tile connects, where the aggregate ``tiles`` lists a document's."""
+    """The pairs of ``label`` values that each tile connects, where the aggregate ``tiles`` lists a member's."""
     similar = comparison.similar
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +95,8 @@ def _links(members: DataFrame, tiles: Column, comparison: Comparison) -> DataFra
                 roots[start:end] = ids[start + lowest_connected(*pairs, end - start)]
             yield pa.record_batch({"label": ids[ids != roots], "root": roots[ids != roots]})
 
-    seats = members.groupBy("doc_id", "label").agg(tiles.alias("tiles"))
-    loaded = lookup(comparison.source, materialize(seats, "seats"), ["doc_id"], "inner")
-    seated = loaded.select(F.struct("label", comparison.payload.alias("payload")).alias("member"), "tiles")
-    tiled = seated.select(F.explode("tiles").alias("tile"), "member").repartition("tile").groupBy("tile")
-    return tiled.agg(F.collect_list("member").alias("members")).mapInArrow(span, "label long, root long")
+    seats = members.groupBy("member", "label").agg(tiles.alias("tiles"))
+    loaded = lookup(comparison.source, materialize(seats, "seats"), ["member"], "inner")
+    seated = loaded.select(F.struct("label", comparison.payload.alias("payload")).alias("entry"), "tiles")
+    tiled = seated.select(F.explode("tiles").alias("tile"), "entry").groupBy("tile")
+    return tiled.agg(F.collect_set("entry").alias("members")).mapInArrow(span, "label long, root long")

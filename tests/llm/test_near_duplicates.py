@@ -51,6 +51,16 @@ def test_large_groups_chains_and_borderline_pairs_lose_no_link(scattered):
     assert column(found, "component_id") == plain_components(texts)
 
 
+def test_repeated_rows_and_a_much_used_id_lose_no_link_and_fill_no_tile(spark):
+    chance = random.Random(2)
+    texts = [" ".join(words[:size]) for words in (invented_words(chance, 40) for _ in range(10)) for size in (39, 40)]
+    docs, many = corpus(spark, texts), spark.range(40_000)
+    under_one_id = many.select(F.lit(0), F.when(F.col("id") % 2 == 0, texts[0]).otherwise(F.col("id").cast("string")))
+    found = near_duplicates.find_near_duplicates(docs.union(docs).union(under_one_id))
+    expected = [(number, number - number % 2, 2 if number else 40_002) for number in range(20)]
+    assert rows(found.groupBy("doc_id", "component_id").count()) == expected
+
+
 @pytest.mark.parametrize("settings", [SETTINGS, NearDuplicateSettings(chunks=6, chunk_symbols=6, chunk_errors=2)])
 def test_the_hamming_join_finds_exactly_the_pairs_within_the_radius(spark, settings):
     chance, signatures = np.random.default_rng(0), []
@@ -61,7 +71,7 @@ def test_the_hamming_join_finds_exactly_the_pairs_within_the_radius(spark, setti
         errors[chance.choice(settings.chunks, 2, replace=False)] += [-1, pair % 2]
         wrong = chance.permuted(np.arange(settings.chunk_symbols) < errors[:, None], axis=1)
         signatures += [original.tobytes(), (original ^ wrong).tobytes()]
-    clusters = near_duplicates.hamming_clusters(corpus(spark, [""] * 400, signature=signatures), settings)
+    clusters = near_duplicates.hamming_clusters(corpus(spark, [""] * 400, "member", signature=signatures), settings)
     assert rows(clusters) == [(first + step, first) for first in range(0, 400, 4) for step in (0, 1)]
 
 
@@ -74,8 +84,9 @@ def test_a_huge_group_of_copies_takes_linear_work_in_bounded_tiles(spark):
         compared.add(members**2)
         return np.ones((members, members), bool)
 
-    members = spark.range(size).select(F.lit(7).cast("long").alias("group"), F.col("id").alias("doc_id"))
-    comparison = Comparison(members.select("doc_id"), F.lit(b"x"), all_similar)
-    components = connect_within_groups(members.withColumn("weight", F.lit(1)), comparison, seats)
+    members = spark.range(size).select(F.lit(7).cast("long").alias("group"), F.col("id").alias("member"))
+    comparison = Comparison(members.select("member"), F.lit(b"x"), all_similar)
+    weighted = members.withColumns({"label": F.col("member"), "weight": F.lit(1)})
+    components = connect_within_groups(weighted, comparison, seats)
     assert rows(components.groupBy("component").count()) == [(0, size)]
     assert compared.value < 3 * seats * size
