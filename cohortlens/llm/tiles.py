@@ -44,13 +44,14 @@ def connect_within_groups(members: DataFrame, comparison: Comparison, tile_weigh
     # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
     crowd = F.min(F.xxhash64("member")).alias("crowd")
     large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
+    sized = materialize(lookup(members, large, ["group"]), "sized-members")
     deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
     in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
     of_largest = F.flatten(F.slice(F.sort_array(F.collect_list(in_large), asc=False), 1, 2)["tiles"])
     tiles = F.concat(F.collect_set(F.when(F.col("blocks").isNull(), F.col("group"))), of_largest)
-    components = connected_components(_links(lookup(members, large, ["group"]), tiles, comparison))
+    components = connected_components(_links(sized, tiles, comparison))
     if not large.isEmpty():
-        crowds = lookup(members, large, ["group"], "inner").withColumn("group", F.col("crowd"))
+        crowds = sized.where(F.col("crowd").isNotNull()).withColumn("group", F.col("crowd"))
         labelled = lookup(crowds.select(*members.columns).distinct(), components.toDF("label", "lowest"), ["label"])
         labelled = labelled.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")
         remaining = _remaining_links(materialize(labelled, "labelled"), comparison, tile_weight)
