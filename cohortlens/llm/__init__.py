@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models. Nothing else in the library depends on this package.
 
-Operators take a DataFrame of documents with a ``text`` column, and with a ``doc_id`` where documents have to be
-told apart. Unless an operator says otherwise:
+Operators take a DataFrame of documents with a ``text`` column, and with an integer ``doc_id`` where documents have to
+be told apart. Unless an operator says otherwise:
 
 - every input row gives one output row, so repeated rows stay repeated and an empty table gives an empty one;
 - a null text counts as empty, and texts of any length are processed whole;

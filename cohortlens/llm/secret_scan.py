@@ -26,7 +26,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# The same for the strings that the models judge.
+# The same for the strings that the models score.
 RANDOM, CANDIDATE = "random", (r"([A-Za-z0-9+/_-]{16,})", 16)
 
 # The characters that the models know. A space stands before the start of a string.
