@@ -64,7 +64,7 @@ def test_a_report_parses_pages_once_and_writes_activity_once(spark, odd_dir, wri
     assert sum("event_date" in plan for plan in written_plans[session]) == 1
 
 
-def test_solves_are_deduplicated_within_their_page(spark, odd_dir):
+def test_solves_are_deduplicated_without_a_shuffle_of_their_own(spark, odd_dir):
     shuffles = re.findall(r"hashpartitioning\(.*", physical_plan(QUERIES["activity_history"](spark, str(odd_dir))))
     assert shuffles and not any("date_raw" in keys for keys in shuffles)
 
