@@ -35,6 +35,34 @@ ALPHABETS = (
 # The years 1900 to 2099 have 17 × 4297 days.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 
+MONTHS = {
+    "en": "January February March April May June July August September October November December".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+
+# The countries whose bank account numbers have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -45,6 +73,41 @@ class Format:
     rewrite: Callable[[Column, Feistel], Column]
 
 
+@dataclass(frozen=True)
+class DateLayout:
+    """Dates that match ``shape`` are read and written by the datetime pattern ``fields``.
+
+    ``MONTH`` in the shape stands for a month's name in ``language``.
+    """
+
+    shape: str
+    fields: str
+    language: str = "en"
+
+    @property
+    def pattern(self) -> str:
+        """The shape as a regular expression."""
+        return self.shape.replace("MONTH", f"(?:{'|'.join(MONTHS[self.language])})")
+
+    def read(self, value: Column) -> Column:
+        """The date, or null if ``value`` has another shape or names no day of the calendar."""
+        date = F.try_to_date(_with_month_in("en", self.language, value), self.fields)
+        return F.when(value.rlike(f"^(?:{self.pattern})$"), date)
+
+    def write(self, date: Column) -> Column:
+        """The ``date`` in this layout."""
+        return _with_month_in(self.language, "en", F.date_format(date, self.fields))
+
+
+def _with_month_in(target: str, source: str, date: Column) -> Column:
+    """Spark's datetime patterns know English names only."""
+    if target == source:
+        return date
+    any_month = "|".join(MONTHS[source])
+    number = F.find_in_set(F.regexp_extract(date, any_month, 0), F.lit(",".join(MONTHS[source])))
+    return F.regexp_replace(date, any_month, F.get(F.lit(MONTHS[target]), number - 1))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<long>")
 
@@ -132,16 +195,22 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return _refill(value, slot, let(alphabets, replaced))
 
 
-def _date(layout: str, value: Column, cipher: Feistel) -> Column:
-    """The day itself is permuted, so it gets the same pseudonym in every layout."""
+def _date(layouts: Sequence[DateLayout], value: Column, cipher: Feistel) -> Column:
+    """The day itself is permuted, so it gets the same pseudonym in every layout and language."""
     first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
 
-    def moved(day: Column) -> Column:
+    def moved(reading: Column) -> Column:
+        def written(date: Column) -> Column:
+            return F.elt(reading["layout"], *(layout.write(date) for layout in layouts))
+
+        day = reading["day"]
         permuted = cipher.permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), "date")
         new_day = let(permuted, lambda new: (new[0] * low + new[1]).cast("int"))
-        return F.when(day.between(0, high * low - 1), F.date_format(F.date_add(first, new_day), layout))
+        return F.when(day.isNotNull(), let(F.date_add(first, new_day), written))
 
-    return let(F.datediff(F.try_to_date(value, layout), first), moved)
+    days = F.array(*(F.datediff(layout.read(value), first) for layout in layouts))
+    readings = F.transform(days, lambda day, place: record(day=day, layout=place + 1))
+    return let(F.get(F.filter(readings, lambda reading: reading["day"].between(0, high * low - 1)), 0), moved)
 
 
 def _apart(pattern: str) -> str:
@@ -149,33 +218,51 @@ def _apart(pattern: str) -> str:
     return rf"(?<!\w)(?<!\d\.)(?:{pattern})(?:(?!\w|\.\d)|(?=T\d\d:))"
 
 
-def _date_format(pattern: str, layout: str) -> Format:
-    return Format("date", _apart(pattern), partial(_date, layout))
-
+def dates_in(layouts: Sequence[DateLayout]) -> Format:
+    """The format of dates in any of ``layouts``. A date is read by the first one in which it is valid."""
+    return Format("date", _apart("|".join(layout.pattern for layout in layouts)), partial(_date, layouts))
+
+
+DATE_LAYOUTS = (
+    DateLayout(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+    DateLayout(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+    DateLayout(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    DateLayout(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    DateLayout(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    DateLayout(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
+    DateLayout(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    DateLayout(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
+    DateLayout(r"MONTH \d\d?, \d{4}", "MMMM d, yyyy"),
+    DateLayout(r"\d\d? MONTH \d{4}", "d MMMM yyyy"),
+    DateLayout(r"\d\d? MONTH \d{4}", "d MMMM yyyy", "fr"),
+    DateLayout(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", "de"),
+    DateLayout(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", "es"),
+)
 
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _MAILBOX, _HOST = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
+# A match that took in its neighbours would fail validation, or get another pseudonym than the value alone. So an IBAN
+# ends at its country's length, a card skips a year before it, and a phone number stops before a date or an address.
+_SIZED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+)
+_IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{_SIZED_IBAN}|\w{{4}}(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?[A-Z\d]{{1,3}})?)"
+_CARD = r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_NEXT_VALUE = r"\. | \d{4}[/-]\d\d[/-]\d\d| \d\d?[./]\d\d?[./]\d{4}| \d+(?:\.\d+){3}"
+_NEXT_DIGIT = r"[ ().-]{0,2}\d"
+_ABROAD = rf"\+[2-9](?:{_NEXT_DIGIT}){{7}}(?:(?!{_NEXT_VALUE}){_NEXT_DIGIT}){{0,7}}"
+
 # Of several formats that match at one place, the first in which the value is valid applies.
 FORMATS = (
     Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}{{1,128}}+@(?:{_HOST}\.){{1,8}}\p{{L}}{{2,24}}", _email),
-    Format("iban", _apart(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
-    Format("card", _apart(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    Format("iban", _apart(_IBAN), _iban),
+    Format("card", _apart(_CARD), _card),
     Format("ssn", _apart(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("ip", _apart(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     Format("phone", _apart(r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
-    Format("phone", _apart(r"\+[2-9](?:[ ().-]{0,2}\d){7,14}"), _phone),
-    _date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    _date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    _date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    _date_format(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
-    _date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    _date_format(r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
-    _date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
-    _date_format(r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
-    _date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
-    _date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    Format("phone", _apart(_ABROAD), _phone),
+    dates_in(DATE_LAYOUTS),
 )
 
 
@@ -209,8 +296,9 @@ def session_key(spark: SparkSession) -> str:
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """``docs`` with the original ``text`` again, given the key that ``pseudonymize`` used.
 
-    Only dates whose layout a pseudonym cannot show come back otherwise: ``3/5/2021`` may gain leading zeros, and a
-    day-first date with slashes may be read month first unless ``formats`` leaves that layout out.
+    Only values whose pseudonym can be read in two ways come back otherwise: ``3/5/2021`` may gain leading zeros, a
+    day-first date with slashes may be read month first unless ``formats`` leaves that layout out (see ``dates_in``),
+    and the first of five groups of four digits is taken for a year if it now looks like one.
     """
     return docs.withColumn("text", _rewritten(F.col("text"), Feistel(key, inverse=True), formats)["text"])
 

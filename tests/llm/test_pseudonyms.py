@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import queries
 from cohortlens.llm.feistel import Feistel
-from cohortlens.llm.pseudonyms import KEY_SETTING, pseudonymize, reidentify
+from cohortlens.llm.pseudonyms import DATE_LAYOUTS, KEY_SETTING, MONTHS, dates_in, pseudonymize, reidentify
 from tests.llm.support import by_id, column, corpus
 from tests.support import rows
 
@@ -18,7 +18,9 @@ KEY = "a key made up for the test"
 SPELLINGS = [
     ("card", "4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"),
     ("card", "378282246310005", "3782 822463 10005"),
+    ("card", "30569309025904", "3056 930902 5904"),
     ("iban", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"),
+    ("iban", "BE68 5390 0754 7034", "BE68539007547034"),
     ("ssn", "123-45-6789"),
     ("ip", "10.0.255.31"),
     ("phone", "+1 (826) 555-4081", "826-555-4081", "+18265554081"),
@@ -67,6 +69,36 @@ def test_a_value_has_one_pseudonym_however_it_is_written(pseudonyms):
             assert len({re.sub(r"\W", "", text.lower())[-10:] for text in written}) == 1
 
 
+def test_neighbours_neither_hide_a_value_nor_change_its_pseudonym(spark, pseudonyms):
+    phone = "+33 1 23 45 67 89"
+    crowded = {
+        "{} BIC GEBABEBB": ["BE68 5390 0754 7034"],
+        "{} 1000 EUR": ["BE68539007547034"],
+        "since 2021 {} is used": ["4111 1111 1111 1111"],
+        "{} 2027": ["4111 1111 1111 1111"],
+        "{}. 12 people called": [phone],
+        "{} {}": [phone, "2021-03-05"],
+        "{} {} and {} {}": [phone, "05.03.2021", phone, "10.0.255.31"],
+    }
+    texts = [frame.format(*values) for frame, values in crowded.items()]
+    expected = [frame.format(*map(pseudonyms.get, values)) for frame, values in crowded.items()]
+    assert column(pseudonymize(corpus(spark, texts), KEY), "text") == expected
+
+
+def test_a_day_has_one_pseudonym_in_every_language(spark):
+    def spelled(iso):
+        year, month, day = map(int, iso.split("-"))
+        en, fr, de, es = (MONTHS[language][month - 1] for language in ("en", "fr", "de", "es"))
+        return f"{iso}; {en} {day}, {year}; {day} {fr} {year}; {day}. {de} {year}; {day} de {es} de {year}"
+
+    texts = [spelled(f"1987-{month:02}-{2 * month:02}") for month in range(1, 13)] + ["30 février 2021, 31. Juni 2021"]
+    dates = [dates_in(DATE_LAYOUTS)]
+    *moved, impossible = replaced = column(pseudonymize(corpus(spark, texts), KEY, dates), "text")
+    assert moved == [spelled(text[:10]) for text in moved] and set(moved).isdisjoint(texts)
+    assert impossible == texts[-1]
+    assert column(reidentify(corpus(spark, replaced), KEY, dates), "text") == texts
+
+
 def test_invalid_values_stay_and_keys_matter(spark, pseudonyms):
     other = column(pseudonymize(corpus(spark, [NOT_PERSONAL, "123-45-6789"]), "another key"), "text")
     assert other[0] == NOT_PERSONAL and other[1] != pseudonyms["123-45-6789"]
