@@ -87,6 +87,46 @@ _WORDINGS = (
     ("elastic-2.0", "hosted", "you may not provide the software to third parties as a hosted or managed service"),
     ("ogl-uk", "sector", "contains public sector information licensed under"),
     ("public-domain", "government", "a work of the (?:u s|united states)(?: federal)? government"),
+    ("mit-0", "mit", "mit no attribution|identifier mit 0"),
+    ("bsd-2-clause-views", "conclusions", "the views and conclusions contained in the software and documentation"),
+    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
+    ("bsd-3-clause-lbnl", "enhancements", "if you choose to make your enhancements available either publicly or"),
+    ("bsd-4-clause-uc", "berkeley", "includes software developed by the university of california berkeley"),
+    ("no-nuclear-use", "nuclear", "in the design construction operation or maintenance of any nuclear facility"),
+    ("php", "php", "this product includes php(?: software)? freely available from"),
+    ("ssleay", "cryptographic", "this product includes cryptographic software written by"),
+    ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
+    ("libpng", "png", "the png reference library is supplied as is"),
+    ("ftl", "freetype", "this file is part of the freetype project and may only be used"),
+    ("tcl", "royalty", "no written agreement license or royalty fee is required for any of the authorized uses"),
+    ("sunpro", "sunpro sunsoft", "developed at (?:sunpro|sunsoft) a sun microsystems inc business"),
+    ("sleepycat", "accompanied", "must be accompanied by information on how to obtain complete source code"),
+    ("ms-rl", "reciprocal", "reciprocal grants for any file you distribute that contains code from the software"),
+    ("mpl-2.0-no-copyleft-exception", "secondary", "this source code form is incompatible with secondary licenses"),
+    ("busl", "redistribute", "create derivative works redistribute and make non production use"),
+    ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
+    ("sspl", "functionality", "if you make the functionality of the program or a modified version available"),
+    ("artistic-1.0", "semblance", "the copyright holder maintains some semblance of artistic control"),
+    ("artistic-2.0", "establishes", "this license establishes the terms under which a given free software package"),
+    ("blueoak-1.0.0", "permission", "gives everyone as much permission to work with this software as possible"),
+    ("nist-software", "nist", "nist developed software is provided by nist as a public service"),
+    ("unicode", "unicode", "obtaining a copy of the unicode data files"),
+    ("w3c", "licensee", "by obtaining(?: using)? and or copying this work you the licensee agree"),
+    ("info-zip", "zip", "for the purposes of this copyright and license info zip is defined"),
+    ("vim", "charityware", "vim is charityware"),
+    ("upl", "lrgrwrks", "listed in the lrgrwrks txt file"),
+    ("fsfullr", "preserved", "with or without modifications as long as this notice is preserved"),
+    ("gutenberg", "gutenberg", "under the terms of the project gutenberg license"),
+    ("ietf-trust", "ietf", "subject to bcp 78 and the ietf trust s legal provisions"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided"),
+    ("acm-notice", "classroom", "hard copies of (?:all or part|part or all) of this work for personal or classroom"),
+    ("ieee-notice", "ieee", "permission from ieee must be obtained for all other uses"),
+    ("arxiv-nonexclusive", "arxiv", "arxiv org (?:perpetual non exclusive license|licenses nonexclusive distrib)"),
+    ("eu-reuse", "acknowledged", "(?:reuse|reproduction) is authori[sz]ed provided the source is acknowledged"),
+)
+
+# Permissions that are added to a license.
+_EXCEPTIONS = (
     ("font-exception-2.0", "font", "if you create a document which uses this font and embed this font"),
     ("classpath-exception-2.0", "classpath", "classpath exception(?: 2 0)?"),
     ("llvm-exception", "llvm", "llvm exceptions?"),
@@ -94,7 +134,20 @@ _WORDINGS = (
     ("linux-syscall-note", "syscall", "linux syscall note"),
     ("autoconf-exception", "autoconf", "autoconf (?:configure script )?exception"),
     ("bison-exception", "bison", "bison exception"),
-    ("mit-0", "mit", "mit no attribution|identifier mit 0"),
+    ("bootloader-exception", "bootloader", "bootloader exception"),
+    ("ecos-exception-2.0", "ecos", "ecos exception"),
+    ("fltk-exception", "fltk", "fltk exception"),
+    ("freertos-exception-2.0", "freertos", "freertos exception"),
+    ("gnat-exception", "instantiate", "if other files instantiate generics from this unit"),
+    ("libtool-exception", "libtool", "program or library that is built using gnu libtool|libtool exception"),
+    ("ocaml-lgpl-linking-exception", "ocaml", "ocaml(?: lgpl)? linking exception"),
+    ("openssl-exception", "openssl", "link the code of(?: portions of)? this program with the openssl"),
+    ("qt-gpl-exception-1.0", "qt", "qt(?: company)? gpl exception"),
+    ("qt-lgpl-exception-1.1", "qt", "qt(?: company)? lgpl exception"),
+    ("swift-exception", "runtime", "with runtime library exception"),
+    ("u-boot-exception-2.0", "boot", "u boot exception"),
+    ("universal-foss-exception-1.0", "foss", "universal foss exception"),
+    ("wxwindows-exception-3.1", "wxwindows", f"wxwindows (?:(?:library )?{_LICENSE}|exception)"),
 )
 
 # Licenses that come in versions: label, keywords, the name, a short form that needs the version, and the versions.
@@ -204,6 +257,65 @@ _NAMES = (
     Rule("dl-de-by-2.0", "datenlizenz", "datenlizenz deutschland namensnennung"),
     Rule("dl-de-zero-2.0", "datenlizenz", "datenlizenz deutschland zero"),
     Rule("opl", "publication", f"open publication {_LICENSE}"),
+    Rule("aal", "assurance", f"attribution assurance {_LICENSE}"),
+    Rule("aladdin", "aladdin", f"aladdin free public {_LICENSE}"),
+    Rule("apl-1.0", "adaptive", f"adaptive public {_LICENSE}"),
+    Rule("bittorrent", "bittorrent", f"bittorrent open source {_LICENSE}"),
+    Rule("cal-1.0", "autonomy", f"cryptographic autonomy {_LICENSE}"),
+    Rule("catosl-1.1", "trusted catosl", f"computer associates trusted open source {_LICENSE}|catosl"),
+    Rule("clartistic", "clarified clartistic", f"clarified artistic {_LICENSE}|clartistic"),
+    Rule("cnri-python", "cnri", f"cnri (?:python|open source) {_LICENSE}"),
+    Rule("condor-1.1", "condor", f"condor public {_LICENSE}"),
+    Rule("cpol-1.02", "project cpol", f"code project open {_LICENSE}|cpol 1 02"),
+    Rule("d-fsl-1.0", "lizenz", "deutschen? freien? software lizenz"),
+    Rule("entessa", "entessa", f"entessa public {_LICENSE}"),
+    Rule("erlpl-1.1", "erlang erlpl", f"erlang public {_LICENSE}|erlpl"),
+    Rule("eudatagrid", "datagrid", f"eu datagrid software {_LICENSE}"),
+    Rule("frameworx-1.0", "frameworx", f"frameworx open {_LICENSE}"),
+    Rule("gsoap-1.3b", "gsoap", f"gsoap public {_LICENSE}"),
+    Rule("imagemagick", "imagemagick", f"imagemagick {_LICENSE}"),
+    Rule("interbase-1.0", "interbase", f"interbase public {_LICENSE}"),
+    Rule("liliq", "libre liliq", "licence libre du qu[ée]bec|liliq"),
+    Rule("lpl", "lucent", f"lucent public {_LICENSE}"),
+    Rule("miros", "miros", f"miros {_LICENSE}|identifier miros"),
+    Rule("ngpl", "nethack", f"nethack general public {_LICENSE}"),
+    Rule("nokia", "nokia", f"nokia open source {_LICENSE}"),
+    Rule("nposl-3.0", "profit nonprofit nposl", f"non ?profit open software {_LICENSE}|nposl", GRANT),
+    Rule("oclc-2.0", "oclc", f"oclc research public {_LICENSE}"),
+    Rule("ogtsl", "suite ogtsl", f"open group test suite {_LICENSE}|ogtsl"),
+    Rule("oset-pl-2.1", "oset", f"oset public {_LICENSE}"),
+    Rule("rpsl-1.0", "realnetworks", f"realnetworks public source {_LICENSE}"),
+    Rule("rscpl", "ricoh rscpl", f"ricoh source code public {_LICENSE}|rscpl"),
+    Rule("sendmail", "sendmail", f"sendmail {_LICENSE}"),
+    Rule("sgi-b", "sgi", f"sgi free software {_LICENSE} b"),
+    Rule("sissl", "industry sissl", f"sun industry standards source {_LICENSE}|sissl"),
+    Rule("vsl-1.0", "vovida", f"vovida software {_LICENSE}"),
+    Rule("watcom-1.0", "watcom", f"open watcom public {_LICENSE}"),
+    Rule("xfree86-1.1", "xfree86", f"xfree86 (?:1 1 )?{_LICENSE}"),
+    Rule("ypl", "yahoo", f"yahoo public {_LICENSE}"),
+    Rule("zend-2.0", "zend", f"zend (?:engine )?{_LICENSE}"),
+    Rule("zimbra", "zimbra", f"zimbra public {_LICENSE}"),
+    Rule("confluent-community", "confluent", f"confluent community {_LICENSE}"),
+    Rule("fsl", "functional fsl", f"functional source {_LICENSE}|identifier fsl"),
+    Rule("parity", "parity", f"parity public {_LICENSE}"),
+    Rule("polyform-perimeter", "polyform", "polyform perimeter"),
+    Rule("polyform-shield", "polyform", "polyform shield"),
+    Rule("polyform-strict", "polyform", "polyform strict"),
+    Rule("prosperity", "prosperity", f"prosperity public {_LICENSE}"),
+    Rule("rsal", "redis rsalv2", f"redis source available {_LICENSE}|rsalv2"),
+    Rule("arphic-1999", "arphic", f"arphic public {_LICENSE}"),
+    Rule("bitstream-vera", "bitstream", f"bitstream vera (?:fonts? )?(?:{_LICENSE}|copyright)"),
+    Rule("gust-font", "gust", f"gust font {_LICENSE}"),
+    Rule("ipa", "ipa", f"ipa font {_LICENSE}"),
+    Rule("ubuntu-font-1.0", "ubuntu", f"ubuntu font {_LICENSE}"),
+    Rule("shl", "solderpad", f"solderpad (?:hardware )?{_LICENSE}"),
+    Rule("tapr-ohl-1.0", "tapr", f"tapr (?:open hardware {_LICENSE}|ohl)"),
+    Rule("c-uda-1.0", "computational uda", "computational use of data agreement|c uda 1 0"),
+    Rule("o-uda-1.0", "agreement uda", "open use of data agreement|o uda 1 0"),
+    Rule("iodl", "italian iodl", f"italian open data {_LICENSE}|iodl"),
+    Rule("kogl", "korea kogl", f"korea open government {_LICENSE}|kogl type [1234]"),
+    Rule("opl-uk-3.0", "parliament", f"open parliament {_LICENSE}"),
+    Rule("crown-copyright", "crown", "crown copyright", MENTION),
     Rule("cc0-1.0", "cc0 zero", "cc0(?: 1 0)?|(?:cc|creative commons|publicdomain) zero(?: 1 0)?", VERSION),
     Rule("public-domain", "domain publicdomain", "public ?domain mark"),
     Rule("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
@@ -218,6 +330,16 @@ _NAMES = (
     Rule("reserved", "voorbehouden", "alle rechten voorbehouden", MENTION),
     Rule("reserved", "zastrzeżone", "wszelkie prawa zastrzeżone", MENTION),
     Rule("reserved", "защищены", "все права защищены", MENTION),
+    Rule("reserved", "захищені", "[ву]сі права захищені", MENTION),
+    Rule("reserved", "vyhrazena", "všechna práva vyhrazena", MENTION),
+    Rule("reserved", "fenntartva", "minden jog fenntartva", MENTION),
+    Rule("reserved", "rezervate", "toate drepturile (?:sunt )?rezervate", MENTION),
+    Rule("reserved", "reservats", "tots els drets reservats", MENTION),
+    Rule("reserved", "rättigheter", "alla rättigheter (?:förbehållna|förbehålles|reserverade)", MENTION),
+    Rule("reserved", "rettigheder rettigheter", "alle rettighe[dt]er (?:forbeholdes|forbeholdt|reservert)", MENTION),
+    Rule("reserved", "pidätetään", "kaikki oikeudet pidätetään", MENTION),
+    Rule("reserved", "saklıdır", "(?:tüm hakları|her hakkı) saklıdır", MENTION),
+    Rule("reserved", "dilindungi", "hak cipta dilindungi", MENTION),
     Rule("copyright", "copyright ©", r"(?:copyright(?: c| ©)?|©) (?:19|20)\d\d", MENTION),
     Rule("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     Rule("proprietary", "reproduced", r"no part of this \w+ may be reproduced"),
@@ -263,7 +385,7 @@ def _creative_commons(terms: str) -> Iterator[Rule]:
 # Where two rules of one priority match the same words, the earlier one wins.
 RULES = (
     *(Rule(None, keywords, pattern, DENIAL) for keywords, pattern in _DENIALS),
-    *(Rule(*wording, GRANT) for wording in _WORDINGS),
+    *(Rule(*wording, GRANT) for wording in (*_WORDINGS, *_EXCEPTIONS)),
     *(rule for family in _GNU_FAMILIES for rule in _gnu_family(*family)),
     *(rule for terms in _CREATIVE_COMMONS for rule in _creative_commons(terms)),
     *(rule for family in _FAMILIES for rule in _family(*family)),

@@ -23,6 +23,11 @@ NOTICES = {
     "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["apache-2.0", "llvm-exception"],
     "Dual-licensed: GPLv2 or the 3-clause BSD licence": ["bsd-3-clause", "gpl-2.0"],
     "Released under the MIT License.": ["mit"],
+    "Apache License v2.0 with Runtime Library Exception": ["apache-2.0", "swift-exception"],
+    "the NetHack General Public License": ["ngpl"],
+    "Non-Profit Open Software License 3.0": ["nposl-3.0"],
+    "Reuse is authorised provided the source is acknowledged.": ["eu-reuse"],
+    "Alla rättigheter förbehållna": ["reserved"],
     "This is not licensed under the MIT license.": [],
     "Please cc by email": [],
     "A GPL-compatible font": [],
@@ -80,7 +85,7 @@ def some_match(pattern, chance):
 def test_every_match_of_a_rule_holds_one_of_its_keywords():
     chance = random.Random(0)
     matches = {(rule, some_match(re._parser.parse(rule.pattern), chance)) for rule in RULES for _ in range(40)}
-    assert len(RULES) >= 300
+    assert len(RULES) >= 400
     assert sorted(text for rule, text in matches if set(rule.keywords.split()).isdisjoint(text.split())) == []
 
 
