@@ -87,7 +87,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: flo
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are mainly in one learned language."""
+    """The rows of ``docs``, unchanged, that are mainly in one learned language.
+
+    If nothing was learned, no text can be told to be foreign, and only those without a letter go.
+    """
+    if not profiles.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     identified = per_text(lambda texts: _identify(texts, profiles), _RESULT)
     return docs.where(identified["lang_score"] >= min_score)
 

@@ -56,6 +56,12 @@ def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark
     assert column(language_id.identify_languages(docs, unlearned), "lang_pred") == ["und"] * 3
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = corpus(spark, ["some words", "другие слова", "12 34", "", None], lang=["und"] + [None] * 4)
+    kept = language_id.keep_identified(docs, language_id.learn_languages(docs))
+    assert column(kept, "text") == ["some words", "другие слова"]
+
+
 def test_the_number_of_languages_is_bounded(spark):
     names = [f"l{n}" for n in range(language_id.MAX_LANGUAGES + 1)]
     with pytest.raises(ValueError, match="At most"):
