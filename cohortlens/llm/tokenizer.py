@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from cohortlens.llm.words import as_bytes, from_bytes
+from cohortlens.llm.words import as_bytes, from_bytes, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -35,7 +35,10 @@ class ByteLevelBpe:
     def encoder(self, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids, with ``end_id`` after each text, and the number of ids of each."""
         bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
-        return lambda texts: _encode(texts, bpe, end_id)
+        tokens = self.ranks | {name.encode(): number for name, number in self.special.items()}
+        token_bytes = np.zeros(bpe.n_vocab, np.int64)
+        token_bytes[list(tokens.values())] = list(map(len, tokens))
+        return lambda texts: _encode(texts, bpe, token_bytes, end_id)
 
 
 def read_tokenizer(file: str | None = None) -> ByteLevelBpe:
@@ -56,7 +59,7 @@ def read_tokenizer(file: str | None = None) -> ByteLevelBpe:
     return ByteLevelBpe(ranks, special)
 
 
-def _encode(texts: pa.Array, bpe: tiktoken.Encoding, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, bpe: tiktoken.Encoding, token_bytes: np.ndarray, end_id: int) -> tuple[np.ndarray, ...]:
     data, offsets = as_bytes(texts)
     # No token reaches across the start of a space that is followed by something other than white space.
     is_cut = np.zeros(len(data) + 1, bool)
@@ -64,11 +67,19 @@ def _encode(texts: pa.Array, bpe: tiktoken.Encoding, end_id: int) -> tuple[np.nd
     is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    if any(name.encode() in data.tobytes() for name in bpe.special_tokens_set):
-        encoded = [bpe.encode(word, allowed_special="all") for word in distinct]
-    else:
-        encoded = [tuple(bpe.encode_ordinary(word)) for word in distinct]
-    tokens = pa.array(encoded, pa.large_list(pa.uint32())).take(words.indices)
+    tokens = _encode_words(words.dictionary, bpe, token_bytes).take(words.indices)
     bounds = tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
     return np.insert(tokens.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+
+
+def _encode_words(words: pa.Array, bpe: tiktoken.Encoding, token_bytes: np.ndarray) -> pa.LargeListArray:
+    """The ids of each word. Words whose first space no token crosses are encoded in one call, and then cut apart."""
+    data, offsets = as_bytes(words)
+    first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+    spaced = (first == ord(" ")) & ~np.isin(second, _SPACE_LEADS)
+    joined, starts = as_bytes(words.filter(spaced))
+    ids = np.array(bpe.encode(joined.tobytes().decode(), allowed_special="all"), np.uint32)
+    together = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), starts), ids)
+    others = [bpe.encode(word, allowed_special="all") for word in words.filter(~spaced).to_pylist()]
+    places = np.where(spaced, np.cumsum(spaced), len(together) + np.cumsum(~spaced)) - 1
+    return pa.concat_arrays([together, pa.array(others, together.type)]).take(places)
