@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortlens.llm.words import Words, offsets_of, plain_words, ranges
+from cohortlens.llm.words import HASH_STEP, Words, offsets_of, plain_words, ranges
 
 OTHER = 0
 
@@ -18,6 +18,9 @@ OTHER = 0
 STRIDE, MARGIN = 16, 2
 PASSAGE_WORDS = 2 * STRIDE
 
+# Passages are also looked up by phrases of this many words: few enough that a rewording usually leaves one intact.
+PHRASE_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Items:
@@ -46,9 +49,9 @@ class Passages:
     text: np.ndarray
     first_word: np.ndarray
 
-    def terms(self) -> np.ndarray:
-        """The terms of every passage."""
-        return np.hstack([self.strides[self.row], self.strides[self.row + 1]])
+    def terms(self, part: slice = slice(None)) -> np.ndarray:
+        """The terms of every passage, or of a ``part`` of them."""
+        return np.hstack([self.strides[self.row[part]], self.strides[self.row[part] + 1]])
 
     def vectors(self, term_vectors: np.ndarray, part: slice) -> np.ndarray:
         """The sums of the term vectors of consecutive passages. Each stride is summed once for both its passages."""
@@ -72,6 +75,33 @@ class Passages:
         return bool((np.lib.stride_tricks.sliding_window_view(nearby, len(phrase)) == phrase).all(axis=1).any())
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """All phrases of ``width`` words in so many item ``passages``, by their sorted hashes ``keys``.
+
+    Phrase ``k`` stands in the passages ``holders[offsets[k]:offsets[k + 1]]``.
+    """
+
+    width: int
+    passages: int
+    keys: np.ndarray
+    offsets: np.ndarray
+    holders: np.ndarray
+
+    def shared_with(self, terms: np.ndarray) -> np.ndarray:
+        """Per row of ``terms`` and item passage, whether that holds a phrase which starts in the row's first stride."""
+        rows, keys = _phrase_keys(terms[:, : STRIDE + self.width - 1], self.width)
+        places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        hits = np.flatnonzero(self.keys[places] == keys)
+        shared = np.zeros((len(terms), self.passages), bool)
+        # A phrase may stand in every item. Taken in parts, the hits never make more pairs than the result has cells.
+        for part in (hits[start : start + len(terms)] for start in range(0, len(hits), len(terms))):
+            starts = self.offsets[places[part]]
+            counts = self.offsets[places[part] + 1] - starts
+            shared[np.repeat(rows[part], counts), self.holders[ranges(starts, counts)]] = True
+        return shared
+
+
 def cut_passages(texts: pa.Array, vocabulary: pa.Array) -> Passages:
     """The passages of whole ``texts``, in terms of a benchmark's ``vocabulary``."""
     words = plain_words(texts)
@@ -104,6 +134,15 @@ def cut_items(items: pa.Table, min_words: int) -> Items:
     )
 
 
+def index_phrases(items: Items) -> Phrases:
+    """The phrases of the passages of ``items``. They are no longer than the shortest, so every passage has one."""
+    width = min(PHRASE_WORDS, int(items.lengths[items.owner].min()))
+    holders, keys = _phrase_keys(items.passages, width)
+    keys, holders = np.unique(np.column_stack([keys, holders.astype(np.uint64)]), axis=0).T
+    keys, counts = np.unique(keys, return_counts=True)
+    return Phrases(width, len(items.passages), keys, offsets_of(counts), holders.astype(np.int32))
+
+
 def common_subsequence_weights(wanted: np.ndarray, weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Row by row, the greatest total of ``weights`` that a subsequence common to ``wanted`` and ``found`` has."""
     best = np.zeros((len(found), found.shape[1] + 1), np.float32)
@@ -113,5 +152,15 @@ def common_subsequence_weights(wanted: np.ndarray, weights: np.ndarray, found: n
     return best[:, -1]
 
 
+def _phrase_keys(terms: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every run of ``width`` terms without ``OTHER``."""
+    starts = terms.shape[1] - width + 1
+    keys, known = np.zeros((len(terms), starts), np.uint64), np.ones((len(terms), starts), bool)
+    for shifted in (terms[:, shift : shift + starts] for shift in range(width)):
+        keys = keys * HASH_STEP + shifted.astype(np.uint64)
+        known &= shifted != OTHER
+    return np.flatnonzero(known) // starts, keys[known]
+
+
 def _terms(words: Words, vocabulary: pa.Array) -> np.ndarray:
     return (pc.index_in(words.vocabulary, vocabulary).fill_null(OTHER - 1).to_numpy() + 1)[words.ids]

@@ -10,7 +10,7 @@ import pytest
 
 from cohortlens.llm import decontamination, queries, svd
 from cohortlens.llm.decontamination import SETTINGS
-from cohortlens.llm.passages import common_subsequence_weights
+from cohortlens.llm.passages import STRIDE, common_subsequence_weights
 from tests.llm.support import column, corpus, invented_words
 from tests.support import read_records, rows
 
@@ -72,6 +72,32 @@ def test_paraphrases_are_retrieved_as_by_checking_every_passage(spark, sample_do
     assert set(retrieved) <= set(exhaustive) and len(retrieved) >= 0.95 * len(exhaustive)
 
 
+def test_short_items_of_a_large_benchmark_are_found_among_its_other_words(spark, sample_documents):
+    # Made up for the test: items and documents of words drawn at random from the sample.
+    chance = random.Random(0)
+    words = [word for document in sample_documents for word in document["text"].split() if word.isalpha()]
+    short = [chance.choices(words, k=length) for length in (5, 6, 8, 12) for _ in range(STRIDE)]
+    benchmark = corpus(spark, map(" ".join, short + [chance.choices(words, k=40) for _ in range(1000)]), "item_id")
+    reworded = [[*item[:3], "added", *item[3:]] for item in short]
+    texts = [
+        chance.choices(words, k=STRIDE + number % STRIDE) + item + chance.choices(words, k=number % 3 * 20)
+        for number, item in enumerate(short + reworded)
+    ]
+    # Among many documents, the latent space is not fitted on just the planted ones.
+    docs = corpus(spark, [*map(" ".join, texts), *(document["text"] for document in sample_documents)])
+    leaks = decontamination.find_leaks(docs, benchmark).where(f"overlap = 1 and doc_id < {len(texts)}")
+    assert rows(leaks, "doc_id", "item_id") == [(number, number % len(short)) for number in range(len(texts))]
+
+
+@pytest.mark.parametrize("shortest", ["one", "one two", "one two three"])
+def test_verbatim_copies_need_no_cosine(scattered, shortest):
+    items = [shortest, *(f"which of these is {word}" for word in invented_words(random.Random(0), 30))]
+    docs = corpus(scattered, ("so " * number + item for number, item in enumerate(items)))
+    settings = replace(SETTINGS, min_cosine=2, min_item_words=1)
+    leaks = decontamination.find_leaks(docs, corpus(scattered, items, "item_id"), settings)
+    assert rows(leaks, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
+
+
 def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     chance = random.Random(0)
     question = invented_words(chance, 20)
