@@ -152,6 +152,15 @@ def common_subsequence_weights(wanted: np.ndarray, weights: np.ndarray, found: n
     return best[:, -1]
 
 
+def longest_common_runs(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Row by row, the most terms, none of them ``OTHER``, that stand in a row in both ``wanted`` and ``found``."""
+    runs, longest = np.zeros((len(found), found.shape[1] + 1), np.int16), np.zeros(len(found), np.int16)
+    for term in wanted.T[:, :, None]:
+        runs[:, 1:] = (runs[:, :-1] + 1) * ((found == term) & (term != OTHER))
+        longest = np.maximum(longest, runs.max(axis=1))
+    return longest
+
+
 def _phrase_keys(terms: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every run of ``width`` terms without ``OTHER``."""
     starts = terms.shape[1] - width + 1

@@ -10,8 +10,8 @@ import pytest
 
 from cohortlens.llm import decontamination, queries, svd
 from cohortlens.llm.decontamination import SETTINGS
-from cohortlens.llm.passages import STRIDE, common_subsequence_weights
-from tests.llm.support import column, corpus, invented_words
+from cohortlens.llm.passages import OTHER, STRIDE, common_subsequence_weights, longest_common_runs
+from tests.llm.support import by_id, column, corpus, invented_words
 from tests.support import read_records, rows
 
 
@@ -98,6 +98,24 @@ def test_verbatim_copies_need_no_cosine(scattered, shortest):
     assert rows(leaks, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
 
 
+def test_thirteen_words_in_a_row_leak_from_any_place_in_an_item(spark):
+    chance = random.Random(0)
+    item = invented_words(chance, 70)
+    excerpts = [item[start : start + 13] for start in range(len(item) - 12)]
+    shorter, broken = [words[1:] for words in excerpts], [[*words[:6], "added", *words[6:]] for words in excerpts]
+    texts = [invented_words(chance, number % 37) + words for number, words in enumerate(excerpts + shorter + broken)]
+    benchmark = corpus(spark, [" ".join(item)], "item_id", answer=["forty two"])
+    flagged = by_id(decontamination.flag_contaminated(corpus(spark, map(" ".join, texts)), benchmark))
+    assert [row["doc_id"] for row in flagged if row["contaminated"]] == list(range(len(excerpts)))
+    assert all(0 < row["overlap"] < SETTINGS.min_overlap for row in flagged[: len(excerpts)])
+
+
+def test_padding_and_unknown_words_are_no_part_of_a_run():
+    wanted = np.array([[1, 2, 3, OTHER, OTHER]] * 3)
+    found = np.array([[1, 2, 3, OTHER, OTHER], [1, OTHER, 2, 3, OTHER], [OTHER] * 5])
+    assert longest_common_runs(wanted, found).tolist() == [3, 2, 0]
+
+
 def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     chance = random.Random(0)
     question = invented_words(chance, 20)
