@@ -16,6 +16,7 @@ from cohortlens.llm.near_duplicates import find_near_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.pseudonyms import pseudonymize, session_key
 from cohortlens.llm.quality import apply_quality_rules
+from cohortlens.llm.repeated_passages import remove_repeated_passages
 from cohortlens.llm.secret_scan import PATTERNS, labelled_samples, learn_randomness, scan_secrets
 from cohortlens.llm.tokenizer import read_tokenizer
 from cohortlens.llm.toxicity import learn_toxicity, score_toxicity
@@ -130,5 +131,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200 bytes that also occur elsewhere, with a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
