@@ -12,6 +12,11 @@ def spare_name(wanted: str, *tables: DataFrame) -> str:
     return wanted
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The column with this very name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with this very name."""
+    return F.col(quoted(name))

@@ -1,8 +1,12 @@
 """Arithmetic shared by the reports."""
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.functions.names import quoted
+
 LARGEST_TOTAL = 2**63 - 1
 
 
@@ -26,13 +30,30 @@ def narrowed(value: Column) -> Column:
     return F.coalesce(value.try_cast("long"), F.signum(value).cast("long") * LARGEST_TOTAL)
 
 
-def total(value: Column | str, over: WindowSpec | None = None) -> Column:
-    """The sum of whole numbers, in a group or ``over`` a window, ``narrowed`` instead of overflowing.
+def total(column: str, within: Sequence[str] | None = None, along: str | None = None) -> Column:
+    """The sum of a ``column`` of whole numbers, which stays at ±``LARGEST_TOTAL`` instead of overflowing.
 
-    One page with absurd points must not fail a job. The high and low halves are added apart, which is exact like a
-    decimal sum and as fast as a plain one.
+    It is an aggregate, or a window over the rows that agree ``within`` some columns: all of them, or those up to the
+    current one ``along`` another column. One page with absurd points must not fail a job, so the high and low halves
+    are added apart. That is exact like a decimal sum and as fast as a plain one.
     """
-    number = (F.col(value) if isinstance(value, str) else value).cast("long")
-    halves = F.sum(F.call_function("div", number, F.lit(2**32))), F.sum(number % 2**32)
-    high, low = halves if over is None else (half.over(over) for half in halves)
-    return narrowed(wide(high) * 2**32 + low)
+    number, frame = f"bigint({quoted(column)})", _frame(within, along)
+    low = f"(sum({number} & {2**32 - 1}) {frame})"
+    high = f"(sum(shiftright({number}, 32)) {frame} + shiftright({low}, 32))"
+    return F.expr(
+        f"CASE WHEN {high} >= {2**31} THEN {LARGEST_TOTAL} WHEN {high} < {-(2**31)} THEN {-LARGEST_TOTAL} "
+        f"ELSE shiftleft({high}, 32) | ({low} & {2**32 - 1}) END"
+    )
+
+
+def count_total(column: str, within: Sequence[str] | None = None, along: str | None = None) -> Column:
+    """``total`` for a column that counts rows, and so cannot overflow."""
+    return F.expr(f"sum({quoted(column)}) {_frame(within, along)}")
+
+
+def _frame(within: Sequence[str] | None, along: str | None) -> str:
+    if within is None:
+        return ""
+    partition = f"PARTITION BY {', '.join(map(quoted, within))}" if within else ""
+    so_far = f"ORDER BY {quoted(along)} ROWS UNBOUNDED PRECEDING" if along else ""
+    return f"OVER ({partition} {so_far})"

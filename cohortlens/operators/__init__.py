@@ -2,7 +2,8 @@
 
 Conventions shared by all modules:
 
-* ``members`` may repeat a link as long as the repeated rows are copies; each link counts once.
+* ``members`` may repeat a link within a country as long as the repeated rows are copies; it counts once there.
+  See ``accounts`` for a link that several countries hold.
 * ``activity`` has no key: identical rows are separate solves.
 * ``by`` names the columns that split the data into separate communities, by default the country.
 * One account, name or country may hold a large share of all rows. Rows are therefore aggregated before

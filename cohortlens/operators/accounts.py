@@ -1,11 +1,16 @@
-"""Account-level views of members and activity, on which the reports are built."""
+"""Account-level views of members and activity, on which the reports are built.
 
-from collections.abc import Sequence
+An account that moved can be a member of two countries: of one by an earlier crawl, and of the other by a later one.
+A solve therefore belongs to the member row of its own country. If its link has just one member row, it belongs to
+that one wherever it was counted.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import total
+from cohortlens.functions.numbers import or_zero, total
 from cohortlens.operators.joins import lookup
 from cohortlens.settings import BY_COUNTRY, EXERCISE, PROBLEM, UNKNOWN
 
@@ -13,12 +18,12 @@ TOTALS = ("points", "exercises", "problems")
 
 
 def accounts(members: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per link, with ``columns``. Only those are read and shuffled."""
+    """Each member row once, with its link and ``columns``. Only those are read and shuffled."""
     return members.where(F.col("link").isNotNull()).select("link", *columns).distinct()
 
 
 def dated_accounts(members: DataFrame, *columns: str) -> DataFrame:
-    """One row per link that has a sign-up date, with ``columns`` and its ``signup_year``."""
+    """The ``accounts`` that have a sign-up date, with ``columns`` and their ``signup_year``."""
     dated = members.where(F.col("signup_date").isNotNull())
     return accounts(dated, *columns, F.year("signup_date").alias("signup_year"))
 
@@ -52,20 +57,78 @@ def points_by_member(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> Dat
     return known.groupBy(*by, "link", "name", "year").agg(total("points").alias("points_gained"))
 
 
-def attach_gender(activity: DataFrame, members: DataFrame, segment: str = "gender") -> DataFrame:
+def attach_member(
+    activity: DataFrame, members: DataFrame, fields: Mapping[str, Column], by: Sequence[str] = BY_COUNTRY
+) -> DataFrame:
+    """Every activity row, once, with some ``fields`` of the member row that it belongs to; null if there is none."""
+    joined = lookup(activity, _member_rows(members, fields, by), ["link"])
+    return joined.select(*activity.columns, *_of_own_member(fields, by))
+
+
+def with_member(
+    totals: DataFrame, members: DataFrame, fields: Mapping[str, Column], by: Sequence[str] = BY_COUNTRY
+) -> DataFrame:
+    """``attach_member`` for per-account aggregates, running no job to plan the join."""
+    # Links share a long prefix, so their hash sorts faster. It also gives both sides a shuffle of their own, which
+    # Spark needs to split a link that carries very many names.
+    left, right = (side.withColumn("_hash", F.xxhash64("link")) for side in (totals, _member_rows(members, fields, by)))
+    return left.join(right, ["_hash", "link"], "left").select(*totals.columns, *_of_own_member(fields, by))
+
+
+def attach_gender(
+    activity: DataFrame, members: DataFrame, segment: str = "gender", by: Sequence[str] = BY_COUNTRY
+) -> DataFrame:
     """Every activity row with its account's gender, or any other ``segment``; ``unknown`` without a member."""
-    labelled = lookup(activity, accounts(members, segment), ["link"])
-    return labelled.select(*activity.columns, F.coalesce(segment, F.lit(UNKNOWN)).alias(segment))
+    labelled = attach_member(activity, members, {segment: F.col(segment)}, by)
+    return labelled.withColumn(segment, F.coalesce(segment, F.lit(UNKNOWN)))
 
 
-def with_gender(totals: DataFrame, members: DataFrame, segment: str = "gender") -> DataFrame:
-    """``attach_gender`` for per-account aggregates, in which even the busiest link has few rows."""
-    labelled = totals.join(accounts(members, segment), "link", "left")
+def with_gender(
+    totals: DataFrame, members: DataFrame, segment: str = "gender", by: Sequence[str] = BY_COUNTRY
+) -> DataFrame:
+    """``attach_gender`` for per-account aggregates."""
+    labelled = with_member(totals, members, {segment: F.col(segment)}, by)
     return labelled.withColumn(segment, F.coalesce(segment, F.lit(UNKNOWN)))
 
 
+def member_tally(members: DataFrame, activity: DataFrame, *keys: str, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
+    """The ``tally`` per member row and ``keys``, with the member's ``by`` columns. Other solves are left out."""
+    home = {"_home": F.struct("link", *by)}
+    credited = with_member(tally(activity, *by, "link", *keys), members, home, by).where(F.col("_home").isNotNull())
+    return tally(credited.select("_home.*", *keys, *TOTALS), "link", *by, *keys)
+
+
+def moved_accounts(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """The member rows of links that several ``countries`` hold, each with the solves that count for it.
+
+    Country reports are right as they are, but a sum over countries counts these accounts more than once.
+    """
+    listed = accounts(members, "country_id", "name", "signup_date", "gender")
+    shared = listed.groupBy("link").agg(F.count_distinct("country_id").alias("countries")).where("countries > 1")
+    described = listed.join(shared, "link").join(tally(activity, "link", "country_id"), ["link", "country_id"], "left")
+    return described.withColumns({name: or_zero(name) for name in TOTALS})
+
+
 def in_communities_with_members(rows: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
     """The aggregated ``rows`` of those communities that have at least one member."""
     if not by:
         return rows.where(members.exists())
     return rows.join(members.select(*by).distinct(), list(by))
+
+
+def _member_rows(members: DataFrame, fields: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """One row per link, with an entry for each community that lists it."""
+    values = F.struct(*(value.alias(name) for name, value in fields.items())).alias("fields")
+    entries = F.sort_array(F.collect_set(F.struct(_community(by).alias("community"), values)))
+    return members.where(F.col("link").isNotNull()).groupBy("link").agg(entries.alias("_entries"))
+
+
+def _of_own_member(fields: Mapping[str, Column], by: Sequence[str]) -> list[Column]:
+    entries = F.col("_entries")
+    place = F.when(F.size(entries) == 1, 1).otherwise(F.array_position(entries["community"], _community(by)))
+    own = F.get(entries, place.cast("int") - 1)["fields"]
+    return [own[name].alias(name) for name in fields]
+
+
+def _community(by: Sequence[str]) -> Column:
+    return F.struct(*by) if by else F.lit(0)

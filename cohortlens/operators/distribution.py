@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import narrowed, or_zero, percentage, total, wide
-from cohortlens.operators.accounts import dated_accounts
+from cohortlens.operators.accounts import accounts
 from cohortlens.operators.joins import lookup
 from cohortlens.operators.ranking import count_above, value_counts
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR, SITE
@@ -30,8 +30,8 @@ def member_year_roster(
     by: Sequence[str] = BY_COUNTRY,
 ) -> DataFrame:
     """One row per dated member and year in range, from the sign-up year on."""
-    years = F.explode(F.sequence("year", F.lit(last_year))).alias("year")
-    return _first_roster_years(members, first_year, last_year, by).select("link", years, *by, "name")
+    joins = accounts(members, *by, "name", _first_roster_year(first_year, last_year).alias("year"))
+    return joins.select("link", F.explode(F.sequence("year", F.lit(last_year))).alias("year"), *by, "name")
 
 
 def member_running_points(
@@ -44,25 +44,27 @@ def member_running_points(
     """The ``member_year_roster`` with all points that the account had earned by the end of each year.
 
     Points from before ``first_year`` or the sign-up carry in. As on the leaderboards, rows without a name
-    or year do not count.
+    or year do not count. An account that two communities hold has in each the points that were counted there.
     """
     gains = (
         activity.where(F.col("name").isNotNull() & (F.col("year") <= last_year))
-        .groupBy("link", "year")
+        .groupBy(*by, "link", "year")
         .agg(total("points").alias("points"))
     )
-    joins = _first_roster_years(members, first_year, last_year, by)
+    start = _first_roster_year(first_year, last_year)
+    on_roster = F.when(start.isNotNull(), F.struct(*by, "name"))
+    joins = accounts(members, *by, start.alias("year"), on_roster.alias("member"))
     # An account's story has a row per year with points and one for joining the roster. From that one on, each
-    # row's total holds until the year of the next.
-    story = gains.unionByName(
-        joins.select("link", "year", F.struct(*by, "name").alias("member")), allowMissingColumns=True
-    )
-    in_order = Window.partitionBy("link").orderBy("year")
+    # row's total holds until the year of the next. A link with several member rows has a story in each community.
+    story = gains.unionByName(joins.withColumn("listed", F.lit(True)), allowMissingColumns=True)
+    moved = F.count("listed").over(Window.partitionBy("link")) > 1
+    story, account = story.withColumns({name: F.when(moved, F.col(name)) for name in by}), ["link", *by]
+    in_order = Window.partitionBy(*account).orderBy("year")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = story.withColumns(
         {
             "member": F.last("member", ignorenulls=True).over(so_far),
-            TOTAL: or_zero(total("points", so_far)),
+            TOTAL: or_zero(total("points", within=account, along="year")),
             "until": F.lead("year", 1, last_year + 1).over(in_order) - 1,
         }
     )
@@ -124,7 +126,7 @@ def member_standings(running: DataFrame) -> DataFrame:
         .drop("frequency")
     )
     ranked = lookup(running, materialize(ranks, "ranks"), ["year", "country_id", TOTAL], "inner")
-    rank_before = F.lag("country_rank").over(Window.partitionBy("link").orderBy("year"))
+    rank_before = F.lag("country_rank").over(Window.partitionBy("link", "country_id").orderBy("year"))
     gained = (rank_before - F.col("country_rank")).alias("places_gained")
     return ranked.select(*running.columns, "country_rank", "site_rank", gained)
 
@@ -154,9 +156,11 @@ def points_concentration(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) ->
     )
 
 
-def _first_roster_years(members: DataFrame, first_year: int | None, last_year: int, by: Sequence[str]) -> DataFrame:
-    start = F.col("signup_year") if first_year is None else F.greatest("signup_year", F.lit(first_year))
-    return dated_accounts(members, *by, "name").withColumn("year", start).where(F.col("year") <= last_year)
+def _first_roster_year(first_year: int | None, last_year: int) -> Column:
+    """Null for a member who is undated or joins after ``last_year``."""
+    signup_year = F.year("signup_date")
+    start = signup_year if first_year is None else F.greatest(signup_year, F.lit(first_year))
+    return F.when(signup_year.isNotNull() & (start <= last_year), start)
 
 
 def _outlier_side(value: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import activity_time, minute_number
 from cohortlens.functions.numbers import or_zero, total
-from cohortlens.operators.accounts import accounts, dated_accounts
+from cohortlens.operators.accounts import accounts, dated_accounts, member_tally
 from cohortlens.operators.cleaning import SOLVE_KEY, type_activity
 from cohortlens.operators.timeline import fill_gaps, running_totals
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR
@@ -37,10 +37,8 @@ def cohort_retention(
         .withColumn("year", F.explode(F.sequence("cohort_year", F.lit(last_year))))
     )
     active = (
-        activity.where(F.col("year") <= last_year)
-        .groupBy("link", "year")
-        .agg(total("points").alias("points"))
-        .join(joined, "link")
+        member_tally(members, activity.where(F.col("year") <= last_year), "year", by=by)
+        .join(joined, ["link", *by])
         .groupBy(*cohort, "year")
         .agg(F.count("*").alias("active_accounts"), total("points").alias("points_gained"))
     )
@@ -97,15 +95,16 @@ def rolling_active_members(
     figures[f"points_{longest}d"] = (F.col("points"), F.lit(longest))
     offsets = F.array_distinct(F.array(F.lit(0), *(duration for _, duration in figures.values())))
     offset = F.col("offset")
-    changes = [
-        total(F.when(offset == 0, amount).when(offset == duration, -amount)).alias(name)
+    changes = {
+        name: F.when(offset == 0, amount).when(offset == duration, -amount)
         for name, (amount, duration) in figures.items()
-    ]
+    }
     last_active_day = F.max(F.when(F.col("is_active"), F.col("day"))).over(Window.partitionBy(*by))
     daily = (
         spans.withColumn("offset", F.explode(offsets))
+        .withColumns(changes)
         .groupBy(*by, (F.col("day") + offset).alias("day"))
-        .agg(F.bool_or(offset == 0).alias("is_active"), *changes)
+        .agg(F.bool_or(offset == 0).alias("is_active"), *(total(name).alias(name) for name in changes))
         .withColumn("last_active_day", last_active_day)
         .where(F.col("day") <= F.col("last_active_day"))
     )

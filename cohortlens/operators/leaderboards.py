@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numbers import total
 from cohortlens.operators.accounts import accounts, in_communities_with_members, with_gender
 from cohortlens.operators.ranking import top_per_group
-from cohortlens.operators.timeline import fill_grid, year_range
+from cohortlens.operators.timeline import Year, fill_grid, year_range
 from cohortlens.settings import BY_COUNTRY, FEMALE, LAST_COMPLETE_YEAR, MALE
 
 PODIUM_PLACES = 3
@@ -51,13 +51,14 @@ def top_n_by_gender(
 ) -> DataFrame:
     """The ``n`` names with most points for each year and gender, in communities that have members.
 
-    Undated members keep their gender here, and accounts that are not members rank as ``unknown``.
+    Undated members keep their gender here, and accounts that are not members rank as ``unknown``. An account
+    that two communities hold ranks in each under the gender that it has there.
     """
     account_keys = by if identity == "link" else [*by, "link"]
     per_account = points_by_name(activity, account_keys, identity)
     groups = [*by, "year", segment]
     totals = (
-        with_gender(per_account, members, segment)
+        with_gender(per_account, members, segment, by)
         .groupBy(*groups, identity)
         .agg(total("points_gained").alias("points_gained"))
     )
@@ -101,7 +102,7 @@ def podium_by_gender(
 def podium_points(
     ranked: DataFrame,
     first_year: int | None = None,
-    last_year: int = LAST_COMPLETE_YEAR,
+    last_year: Year = LAST_COMPLETE_YEAR,
     by: Sequence[str] = BY_COUNTRY,
     places: int = GENDER_PODIUM_PLACES,
     segment: str = "gender",

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_number, month_start
+from cohortlens.functions.names import quoted
 from cohortlens.functions.numbers import percentage, total
 from cohortlens.operators.accounts import accounts, dated_accounts, solve_totals, tally, with_gender
 from cohortlens.operators.timeline import add_up, fill_gaps, fill_grid, running_totals, stack_metrics
-from cohortlens.schemas import ACTIVITY_FLOWS, FLOWS, METRICS, STOCK_OF_FLOW
+from cohortlens.schemas import ACTIVITY_FLOWS, FLOWS, METRICS, STOCK_OF_FLOW, STOCKS
 from cohortlens.settings import AS_OF_YEAR, BY_COUNTRY
 
 
@@ -29,8 +30,7 @@ def activity_by_gender(
 ) -> DataFrame:
     """``activity_per_year`` for each gender. Solves of undated or unlisted accounts are ``unknown``."""
     per_account = tally(activity.where(F.col("year").isNotNull()), *by, "link", "year")
-    dated = members.where(F.col("signup_date").isNotNull())
-    return activity_per_year(with_gender(per_account, dated, segment), [*by, segment])
+    return activity_per_year(_with_dated_gender(per_account, members, by, segment), [*by, segment])
 
 
 def signup_timeline(members: DataFrame, by: Sequence[str] = BY_COUNTRY, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -109,6 +109,46 @@ def yearly_metrics_by_gender(
     return stack_metrics(wide, [*by, "year", segment], METRICS)
 
 
+def metrics_by_gender_in(
+    members: DataFrame,
+    activity: DataFrame,
+    year: int,
+    metrics: Sequence[str] = STOCKS,
+    by: Sequence[str] = BY_COUNTRY,
+    segment: str = "gender",
+) -> DataFrame:
+    """The rows of ``yearly_metrics_by_gender`` for one ``year`` and some ``metrics``, without building the series.
+
+    All earlier years count as one, and so do all later ones. An account thus has at most three rows to shuffle and
+    join, however long it has been active.
+    """
+
+    def folded(actual: str) -> Column:
+        return F.least(F.greatest(actual, F.lit(year - 1)), F.lit(year + 1)).alias("year")
+
+    per_account = tally(activity.where(F.col("year").isNotNull()), *by, "link", folded("year"), names=ACTIVITY_FLOWS)
+    signups = dated_accounts(members, *by, segment)
+    signups = signups.select(*by, segment, folded("signup_year"), F.lit(1).alias("signups_per_year"))
+    flows = signups.unionByName(_with_dated_gender(per_account, members, by, segment), allowMissingColumns=True)
+    counted = {flow: f"if(year = {year:d}, {flow}, 0)" for flow in FLOWS}
+    counted |= {stock: f"if(year <= {year:d}, {flow}, 0)" for flow, stock in STOCK_OF_FLOW.items()}
+    # Stacking needs a column, even if no metric is known.
+    wanted = [metric for metric in METRICS if metric in metrics] or [METRICS[0]]
+    amounts = (f"coalesce({counted[metric]}, 0) AS {metric}" for metric in wanted)
+    per_segment = (
+        flows.selectExpr(*map(quoted, [*by, segment]), "year", "signups_per_year AS _signups", *amounts)
+        .groupBy(*by, segment)
+        .agg(
+            *map(F.expr, ["min(year) AS _first", "max(year) AS _last", "count(_signups) AS _members"]),
+            *(total(metric).alias(metric) for metric in wanted),
+        )
+    )
+    community = Window.partitionBy(*by)
+    in_series = F.lit(year).between(F.min("_first").over(community), F.max("_last").over(community))
+    shown = per_segment.withColumn("year", F.when(in_series & (F.col("_members") > 0), year)).dropna(subset="year")
+    return stack_metrics(shown, [*by, "year", segment], wanted).where(F.col("metric").isin(list(metrics)))
+
+
 def site_yearly_metrics(members: DataFrame, activity: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """``yearly_metrics`` of the whole site, with each year's active accounts and growth in points."""
     per_account = tally(activity.where(F.col("year").isNotNull()), "link", "year")
@@ -158,7 +198,7 @@ def country_ranking(activity: DataFrame, countries: DataFrame) -> DataFrame:
     that_year = Window.partitionBy("year")
     ranked = per_country.withColumns(
         {
-            "share_pct": percentage(F.col("points_gained"), total("points_gained", that_year)),
+            "share_pct": percentage(F.col("points_gained"), total("points_gained", within=["year"])),
             "rank": F.rank().over(that_year.orderBy(F.desc("points_gained"))),
         }
     )
@@ -185,3 +225,9 @@ def yearly_forecast(
         F.max(F.when(F.col("year") == target_year, F.col("value"))).alias("actual_so_far"),
     )
     return fitted.where(F.col("years_used") >= min_years)
+
+
+def _with_dated_gender(per_account: DataFrame, members: DataFrame, by: Sequence[str], segment: str) -> DataFrame:
+    """An undated member row stays, or its solves would pass to the same link's row in another community."""
+    dated = members.withColumn(segment, F.when(F.col("signup_date").isNotNull(), F.col(segment)))
+    return with_gender(per_account, dated, segment, by)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero, percentage, total
-from cohortlens.operators.accounts import TOTALS, accounts, points_by_member, tally
-from cohortlens.operators.joins import lookup
+from cohortlens.operators.accounts import TOTALS, accounts, attach_member, member_tally, points_by_member
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.timeline import stack_metrics
 from cohortlens.schemas import ACTIVITY, ACTIVITY_FLOWS, COUNTERS, MEMBERS
@@ -35,7 +34,8 @@ def counter_reconciliation(members: DataFrame, activity: DataFrame) -> DataFrame
     """Per member, by how much each counter on the profile exceeds the total of the extracted history."""
     gaps = {f"{name}_gap": F.col(counter) - or_zero(name) for counter, name in zip(COUNTERS, TOTALS)}
     consistent = F.forall(F.array(*gaps.values()), lambda gap: gap == 0)
-    compared = accounts(members, "country_id", *COUNTERS).join(tally(activity, "link"), "link", "left")
+    history = member_tally(members, activity)
+    compared = accounts(members, "country_id", *COUNTERS).join(history, ["link", "country_id"], "left")
     return compared.withColumns(gaps).select("link", "country_id", *gaps, consistent.alias("consistent"))
 
 
@@ -87,7 +87,7 @@ def namesake_merges(activity: DataFrame, by: Sequence[str] = BY_COUNTRY) -> Data
 
 def _offending_members(members: DataFrame, activity: DataFrame, as_of_year: int, points_cap: int) -> DataFrame:
     copies = members.groupBy(*MEMBERS.names).agg(F.count("*").alias("copies"))
-    earned = activity.groupBy("link").agg(total("points").alias("earned"))
+    earned = member_tally(members, activity).select("link", "country_id", F.col("points").alias("earned"))
     rules = {
         "member_repeated": F.col("copies") > 1,
         "member_undated": F.col("signup_date").isNull(),
@@ -95,12 +95,12 @@ def _offending_members(members: DataFrame, activity: DataFrame, as_of_year: int,
         "member_over_cap": F.col("earned") > points_cap,
     }
     violations = F.when(F.col("rule") == "member_repeated", F.col("copies") - 1).otherwise(1)
-    broken = _once_per_broken_rule(copies.join(earned, "link", "left"), rules)
+    broken = _once_per_broken_rule(copies.join(earned, ["link", "country_id"], "left"), rules)
     return broken.select("rule", violations.alias("violations"), *MEMBERS.names)
 
 
 def _offending_activity(members: DataFrame, activity: DataFrame) -> DataFrame:
-    owners = accounts(members, F.col("name").alias("member_name"), "signup_date", F.lit(True).alias("is_member"))
+    of_member = {"member_name": F.col("name"), "signup_date": F.col("signup_date"), "is_member": F.lit(True)}
     rules = {
         "activity_undated": F.col("year").isNull() | F.col("event_date").isNull(),
         "activity_nameless": F.col("name").isNull() | (F.col("name") == ""),
@@ -108,7 +108,7 @@ def _offending_activity(members: DataFrame, activity: DataFrame) -> DataFrame:
         "activity_before_signup": F.col("event_date") < F.col("signup_date"),
         "activity_other_name": F.col("name") != F.col("member_name"),
     }
-    broken = _once_per_broken_rule(lookup(activity, owners, ["link"]), rules)
+    broken = _once_per_broken_rule(attach_member(activity, members, of_member), rules)
     return broken.select("rule", F.lit(1).alias("violations"), *ACTIVITY.names)
 
 

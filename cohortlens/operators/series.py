@@ -6,12 +6,12 @@ Year bounds only select rows: a cumulative value still includes everything befor
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import percentage, total
 from cohortlens.operators.distribution import BOX_FIGURES
-from cohortlens.operators.timeline import fill_grid, stack_metrics, year_range
+from cohortlens.operators.timeline import Year, fill_grid, stack_metrics, year_range
 from cohortlens.schemas import FLOWS, METRICS, STOCKS
 from cohortlens.settings import BY_COUNTRY, FEMALE, LAST_COMPLETE_YEAR, MALE, SITE
 
@@ -19,8 +19,8 @@ from cohortlens.settings import BY_COUNTRY, FEMALE, LAST_COMPLETE_YEAR, MALE, SI
 def metric_series(
     yearly: DataFrame,
     metrics: Sequence[str] = METRICS,
-    first_year: int | None = None,
-    last_year: int = LAST_COMPLETE_YEAR,
+    first_year: Year | None = None,
+    last_year: Year = LAST_COMPLETE_YEAR,
     by: Sequence[str] = BY_COUNTRY,
 ) -> DataFrame:
     """The chosen columns of ``yearly_metrics`` as (year, metric, value). An unknown metric gives no rows."""
@@ -31,8 +31,8 @@ def metric_series(
 def gender_series(
     by_gender: DataFrame,
     metrics: Sequence[str] = STOCKS,
-    first_year: int | None = None,
-    last_year: int = LAST_COMPLETE_YEAR,
+    first_year: Year | None = None,
+    last_year: Year = LAST_COMPLETE_YEAR,
 ) -> DataFrame:
     """The rows of ``yearly_metrics_by_gender`` for the chosen metrics and years. No rows are added."""
     return year_range(by_gender, first_year, last_year).where(F.col("metric").isin(list(metrics)))
@@ -41,8 +41,8 @@ def gender_series(
 def year_gender_grid(
     by_gender: DataFrame,
     metrics: Sequence[str] = FLOWS,
-    first_year: int | None = None,
-    last_year: int = LAST_COMPLETE_YEAR,
+    first_year: Year | None = None,
+    last_year: Year = LAST_COMPLETE_YEAR,
     by: Sequence[str] = BY_COUNTRY,
     segment: str = "gender",
 ) -> DataFrame:
@@ -54,7 +54,7 @@ def year_gender_grid(
 
 def gender_share(
     by_gender: DataFrame,
-    year: int = LAST_COMPLETE_YEAR,
+    year: Year = LAST_COMPLETE_YEAR,
     metrics: Sequence[str] = STOCKS,
     by: Sequence[str] = BY_COUNTRY,
 ) -> DataFrame:
@@ -62,7 +62,7 @@ def gender_share(
     slices = gender_series(by_gender, metrics, year, year).where(
         F.col("gender").isin(MALE, FEMALE) & (F.col("value") > 0)
     )
-    whole = total("value", Window.partitionBy(*by, "metric"))
+    whole = total("value", within=[*by, "metric"])
     shares = [whole.alias("total"), percentage(F.col("value"), whole).alias("pct")]
     return slices.select(*by, "year", "metric", "gender", "value", *shares)
 
@@ -72,7 +72,7 @@ def chart_data(
     by_gender: DataFrame,
     podium_points: DataFrame,
     boxes: DataFrame,
-    last_year: int = LAST_COMPLETE_YEAR,
+    last_year: Year = LAST_COMPLETE_YEAR,
     by: Sequence[str] = BY_COUNTRY,
     points_cap: int = SITE.points_cap,
 ) -> DataFrame:

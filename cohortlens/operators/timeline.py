@@ -10,12 +10,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import or_zero, total
+from cohortlens.functions.names import quoted
+from cohortlens.functions.numbers import count_total, total
+from cohortlens.schemas import COUNT_FLOWS
 from cohortlens.settings import LAST_COMPLETE_YEAR
 
+# One year for all rows, or an expression that gives each row its own.
+Year = int | Column
+
 
 def year_range(
-    rows: DataFrame, first_year: int | None = None, last_year: int = LAST_COMPLETE_YEAR, column: str = "year"
+    rows: DataFrame, first_year: Year | None = None, last_year: Year = LAST_COMPLETE_YEAR, column: str = "year"
 ) -> DataFrame:
     """The rows from ``first_year``, if given, through ``last_year``."""
     rows = rows.where(F.col(column) <= last_year)
@@ -29,7 +34,7 @@ def add_up(parts: Sequence[DataFrame], by: Sequence[str], axes: Sequence[str], m
     """
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     together = stacked.repartition(*by) if by else stacked
-    return together.groupBy(*by, *axes).agg(*(total(name).alias(name) for name in measures))
+    return together.groupBy(*by, *axes).agg(*(_sum_of(name).alias(name) for name in measures))
 
 
 def fill_gaps(sparse: DataFrame, by: Sequence[str], axis: str, measures: Sequence[str]) -> DataFrame:
@@ -37,9 +42,8 @@ def fill_gaps(sparse: DataFrame, by: Sequence[str], axis: str, measures: Sequenc
     following = F.lead(axis).over(Window.partitionBy(*by).orderBy(axis))
     spans = sparse.withColumn("_until", F.coalesce(following - 1, F.col(axis)))
     steps = spans.select(*by, *measures, F.posexplode(F.sequence(axis, "_until")).alias("_step", axis))
-    return steps.select(
-        *by, axis, *(or_zero(F.when(F.col("_step") == 0, F.col(name))).alias(name) for name in measures)
-    )
+    filled = (f"if(_step = 0, coalesce({name}, 0), 0) AS {name}" for name in map(quoted, measures))
+    return steps.selectExpr(*map(quoted, [*by, axis]), *filled)
 
 
 def fill_grid(
@@ -52,8 +56,9 @@ def fill_grid(
 ) -> DataFrame:
     """One row for every ``axis`` value and ``segment`` that a group has; missing measures are 0.
 
-    ``segment`` must have few values, as gender has. With ``segments_where``, only the segments of rows that
-    satisfy it are kept; the other rows still contribute their ``axis`` value.
+    ``segment`` must have few values, as gender has, and a cell at most one value of each measure. With
+    ``segments_where``, only the segments of rows that satisfy it are kept; the other rows still contribute their
+    ``axis`` value.
     """
     eligible = F.col(segment) if segments_where is None else F.when(segments_where, F.col(segment))
     cells = (
@@ -61,18 +66,19 @@ def fill_grid(
         .withColumnRenamed(segment, "_own")
         .withColumn(segment, F.explode("_segments"))
     )
-    own = F.col("_own") == F.col(segment)
-    return cells.groupBy(*by, axis, segment).agg(
-        *(or_zero(total(F.when(own, F.col(name)))).alias(name) for name in measures)
-    )
+    own = (f"coalesce(max(if(_own = {quoted(segment)}, {name}, NULL)), 0) AS {name}" for name in map(quoted, measures))
+    return cells.groupBy(*by, axis, segment).agg(*map(F.expr, own))
 
 
 def running_totals(series: DataFrame, by: Sequence[str], axis: str, totals: Mapping[str, str]) -> DataFrame:
     """Add, for each ``measure: total`` of ``totals``, the group's sum of the measure up to that row."""
-    so_far = Window.partitionBy(*by).orderBy(axis).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return series.withColumns({name: total(measure, so_far) for measure, name in totals.items()})
+    return series.withColumns({name: _sum_of(measure, by, axis) for measure, name in totals.items()})
 
 
 def stack_metrics(series: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """From one column per metric to one ``(metric, value)`` row each."""
     return series.unpivot(list(keys), list(metrics), "metric", "value")
+
+
+def _sum_of(measure: str, within: Sequence[str] | None = None, along: str | None = None) -> Column:
+    return (count_total if measure in COUNT_FLOWS else total)(measure, within, along)

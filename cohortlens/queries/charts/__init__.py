@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import series, timeline
+from cohortlens.operators import metrics, series, timeline
 from cohortlens.queries.metrics import yearly_metrics, yearly_metrics_by_gender
+from cohortlens.settings import LAST_COMPLETE_YEAR
+from cohortlens.sources.tables import read_community
 
 # The overall charts of the published report begin here.
 FIRST_CHART_YEAR = 2018
@@ -31,4 +33,4 @@ def year_gender_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The male and female shares of each country's stocks at the end of the last complete year."""
-    return series.gender_share(yearly_metrics_by_gender(spark, data_dir))
+    return series.gender_share(metrics.metrics_by_gender_in(*read_community(spark, data_dir), LAST_COMPLETE_YEAR))

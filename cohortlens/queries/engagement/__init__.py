@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models import dropout, segments
-from cohortlens.operators import engagement
+from cohortlens.operators import engagement, survival
 from cohortlens.sources.scratch import new_folder
 from cohortlens.sources.stored_table import publish_figures
 from cohortlens.sources.tables import read_community, read_table
@@ -31,6 +31,11 @@ def points_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.points_milestones(*read_community(spark, data_dir))
 
 
+def time_to_first_problem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By country and gender, the share of members still without a problem so many days after signing up."""
+    return survival.time_to_first_problem(*read_community(spark, data_dir))
+
+
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's active days, longest run of consecutive days and longest pause."""
     return engagement.activity_streaks(read_table(spark, data_dir, "activity"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import exports
+from cohortlens.operators import accounts, cleaning, distribution, exports, leaderboards, merging
 from cohortlens.plans import intake, refresh
-from cohortlens.sources.scratch import new_folder
+from cohortlens.sources.scratch import materialize, new_folder
 from cohortlens.sources.stored_table import publish
 from cohortlens.sources.tables import read_table, read_tables
 
@@ -47,5 +47,31 @@ def report_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.report_comparison(read_table(spark, data_dir, "member_exports"))
 
 
+def moved_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the re-crawl found in another country, as each of the two countries now holds them."""
+    return accounts.moved_accounts(*_recrawled_by_country(spark, data_dir))
+
+
+def recrawled_running_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running points after the re-crawl. A moved account keeps its saved totals in its old country."""
+    return distribution.member_running_points(*_recrawled_by_country(spark, data_dir))
+
+
+def recrawled_top_n_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best names by gender after the re-crawl. A moved account ranks in each country by its rows there."""
+    return leaderboards.top_n_by_gender(*_recrawled_by_country(spark, data_dir))
+
+
+def _recrawled_by_country(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    recrawled = {
+        "members": cleaning.clean_members(read_table(spark, data_dir, "raw_profiles")),
+        "activity": cleaning.dedup_activity(read_table(spark, data_dir, "raw_activity")),
+    }
+    return [
+        merging.replace_within_countries(read_table(spark, data_dir, name), materialize(rows, name))
+        for name, rows in recrawled.items()
+    ]
+
+
 def _warehouse(spark: SparkSession, folder: str | None) -> refresh.Warehouse:
     return refresh.Warehouse.at(spark, folder or new_folder(spark, "warehouse"))

@@ -22,6 +22,9 @@ STOCKS = tuple(STOCK_OF_FLOW.values())
 METRICS = tuple(metric for pair in STOCK_OF_FLOW.items() for metric in pair)
 ACTIVITY_FLOWS = FLOWS[1:]
 
+# The flows that count rows. Only points can be large enough to overflow.
+COUNT_FLOWS = tuple(flow for flow in FLOWS if flow != "points_gained_per_year")
+
 # The figures that a profile page shows about its account.
 COUNTERS = ("score", "exercises_completed", "problems_solved")
 

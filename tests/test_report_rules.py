@@ -1,11 +1,15 @@
 """The counting rules of the yearly report, on a community small enough to work out by hand."""
 
 from datetime import date
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators import accounts, distribution, engagement, leaderboards, metrics, series
+from cohortlens.functions.numbers import LARGEST_TOTAL, total
+from cohortlens.operators import accounts, distribution, engagement, leaderboards, metrics, series, survival
+from cohortlens.schemas import METRICS
 from cohortlens.sources.tables import read_community
 from tests.support import assert_same_rows, frame, rows
 
@@ -184,6 +188,37 @@ def test_gender_shares_omit_empty_slices(members, activity):
     assert rows(shares, "gender", "value", "total") == [("female", 45, 87), ("male", 2, 2), ("male", 42, 87)]
 
 
+@pytest.mark.parametrize("by", [(), ("country_id",)])
+def test_one_year_by_gender_equals_that_year_of_the_whole_series(spark, odd_dir, by):
+    community = read_community(spark, str(odd_dir))
+    whole = rows(metrics.yearly_metrics_by_gender(*community, by))
+    first, *middle, last = sorted({row[len(by)] for row in whole})
+    years = first - 1, first, middle[len(middle) // 2], last, last + 1
+    single = (metrics.metrics_by_gender_in(*community, year, METRICS, by) for year in years)
+    assert_same_rows(reduce(DataFrame.union, single), [row for row in whole if row[len(by)] in years])
+    assert rows(metrics.metrics_by_gender_in(*community, first, ["no_such_metric"], by)) == []
+
+
+def test_totals_are_exact_until_they_no_longer_fit(spark):
+    big = LARGEST_TOTAL
+    groups = [[1, -3, None], [None], [2**32 - 1] * 3, [big, 0], [big, 1], [-big, -2], [big, big, -big, -big, -5]]
+    values = [(group, place, value) for group, numbers in enumerate(groups) for place, value in enumerate(numbers)]
+    table = spark.createDataFrame(values, "`a group` int, place int, `a.value` long")
+    sums = [-2, None, 3 * (2**32 - 1), big, big, -big, -5]
+    assert rows(table.groupBy("a group").agg(total("a.value"))) == list(enumerate(sums))
+    running = table.select("a group", "place", total("a.value", ["a group"], "place"))
+    assert [value for *_, value in rows(running)[-5:]] == [big, big, big, 0, -5]
+
+
+def test_waiting_times_by_hand(spark):
+    signups = [(f"u{n}", "Al", date(2025, 12, day), "male") for n, day in enumerate([21, 21, 21, 21, 28])]
+    members = member_table(spark, [*signups, *signups[:1], ("u5", "Al", date(2026, 1, 1), "male")])
+    days = [("u0", date(2025, 1, 1)), ("u1", date(2025, 12, 26)), ("u1", date(2025, 12, 30)), ("u2", date(2026, 1, 1))]
+    solves = frame(spark, "activity", ({"link": who, "event_date": day, "event_type": "problem"} for who, day in days))
+    curve = survival.time_to_first_problem(members, solves, **SITE_WIDE).drop("gender")
+    assert_same_rows(curve, [(0, 5, 1, 0, 0.8), (3, 4, 0, 1, 0.8), (5, 3, 1, 0, 1.6 / 3), (10, 2, 0, 2, 1.6 / 3)])
+
+
 def test_series_bounds_only_select_rows(members, activity):
     yearly = metrics.yearly_metrics(members, activity)
     chosen = series.metric_series(yearly, ["cumulative_points_eoy", "no_such_metric"], 2022, 2023)
