@@ -240,5 +240,5 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--output", help="a folder that does not exist yet")
 
     command("list", _list)
-    command("superseded", _superseded).add_argument("folder", help="a snapshot, export or stored table")
+    command("superseded", _superseded).add_argument("folder", help="a snapshot or stored table")
     return parser

@@ -2,11 +2,13 @@
 
 A country whose directory was fetched is rebuilt whole. Any other keeps its earlier report and its earlier report year,
 so a failed crawl can never wipe one out. The snapshot is replaced in one commit, and renewing again changes nothing.
+An account that moved from a kept country to a rebuilt one is in both, and each reports it as its own crawl saw it.
 """
 
 import logging
 import posixpath
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numbers import or_zero, total
 from cohortlens.operators.joins import lookup
 from cohortlens.plans.extraction import extract, require_fetched
+from cohortlens.plans.lazy_tables import LazyTables, Tables
 from cohortlens.plans.report import DELIVERED, Report, build_report, report_from_snapshot
 from cohortlens.settings import AS_OF_YEAR, SITE, Site, year_or_current
 from cohortlens.sources.scratch import materialize
@@ -27,10 +30,11 @@ REBUILT, REFUSED, KEPT = "rebuilt", "refused", "kept"
 
 @dataclass(frozen=True)
 class Renewal:
-    """The ``report`` on the renewed snapshot, and the ``outcome`` for each of the ``requested`` countries."""
+    """The ``report`` on the renewed snapshot, each ``requested`` country's outcome, and the ``delivered`` tables."""
 
     report: Report
     requested: DataFrame
+    delivered: Tables
 
     def summary(self) -> DataFrame:
         """Per country that was requested or has saved rows: its outcome, and what the snapshot now holds of it."""
@@ -64,7 +68,7 @@ def renew_snapshot(
     """Renew the ``countries`` of a table, or a single one by its id, as of the given or the current year.
 
     Refused countries are logged. A single one raises ``CountryUnavailable`` instead, and nothing is written. Podiums
-    and chart data are then rebuilt from the snapshot alone and delivered beside it.
+    and chart data are then rebuilt from the snapshot alone, and delivered beside it with the moved accounts.
     """
     spark = fetches.sparkSession
     saved = load_snapshot(spark, snapshot_dir)
@@ -81,8 +85,11 @@ def renew_snapshot(
     rebuilt = requested.where(F.col("outcome") == REBUILT).select("country_id")
     extraction = extraction.of_countries(rebuilt)
     fresh = build_report(*extraction.stored_tables(), extraction.sizes, site, year_or_current(as_of_year)).data
-    untouched = {name: lookup(rows, rebuilt, ["country_id"], "left_anti") for name, rows in saved.items()}
-    save_snapshot(spark, {name: fresh[name].unionByName(rows) for name, rows in untouched.items()}, snapshot_dir)
+
+    def renewed_table(name: str) -> DataFrame:
+        return fresh[name].unionByName(lookup(saved[name], rebuilt, ["country_id"], "left_anti"))
+
+    save_snapshot(spark, LazyTables(**{name: partial(renewed_table, name) for name in saved}), snapshot_dir)
     renewed = report_from_snapshot(spark, snapshot_dir, site)
-    publish_tables(spark, renewed.podiums | renewed.chart_tables, posixpath.join(snapshot_dir, DELIVERED))
-    return Renewal(renewed, requested)
+    deliveries = renewed.podiums | renewed.chart_tables | LazyTables(moved_accounts=lambda: renewed.moved_accounts)
+    return Renewal(renewed, requested, publish_tables(spark, deliveries, posixpath.join(snapshot_dir, DELIVERED)))

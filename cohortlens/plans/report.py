@@ -2,92 +2,95 @@
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import distribution, leaderboards, metrics, series
-from cohortlens.operators.accounts import account_years
-from cohortlens.operators.joins import lookup
+from cohortlens.operators.accounts import account_years, moved_accounts
+from cohortlens.operators.timeline import Year, year_range
 from cohortlens.plans.extraction import extract, report_failed_countries, require_fetched
+from cohortlens.plans.lazy_tables import LazyTables, Tables
 from cohortlens.schemas import ACTIVITY, FLOWS, MEMBERS, STOCKS
-from cohortlens.settings import AS_OF_YEAR, FEMALE, MALE, SITE, Site, year_or_current
+from cohortlens.session import run_together
+from cohortlens.settings import AS_OF_YEAR, FEMALE, LAST_COMPLETE_YEAR, MALE, SITE, Site, year_or_current
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.snapshot import load_snapshot, write_snapshot_tables
 from cohortlens.sources.stored_table import publish_tables
 from cohortlens.sources.versions import new_version
 
-Tables = dict[str, DataFrame]
-
 # The folder, beside a snapshot's versions, of the podiums and chart data that were last derived from it.
 DELIVERED = "delivered"
 
 
-@dataclass(frozen=True)
 class Report:
     """A report's ``data`` tables, and what is derived from them on first use.
 
     ``data`` is what a snapshot holds: ``members``, ``activity``, ``yearly_metrics``,
     ``yearly_metrics_by_gender``, ``top_member``, ``top_member_by_gender`` and ``scalars``. They are used as
     they are. Charts end with ``last_year``, or else before the ``as_of_year`` in each country's scalars.
-    ``known_tally`` saves a pass over activity if it is at hand.
+    The stored ``steps`` of another report on the same members and activity save computing them again.
     """
 
-    data: Tables
-    last_year: int | None = None
-    site: Site = SITE
-    known_tally: DataFrame | None = None
+    def __init__(self, data: Tables, last_year: int | None = None, site: Site = SITE, steps: Tables | None = None):
+        self.data, self.last_year, self.site = data, last_year, site
+        self.steps = LazyTables(
+            tally=lambda: _stored_tally(data["activity"]),
+            best_by_gender=lambda: materialize(self._per_crawl(leaderboards.top_n_by_gender), "best-by-gender"),
+            running_points=lambda: materialize(self._running_points(), "running-points"),
+            boxes=lambda: materialize(distribution.box_plot(self.steps["running_points"]), "box-plots"),
+        ) | (steps or {})
 
     @cached_property
-    def podiums(self) -> Tables:
+    def podiums(self) -> LazyTables:
         """The published ``podium`` and ``podium_by_gender``, and the latter as ``podium_side_by_side``."""
-        by_gender = leaderboards.podium_by_gender(self._best_by_gender)
-        return {
-            "podium": leaderboards.podium(leaderboards.top_n(self._tally)),
-            "podium_by_gender": by_gender,
-            "podium_side_by_side": leaderboards.podium_side_by_side(by_gender),
-        }
+        return LazyTables(
+            podium=lambda: leaderboards.podium(leaderboards.top_n(self.steps["tally"])),
+            podium_by_gender=lambda: leaderboards.podium_by_gender(self.steps["best_by_gender"]),
+            podium_side_by_side=lambda: leaderboards.podium_side_by_side(self.podiums["podium_by_gender"]),
+        )
 
     @cached_property
     def charts(self) -> DataFrame:
         """The data of the 15 published charts, as one long table."""
-
-        def through(last_year: int) -> DataFrame:
-            return series.chart_data(
-                self.data["yearly_metrics"],
-                self.data["yearly_metrics_by_gender"],
-                leaderboards.podium_points(self._best_by_gender, last_year=last_year),
-                self._boxes,
-                last_year,
-                points_cap=self.site.points_cap,
-            )
-
-        return self._through_last_year(through)
+        return series.chart_data(
+            self.data["yearly_metrics"],
+            self.data["yearly_metrics_by_gender"],
+            leaderboards.podium_points(last_year=self._chart_end, ranked=self.steps["best_by_gender"]),
+            self.steps["boxes"],
+            self._chart_end,
+            points_cap=self.site.points_cap,
+        )
 
     @cached_property
     def points_outliers(self) -> DataFrame:
         """The members that the box plot draws as single points."""
-        return distribution.points_outliers(self._running_points, self._boxes)
+        return distribution.points_outliers(self.steps["running_points"], self.steps["boxes"])
 
     @property
-    def chart_tables(self) -> Tables:
+    def chart_tables(self) -> LazyTables:
         """All that the 15 charts need, by name."""
-        return {"charts": self.charts, "points_outliers": self.points_outliers}
+        return LazyTables(charts=lambda: self.charts, points_outliers=lambda: self.points_outliers)
 
     @cached_property
-    def overview_charts(self) -> Tables:
+    def overview_charts(self) -> LazyTables:
         """The data of four all-in-one charts: all stocks, all flows, and stocks and points by gender."""
-        yearly, by_gender = self.data["yearly_metrics"], self.data["yearly_metrics_by_gender"]
-        points = ["points_gained_per_year"]
-        charts = {
-            "stocks": lambda year: series.metric_series(yearly, STOCKS, last_year=year),
-            "flows": lambda year: series.metric_series(yearly, FLOWS, last_year=year),
-            "stocks_by_gender": lambda year: series.gender_series(by_gender, STOCKS, last_year=year),
-            "points_by_gender": lambda year: series.year_gender_grid(by_gender, points, last_year=year),
-        }
-        return {name: self._through_last_year(through) for name, through in charts.items()}
+
+        def chart(select: Callable[..., DataFrame], table: str, shown: tuple[str, ...]) -> Callable[[], DataFrame]:
+            return lambda: select(self.data[table], shown, last_year=self._chart_end)
+
+        return LazyTables(
+            stocks=chart(series.metric_series, "yearly_metrics", STOCKS),
+            flows=chart(series.metric_series, "yearly_metrics", FLOWS),
+            stocks_by_gender=chart(series.gender_series, "yearly_metrics_by_gender", STOCKS),
+            points_by_gender=chart(series.year_gender_grid, "yearly_metrics_by_gender", ("points_gained_per_year",)),
+        )
+
+    @cached_property
+    def moved_accounts(self) -> DataFrame:
+        """The accounts that several countries of the report hold."""
+        return moved_accounts(self.data["members"], self.steps["tally"])
 
     @cached_property
     def at_a_glance(self) -> DataFrame:
@@ -100,49 +103,46 @@ class Report:
             .join(self.podiums["podium"], keys, "left")
             .join(top_points, keys, "left")
             .join(self.data["top_member_by_gender"].groupBy(*keys).agg(*names), keys, "left")
-            .join(self.data["scalars"].drop("first_year"), "country_id", "left")
+            .join(self.data["scalars"].drop("first_year", "as_of_year"), "country_id", "left")
         )
 
     @cached_property
-    def _tally(self) -> DataFrame:
-        return _stored_tally(self.data["activity"]) if self.known_tally is None else self.known_tally
-
-    @cached_property
-    def _best_by_gender(self) -> DataFrame:
-        return materialize(leaderboards.top_n_by_gender(self.data["members"], self._tally), "best-by-gender")
-
-    @cached_property
-    def _running_points(self) -> DataFrame:
-        def through(last_year: int) -> DataFrame:
-            return distribution.member_running_points(self.data["members"], self._tally, last_year=last_year)
-
-        return materialize(self._through_last_year(through), "running-points")
-
-    @cached_property
-    def _boxes(self) -> DataFrame:
-        return materialize(distribution.box_plot(self._running_points), "box-plots")
+    def _editions(self) -> dict[int, tuple[int, bool]]:
+        """Each country's last charted year, and whether its tables were extracted from its own directory."""
+        scalars = self.data["scalars"]
+        crawled = F.col("num_pages").isNotNull() if "num_pages" in scalars.columns else F.lit(False)
+        listed = scalars.select("country_id", F.coalesce("as_of_year", F.lit(AS_OF_YEAR)) - 1, crawled).collect()
+        return {country: (self.last_year or year, from_pages) for country, year, from_pages in listed}
 
     @cached_property
     def _last_years(self) -> list[int]:
         """The years with which some country's charts end. There are as many as renewals that left a country out."""
         if self.last_year is not None:
             return [self.last_year]
-        return [year for (year,) in self._chart_ends.select("last_year").distinct().collect()] or [AS_OF_YEAR - 1]
+        return sorted({year for year, _ in self._editions.values()}) or [LAST_COMPLETE_YEAR]
 
-    @property
-    def _chart_ends(self) -> DataFrame:
-        last_year = F.coalesce("as_of_year", F.lit(AS_OF_YEAR)) - 1
-        return self.data["scalars"].select("country_id", last_year.alias("last_year"))
-
-    def _through_last_year(self, through: Callable[[int], DataFrame]) -> DataFrame:
-        """Each country's rows of the table that ``through`` gives for its own last year."""
-        if len(self._last_years) == 1:
-            return through(self._last_years[0])
-        parts = (
-            lookup(through(year), self._chart_ends.where(F.col("last_year") == year), ["country_id"], "left_semi")
-            for year in self._last_years
-        )
-        return reduce(DataFrame.unionByName, parts)
+    @cached_property
+    def _chart_end(self) -> Year:
+        *earlier, end = self._last_years
+        for year in earlier:
+            countries = [country for country, (own_end, _) in self._editions.items() if own_end == year]
+            end = F.when(_is_one_of(countries), year).otherwise(end)
+        return end
+
+    def _running_points(self) -> DataFrame:
+        through_latest = partial(distribution.member_running_points, last_year=self._last_years[-1])
+        return year_range(self._per_crawl(through_latest), last_year=self._chart_end)
+
+    def _per_crawl(self, derive: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """What ``derive`` makes of members and their tally, for extracted countries apart from all others.
+
+        A country that a renewal left alone thus never lends solves to a rebuilt one, nor borrows its members.
+        """
+        community = self.data["members"], self.steps["tally"]
+        if not (extracted := [country for country, (_, from_pages) in self._editions.items() if from_pages]):
+            return derive(*community)
+        sides = _is_one_of(extracted), ~_is_one_of(extracted)
+        return DataFrame.unionByName(*(derive(*(rows.where(side) for rows in community)) for side in sides))
 
 
 def build_report(
@@ -156,20 +156,27 @@ def build_report(
 
     Activity is read once, into a tally from which every derived table follows.
     """
-    tally = _stored_tally(activity)
-    scalars = metrics.first_years(members, tally, as_of_year=as_of_year).select("country_id", "first_year")
-    if sizes is not None:
-        scalars = scalars.join(sizes.select("country_id", "country_count", "num_pages"), "country_id", "full")
-    data = {
-        "activity": activity.select(*ACTIVITY.names),
-        "members": members.select(*MEMBERS.names).distinct(),
-        "yearly_metrics": metrics.yearly_metrics(members, tally, as_of_year=as_of_year),
-        "yearly_metrics_by_gender": metrics.yearly_metrics_by_gender(members, tally),
-        "top_member": leaderboards.top_member(tally),
-        "top_member_by_gender": leaderboards.top_member_by_gender(members, tally),
-        "scalars": scalars.withColumn("as_of_year", F.lit(as_of_year)),
-    }
-    return Report(data, as_of_year - 1, site, tally)
+
+    def scalars() -> DataFrame:
+        figures = metrics.first_years(members, steps["tally"], as_of_year=as_of_year).select("country_id", "first_year")
+        if sizes is not None:
+            figures = figures.join(sizes.select("country_id", "country_count", "num_pages"), "country_id", "full")
+        return figures.withColumn("as_of_year", F.lit(as_of_year))
+
+    steps = LazyTables(
+        tally=lambda: _stored_tally(activity),
+        best_by_gender=lambda: materialize(leaderboards.top_n_by_gender(members, steps["tally"]), "best-by-gender"),
+    )
+    data = LazyTables(
+        activity=lambda: activity.select(*ACTIVITY.names),
+        members=lambda: members.select(*MEMBERS.names).distinct(),
+        yearly_metrics=lambda: metrics.yearly_metrics(members, steps["tally"], as_of_year=as_of_year),
+        yearly_metrics_by_gender=lambda: metrics.yearly_metrics_by_gender(members, steps["tally"]),
+        top_member=lambda: leaderboards.top_member(steps["tally"]),
+        top_member_by_gender=lambda: steps["best_by_gender"].where(F.col("rank") == 1).drop("rank"),
+        scalars=scalars,
+    )
+    return Report(data, as_of_year - 1, site, steps)
 
 
 def report_from_pages(
@@ -187,15 +194,15 @@ def report_from_pages(
     """
     spark, as_of_year = fetches.sparkSession, year_or_current(as_of_year)
     require_fetched(fetches, country_id, site)
-    report_failed_countries(fetches, country_id, site)
-    extraction = extract(fetches, country_id, site)
+    jobs = (partial(job, fetches, country_id, site) for job in (extract, report_failed_countries))
+    extraction, _ = run_together(spark, jobs)
     if snapshot_dir is None:
         return build_report(*extraction.stored_tables(), extraction.sizes, site, as_of_year)
     with new_version(spark, snapshot_dir) as folder:
-        extracted = extraction.tables()
-        report = build_report(*write_snapshot_tables(spark, extracted, folder), extraction.sizes, site, as_of_year)
-        write_snapshot_tables(spark, {name: report.data[name] for name in report.data.keys() - extracted}, folder)
-    saved = replace(report, data=load_snapshot(spark, snapshot_dir))
+        extracted = write_snapshot_tables(spark, extraction.tables(), folder)
+        fresh = build_report(extracted["members"], extracted["activity"], extraction.sizes, site, as_of_year)
+        derived = write_snapshot_tables(spark, fresh.data.without(*extracted), folder)
+    saved = Report(extracted | derived, fresh.last_year, site, fresh.steps)
     publish_tables(spark, saved.podiums | saved.overview_charts, posixpath.join(snapshot_dir, DELIVERED))
     return saved
 
@@ -209,9 +216,13 @@ def report_from_snapshot(
 
 def publish_overview(report: Report, overview_dir: str) -> DataFrame:
     """Write the overview charts and the podium by gender, and return them from there as one long table."""
-    tables = report.overview_charts | {"podium_by_gender": report.podiums["podium_by_gender"]}
+    tables = report.overview_charts | report.podiums.without("podium", "podium_side_by_side")
     return series.overview(**publish_tables(report.data["members"].sparkSession, tables, overview_dir))
 
 
 def _stored_tally(activity: DataFrame) -> DataFrame:
     return materialize(account_years(activity), "account-years")
+
+
+def _is_one_of(countries: list[int]) -> Column:
+    return F.col("country_id").isin(countries)

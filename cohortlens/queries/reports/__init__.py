@@ -77,10 +77,12 @@ def report_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def snapshot_country_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Renew the saved snapshot from stored pages for the next report year, and show what became of each country."""
-    if output_dir is None or not live_versions(spark, output_dir):
-        output_dir = _saved_snapshot(spark, data_dir, output_dir)
-    fetches, countries = read_tables(spark, data_dir, "stored_pages", "countries")
-    return renewal.renew_snapshot(fetches, output_dir, countries, as_of_year=AS_OF_YEAR + 1).summary()
+    return _renewed_snapshot(spark, data_dir, output_dir).summary()
+
+
+def renewed_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The 15 charts of the renewed snapshot: a rebuilt country's from its pages, any other's as they were."""
+    return _renewed_snapshot(spark, data_dir, output_dir).delivered["charts"]
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,3 +104,10 @@ def _saved_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None
     snapshot_dir = snapshot_dir or new_folder(spark, "snapshot")
     save_snapshot(spark, report.build_report(*read_community(spark, data_dir)).data, snapshot_dir)
     return snapshot_dir
+
+
+def _renewed_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> renewal.Renewal:
+    if snapshot_dir is None or not live_versions(spark, snapshot_dir):
+        snapshot_dir = _saved_snapshot(spark, data_dir, snapshot_dir)
+    fetches, countries = read_tables(spark, data_dir, "stored_pages", "countries")
+    return renewal.renew_snapshot(fetches, snapshot_dir, countries, as_of_year=AS_OF_YEAR + 1)

@@ -64,7 +64,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     Waits for all of them, returns their results in order and raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
+    jobs = list(jobs)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrame readers and writers lack, through Spark's Hadoop client."""
 
+import re
 from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder`` that match a glob ``pattern``, in order."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in file_system.globStatus(location) or [])
+    return sorted("/".join(steps[-1 - pattern.count("/") :]) for steps in found)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and from the root on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, with any missing folders. Fails rather than replace an existing one."""
     file_system, location = _locate(spark, path)

@@ -26,7 +26,7 @@ def save_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], snapshot
         write_snapshot_tables(spark, tables, folder)
 
 
-def write_snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+def write_snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Add those of ``tables`` that belong in a snapshot to an uncommitted version, and read them from there."""
 
     def write(name: str) -> DataFrame:
@@ -36,7 +36,8 @@ def write_snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
         rows.write.parquet(posixpath.join(folder, name), partitionBy=columns)
         return _read(spark, folder, name)
 
-    return run_together(spark, [partial(write, name) for name in tables if name in SNAPSHOT_TABLES])
+    names = [name for name in tables if name in SNAPSHOT_TABLES]
+    return dict(zip(names, run_together(spark, [partial(write, name) for name in names])))
 
 
 def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
@@ -55,4 +56,5 @@ def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = SNAPSHOT_TABLES[name]
-    return spark.read.schema(schema).parquet(posixpath.join(folder, name)).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(posixpath.join(folder, name))
+    return rows.select(*schema.names) if name in PARTITION_COLUMNS else rows

@@ -99,12 +99,12 @@ def publish(rows: DataFrame, root: str) -> DataFrame:
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Make ``tables`` the contents of ``root`` all at once, each in a folder of its name, and read them from there."""
 
-    def write(rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+    def write(name: str, path: str) -> DataFrame:
+        tables[name].write.parquet(path)
+        return spark.read.schema(tables[name].schema).parquet(path)
 
     with new_version(spark, root) as folder:
-        writes = [partial(write, rows, posixpath.join(folder, name)) for name, rows in tables.items()]
+        writes = [partial(write, name, posixpath.join(folder, name)) for name in tables]
         return dict(zip(tables, run_together(spark, writes)))
 
 

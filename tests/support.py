@@ -68,6 +68,7 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """``result`` has exactly the ``expected`` rows, as often as they are expected, in any order."""
     found, expected = rows(result), in_order(expected)
     for found_row, expected_row in zip(found, expected):
+        assert len(found_row) == len(expected_row), (found_row, expected_row)
         assert found_row == expected_row or all(map(_close, found_row, expected_row)), (found_row, expected_row)
     assert len(found) == len(expected)
 

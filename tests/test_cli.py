@@ -32,11 +32,13 @@ def test_exporting_a_saved_report_equals_exporting_a_fresh_one(spark, run, odd_d
     assert "member_undated" in run("validate", snapshot, tmp_path / "findings")
 
     saved = run("export", snapshot, export, "--country", 2)
-    fresh = run("export", "--build", pages, export, "--country", 2, "--as-of-year", 2029)
+    fresh = run("export", "--build", pages, tmp_path / "fresh", "--country", 2, "--as-of-year", 2029)
     assert rows(read_csv_records(spark, saved)) == rows(read_csv_records(spark, fresh)) != []
     for folder in (saved, fresh):
         assert max(rows(spark.read.parquet(f"{folder}/charts"), "year")) == (2028,)
-    assert run("superseded", export) == saved
+    assert (saved, run("superseded", export), run("superseded", snapshot)) == (str(export), "", "")
+    run("validate", snapshot, tmp_path / "findings")
+    assert run("superseded", tmp_path / "findings") == str(tmp_path / "findings" / "v00000001-full")
     assert {"podium", "podium_by_gender", "stocks"} <= {path.name for path in snapshot.glob("delivered/v*/*")}
 
     # The first page of country 3 failed, and country 77 was never tried.
