@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero
-from cohortlens.operators import crawl, directory, pages
+from cohortlens.operators import crawl, directory, page_changes, pages
 from cohortlens.plans.extraction import extract, extract_listings, plan_next_crawl, report_failed_countries
 from cohortlens.sources.scratch import new_folder
+from cohortlens.sources.stored_table import publish_tables
 from cohortlens.sources.tables import read_table, read_tables
 
 
@@ -55,6 +56,13 @@ def page_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract(read_table(spark, data_dir, "stored_pages")).layout_audit()
 
 
+def profile_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each new version of a profile page changed. Writes that, and every solve that appeared or vanished."""
+    changes = page_changes.compare_profile_versions(read_table(spark, data_dir, "stored_pages"))
+    tables = {"feed": changes.feed(), "changed_solves": changes.changed_solves()}
+    return publish_tables(spark, tables, output_dir or new_folder(spark, "page-changes"))["feed"]
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the urls that a stopped or faulty crawl still has to fetch."""
     fetches, countries = read_tables(spark, data_dir, "stored_pages", "countries")

@@ -147,6 +147,11 @@ def profile_fields(cells):
 
 def solves(cells):
     """The date, year, points and type of each solve on a page, once."""
+    return list(solves_by_key(cells).values())
+
+
+def solves_by_key(cells):
+    """The same, by raw date, start of the label and points."""
     kept = {}
     for row in cells["history"]:
         written = re.match("([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", row["date_raw"])
@@ -156,7 +161,7 @@ def solves(cells):
         kind = "problem" if re.search("Problème ?#", row["label"]) else "exercise"
         if day:
             kept.setdefault((row["date_raw"], row["label"][:80], points), (day, day.year, points, kind))
-    return list(kept.values())
+    return kept
 
 
 class Crawl:
