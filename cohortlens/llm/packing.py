@@ -31,14 +31,15 @@ def pack_documents(
     max_length: int = 1024,
     batch_tokens: int = 2**19,
     end_id: int = 0,
-    seed: int = 0,
+    seed: int | None = None,
 ) -> DataFrame:
     """One row per sequence: ``length`` token ``ids`` from ``start`` on, of the ``doc_tokens`` of ``doc_id``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, and a document ends with ``end_id``. ``sequence_id`` counts
     from 0, bucket by bucket from the longest. Sequences with one ``batch_id`` have one length and together
-    ``batch_tokens`` tokens, but for the last batch of a bucket. Within a bucket, documents follow a pseudo-random order
-    that depends on ``seed`` and not on how the input is partitioned; sorting into it is the only large shuffle.
+    ``batch_tokens`` tokens, but for the last batch of a bucket. Texts are encoded where they lie, and a bucket keeps
+    their order. With a ``seed`` they are first sorted into a pseudo-random order, which does not depend on how the
+    input is partitioned but costs a shuffle of all texts.
 
     A null or empty text gives one sequence of just ``end_id``. Long texts are packed whole. Every row is packed, also
     a repeated one or one without an id; an empty table gives no sequences, and other columns are ignored.
@@ -54,9 +55,10 @@ def pack_documents(
                 yield _cut(batch["doc_id"][block], *encode(batch["text"][block]), bucket_sizes)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    # The last key changes no result. It lets the sort divide even identical rows among tasks.
-    shuffled = texts.orderBy(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id", F.spark_partition_id())
-    pieces = shuffled.mapInArrow(decompose, _PIECES).withColumn("slice", F.spark_partition_id())
+    if seed is not None:
+        # The last key changes no result. It lets the sort divide even identical rows among tasks.
+        texts = texts.orderBy(F.xxhash64(F.lit(seed), "doc_id", "text"), "doc_id", F.spark_partition_id())
+    pieces = texts.mapInArrow(decompose, _PIECES).withColumn("slice", F.spark_partition_id())
     return _number_sequences(materialize(pieces, "pieces", compression="zstd"), batch_tokens)
 
 
@@ -86,19 +88,22 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, bucket_size
 
 
 def _number_sequences(pieces: DataFrame, batch_tokens: int) -> DataFrame:
-    """Turn places within slices into global numbers. The windows see one row per bucket and slice."""
+    """Turn places within slices into global numbers, from one row per bucket and slice."""
     per_batch = (batch_tokens / F.col("length")).cast("long")
-    bucket, overall = Window.partitionBy("length").orderBy("slice"), Window.orderBy(F.desc("length"), "slice")
-    size, before = F.col("count"), F.col("before")
-    batches_begun = F.ceil((before + size) / per_batch) - F.ceil(before / per_batch)
-    slices = pieces.groupBy("length", "slice").count().withColumn("before", F.sum(size).over(bucket) - size)
-    shifts = slices.select(
-        *("length", "slice", "before"),
-        (F.sum(size).over(overall) - size).alias("first_sequence"),
-        (F.sum(batches_begun).over(overall) - F.sum(batches_begun).over(bucket)).alias("first_batch"),
+    size, before = F.col("size"), F.col("before")
+    slices = pieces.groupBy("length", "slice").agg(F.count("*").alias("size"))
+    # There is one bucket per power of two, so this window has only a few rows.
+    longer = Window.orderBy(F.desc("length"))
+    buckets = slices.groupBy("length").agg(F.sum(size).alias("size"))
+    firsts = buckets.select(
+        "length",
+        (F.sum(size).over(longer) - size).alias("first_sequence"),
+        (F.sum(F.ceil(size / per_batch)).over(longer) - F.ceil(size / per_batch)).alias("first_batch"),
     )
+    in_bucket = F.sum(size).over(Window.partitionBy("length").orderBy("slice")) - size
+    shifts = slices.select("length", "slice", in_bucket.alias("before")).join(firsts, "length")
     return lookup(pieces, materialize(shifts, "shifts"), ["length", "slice"], "inner").select(
-        (F.col("first_sequence") + F.col("place")).alias("sequence_id"),
+        (F.col("first_sequence") + before + F.col("place")).alias("sequence_id"),
         (F.col("first_batch") + F.floor((before + F.col("place")) / per_batch)).alias("batch_id"),
         *("doc_id", "start", "length", "doc_tokens", "ids"),
     )

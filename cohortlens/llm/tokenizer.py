@@ -4,11 +4,11 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 
 from cohortlens.llm.words import as_bytes, from_bytes, offsets_of
 
@@ -17,6 +17,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The pattern by which a byte-level tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken takes quadratic time on a long word, and overflows its stack on a long run of white space.
+SHORT_WORD_BYTES = 1000
+
 # The first bytes of all white space characters in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
@@ -25,26 +28,44 @@ _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 class ByteLevelBpe:
     """A vocabulary that travels with the tasks, so that executors need no copy of its file.
 
-    Its ids are those that the ``tokenizers`` library gives for the same file without adding special tokens. They are
-    computed by ``tiktoken``, once per distinct word of a block, which is about ten times faster.
+    Its ids are those that the ``tokenizers`` library gives for its JSON ``definition`` without adding special tokens.
+    Each distinct word of a block is encoded once: a long one by that library, and a short one by ``tiktoken``, which
+    is about ten times faster.
     """
 
+    definition: str
     ranks: dict[bytes, int]
     special: dict[str, int]
 
     def encoder(self, end_id: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids, with ``end_id`` after each text, and the number of ids of each."""
-        bpe = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
+        # Imported here, so that only packing needs them.
+        import tiktoken
+        import tokenizers
+
+        quick = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
+        sturdy = cache(lambda: tokenizers.Tokenizer.from_str(self.definition))
+        encode = _WordEncoders(
+            short=lambda words: quick.encode(words, allowed_special="all"),
+            long=lambda word: sturdy().encode_batch_fast([word], add_special_tokens=False)[0].ids,
+            token_bytes=np.zeros(quick.n_vocab, np.int64),
+        )
         tokens = self.ranks | {name.encode(): number for name, number in self.special.items()}
-        token_bytes = np.zeros(bpe.n_vocab, np.int64)
-        token_bytes[list(tokens.values())] = list(map(len, tokens))
-        return lambda texts: _encode(texts, bpe, token_bytes, end_id)
+        encode.token_bytes[list(tokens.values())] = list(map(len, tokens))
+        return lambda texts: _encode(texts, encode, end_id)
+
+
+@dataclass(frozen=True)
+class _WordEncoders:
+    short: Callable[[str], list[int]]
+    long: Callable[[str], list[int]]
+    token_bytes: np.ndarray
 
 
 def read_tokenizer(file: str | None = None) -> ByteLevelBpe:
     """Read a JSON file of the ``tokenizers`` library, by default the one in the folder ``TOKENIZER_DIR``."""
     path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    described = json.loads(path.read_text(encoding="utf-8"))
+    described = json.loads(definition := path.read_text(encoding="utf-8"))
     splitter, model = described["pre_tokenizer"] or {}, described["model"]
     merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model.get("merges", [])]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
@@ -56,10 +77,10 @@ def read_tokenizer(file: str | None = None) -> ByteLevelBpe:
     byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(printable)))}
     special = {token["content"]: token["id"] for token in described["added_tokens"]}
     ranks = {bytes(map(byte_of.get, token)): rank for token, rank in model["vocab"].items() if token not in special}
-    return ByteLevelBpe(ranks, special)
+    return ByteLevelBpe(definition, ranks, special)
 
 
-def _encode(texts: pa.Array, bpe: tiktoken.Encoding, token_bytes: np.ndarray, end_id: int) -> tuple[np.ndarray, ...]:
+def _encode(texts: pa.Array, encode: _WordEncoders, end_id: int) -> tuple[np.ndarray, ...]:
     data, offsets = as_bytes(texts)
     # No token reaches across the start of a space that is followed by something other than white space.
     is_cut = np.zeros(len(data) + 1, bool)
@@ -67,19 +88,21 @@ def _encode(texts: pa.Array, bpe: tiktoken.Encoding, token_bytes: np.ndarray, en
     is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-    tokens = _encode_words(words.dictionary, bpe, token_bytes).take(words.indices)
+    tokens = _encode_words(words.dictionary, encode).take(words.indices)
     bounds = tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
     return np.insert(tokens.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
 
-def _encode_words(words: pa.Array, bpe: tiktoken.Encoding, token_bytes: np.ndarray) -> pa.LargeListArray:
-    """The ids of each word. Words whose first space no token crosses are encoded in one call, and then cut apart."""
+def _encode_words(words: pa.Array, encode: _WordEncoders) -> pa.LargeListArray:
+    """The ids of each word. Short ones whose first space no token crosses are encoded together, then cut apart."""
     data, offsets = as_bytes(words)
     first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
-    spaced = (first == ord(" ")) & ~np.isin(second, _SPACE_LEADS)
+    short = np.diff(offsets) <= SHORT_WORD_BYTES
+    spaced = short & (first == ord(" ")) & ~np.isin(second, _SPACE_LEADS)
     joined, starts = as_bytes(words.filter(spaced))
-    ids = np.array(bpe.encode(joined.tobytes().decode(), allowed_special="all"), np.uint32)
-    together = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), starts), ids)
-    others = [bpe.encode(word, allowed_special="all") for word in words.filter(~spaced).to_pylist()]
+    ids = np.array(encode.short(joined.tobytes().decode()), np.uint32)
+    together = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(encode.token_bytes[ids]), starts), ids)
+    singles = zip(words.filter(~spaced).to_pylist(), short[~spaced])
+    others = [encode.short(word) if is_short else encode.long(word) for word, is_short in singles]
     places = np.where(spaced, np.cumsum(spaced), len(together) + np.cumsum(~spaced)) - 1
     return pa.concat_arrays([together, pa.array(others, together.type)]).take(places)

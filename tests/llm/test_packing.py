@@ -7,12 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortlens.llm import queries
+from cohortlens.llm.corpus import read_corpus_table
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.tokenizer import DEFAULT_FILE, read_tokenizer
 from tests.llm.support import corpus
@@ -58,9 +61,22 @@ def test_every_document_is_cut_by_the_binary_digits_of_its_length(spark, corpus_
     assert rows(packed, "sequence_id") == [(number,) for number in range(len(expected))]
 
 
+def test_very_long_runs_of_white_space_or_of_one_letter(spark, plain_ids, tmp_path):
+    texts = ["a" + "\n" * 2_000_000 + "b", "so a" + " " * 2_000_000 + "b c", "an " + "x" * 300_000 + " end"]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    staged = corpus_pipeline.pack_sequences(spark, read_corpus_table(spark, str(tmp_path)), str(tmp_path))
+    pieces = rows(staged, "doc_id", "start", "ids")
+    for number, text in enumerate(texts):
+        joined = b"".join(ids for doc_id, _, ids in pieces if doc_id == number)
+        assert np.array_equal(np.frombuffer(joined, "<u4"), plain_ids(text))
+    checksums = rows(queries.packed_sequences(spark, str(tmp_path)), "doc_id", "start", "ids_crc32")
+    assert checksums == [(doc_id, start, zlib.crc32(ids)) for doc_id, start, ids in pieces]
+
+
 def test_buckets_and_batches_do_not_depend_on_partitions(spark, scattered, tokenizer, sample_documents):
     texts = [document["text"] for document in sample_documents[:80]]
-    packed, again = (rows(pack_documents(corpus(each, texts), tokenizer, 64, 256)) for each in (spark, scattered))
+    inputs = corpus(spark, texts), corpus(scattered, texts)
+    packed, again = (rows(pack_documents(docs, tokenizer, 64, 256, seed=0)) for docs in inputs)
     assert packed == again
     batches = defaultdict(list)
     for _, batch_id, _, _, length, *_ in packed:
