@@ -1,6 +1,6 @@
 """Overlapping passages of documents and benchmark items, as rows of term numbers.
 
-The words of a benchmark block are the terms 1, 2, ...; every other word, and the padding, is ``OTHER``.
+The words of the benchmark are the terms 1, 2, ...; every other word, and the padding, is ``OTHER``.
 """
 
 from dataclasses import dataclass
@@ -18,33 +18,55 @@ OTHER = 0
 STRIDE, MARGIN = 16, 2
 PASSAGE_WORDS = 2 * STRIDE
 
-# Passages are also looked up by phrases of this many words: few enough that a rewording usually leaves one intact.
-PHRASE_WORDS = 3
+# An item of up to this many words is kept as exact hashes too: a word less, and it could not be told from chance.
+WHOLE_ITEM_WORDS = 4
+
+# Terms go by this many bits of a word's hash, which bounds the vocabulary of any benchmark.
+SLOT_BITS = 22
+
+# Scripts that are written without spaces. Each of their letters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\pM*"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted ``slots`` of the benchmark's words."""
+
+    slots: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The number of terms, ``OTHER`` included."""
+        return len(self.slots) + 1
+
+    def terms(self, hashes: np.ndarray) -> np.ndarray:
+        """The term of each word."""
+        places = np.searchsorted(self.slots, slots := slots_of(hashes))
+        return np.where(self.slots.take(places, mode="clip") == slots, places + 1, OTHER).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items with their ``ids``, ``lengths`` and ``answers``, and their ``passages`` with their ``owner``."""
+    """Benchmark items, with the hashes of their ``first_words``, and their ``passages`` with their ``owner``."""
 
-    vocabulary: pa.Array
     ids: pa.Array
     lengths: np.ndarray
+    first_words: np.ndarray
     answers: list[np.ndarray]
     passages: np.ndarray
     owner: np.ndarray
     is_question: np.ndarray
 
-    @property
-    def terms(self) -> int:
-        """The number of terms, ``OTHER`` included."""
-        return len(self.vocabulary) + 1
-
 
 @dataclass(frozen=True)
 class Passages:
-    """Some texts as rows of ``strides``, with blank rows between them. Passage ``p`` starts in row ``row[p]``."""
+    """Some texts as rows of ``strides``, with blank rows between them. Passage ``p`` starts in row ``row[p]``.
+
+    ``hashes`` has the same layout, with each word's full hash in place of its term.
+    """
 
     strides: np.ndarray
+    hashes: np.ndarray
     row: np.ndarray
     text: np.ndarray
     first_word: np.ndarray
@@ -58,12 +80,13 @@ class Passages:
         rows = self.row[part]
         sums = np.zeros((rows[-1] - rows[0] + 2, term_vectors.shape[1]), term_vectors.dtype)
         for terms in self.strides[rows[0] : rows[-1] + 2].T:
-            sums += term_vectors.take(terms, axis=0)
+            sums += term_vectors.take(terms % len(term_vectors), axis=0)
         return sums[rows - rows[0]] + sums[rows - rows[0] + 1]
 
-    def surroundings(self, passages: np.ndarray) -> np.ndarray:
-        """The terms of some passages together with their margins."""
-        return self.strides[self.row[passages, None] + np.arange(-MARGIN, MARGIN + 2)].reshape(len(passages), -1)
+    def surroundings(self, passages: np.ndarray, as_hashes: bool = False) -> np.ndarray:
+        """The terms or hashes of some passages together with their margins."""
+        rows = self.row[passages, None] + np.arange(-MARGIN, MARGIN + 2)
+        return (self.hashes if as_hashes else self.strides)[rows].reshape(len(passages), rows.shape[1] * STRIDE)
 
     def holds(self, phrase: np.ndarray, passage: int, within: int) -> bool:
         """Whether the terms of ``phrase`` stand in a row in the same text, about ``within`` words of a passage."""
@@ -77,7 +100,7 @@ class Passages:
 
 @dataclass(frozen=True)
 class Phrases:
-    """All phrases of ``width`` words in so many item ``passages``, by their sorted hashes ``keys``.
+    """Some phrases of ``width`` words in so many item ``passages``, by their sorted hashes ``keys``.
 
     Phrase ``k`` stands in the passages ``holders[offsets[k]:offsets[k + 1]]``.
     """
@@ -102,45 +125,61 @@ class Phrases:
         return shared
 
 
-def cut_passages(texts: pa.Array, vocabulary: pa.Array) -> Passages:
-    """The passages of whole ``texts``, in terms of a benchmark's ``vocabulary``."""
+def search_words(texts: pa.Array) -> Words:
+    """The ``plain_words`` of texts, with scripts that lack spaces cut into letters."""
     words = plain_words(texts)
-    counts = -(-words.lengths // STRIDE)
+    if not pc.any(pc.match_substring_regex(words.vocabulary.filter(_beyond_ascii(words)), _UNSPACED)).as_py():
+        return words
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The part of word hashes that a ``Vocabulary`` keeps."""
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def cut_passages(texts: pa.Array, vocabulary: Vocabulary) -> Passages:
+    """The passages of whole ``texts``, in terms of a benchmark's ``vocabulary``."""
+    words = search_words(texts)
+    counts, known = -(-words.lengths // STRIDE), np.insert(words.hashes(), 0, OTHER)
     first_rows = MARGIN + offsets_of(counts + MARGIN + 1)
-    strides = np.full(first_rows[-1] * STRIDE, OTHER, np.int32)
-    strides[ranges(first_rows[:-1] * STRIDE, words.lengths)] = _terms(words, vocabulary)
+    entries = np.zeros((first_rows[-1], STRIDE), np.intp)
+    entries.flat[ranges(first_rows[:-1] * STRIDE, words.lengths)] = words.ids + 1
+    strides = np.insert(vocabulary.terms(known[1:]), 0, OTHER)[entries]
     text = np.repeat(np.arange(len(texts)), counts)
-    return Passages(strides.reshape(-1, STRIDE), ranges(first_rows[:-1], counts), text, STRIDE * ranges(0, counts))
+    return Passages(strides, known[entries], ranges(first_rows[:-1], counts), text, STRIDE * ranges(0, counts))
 
 
-def cut_items(items: pa.Table, min_words: int) -> Items:
+def cut_items(items: pa.RecordBatch, vocabulary: Vocabulary) -> Items:
     """The passages of items whose ``text`` ends in their ``answer``. An item's last passage ends where it does."""
-    words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
+    words, answers = (search_words(items[name]) for name in ("text", "answer"))
     spare = (words.lengths - PASSAGE_WORDS).clip(0)
-    counts = np.where(words.lengths >= max(min_words, 1), 1 - (-spare // STRIDE), 0)
+    counts = np.where(words.lengths > 0, 1 - (-spare // STRIDE), 0)
     owner = np.repeat(np.arange(len(items)), counts)
     places = np.minimum(STRIDE * ranges(0, counts), spare[owner])[:, None] + np.arange(PASSAGE_WORDS)
-    terms = np.append(words.ids + 1, np.int32(OTHER))
-    passages = terms[np.where(places < words.lengths[owner, None], words.offsets[owner, None] + places, -1)]
-    answer_terms = _terms(answers, words.vocabulary)
+
+    def picked(values: np.ndarray, item: np.ndarray, within: np.ndarray) -> np.ndarray:
+        inside = within < words.lengths[item, None]
+        return np.insert(values, 0, OTHER)[(words.offsets[item, None] + within + 1) * inside]
+
+    hashes, answer_terms = words.hashes()[words.ids], vocabulary.terms(answers.hashes())[answers.ids]
     return Items(
-        vocabulary=words.vocabulary,
-        ids=items["item_id"].combine_chunks(),
+        ids=items["item_id"],
         lengths=words.lengths,
+        first_words=picked(hashes, np.arange(len(items)), np.arange(WHOLE_ITEM_WORDS)),
         answers=[answer_terms[start:end] for start, end in pairwise(answers.offsets)],
-        passages=passages,
+        passages=picked(vocabulary.terms(hashes), owner, places),
         owner=owner,
         is_question=places < (words.lengths - answers.lengths)[owner, None],
     )
 
 
-def index_phrases(items: Items) -> Phrases:
-    """The phrases of the passages of ``items``. They are no longer than the shortest, so every passage has one."""
-    width = min(PHRASE_WORDS, int(items.lengths[items.owner].min()))
-    holders, keys = _phrase_keys(items.passages, width)
+def index_phrases(passages: np.ndarray, width: int, wanted: np.ndarray | bool = True) -> Phrases:
+    """The phrases of ``width`` words in item ``passages`` that start in the ``wanted`` places."""
+    holders, keys = _phrase_keys(passages, width, wanted)
     keys, holders = np.unique(np.column_stack([keys, holders.astype(np.uint64)]), axis=0).T
     keys, counts = np.unique(keys, return_counts=True)
-    return Phrases(width, len(items.passages), keys, offsets_of(counts), holders.astype(np.int32))
+    return Phrases(width, len(passages), keys, offsets_of(counts), holders.astype(np.int32))
 
 
 def common_subsequence_weights(wanted: np.ndarray, weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -161,15 +200,15 @@ def longest_common_runs(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _phrase_keys(terms: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every run of ``width`` terms without ``OTHER``."""
+def _phrase_keys(terms: np.ndarray, width: int, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every ``wanted`` run of ``width`` terms without ``OTHER``."""
     starts = terms.shape[1] - width + 1
-    keys, known = np.zeros((len(terms), starts), np.uint64), np.ones((len(terms), starts), bool)
+    keys, known = np.zeros((len(terms), starts), np.uint64), np.ones((len(terms), starts), bool) & wanted
     for shifted in (terms[:, shift : shift + starts] for shift in range(width)):
         keys = keys * HASH_STEP + shifted.astype(np.uint64)
         known &= shifted != OTHER
     return np.flatnonzero(known) // starts, keys[known]
 
 
-def _terms(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    return (pc.index_in(words.vocabulary, vocabulary).fill_null(OTHER - 1).to_numpy() + 1)[words.ids]
+def _beyond_ascii(words: Words) -> pa.Array:
+    return pc.invert(pc.string_is_ascii(words.vocabulary))

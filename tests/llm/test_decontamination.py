@@ -93,11 +93,46 @@ def test_short_items_of_a_large_benchmark_are_found_among_its_other_words(spark,
 def test_verbatim_copies_need_no_cosine(scattered, shortest):
     items = [shortest, *(f"which of these is {word}" for word in invented_words(random.Random(0), 30))]
     docs = corpus(scattered, ("so " * number + item for number, item in enumerate(items)))
-    settings = replace(SETTINGS, min_cosine=2, min_item_words=1)
+    settings = replace(SETTINGS, min_cosine=2)
     leaks = decontamination.find_leaks(docs, corpus(scattered, items, "item_id"), settings)
     assert rows(leaks, "doc_id", "item_id") == [(number, number) for number in range(len(items))]
 
 
+def test_very_short_and_unspaced_items_are_found(spark):
+    # The questions and answers are made up for the test.
+    items = ["Photosynthesis", "Capital: Ouagadougou", "What is entropy?", "Who wrote Moby Dick?"]
+    items += ["长江流经哪些省份？它流经十一个省份。", "แม่น้ำสายใดยาวที่สุดในโลก"]
+    copies = [frame.format(item) for frame in ("{}", "as we asked before, {} And so on") for item in items]
+    copies += ["他问道长江流经哪些省份它流经十一个省份然后走了"]
+    near_misses = ["photosynthetic", "Ouagadougou capital", "what is the entropy", "who really wrote Moby Dick", "长江很长"]
+    flagged = decontamination.flag_contaminated(corpus(spark, copies + near_misses), corpus(spark, items, "item_id"))
+    assert column(flagged, "item_ids") == [[number] for number in [*range(6), *range(6), 4]] + [[]] * len(near_misses)
+
+
+def test_blocks_change_neither_the_leaks_nor_the_passes_over_the_corpus(scattered, sample_documents):
+    chance, rows_read = random.Random(1), scattered.sparkContext.accumulator(0)
+    words = [word for document in sample_documents for word in document["text"].split() if word.isalpha()]
+    items = [chance.choices(words, k=30) for _ in range(60)]
+    # With every third word replaced no phrase is left, so only the latent space can find these.
+    reworded = [[word if place % 3 else "other" for place, word in enumerate(item)] for item in items]
+    docs = corpus(scattered, map(" ".join, reworded + [chance.choices(words, k=50) for _ in range(60)]))
+    benchmark = corpus(scattered, [*map(" ".join, items), None, "?"], "item_id")
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def leaks_and_rows_read(**settings):
+        rows_read.value, watched = 0, docs.mapInArrow(counted, docs.schema)
+        leaks = decontamination.find_leaks(watched, benchmark, replace(SETTINGS, **settings))
+        return rows(leaks, "doc_id", "item_id", "overlap"), rows_read.value
+
+    at_once = leaks_and_rows_read()
+    assert leaks_and_rows_read(block_bytes=sum(len(" ".join(item)) for item in items) // 20) == at_once
+    assert len(at_once[0]) >= 0.75 * len(items) and leaks_and_rows_read(min_cosine=2)[0] == []
+
+
 def test_thirteen_words_in_a_row_leak_from_any_place_in_an_item(spark):
     chance = random.Random(0)
     item = invented_words(chance, 70)
@@ -121,7 +156,7 @@ def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     question = invented_words(chance, 20)
     half = " ".join(word if place % 2 else "something" for place, word in enumerate(question))
     texts = [f"{half}? It is forty-two.", f"{half}? It is forty-one.", "Forty-two.", " ".join(question).upper()]
-    benchmark = corpus(spark, [" ".join(question), "too short"], "item_id", answer=["forty two", None])
+    benchmark = corpus(spark, [" ".join(question), "too very short"], "item_id", answer=["forty two", None])
     padding = [" ".join(invented_words(chance, 50)) + " too short" for _ in range(50)]
     flagged = decontamination.flag_contaminated(corpus(spark, texts + padding), benchmark)
     assert column(flagged, "contaminated") == [True, False, False, True] + [False] * 50
