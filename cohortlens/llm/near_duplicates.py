@@ -7,6 +7,8 @@
    out of every chunk, they share a key (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
    Hashing", 2012). Signatures that share a key and lie within the radius are connected into clusters.
 3. Within each cluster, links are decided on the full sets of shingles.
+4. Pages that share a template form a large cluster with few links. Before they are compared, an exact filter on their
+   rarest shingles divides it (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 """
 
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import exact_column, spare_name
@@ -91,7 +93,11 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = SETT
     members = materialize(clusters.select("group", "member", F.col("doc_id").alias("label"), seats), "clusters")
     full_sets = per_text(partial(_packed_sets, settings), "binary")
     on_full_sets = Comparison(texts, full_sets, partial(_similar_sets, settings))
-    confirmed = connect_within_groups(members, on_full_sets, settings.tile_seats)
+
+    def link_by_rare_shingles(loose: DataFrame) -> DataFrame:
+        return connect_within_groups(_prefix_groups(texts, loose, settings), on_full_sets, settings.tile_seats)
+
+    confirmed = connect_within_groups(members, on_full_sets, settings.tile_seats, link_by_rare_shingles)
 
     links = confirmed.union(copies.select("doc_id", "original"))
     components = connected_components(links).toDF("doc_id", "component_id")
@@ -125,16 +131,51 @@ def sign(docs: DataFrame, settings: NearDuplicateSettings = SETTINGS) -> DataFra
 
 
 def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTINGS) -> DataFrame:
-    """The components of all pairs of distinct ``member`` values whose ``signature`` values lie within the radius."""
+    """The components of all pairs of distinct ``member`` values whose ``signature`` values lie within the radius.
+
+    Many signatures that share a key without being close are not compared pair by pair, but all taken as one cluster.
+    """
     signatures = signed.select("member", "signature")
-    keys = _chunk_keys(signatures, settings)
-    # Near copies share dozens of keys. Of the keys that the very same documents share, one is enough.
-    buckets = keys.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("who"))
-    distinct = buckets.where(F.col("size") > 1).groupBy("size", "who").agg(F.min("group").alias("group"))
-    members = lookup(keys, materialize(distinct.select("group"), "buckets"), ["group"], "inner")
+    members = _distinct_groups(_chunk_keys(signatures, settings), F.count("*") > 1, "member")
     by_signature = Comparison(signatures, F.col("signature"), partial(_within_radius, settings))
-    weighted = materialize(members, "members").withColumns({"label": F.col("member"), "weight": F.lit(1)})
-    return connect_within_groups(weighted, by_signature, settings.tile_seats)
+
+    def link_all(loose: DataFrame) -> DataFrame:
+        lowest = loose.groupBy("group").agg(F.min("label").alias("lowest"))
+        return lookup(loose, materialize(lowest, "loose-groups"), ["group"], "inner").select("label", "lowest")
+
+    weighted = members.withColumns({"label": F.col("member"), "weight": F.lit(1)})
+    return connect_within_groups(weighted, by_signature, settings.tile_seats, link_all)
+
+
+def _distinct_groups(members: DataFrame, useful: Column, *identity: str) -> DataFrame:
+    """The members of ``useful`` groups. Near copies share dozens, and of groups with the same members one is enough."""
+    groups = members.groupBy("group").agg(F.count("*"), F.bit_xor(F.xxhash64(*identity)), useful)
+    groups = groups.toDF("group", "size", "who", "useful").where("useful")
+    distinct = groups.groupBy("size", "who").agg(F.min("group").alias("group")).select("group")
+    return materialize(lookup(members, materialize(distinct, "groups"), ["group"], "inner"), "members")
+
+
+def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The ``loose`` members by their rarest shingles, such that any two linked ones meet in a group with one as host.
+
+    With all shingles in one order, the first that two linked sets share comes after no more shingles than either may
+    lack of the other. The smaller set, the host, may lack fewer.
+    """
+    chosen = loose.groupBy("member").agg(*(F.max(name).alias(name) for name in ("label", "weight")))
+    loaded = lookup(texts, materialize(chosen, "loose-members"), ["member"], "inner")
+    listed = per_text(partial(_listed_sets, settings), "array<long>").alias("shingles")
+    sets = materialize(loaded.select(*chosen.columns, listed).dropDuplicates(["member"]), "loose-sets")
+    held = sets.select(*chosen.columns, F.size("shingles").alias("size"), F.explode("shingles").alias("group"))
+    holders = held.groupBy("group").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = lookup(held, materialize(holders, "shared-shingles"), ["group"], "inner")
+    # Shingles that no other set has come first in the order, so counting from the other end does without them.
+    commonest_first = Window.partitionBy("member").orderBy(F.desc("holders"), "group")
+    from_here, size = (count.cast("long") for count in (F.row_number().over(commonest_first), F.col("size")))
+    percent = settings.min_percent
+    roles = {"guest": 100 * from_here >= percent * size, "host": (100 + percent) * from_here >= 2 * percent * size}
+    prefixes = shared.withColumns(roles).where("guest").select("group", *chosen.columns, "host")
+    useful = F.bool_or("host") & (F.min("label") < F.max("label"))
+    return _distinct_groups(materialize(prefixes, "prefixes"), useful, "member", "host")
 
 
 def _chunk_keys(signatures: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -165,6 +206,10 @@ def _packed_sets(settings: NearDuplicateSettings, texts: pa.Array) -> pa.Array:
     return pa.array([shingles.tobytes() for shingles in _shingle_sets(settings, texts)], pa.binary())
 
 
+def _listed_sets(settings: NearDuplicateSettings, texts: pa.Array) -> pa.Array:
+    return pa.array([shingles.view(np.int64) for shingles in _shingle_sets(settings, texts)], pa.list_(pa.int64()))
+
+
 def _signatures(settings: NearDuplicateSettings, texts: pa.Array) -> pa.Array:
     sets = _shingle_sets(settings, texts)
     sizes = np.array([len(shingles) for shingles in sets])

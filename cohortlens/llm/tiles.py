@@ -4,12 +4,12 @@ Members are compared in tiles of bounded weight, and a tile returns only a spann
 group that fits is one tile. Members of larger ones are first dealt into the tiles of their two largest groups, twice
 over, which takes linear time and connects a crowd of copies whatever its size. Members that are then still outside a
 group's largest component are compared with all others of that group, in tiles that spread over the cluster, so no link
-that matters is lost.
+that matters is lost. That is linear too while they are few. A group with many of them can be left to the caller.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,12 @@ from cohortlens.operators.graph import connected_components, lowest_connected
 from cohortlens.operators.joins import lookup
 from cohortlens.sources.scratch import materialize
 
+# Up to this many tiles' worth of outsiders, comparing them with their whole group is the cheapest exact way.
+FEW_OUTSIDER_BLOCKS = 4
+
+# The kinds of members in a large group, by whether they are in its core and whether they are a host.
+_KINDS = list(product((False, True), repeat=2))
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -34,16 +40,22 @@ class Comparison:
     similar: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def connect_within_groups(members: DataFrame, comparison: Comparison, tile_weight: int) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame,
+    comparison: Comparison,
+    tile_weight: int,
+    link_loose_groups: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each ``label`` that similar members of a group connect with another, and the lowest of its ``component``.
 
     ``members`` has a row per ``group`` and ``member``, with the member's ``label`` and ``weight``, and is read several
-    times. Similar members of two overlapping groups may be connected as well.
+    times. If it says who is a ``host``, two members of which neither is need not be compared. Similar members of two
+    overlapping groups may be connected as well. ``link_loose_groups`` gets the members of groups with many outsiders,
+    labelled by their components so far, and returns pairs of labels.
     """
+    members = members if "host" in members.columns else members.withColumn("host", F.lit(True))
     blocks = F.ceil(F.sum("weight") / tile_weight).alias("blocks")
-    # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
-    crowd = F.min(F.xxhash64("member")).alias("crowd")
-    large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
+    large = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1), "large-groups")
     sized = materialize(lookup(members, large, ["group"]), "sized-members")
     deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
     in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
@@ -51,11 +63,13 @@ def connect_within_groups(members: DataFrame, comparison: Comparison, tile_weigh
     tiles = F.concat(F.collect_set(F.when(F.col("blocks").isNull(), F.col("group"))), of_largest)
     components = connected_components(_links(sized, tiles, comparison))
     if not large.isEmpty():
-        crowds = sized.where(F.col("crowd").isNotNull()).withColumn("group", F.col("crowd"))
-        labelled = lookup(crowds.select(*members.columns).distinct(), components.toDF("label", "lowest"), ["label"])
-        labelled = labelled.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")
-        remaining = _remaining_links(materialize(labelled, "labelled"), comparison, tile_weight)
-        components = connected_components(components.union(remaining))
+        labelled = _crowds(sized.where(F.col("blocks").isNotNull()), components)
+        layouts = materialize(_layouts(labelled, tile_weight), "layouts")
+        loose = F.lit(link_loose_groups is not None) & (F.col("outsiders") > FEW_OUTSIDER_BLOCKS * tile_weight)
+        links = _remaining_links(lookup(labelled, layouts.where(~loose), ["group"], "inner"), comparison)
+        if not layouts.where(loose).isEmpty():
+            links = links.union(link_loose_groups(lookup(labelled, layouts.where(loose), ["group"], "left_semi")))
+        components = connected_components(components.union(links))
     return components.withColumnRenamed("node", "label")
 
 
@@ -63,20 +77,44 @@ def _block(blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "member", F.lit(deal)), blocks)
 
 
-def _remaining_links(labelled: DataFrame, comparison: Comparison, tile_weight: int) -> DataFrame:
-    """Compare the blocks of each group's outsiders with each other and with the blocks of its core."""
+def _crowds(in_large_groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, labelled by their components. Groups that are largely the same become one, and so share tiles."""
+    labelled = lookup(in_large_groups, components.toDF("label", "lowest"), ["label"])
+    labelled = labelled.withColumn("label", F.coalesce("lowest", "label"))
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    layout = weights.groupBy("group").agg(
-        F.max_by("label", "weight").alias("core"),
-        F.ceil(F.max("weight") / tile_weight).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer"),
-    )
-    unsettled = lookup(labelled, materialize(layout.where(F.col("outer") > 0), "layout"), ["group"], "inner")
-    inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("label") == F.col("core")
-    own = F.when(in_core, outer + _block(inner)).otherwise(_block(outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    # Such groups have the same majority or, failing one, tend to have the same lowest hash.
+    majority = F.when(2 * F.max("weight") > F.sum("weight"), F.max_by(F.xxhash64("label"), "weight"))
+    crowds = weights.groupBy("group").agg(F.coalesce(majority, F.min(F.xxhash64("label"))).alias("crowd"))
+    merged = lookup(labelled, materialize(crowds, "crowds"), ["group"], "inner").groupBy("crowd", "member", "label")
+    merged = merged.agg(*(F.max(name).alias(name) for name in ("weight", "host")))
+    return materialize(merged.withColumnRenamed("crowd", "group"), "labelled")
+
+
+def _layouts(labelled: DataFrame, tile_weight: int) -> DataFrame:
+    """Each group that has ``outsiders``, with its ``core`` and the number of ``blocks`` for each kind of member."""
+    hosts = F.sum(F.col("weight") * F.col("host").cast("int")).alias("hosts")
+    weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"), hosts)
+    core = F.max(F.struct("weight", "label", "hosts"))
+    outsiders, outside_hosts = F.sum("weight") - core["weight"], F.sum("hosts") - core["hosts"]
+    by_kind = outsiders - outside_hosts, outside_hosts, core["weight"] - core["hosts"], core["hosts"]
+    blocks = F.array(*(F.ceil(weight / tile_weight) for weight in by_kind))
+    layouts = weights.groupBy("group").agg(core["label"], outsiders, blocks)
+    return layouts.toDF("group", "core", "outsiders", "blocks").where(F.col("outsiders") > 0)
+
+
+def _remaining_links(unsettled: DataFrame, comparison: Comparison) -> DataFrame:
+    """Compare every two blocks of a group, unless both are of its core or neither has hosts."""
+    in_core, host, blocks = F.col("label") == F.col("core"), F.col("host"), F.col("blocks")
+    own_kind = 2 * in_core.cast("int") + host.cast("int")
+    own = _block(blocks[own_kind]) * len(_KINDS) + own_kind
+
+    def partners(kind: int, of_core: bool, of_hosts: bool) -> Column:
+        needed = ~(in_core & of_core) & (host | of_hosts) & (blocks[kind] > 0)
+        numbers = F.sequence(F.lit(kind), blocks[kind] * len(_KINDS) - 1, F.lit(len(_KINDS)))
+        return F.when(needed, numbers).otherwise(F.array())
+
     # A tile compares all its members, so a block meets itself wherever it meets another.
-    others = F.filter(partners, lambda partner: partner != own)
+    others = F.array_remove(F.concat(*(partners(kind, *traits) for kind, traits in enumerate(_KINDS))), own)
     tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
     return _links(unsettled, F.flatten(F.collect_set(tiles)), comparison)
 

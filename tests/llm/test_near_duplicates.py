@@ -51,6 +51,34 @@ def test_large_groups_chains_and_borderline_pairs_lose_no_link(scattered):
     assert column(found, "component_id") == plain_components(texts)
 
 
+def test_pages_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypatch):
+    chance, compared = random.Random(3), spark.sparkContext.accumulator(0)
+    close, distant = invented_words(chance, 84), invented_words(chance, 64)
+
+    def counting(compare):
+        def counted(settings, data, offsets):
+            compared.add((len(offsets) - 1) ** 2)
+            return compare(settings, data, offsets)
+
+        return counted
+
+    for name in ("_similar_sets", "_within_radius"):
+        monkeypatch.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
+
+    def comparisons(count):
+        # Two pages of the first template have a similarity of 0.67, and two of the second 0.43.
+        pages = [words + invented_words(chance, 104 - len(words)) for words in (close, distant) for _ in range(count)]
+        # A few have a near copy, and a few short ones are linked only through a page that is almost bare.
+        pages += [words[:-3] for words in pages[:: count // 5]]
+        pages += [close + invented_words(chance, own) for own in (8, 16, 17, 18)]
+        texts, compared.value = list(map(" ".join, pages)), 0
+        found = near_duplicates.find_near_duplicates(corpus(spark, texts), replace(SETTINGS, tile_seats=10))
+        assert column(found, "component_id") == plain_components(texts)
+        return compared.value
+
+    assert comparisons(1000) <= 2.5 * comparisons(500)
+
+
 def test_repeated_rows_and_a_much_used_id_lose_no_link_and_fill_no_tile(spark):
     chance = random.Random(2)
     texts = [" ".join(words[:size]) for words in (invented_words(chance, 40) for _ in range(10)) for size in (39, 40)]
