@@ -8,7 +8,9 @@ The model keeps every n-gram of every training text, so it is as large as the co
 3. From its answers, a block builds the states and arcs that its texts can reach, and walks them.
 
 A frequent n-gram travels once per block, and keys spread evenly over shards, so no word makes a task hot. N-grams are
-told apart by 64-bit hashes, and travel as compressed arrays, one row per block and shard.
+told apart by 64-bit hashes, and travel as compressed arrays. Where there are more shards than ``fan_out``, a block
+sends whole ranges of them to relays, which add up what they get and pass it on in narrower ranges. So no block or
+relay ever sends more than ``fan_out`` rows, however large the corpus.
 """
 
 import math
@@ -32,6 +34,10 @@ from cohortlens.sources.scratch import materialize
 
 BLOCK_BYTES = 4 * 2**20
 KEYS_PER_SHARD = 1_000_000
+FAN_OUT = 512
+
+_REQUESTS = "shard long, block long, keys binary, counts binary"
+_ANSWERS = "shard long, block long, counts binary, occurrences long, distinct long"
 
 _SCORES = T.StructType(
     [
@@ -52,21 +58,26 @@ _BOUNDARY_HASH = 1
 
 
 def score_texts(
-    docs: DataFrame, training: Column, keep: Sequence[str] = ("doc_id",), order: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    training: Column,
+    keep: Sequence[str] = ("doc_id",),
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The ``keep`` columns of every row of ``docs``, scored by a model of the rows for which ``training`` holds.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. The result has
     ``n_tokens``, of which ``n_known`` occur in training, the model's ``log10_probability`` and ``perplexity``, the
     ``unigram_log10`` of its add-one lowest order, and the number of ``train_tokens``. It does not depend on
-    partitions or ``block_bytes``.
+    partitions, ``block_bytes`` or ``fan_out``.
 
     A null or empty text is the end token alone, and long texts are scored whole. Null in ``training`` means false, and
     without training texts every score is 0. Repeated rows each count in training and get equal scores; ids may repeat
     or be null. An empty table gives no rows. Other columns are ignored, as are those in ``keep`` named like a result.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
+    if order < 1 or fan_out < 2:
+        raise ValueError("The order must be at least 1, and fan_out at least 2.")
     spark = docs.sparkSession
     keep = [name for name in keep if name.lower() not in _SCORES.names]
     trains = F.coalesce(training, F.lit(False))
@@ -81,7 +92,7 @@ def score_texts(
     tokens = blocks.agg(F.sum("size")).first()[0] or 0
     shards = max(math.ceil(tokens / KEYS_PER_SHARD), int(spark.conf.get("spark.sql.shuffle.partitions")))
     with default_settings(spark, _FREE_SHUFFLE_FILES):
-        totals = [materialize(_corpus_counts(blocks, length, shards), "counts") for length in range(1, order + 1)]
+        totals = [materialize(_corpus_counts(blocks, n, shards, fan_out), "counts") for n in range(1, order + 1)]
     train_tokens, words = (total or 0 for total in totals[0].agg(F.sum("occurrences"), F.sum("distinct")).first())
 
     def walk(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -102,17 +113,45 @@ def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, len(rows)], rows), **columns})
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each block and shard, the corpus ``counts`` of the block's n-grams of this ``length``, in key order."""
+def range_widths(shards: int, fan_out: int) -> list[int]:
+    """The shards in one range at each level of the exchange, down to 1."""
+    levels = next(count for count in range(1, 64) if fan_out**count >= shards)
+    pieces = next(count for count in range(1, fan_out + 1) if count**levels >= shards)
+    return [pieces**level for level in reversed(range(levels))]
+
+
+def _corpus_counts(blocks: DataFrame, length: int, shards: int, fan_out: int) -> DataFrame:
+    """For each block and range, the corpus ``counts`` of the block's n-grams of this ``length``, in key order."""
+    widths = range_widths(shards, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _requests(batch.slice(row, 1), length, shards)
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield _requests(block["block"][0], *_own_counts(block, length), shards, widths[0])
+
+    return _answered(blocks.mapInArrow(ask, _REQUESTS), shards, widths).withColumn("length", F.lit(length))
+
+
+def _answered(requests: DataFrame, shards: int, widths: Sequence[int]) -> DataFrame:
+    """The answers to ``requests`` for the ranges of ``widths[0]`` shards from their ``shard`` on."""
+    if len(widths) == 1:
+        return requests.groupBy("shard").applyInArrow(_answers, _ANSWERS)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _pooled(asked)
+        order = np.argsort(keys)
+        return pa.table(_requests(asked["relay"][0], keys[order], counts[order], shards, widths[1]))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, totals, numbers = _pooled(asked)
+        totals[np.argsort(keys)] = np.concatenate(list(map(_unpack, answers.sort_by("shard")["counts"].to_pylist())))
+        tallies = (pc.sum(answers[name]).as_py() for name in ("occurrences", "distinct"))
+        return _replies(asked, totals, numbers, *tallies)
 
-    requests = blocks.mapInArrow(ask, "shard long, block long, keys binary, counts binary")
-    answer = "shard long, block long, counts binary, occurrences long, distinct long"
-    return requests.groupBy("shard").applyInArrow(_answers, answer).withColumn("length", F.lit(length))
+    # A range has as many relays as shards, so each gets about a shard's worth. To the next level a relay is a block.
+    relay = F.col("shard") + F.pmod(F.xxhash64("block"), F.lit(widths[0]))
+    relays = materialize(requests.withColumn("relay", relay), "requests").groupBy("relay")
+    answers = materialize(_answered(relays.applyInArrow(pass_on, _REQUESTS), shards, widths[1:]), "answers")
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
 
 
 def _read_block(block: pa.RecordBatch | pa.Table) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
@@ -120,39 +159,53 @@ def _read_block(block: pa.RecordBatch | pa.Table) -> tuple[pa.StructArray, np.nd
     return block["rows"][0].values, tokens, np.cumsum(_unpack(block["hashes"][0].as_py()))
 
 
-def _requests(block: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
+def _own_counts(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct n-grams in key order, and their counts in its training texts."""
     rows, tokens, hashes = _read_block(block)
     training = rows.field("training").to_numpy(zero_copy_only=False)
     counted = np.insert(np.repeat(training, np.diff(np.flatnonzero(tokens == BOUNDARY))), 0, False)
     *_, (ends, keys) = ngram_keys(tokens, hashes, length)
     keys, numbers = np.unique(keys, return_inverse=True)
-    counts = np.bincount(numbers[counted[ends]], minlength=len(keys))
-    owners, starts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
+    return keys, np.bincount(numbers[counted[ends]], minlength=len(keys))
+
+
+def _requests(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int, width: int) -> pa.RecordBatch:
+    owners, starts = np.unique(((keys >> 32) * np.uint64(shards) >> 32) // width * width, return_index=True)
     parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
     return pa.record_batch(
         {
             "shard": owners.astype(np.int64),
-            "block": pa.repeat(block["block"][0], len(parts)),
+            "block": pa.repeat(sender, len(parts)),
             "keys": pa.array([_pack_sorted(keys[part]) for part in parts], pa.binary()),
             "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
         }
     )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """One shard's answers. The first also says how many n-grams the shard counted, and how many distinct ones."""
+def _pooled(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some requests, their summed counts, and the places among them of each request's keys."""
     keys = [np.cumsum(_unpack(packed)) for packed in requests["keys"].to_pylist()]
-    numbers = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, np.concatenate([_unpack(packed) for packed in requests["counts"].to_pylist()]))
-    bounds = pairwise(offsets_of([len(asked) for asked in keys]))
-    is_first = np.arange(len(requests)) == 0
+    encoded = pa.array(np.concatenate(keys)).dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    counts = np.bincount(numbers, np.concatenate([_unpack(packed) for packed in requests["counts"].to_pylist()]))
+    return encoded.dictionary.to_numpy(), counts, np.split(numbers, offsets_of([len(asked) for asked in keys])[1:-1])
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    _, totals, numbers = _pooled(requests)
+    return _replies(requests, totals, numbers, int(totals.sum()), np.count_nonzero(totals))
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, numbers: list, occurrences: int, distinct: int) -> pa.Table:
+    """One answer per request. The first also says how many n-grams were counted, and how many distinct ones."""
+    is_first = np.arange(len(asked)) == 0
     return pa.table(
         {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": [_pack(totals[numbers[start:end]]) for start, end in bounds],
-            "occurrences": is_first * int(totals.sum()),
-            "distinct": is_first * np.count_nonzero(totals),
+            "shard": asked["shard"],
+            "block": asked["block"],
+            "counts": [_pack(totals[own]) for own in numbers],
+            "occurrences": is_first * occurrences,
+            "distinct": is_first * distinct,
         }
     )
 

@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import definitions, queries
+from cohortlens.llm import definitions, language_model, queries
 from cohortlens.llm.automaton import GROWTH, STRENGTH
 from cohortlens.llm.language_model import score_texts
 from tests.llm.support import assert_columns_match_sql, by_id, column, corpus
@@ -59,6 +61,21 @@ def test_the_walk_equals_the_recursion(spark, order, block_bytes):
     assert column(scored, "log10_probability") == pytest.approx([model.score(text) for text in texts], abs=1e-9)
 
 
+def test_relays_change_no_score(spark):
+    texts = random_texts()
+    assert len(language_model.range_widths(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)) == 3
+    scored = score_texts(corpus(spark, texts), F.lit(True), order=2, block_bytes=300, fan_out=2)
+    assert column(scored, "log10_probability") == pytest.approx(list(map(PlainModel(texts, 2).score, texts)), abs=1e-9)
+
+
+@pytest.mark.parametrize("shards", [134, 13_400, 134_000, 25_000_000])
+def test_the_rows_that_a_block_sends_do_not_grow_with_the_corpus(shards):
+    keys = np.sort(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64))
+    widths = language_model.range_widths(shards, language_model.FAN_OUT)
+    assert len(language_model._requests(pa.scalar(0), keys, keys % 3, shards, widths[0])) <= language_model.FAN_OUT
+    assert all(wide <= narrow * language_model.FAN_OUT for wide, narrow in zip(widths, widths[1:]))
+
+
 def test_without_training_texts_every_score_is_zero(spark):
     scored = by_id(score_texts(corpus(spark, ["a b", None]), F.lit(None).cast("boolean")))
     assert [(row["n_tokens"], row["n_known"], row["log10_probability"]) for row in scored] == [(3, 0, 0), (1, 0, 0)]
