@@ -14,6 +14,9 @@ from cohortlens.llm.columns import let
 
 STEPS = 10
 
+# A half whose text is longer is digested once per step, or time would grow with the square of the length.
+LONG_HALF = 2048
+
 
 @dataclass(frozen=True)
 class Feistel:
@@ -38,6 +41,7 @@ class Feistel:
                 return F.when(place % 2 == number % 2, moved).otherwise(value)
 
             resting = F.filter(current, lambda _, place: place % 2 != number % 2).cast("string")
+            resting = let(resting, lambda half: F.when(F.length(half) > LONG_HALF, F.sha2(half, 256)).otherwise(half))
             return let(resting, lambda half: F.transform(current, lambda value, place: shifted(value, place, half)))
 
         first, last = (STEPS, 1) if self.inverse else (1, STEPS)

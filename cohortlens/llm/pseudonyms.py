@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.alphabets import character_at, ranked
 from cohortlens.llm.columns import let, record, with_fields
 from cohortlens.llm.feistel import Feistel
 
@@ -21,17 +22,6 @@ log = logging.getLogger(__name__)
 KEY_SETTING = "spark.cohortlens.pseudonym.secret"
 PUBLIC_TRIAL_KEY = "public key for trial runs"
 
-# A character of an e-mail address is replaced by one of the same alphabet; any other stays.
-ALPHABETS = (
-    "0123456789",
-    "abcdefghijklmnopqrstuvwxyz",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "àáâãäåæçèéêëìíîïñòóôõöøùúûüýß",
-    "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝẞ",
-    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
-    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
-)
-
 # The years 1900 to 2099 have 17 × 4297 days.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 
@@ -172,27 +162,59 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) <= 255, F.concat_ws(".", written))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """Keeps the first group, leading zeros and the pattern of letters, so that all spellings get the same pseudonym."""
+    rest, slot = F.substr(value, F.lit(5)), r"((?<=:0{0,3})[1-9])|[1-9a-fA-F]|(?<!:0{0,3})0"
+    characters, leading = (F.regexp_extract_all(rest, F.lit(slot), group) for group in (0, 1))
+
+    def alphabet_of(character: Column, leads: Column) -> Column:
+        digits = F.when(leads == "", "0123456789").otherwise("123456789")
+        return F.when(character >= "a", "abcdef").when(character >= "A", "ABCDEF").otherwise(digits)
+
+    def replaced(alphabets: Column) -> Column:
+        ranks = F.zip_with(characters, alphabets, lambda character, alphabet: F.position(character, alphabet) - 1)
+        radices = F.transform(alphabets, lambda alphabet: F.length(alphabet))
+        permuted = let(radices, lambda sizes: cipher.permute(ranks, sizes, "ipv6"))
+        return F.zip_with(alphabets, permuted, lambda alphabet, rank: F.substring(alphabet, rank.cast("int") + 1, 1))
+
+    groups, gaps = (F.regexp_count(value, F.lit(pattern)) for pattern in (r"\w+", "::"))
+    valid = ((gaps == 0) & (groups == 8)) | ((gaps == 1) & (groups < 8))
+    written = _refill(rest, slot, let(F.zip_with(characters, leading, alphabet_of), replaced))
+    return F.when(valid & (F.size(characters) > 0), F.concat(F.left(value, F.lit(4)), written))
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     """Keeps the digits that can belong to the country code: the 1 of North America, or else the first three."""
+    kept = F.when(value.rlike(r"^\+[2-9]"), 3).otherwise(F.size(_digits(value)) - 10)
+    return _with_new_subscriber(value, kept, cipher)
+
+
+def _national_phone(value: Column, cipher: Feistel) -> Column:
+    """Keeps the leading 0 and the digit after it, which tells regions and mobile numbers apart."""
+    return _with_new_subscriber(value, F.lit(2), cipher)
+
+
+def _with_new_subscriber(value: Column, kept: Column, cipher: Feistel) -> Column:
     digits = _digits(value)
-    kept = F.when(value.rlike(r"^\+[2-9]"), 3).otherwise(F.size(digits) - 10)
     subscriber = cipher.permute(F.slice(digits, kept + 1, F.size(digits)), 10, "phone")
     return _refill(value, r"\d", F.concat(F.slice(digits, 1, kept), subscriber))
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps the punctuation, the pattern of capitals and the top-level domain."""
-    slot = rf"[{''.join(ALPHABETS)}](?=.*\.)"
-    characters = F.regexp_extract_all(value, F.lit(slot), 0)
-
-    def replaced(alphabets: Column) -> Column:
-        ranks = F.zip_with(characters, alphabets, lambda character, alphabet: F.position(character, alphabet) - 1)
-        radices = F.transform(alphabets, lambda alphabet: F.length(alphabet))
+    """Each letter or digit stays in its alphabet. Keeps the punctuation, combining marks and the top-level domain."""
+    slot, domain = r"[\p{L}\p{N}]", F.substring_index(value, ".", -1)
+    name = F.left(value, F.length(value) - F.length(domain))
+    characters = F.regexp_extract_all(name, F.lit(slot), 0)
+
+    def rewritten(places: Column) -> Column:
+        ranks = F.transform(places, lambda place: F.coalesce(place["rank"], F.lit(0)))
+        radices = F.transform(places, lambda place: F.coalesce(place["size"], F.lit(1)))
         permuted = let(radices, lambda sizes: cipher.permute(ranks, sizes, "email"))
-        return F.zip_with(alphabets, permuted, lambda alphabet, rank: F.substring(alphabet, rank.cast("int") + 1, 1))
+        replaced = F.zip_with(places["alphabet"], permuted, character_at)
+        written = _refill(name, slot, F.zip_with(replaced, characters, lambda new, old: F.coalesce(new, old)))
+        return F.when(F.array_max(places["size"]) > 1, F.concat(written, domain))
 
-    alphabets = F.transform(characters, lambda one: F.filter(F.lit(list(ALPHABETS)), lambda its: its.contains(one))[0])
-    return _refill(value, slot, let(alphabets, replaced))
+    return let(F.transform(characters, ranked), rewritten)
 
 
 def _date(layouts: Sequence[DateLayout], value: Column, cipher: Feistel) -> Column:
@@ -215,7 +237,7 @@ def _date(layouts: Sequence[DateLayout], value: Column, cipher: Feistel) -> Colu
 
 def _apart(pattern: str) -> str:
     """``pattern`` where it is no part of a longer word or dotted number. The T of a timestamp may follow."""
-    return rf"(?<!\w)(?<!\d\.)(?:{pattern})(?:(?!\w|\.\d)|(?=T\d\d:))"
+    return rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern})(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 
 
 def dates_in(layouts: Sequence[DateLayout]) -> Format:
@@ -239,9 +261,16 @@ DATE_LAYOUTS = (
     DateLayout(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", "es"),
 )
 
-_MAILBOX, _HOST = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
+_MAILBOX, _HOST = r"[\p{L}\p{M}\p{N}._%+-]", r"[\p{L}\p{M}\p{N}-]++"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
+# Global, unique local and link-local addresses. Any other first group is more likely to be program text.
+_IPV6 = r"(?:[23]\p{XDigit}|[fF][c-eC-E])\p{XDigit}{2}(?:::?\p{XDigit}{1,4}){1,7}+(?:::)?+(?!:?\p{XDigit})"
+
+# A national number is five pairs of digits, or an area code and a subscriber number.
+_PAIRS = r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+_WITH_AREA = r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])(?:\d{6,8}|\d{3,4}[ -]\d{4}|\d{3} \d\d \d\d)"
+
 # A match that took in its neighbours would fail validation, or get another pseudonym than the value alone. So an IBAN
 # ends at its country's length, a card skips a year before it, and a phone number stops before a date or an address.
 _SIZED_IBAN = "|".join(
@@ -255,13 +284,15 @@ _ABROAD = rf"\+[2-9](?:{_NEXT_DIGIT}){{7}}(?:(?!{_NEXT_VALUE}){_NEXT_DIGIT}){{0,
 
 # Of several formats that match at one place, the first in which the value is valid applies.
 FORMATS = (
-    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}{{1,128}}+@(?:{_HOST}\.){{1,8}}\p{{L}}{{2,24}}", _email),
+    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_HOST}\.){{1,126}}[\p{{L}}\p{{M}}]{{2,}}", _email),
     Format("iban", _apart(_IBAN), _iban),
     Format("card", _apart(_CARD), _card),
     Format("ssn", _apart(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format("ip", _apart(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
+    Format("ip", _apart(_IPV6), _ipv6_address),
     Format("phone", _apart(r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _apart(_ABROAD), _phone),
+    Format("phone", _apart(f"{_PAIRS}|{_WITH_AREA}"), _national_phone),
     dates_in(DATE_LAYOUTS),
 )
 
@@ -322,5 +353,5 @@ def _rewritten(text: Column, cipher: Feistel, formats: Sequence[Format]) -> Colu
             pseudonyms=F.filter(values, lambda value: value["kind"].isNotNull()),
         )
 
-    searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
+    searched = F.when(text.rlike("[0-9@:]"), text).otherwise("")
     return let(F.transform(F.regexp_extract_all(searched, F.lit(any_format), 0), replacement), result)

@@ -1,12 +1,16 @@
 """Pseudonyms keep formats, links and validity, and can be undone. All personal data here is made up."""
 
+import hashlib
 import re
-from datetime import datetime
+import unicodedata
+from datetime import date, datetime, timedelta
+from operator import getitem
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import queries
+from cohortlens.llm.alphabets import ALPHABETS
 from cohortlens.llm.feistel import Feistel
 from cohortlens.llm.pseudonyms import DATE_LAYOUTS, KEY_SETTING, MONTHS, dates_in, pseudonymize, reidentify
 from tests.llm.support import by_id, column, corpus
@@ -23,13 +27,23 @@ SPELLINGS = [
     ("iban", "BE68 5390 0754 7034", "BE68539007547034"),
     ("ssn", "123-45-6789"),
     ("ip", "10.0.255.31"),
+    ("ip", "2001:db8:85a3:1:2:8a2e:370:7334", "2001:DB8:85A3:1:2:8A2E:370:7334"),
+    ("ip", "fe80::1ff:fe23:4567:890a", "fe80:0000:0000:0000:01ff:fe23:4567:890a"),
+    ("phone", "06 12 34 56 78", "06.12.34.56.78"),
+    ("phone", "030 12345678", "(030) 1234 5678", "030/12345678"),
     ("phone", "+1 (826) 555-4081", "826-555-4081", "+18265554081"),
     ("phone", "+33 1 23 45 67 89", "+33123456789"),
     ("email", "Jo.ñ9@mail.example.com", "jo.Ñ9@MAIL.example.com"),
+    ("email", "γιώργος@παράδειγμα.gr"),
+    ("email", "张伟𠮷@例子.cn"),
+    ("email", "अजय@डाटामेल.भारत"),
+    ("email", "Łukasz.żółć@przykład.pl"),
+    ("email", "long" * 1500 + "@example.com"),
     ("date", "2021-03-05", "03/05/2021", "05.03.2021"),
 ]
 VALUES = [(kind, value) for kind, *values in SPELLINGS for value in values]
 NOT_PERSONAL = "4111111111111112 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 2021-02-30 1850-01-01 v2.0 a@b"
+NOT_PERSONAL += " 2001:db8::1::2 2021:10:30 std::dec face::add 0 12 34"
 
 
 def luhn_valid(number):
@@ -43,7 +57,7 @@ def iban_valid(number):
 
 
 def shape(text):
-    return ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text]
+    return [(unicodedata.name(c).split()[0], unicodedata.category(c)) if c.isalnum() else c for c in text]
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +89,8 @@ def test_neighbours_neither_hide_a_value_nor_change_its_pseudonym(spark, pseudon
         "{} BIC GEBABEBB": ["BE68 5390 0754 7034"],
         "{} 1000 EUR": ["BE68539007547034"],
         "since 2021 {} is used": ["4111 1111 1111 1111"],
+        "card_{}_old": ["4111111111111111"],
+        "[{}]:443": ["fe80::1ff:fe23:4567:890a"],
         "{} 2027": ["4111 1111 1111 1111"],
         "{}. 12 people called": [phone],
         "{} {}": [phone, "2021-03-05"],
@@ -116,6 +132,34 @@ def test_the_network_is_a_permutation_with_an_inverse(spark):
     assert sum(before == after for before, after in zip(plain, moved)) < 8
 
 
+def plain_feistel(values, radices, domain):
+    secret, values = hashlib.sha256(f"{domain}:{KEY}".encode()).hexdigest(), list(values)
+    for step in range(1, 11):
+        for place in range(step % 2, len(values), 2):
+            digest = hashlib.sha256(f"{secret}:{len(values)}:{step}:{place}:{values[1 - step % 2 :: 2]}".encode())
+            values[place] = (values[place] + int(digest.hexdigest()[:15], 16)) % radices[place]
+    return values
+
+
+def test_pseudonyms_equal_those_of_a_plain_network(pseudonyms):
+    def permuted(digits, domain):
+        return "".join(map(str, plain_feistel(map(int, digits), [10] * len(digits), domain)))
+
+    cards = (f"4{permuted('1' * 14, 'card')}{check}" for check in range(10))
+    assert pseudonyms["4111111111111111"] == next(filter(luhn_valid, cards))
+    accounts = (f"BE{check:02}{permuted('539007547034', 'iban')}" for check in range(2, 99))
+    assert pseudonyms["BE68539007547034"] == next(filter(iban_valid, accounts))
+    assert pseudonyms["+18265554081"] == "+1" + permuted("8265554081", "phone")
+    assert pseudonyms["030 12345678"].replace(" ", "") == "03" + permuted("012345678", "phone")
+    octets = zip(plain_feistel([0, 0, 155, 21], [90, 10, 156, 90], "ip"), [10, 0, 100, 10])
+    assert pseudonyms["10.0.255.31"] == ".".join(str(rank + lowest) for rank, lowest in octets)
+    high, low = plain_feistel(divmod((date(2021, 3, 5) - date(1900, 1, 1)).days, 4297), [17, 4297], "date")
+    assert pseudonyms["2021-03-05"] == str(date(1900, 1, 1) + timedelta(high * 4297 + low))
+    alphabets = [alphabet for letter in "Joñ9mailexample" for alphabet in ALPHABETS if letter in alphabet]
+    ranks = plain_feistel(map(str.index, alphabets, "Joñ9mailexample"), list(map(len, alphabets)), "email")
+    assert re.sub(r"\W|com$", "", pseudonyms["Jo.ñ9@mail.example.com"]) == "".join(map(getitem, alphabets, ranks))
+
+
 def test_the_sample_loses_its_personal_data_and_comes_back_exactly(spark, sample_dir, sample_documents):
     session = spark.newSession()
     session.conf.set(KEY_SETTING, KEY)
