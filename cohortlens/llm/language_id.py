@@ -55,14 +55,15 @@ class LanguageProfiles:
     log_probabilities: np.ndarray
 
 
-def learn_languages(examples: DataFrame) -> LanguageProfiles:
+def learn_languages(examples: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
     """Count the n-grams of every ``text`` by its ``lang``. Rows without letters, or null or ``und``, add nothing.
 
-    Tasks add up their own counts, so only partial tables are shuffled, however common a language is.
+    Tasks add up their own counts, so only partial tables are shuffled, however common a language is. The model takes
+    256 KB per language, and more than ``max_languages`` of them are an error.
     """
     labelled = examples.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"At most {MAX_LANGUAGES} languages can be learned at once.")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"At most {max_languages} languages can be learned at once.")
     partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count double")
     found = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages = found["lang"].unique().sort()
@@ -72,18 +73,21 @@ def learn_languages(examples: DataFrame) -> LanguageProfiles:
     return LanguageProfiles(tuple(languages.to_pylist()), np.log(smoothed).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float = PENALTY) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, profiles: LanguageProfiles, penalty: float = PENALTY, em_steps: int = EM_STEPS
+) -> DataFrame:
     """``docs`` with their main language ``lang_pred``, a ``lang_score`` from 0 to 1, and all ``lang_shares``.
 
     Shares are by words and add up to 1, with text in no learned language under ``und``. Each further language must
     raise the log-likelihood by ``penalty * ln(words + 1)``. The score is the main language's share, times the
     chance that it is not really one of the languages left out. Ties go to the first language in alphabetical order.
+    Every mixture gets ``em_steps`` steps of estimation. Closely related languages may need more.
 
     A text that is null or has no letter is ``und`` with score 0 and no shares, as is every text if nothing was
     learned. Long texts are read whole. Repeated rows get equal results, an empty table stays empty, and other
     columns pass through unless a result has their name.
     """
-    return with_fields(docs, per_text(lambda texts: _identify(texts, profiles, penalty), _RESULT))
+    return with_fields(docs, per_text(lambda texts: _identify(texts, profiles, penalty, em_steps), _RESULT))
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
@@ -140,11 +144,11 @@ def _word_likelihoods(vocabulary: pa.Array, profiles: LanguageProfiles) -> np.nd
     return np.exp(np.maximum((logs - logs.max(axis=0)) / NGRAM_BYTES, np.float32(np.log(LOANWORD_LIKELIHOOD))))
 
 
-def _fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, steps: int) -> tuple:
     """The best shares (components × texts) of the ``allowed`` components, and each text's log-likelihood."""
     starts = offsets_of(lengths)[:-1]
     shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_STEPS):
+    for _ in range(steps):
         joint = np.repeat((shares.clip(1e-9) * allowed).astype(np.float32), lengths, axis=1)
         joint *= likelihoods
         mixed = joint.sum(axis=0)
@@ -153,10 +157,12 @@ def _fit_mixtures(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndar
     return shares / shares.sum(axis=0), np.add.reduceat(np.log(mixed), starts, dtype=float)
 
 
-def _select_languages(likelihoods: np.ndarray, lengths: np.ndarray, alone: np.ndarray, penalty: float) -> np.ndarray:
+def _select_languages(
+    likelihoods: np.ndarray, lengths: np.ndarray, alone: np.ndarray, penalty: float, steps: int
+) -> np.ndarray:
     """Start from each text's best single component, and try the others in order of their share in the full mixture."""
     components = np.arange(len(alone))[:, None]
-    full_shares, ceiling = _fit_mixtures(likelihoods, lengths, np.ones(alone.shape, bool))
+    full_shares, ceiling = _fit_mixtures(likelihoods, lengths, np.ones(alone.shape, bool), steps)
     shares, reached = (components == alone.argmax(axis=0)).astype(float), alone.max(axis=0)
     price = penalty * np.log1p(lengths)
     for candidate in np.argsort(-full_shares, axis=0, kind="stable"):
@@ -164,20 +170,20 @@ def _select_languages(likelihoods: np.ndarray, lengths: np.ndarray, alone: np.nd
         hopeful = added.any(axis=0) & (ceiling - reached > price)
         if hopeful.any():
             allowed = (added | (shares > 0))[:, hopeful]
-            tried, fit = _fit_mixtures(likelihoods[:, np.repeat(hopeful, lengths)], lengths[hopeful], allowed)
+            tried, fit = _fit_mixtures(likelihoods[:, np.repeat(hopeful, lengths)], lengths[hopeful], allowed, steps)
             better = fit - reached[hopeful] > price[hopeful]
             texts = np.flatnonzero(hopeful)[better]
             shares[:, texts], reached[texts] = tried[:, better], fit[better]
     return shares
 
 
-def _identify(texts: pa.Array, profiles: LanguageProfiles, penalty: float = PENALTY) -> pa.Array:
+def _identify(texts: pa.Array, profiles: LanguageProfiles, penalty: float = PENALTY, steps: int = EM_STEPS) -> pa.Array:
     # Inference holds a value per word and language, so more languages get smaller blocks.
     blocks = text_blocks(texts, 2**24 // (len(profiles.languages) + 1))
-    return pa.concat_arrays([_identify_block(texts[block], profiles, penalty) for block in blocks])
+    return pa.concat_arrays([_identify_block(texts[block], profiles, penalty, steps) for block in blocks])
 
 
-def _identify_block(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.Array:
+def _identify_block(texts: pa.Array, profiles: LanguageProfiles, penalty: float, steps: int) -> pa.Array:
     names = pa.array([*profiles.languages, UNDETERMINED])
     words = _lettered_words(texts)
     readable = words.lengths > 0
@@ -186,7 +192,7 @@ def _identify_block(texts: pa.Array, profiles: LanguageProfiles, penalty: float)
     if profiles.languages and readable.any():
         likelihoods = _word_likelihoods(words.vocabulary, profiles).take(words.ids, axis=1)
         alone = np.add.reduceat(np.log(likelihoods), words.offsets[:-1][readable], axis=1, dtype=float)
-        shares[:, readable] = _select_languages(likelihoods, words.lengths[readable], alone, penalty)
+        shares[:, readable] = _select_languages(likelihoods, words.lengths[readable], alone, penalty, steps)
         main[readable], score[readable] = _main_language(shares[:-1, readable], alone[:-1])
     text, language = np.nonzero(shares.T)
     offsets = offsets_of(np.bincount(text, minlength=len(texts))).astype(np.int32)

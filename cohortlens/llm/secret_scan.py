@@ -6,7 +6,7 @@ add what needs no model, such as an ordinary word assigned to ``password``.
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,15 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# The same for the strings that the models score.
+# What ``masked_secrets`` hides of each fixed kind, after group 1. Plain numbers and words are no hexadecimal keys.
+MASKED = (
+    r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?)[A-Za-z0-9+/_.=-]{12,}""",
+    r"()AKIA[A-Z0-9]{14,}",
+    r"()(?<![0-9a-f])(?=[0-9]++[a-f]|[a-f]++[0-9])[0-9a-f]{16,}",
+)
+MASK = "[secret]"
+
+# The pattern and the least length of the strings that the models score.
 RANDOM, CANDIDATE = "random", (r"([A-Za-z0-9+/_-]{16,})", 16)
 
 # The characters that the models know. A space stands before the start of a string.
@@ -51,6 +59,7 @@ CODE_WORDS = """
     timeout type update url user util valid value version view widget width window work wrapper write xml zone
 """.split()
 
+_CODE_OF = np.array([max(ALPHABET.find(chr(byte)), 0) for byte in range(128)])
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_ratio": pa.float64()}))
 
 
@@ -62,8 +71,14 @@ class RandomnessModel:
 
     def log_ratio(self, value: str) -> float:
         """The evidence, in nats, that ``value`` is random. Characters outside the alphabet start a new string."""
-        codes = _codes(np.frombuffer(f"  {value}".encode("ascii", "replace"), np.uint8))
-        return float(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]][codes[2:] > 0].sum())
+        return float(self.log_ratios_of([value])[0])
+
+    def log_ratios_of(self, values: Sequence[str]) -> np.ndarray:
+        """The ``log_ratio`` of many strings, in one pass."""
+        codes = _CODE_OF[np.frombuffer("".join(f"  {value}" for value in values).encode("ascii", "replace"), np.uint8)]
+        evidence = self.log_ratios[codes[:-2], codes[1:-1], codes[2:]] * (codes[2:] > 0)
+        owner = np.repeat(np.arange(len(values)), [len(value) + 2 for value in values])
+        return np.bincount(owner[2:], evidence, len(values))
 
 
 def learn_randomness(samples: DataFrame) -> RandomnessModel:
@@ -77,7 +92,7 @@ def learn_randomness(samples: DataFrame) -> RandomnessModel:
     labelled = samples.where(F.col("is_random").isNotNull()).select(F.col("is_random").cast("int"), triples)
     found = labelled.groupBy("is_random", "triple").count().toArrow()
     counts = np.zeros((2, *[len(ALPHABET)] * 3))
-    characters = _codes(as_bytes(found["triple"].combine_chunks())[0]).reshape(-1, 3)
+    characters = _CODE_OF[as_bytes(found["triple"].combine_chunks())[0]].reshape(-1, 3)
     counts[(found["is_random"].to_numpy(), *characters.T)] = found["count"].to_numpy()
     ordinary, random = counts
     log_ratios = np.log(_smoothed(random) / _smoothed(ordinary)) * (ordinary.any() and random.any())
@@ -117,9 +132,9 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     def scan(texts: pa.Array) -> pa.Array:
         spans = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in (PATTERNS | {RANDOM: CANDIDATE}).items():
-            for row, match in _matches(texts, pattern):
-                value = match[match.lastindex]
-                log_ratio = model.log_ratio(value)
+            matches = list(_matches(texts, pattern))
+            values = [match[match.lastindex] for _, match in matches]
+            for (row, match), value, log_ratio in zip(matches, values, model.log_ratios_of(values)):
                 if len(value) >= least and (kind != RANDOM or log_ratio >= min_log_ratio):
                     spans[row].append((kind, *match.span(), log_ratio))
         return pa.array([sorted(found, key=lambda span: span[1]) for found in spans], _SPANS)
@@ -128,6 +143,13 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     return docs.withColumn("secrets", per_text(scan, returns))
 
 
+def masked_secrets(text: Column) -> Column:
+    """``text`` with ``MASK`` in place of the secrets that need no model, in built-in functions. Null stays null."""
+    for pattern in MASKED:
+        text = F.regexp_replace(text, pattern, f"$1{MASK}")
+    return text
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Every match, with its row. Arrow's matcher gives no positions, but is far quicker at skipping the other texts."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
@@ -135,12 +157,6 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _codes(characters: np.ndarray) -> np.ndarray:
-    code_of = np.zeros(128, np.intp)
-    code_of[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(len(ALPHABET))
-    return code_of[characters]
-
-
 def _smoothed(triples: np.ndarray) -> np.ndarray:
     """P(third | first, second). Each order leans on the one below it, the more so the rarer its context is."""
     estimates = [np.full(len(ALPHABET), 1 / len(ALPHABET))]

@@ -1,7 +1,10 @@
 """Language identification on held-out documents and on mixtures of known proportions."""
 
+import math
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cohortlens.llm import language_id, queries
@@ -40,6 +43,37 @@ def test_mixtures_give_their_languages_and_proportions(spark, profiles, unseen_w
     assert [len(shares) for shares in column(strict, "lang_shares")] == [1] * 4
 
 
+def plain_likelihoods(word, profiles):
+    marked = f" {word} ".encode()
+    ngrams = [marked[start : start + n] for n in range(1, 5) for start in range(len(marked) - n + 1)]
+    buckets = [int.from_bytes(ngram) * 0x9E3779B1 % 2**32 >> (32 - language_id.BUCKET_BITS) for ngram in ngrams]
+    logs = [*profiles.log_probabilities[:, buckets].sum(axis=1), -len(ngrams) * math.log(language_id.BUCKETS)]
+    return [max(math.exp((log - max(logs)) / 4), language_id.LOANWORD_LIKELIHOOD) for log in logs]
+
+
+def plain_mixture(words, profiles):
+    """The shares of the best of all sets of languages, each estimated until it has long settled."""
+    names, likelihoods = [*profiles.languages, "und"], np.array([plain_likelihoods(word, profiles) for word in words])
+    fits = []
+    for chosen in (list(some) for size in range(len(names)) for some in combinations(range(len(names)), size + 1)):
+        shares = np.ones(len(chosen)) / len(chosen)
+        for _ in range(300):
+            mixed = likelihoods[:, chosen] @ shares
+            shares = shares * (likelihoods[:, chosen] / mixed[:, None]).mean(axis=0)
+        price = len(chosen) * language_id.PENALTY * math.log(len(words) + 1)
+        fits.append((np.log(mixed).sum() - price, {names[n]: share for n, share in zip(chosen, shares)}))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_the_chosen_languages_are_the_best_of_all_sets(spark, profiles, unseen_words):
+    plain = [[word.lower() for word in unseen_words[name] if word.isalpha()] for name in profiles.languages]
+    counts = [(60, 0, 0, 0, 0), (40, 20, 0, 0, 0), (80, 0, 1, 0, 0), (0, 9, 30, 15, 0), (10,) * 5, (0, 0, 3, 0, 9)]
+    texts = [[word for words, n in zip([*plain, ["язык"] * 10], each) for word in words[:n]] for each in counts]
+    found = column(language_id.identify_languages(corpus(spark, map(" ".join, texts)), profiles), "lang_shares")
+    for words, shares in zip(texts, found):
+        assert dict(shares) == pytest.approx(plain_mixture(words, profiles), abs=0.005)
+
+
 def test_texts_without_letters_or_in_an_unlearned_script_are_rejected(spark, profiles, unseen_words):
     texts = [None, "", "12 ... 34 €", "Это совсем другой язык", " ".join(unseen_words["de"])]
     found = by_id(language_id.identify_languages(corpus(spark, texts), profiles))

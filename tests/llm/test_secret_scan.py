@@ -61,6 +61,39 @@ def test_the_ratio_follows_the_labelled_samples(spark):
     assert secret_scan.learn_randomness(samples.where("is_random")).log_ratio("xqzjxqzj") == 0
 
 
+def plain_log_probability(value, samples):
+    events = [(f"  {sample}"[place : place + 2], sample[place]) for sample in samples for place in range(len(sample))]
+    log_probability = 0
+    for place, letter in enumerate(value):
+        estimates, before = [1 / len(secret_scan.ALPHABET)], f"  {value}"[place : place + 2]
+        for context in ("", before[1], before):
+            following = [seen for history, seen in events if history.endswith(context)]
+            estimates.insert(0, (following.count(letter) + 10 * estimates[0]) / (len(following) + 10))
+        log_probability += math.log(sum(weight * share for weight, share in zip(secret_scan.INTERPOLATION, estimates)))
+    return log_probability
+
+
+def test_the_ratios_of_a_scan_equal_those_of_plain_counts(spark):
+    chance = random.Random(1)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=24)) for _ in range(24)]
+    samples = corpus(spark, keys[4:] + IDENTIFIERS[4:], is_random=[True] * 20 + [False] * len(IDENTIFIERS[4:]))
+    probes = keys[:4] + IDENTIFIERS[:4]
+    scanned = secret_scan.scan_secrets(corpus(spark, [" ".join(probes)]), secret_scan.learn_randomness(samples), -1000)
+    expected = [plain_log_probability(one, keys[4:]) - plain_log_probability(one, IDENTIFIERS[4:]) for one in probes]
+    assert [span["log_ratio"] for span in column(scanned, "secrets")[0]] == pytest.approx(expected, abs=1e-4)
+
+
+def test_masking_hides_the_values_of_the_fixed_patterns(spark):
+    masked = {
+        'API_KEY = "abcdefghijkl" and passwd:0123456789ab': 'API_KEY = "[secret]" and passwd:[secret]',
+        "é AKIAABCDEFGH123456, ghp_0123456789abcdef.": "é [secret], ghp_[secret].",
+    }
+    untouched = ["password: short AKIAABCDEFGH12345 0123456789abcde 4111111111111111 deadbeefdeadbeef", "", None]
+    docs = corpus(spark, [*masked, *untouched])
+    hidden = docs.withColumn("text", secret_scan.masked_secrets(docs["text"]))
+    assert column(hidden, "text") == [*masked.values(), *untouched]
+
+
 def test_fixed_patterns(spark, tmp_path):
     documents = pa.table({"doc_id": range(len(FIXED_SPANS)), "text": list(FIXED_SPANS)})
     pq.write_table(documents, tmp_path / "documents.parquet")
