@@ -29,4 +29,6 @@ def test_the_decisions_of_every_stage_take_effect(spark, sample_dir, sample_docu
     assert [(row["doc_id"], len(row["text"])) for row in private] == [(row["doc_id"], row["n_chars"]) for row in clean]
     addresses = [{found for row in rows for found in re.findall(r"\S+@\S+", row["text"])} for rows in (clean, private)]
     assert addresses[0] and addresses[0].isdisjoint(addresses[1])
+    credential = re.compile(r"""(?i)(token|api_?key|password) *[:=] *["']?\w{12}|AKIA[A-Z0-9]{14}""")
+    assert [any(credential.search(row["text"]) for row in rows) for rows in (clean, private)] == [True, False]
     assert sorted({row["doc_id"] for row in sequences}) == [row["doc_id"] for row in private]
