@@ -55,7 +55,9 @@ def connect_within_groups(
     """
     members = members if "host" in members.columns else members.withColumn("host", F.lit(True))
     blocks = F.ceil(F.sum("weight") / tile_weight).alias("blocks")
-    large = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1), "large-groups")
+    # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
+    crowd = F.min(F.xxhash64("member")).alias("crowd")
+    large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
     sized = materialize(lookup(members, large, ["group"]), "sized-members")
     deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
     in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
@@ -78,16 +80,18 @@ def _block(blocks: Column, deal: int = 0) -> Column:
 
 
 def _crowds(in_large_groups: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, labelled by their components. Groups that are largely the same become one, and so share tiles."""
-    labelled = lookup(in_large_groups, components.toDF("label", "lowest"), ["label"])
-    labelled = labelled.withColumn("label", F.coalesce("lowest", "label"))
+    """The members of each ``crowd``, labelled by their components. Crowds with the same majority become one."""
+
+    def regrouped(members: DataFrame, group: Column) -> DataFrame:
+        once = members.groupBy(group.alias("group"), "member", "label")
+        return once.agg(*(F.max(name).alias(name) for name in ("weight", "host")))
+
+    labelled = lookup(regrouped(in_large_groups, F.col("crowd")), components.toDF("label", "lowest"), ["label"])
+    labelled = materialize(labelled.withColumn("label", F.coalesce("lowest", "label")), "crowds")
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    # Such groups have the same majority or, failing one, tend to have the same lowest hash.
     majority = F.when(2 * F.max("weight") > F.sum("weight"), F.max_by(F.xxhash64("label"), "weight"))
-    crowds = weights.groupBy("group").agg(F.coalesce(majority, F.min(F.xxhash64("label"))).alias("crowd"))
-    merged = lookup(labelled, materialize(crowds, "crowds"), ["group"], "inner").groupBy("crowd", "member", "label")
-    merged = merged.agg(*(F.max(name).alias(name) for name in ("weight", "host")))
-    return materialize(merged.withColumnRenamed("crowd", "group"), "labelled")
+    led = lookup(labelled, weights.groupBy("group").agg(majority.alias("majority")), ["group"], "inner")
+    return materialize(regrouped(led, F.coalesce("majority", "group")), "labelled")
 
 
 def _layouts(labelled: DataFrame, tile_weight: int) -> DataFrame:
