@@ -26,13 +26,12 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-# What ``masked_secrets`` hides of each fixed kind, after group 1. Plain numbers and words are no hexadecimal keys.
-MASKED = (
-    r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?)[A-Za-z0-9+/_.=-]{12,}""",
-    r"()AKIA[A-Z0-9]{14,}",
-    r"()(?<![0-9a-f])(?=[0-9]++[a-f]|[a-f]++[0-9])[0-9a-f]{16,}",
-)
-MASK = "[secret]"
+# For masking: what leads up to a secret of each fixed kind, and its characters. A hexadecimal one mixes both sorts.
+MASKED = {
+    r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?(?=[A-Za-z0-9+/_.=-]{12})""": "[A-Za-z0-9+/_.=-]",
+    r"(?=AKIA[A-Z0-9]{14})": "[A-Z0-9]",
+    r"(?=[0-9a-f]{16})(?<![0-9a-f])(?=[0-9]++[a-f]|[a-f]++[0-9])": "[0-9a-f]",
+}
 
 # The pattern and the least length of the strings that the models score.
 RANDOM, CANDIDATE = "random", (r"([A-Za-z0-9+/_-]{16,})", 16)
@@ -144,9 +143,10 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
 
 def masked_secrets(text: Column) -> Column:
-    """``text`` with ``MASK`` in place of the secrets that need no model, in built-in functions. Null stays null."""
-    for pattern in MASKED:
-        text = F.regexp_replace(text, pattern, f"$1{MASK}")
+    """``text`` with stars over the secrets that need no model, in built-in functions. Lengths and nulls stay."""
+    for lead, characters in MASKED.items():
+        # After a secret's first character, each match continues where the last one ended.
+        text = F.regexp_replace(text, rf"(\G(?!\A)|{lead}){characters}", "$1*")
     return text
 
 

@@ -85,8 +85,8 @@ def test_the_ratios_of_a_scan_equal_those_of_plain_counts(spark):
 
 def test_masking_hides_the_values_of_the_fixed_patterns(spark):
     masked = {
-        'API_KEY = "abcdefghijkl" and passwd:0123456789ab': 'API_KEY = "[secret]" and passwd:[secret]',
-        "é AKIAABCDEFGH123456, ghp_0123456789abcdef.": "é [secret], ghp_[secret].",
+        'API_KEY = "abcdefghijkl" and passwd:0123456789ab': 'API_KEY = "************" and passwd:************',
+        "é AKIAABCDEFGH123456, ghp_0123456789abcdef.": "é ******************, ghp_****************.",
     }
     untouched = ["password: short AKIAABCDEFGH12345 0123456789abcde 4111111111111111 deadbeefdeadbeef", "", None]
     docs = corpus(spark, [*masked, *untouched])

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm import queries
+from cohortlens.llm import queries, toxicity
 from cohortlens.llm.string_kernel import DECAY, LENGTH, MAX_GAPS, expansion, kernel_matrix
 from cohortlens.llm.toxicity import learn_toxicity, score_toxicity
 from tests.llm.support import by_id, column, corpus
@@ -57,6 +57,28 @@ def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark):
     assert [probe for probe, score in zip(probes, scores) if score >= 0.5] == probes[: len(disguised)]
 
 
+def test_the_landmark_machine_decides_like_one_with_the_exact_kernel():
+    chance = random.Random(1)
+    sentences = [chance.choices(HARMLESS, k=6) + chance.choices(INSULTS, k=number % 3 == 0) for number in range(400)]
+    signs = np.array([1 if number % 3 == 0 else -1 for number in range(400)])
+    words = HARMLESS + INSULTS
+    features = [plain_features(word) for word in words]
+    uses = np.array([[sentence.count(word) for word in words] for sentence in sentences])
+    of_words = [[sum(one[u] * other.get(u, 0) for u in one) for other in features] for one in features]
+    kernel = uses @ of_words @ uses.T + 1
+
+    # The dual of the squared hinge loss with a cost of 4, solved one sentence at a time on the first 300.
+    weights = np.zeros(300)
+    for place in [*range(300)] * 300:
+        shortfall = 1 - signs[place] * kernel[place, :300] @ (weights * signs[:300]) - weights[place] / 8
+        weights[place] = max(weights[place] + shortfall / (kernel[place, place] + 1 / 8), 0)
+    training = pa.table({"text": list(map(" ".join, sentences[:300])), "toxic": signs[:300] > 0})
+    machine = toxicity._fit_machine(training, INSULTS, look_alikes=12)
+    exact = kernel[300:, :300] @ (weights * signs[:300])
+    approximate = uses[300:] @ machine.evidence.at(pa.array(words)) + machine.bias
+    assert (np.sign(approximate) == np.sign(exact)).all() and np.corrcoef(approximate, exact)[0, 1] > 0.99
+
+
 def test_one_class_gives_a_constant(spark):
     docs = corpus(spark, ["a kind word", "another one", "unlabelled", None], toxic=[0, 0, None, None])
     assert column(score_toxicity(docs, learn_toxicity(docs, docs)), "toxicity") == pytest.approx([1 / 7] * 3 + [0])
