@@ -2,10 +2,10 @@
 
 An account that moved can be a member of two countries: of one by an earlier crawl, and of the other by a later one.
 A solve therefore belongs to the member row of its own country. If its link has just one member row, it belongs to
-that one wherever it was counted.
+that one wherever it was counted. Figures of the whole site count such an account once, from its earliest sign-up.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def accounts(members: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def dated_accounts(members: DataFrame, *columns: str) -> DataFrame:
-    """The ``accounts`` that have a sign-up date, with ``columns`` and their ``signup_year``."""
-    dated = members.where(F.col("signup_date").isNotNull())
-    return accounts(dated, *columns, F.year("signup_date").alias("signup_year"))
+    """The ``accounts`` that have a sign-up date, with ``columns`` and their earliest ``signup_year``."""
+    dated = members.where("link IS NOT NULL AND signup_date IS NOT NULL")
+    return dated.groupBy("link", *columns).agg(F.year(F.min("signup_date")).alias("signup_year"))
 
 
 def solve_totals(activity: DataFrame, names: Sequence[str] = TOTALS) -> list[Column]:
@@ -61,8 +61,8 @@ def attach_member(
     activity: DataFrame, members: DataFrame, fields: Mapping[str, Column], by: Sequence[str] = BY_COUNTRY
 ) -> DataFrame:
     """Every activity row, once, with some ``fields`` of the member row that it belongs to; null if there is none."""
-    joined = lookup(activity, _member_rows(members, fields, by), ["link"])
-    return joined.select(*activity.columns, *_of_own_member(fields, by))
+    joined = lookup(activity, member_entries(members, fields, by), ["link"])
+    return joined.select(*activity.columns, *of_own_member(fields, by))
 
 
 def with_member(
@@ -71,8 +71,9 @@ def with_member(
     """``attach_member`` for per-account aggregates, running no job to plan the join."""
     # Links share a long prefix, so their hash sorts faster. It also gives both sides a shuffle of their own, which
     # Spark needs to split a link that carries very many names.
-    left, right = (side.withColumn("_hash", F.xxhash64("link")) for side in (totals, _member_rows(members, fields, by)))
-    return left.join(right, ["_hash", "link"], "left").select(*totals.columns, *_of_own_member(fields, by))
+    sides = totals, member_entries(members, fields, by)
+    left, right = (side.withColumn("_hash", F.xxhash64("link")) for side in sides)
+    return left.join(right, ["_hash", "link"], "left").select(*totals.columns, *of_own_member(fields, by))
 
 
 def attach_gender(
@@ -91,11 +92,16 @@ def with_gender(
     return labelled.withColumn(segment, F.coalesce(segment, F.lit(UNKNOWN)))
 
 
+def credit_to_members(totals: DataFrame, members: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
+    """Per-account aggregates with the ``by`` columns of the member row that they belong to. Others are left out."""
+    figures = [name for name in totals.columns if name not in ("link", *by)]
+    credited = with_member(totals, members, {"_home": F.struct("link", *by)}, by)
+    return credited.where(F.col("_home").isNotNull()).select("_home.*", *figures)
+
+
 def member_tally(members: DataFrame, activity: DataFrame, *keys: str, by: Sequence[str] = BY_COUNTRY) -> DataFrame:
     """The ``tally`` per member row and ``keys``, with the member's ``by`` columns. Other solves are left out."""
-    home = {"_home": F.struct("link", *by)}
-    credited = with_member(tally(activity, *by, "link", *keys), members, home, by).where(F.col("_home").isNotNull())
-    return tally(credited.select("_home.*", *keys, *TOTALS), "link", *by, *keys)
+    return tally(credit_to_members(tally(activity, *by, "link", *keys), members, by), "link", *by, *keys)
 
 
 def moved_accounts(members: DataFrame, activity: DataFrame) -> DataFrame:
@@ -116,14 +122,15 @@ def in_communities_with_members(rows: DataFrame, members: DataFrame, by: Sequenc
     return rows.join(members.select(*by).distinct(), list(by))
 
 
-def _member_rows(members: DataFrame, fields: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+def member_entries(members: DataFrame, fields: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     """One row per link, with an entry for each community that lists it."""
     values = F.struct(*(value.alias(name) for name, value in fields.items())).alias("fields")
     entries = F.sort_array(F.collect_set(F.struct(_community(by).alias("community"), values)))
     return members.where(F.col("link").isNotNull()).groupBy("link").agg(entries.alias("_entries"))
 
 
-def _of_own_member(fields: Mapping[str, Column], by: Sequence[str]) -> list[Column]:
+def of_own_member(fields: Iterable[str], by: Sequence[str]) -> list[Column]:
+    """On a row that is joined to its link's ``member_entries``: the ``fields`` of the entry that it belongs to."""
     entries = F.col("_entries")
     place = F.when(F.size(entries) == 1, 1).otherwise(F.array_position(entries["community"], _community(by)))
     own = F.get(entries, place.cast("int") - 1)["fields"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import activity_time, minute_number
 from cohortlens.functions.numbers import or_zero, total
-from cohortlens.operators.accounts import accounts, dated_accounts, member_tally
+from cohortlens.operators.accounts import dated_accounts, member_tally
 from cohortlens.operators.cleaning import SOLVE_KEY, type_activity
 from cohortlens.operators.timeline import fill_gaps, running_totals
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR
@@ -113,7 +113,10 @@ def rolling_active_members(
 
 
 def points_milestones(members: DataFrame, activity: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
-    """The day on which each account's total first reached each milestone, and how long after its sign-up."""
+    """The day on which each account's total first reached each milestone, and how long after its sign-up.
+
+    An account that two countries hold has one row per milestone, counted from its earliest sign-up.
+    """
     per_day = (
         activity.where(F.col("event_date").isNotNull())
         .groupBy("link", "event_date")
@@ -127,7 +130,8 @@ def points_milestones(members: DataFrame, activity: DataFrame, milestones: Seque
         .withColumn("milestone", F.explode(F.lit(list(milestones))))
         .where((F.col("total_points") >= milestone) & (record.isNull() | (record < milestone)))
     )
-    return reached.join(accounts(members, "signup_date"), "link", "left").select(
+    signups = members.groupBy("link").agg(F.min("signup_date").alias("signup_date"))
+    return reached.join(signups, "link", "left").select(
         "link",
         "milestone",
         F.col("event_date").alias("reached_on"),

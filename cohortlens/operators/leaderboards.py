@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import total
 from cohortlens.operators.accounts import accounts, in_communities_with_members, with_gender
-from cohortlens.operators.ranking import top_per_group
+from cohortlens.operators.ranking import first_per_key, top_per_group
 from cohortlens.operators.timeline import Year, fill_grid, year_range
 from cohortlens.settings import BY_COUNTRY, FEMALE, LAST_COMPLETE_YEAR, MALE
 
@@ -129,10 +129,13 @@ def podium_side_by_side(
 
 
 def site_top_accounts(members: DataFrame, activity: DataFrame, countries: DataFrame, n: int = 100) -> DataFrame:
-    """Each year's ``n`` best accounts of the whole site, with name and country where they are members."""
+    """Each year's ``n`` best accounts of the whole site, with name and country where they are members.
+
+    An account that two countries hold takes one place, and is shown as the country with the lower id lists it.
+    """
+    best = top_n(activity, n, by=(), identity="link").join(accounts(members, "name", "country_id"), "link", "left")
     return (
-        top_n(activity, n, by=(), identity="link")
-        .join(accounts(members, "name", "country_id"), "link", "left")
+        first_per_key(best, ["year", "rank"], ["country_id"])
         .join(countries, "country_id", "left")
         .select("year", "rank", "link", "name", "country_name", "points_gained")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero, percentage, total
-from cohortlens.operators.accounts import TOTALS, accounts, attach_member, member_tally, points_by_member
+from cohortlens.operators.accounts import TOTALS, accounts, attach_member, member_tally, points_by_member, with_member
 from cohortlens.operators.ranking import number_rows
 from cohortlens.operators.timeline import stack_metrics
 from cohortlens.schemas import ACTIVITY, ACTIVITY_FLOWS, COUNTERS, MEMBERS
@@ -42,16 +42,21 @@ def counter_reconciliation(members: DataFrame, activity: DataFrame) -> DataFrame
 def account_digest(members: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per link of either table: the member, if any, and the extent of its activity.
 
-    Two copies of the data with equal digests have lost no row, value or type between them.
+    Two copies of the data with equal digests have lost no row, value or type between them. A link that several
+    countries hold has a row for each, and one more for any solves that belong to none of them.
     """
-    extent = activity.groupBy("link").agg(
+    counted = activity.groupBy("link", "country_id").agg(
         F.count("*").alias("activity_rows"),
         F.count_if(F.col("year").isNull()).alias("undated_rows"),
         total("points").alias("points"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    return members.distinct().join(extent, "link", "full").fillna(0, ["activity_rows", "undated_rows", "points"])
+    home, sums = {"_home": F.struct("country_id")}, ["activity_rows", "undated_rows", "points"]
+    merged = {name: total(name) for name in sums} | {"first_date": F.min("first_date"), "last_date": F.max("last_date")}
+    per_member = with_member(counted, members, home).groupBy("link", "_home")
+    extent = per_member.agg(*(figure.alias(name) for name, figure in merged.items()))
+    return members.distinct().withColumns(home).join(extent, ["link", "_home"], "full").drop("_home").fillna(0, sums)
 
 
 def gender_coverage_gap(yearly: DataFrame, by_gender: DataFrame, by: Sequence[str] = BY_COUNTRY) -> DataFrame:

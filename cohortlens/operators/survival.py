@@ -6,25 +6,37 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.accounts import accounts
+from cohortlens.operators.accounts import credit_to_members
 from cohortlens.settings import BY_COUNTRY, LAST_COMPLETE_YEAR, PROBLEM
 
 CUT_OFF = date(LAST_COMPLETE_YEAR, 12, 31)
 
 
 def days_to_first_solve(
-    members: DataFrame, activity: DataFrame, groups: Sequence[str], cut_off: date = CUT_OFF, event_type: str = PROBLEM
+    members: DataFrame,
+    activity: DataFrame,
+    groups: Sequence[str],
+    cut_off: date = CUT_OFF,
+    event_type: str = PROBLEM,
+    by: Sequence[str] = BY_COUNTRY,
 ) -> DataFrame:
     """Per member who signed up by ``cut_off``: whether they ``solved`` a task of that type by then, and the ``days``.
 
     Days run from the sign-up to the first such solve of the link, or else to the cut-off, and are never negative.
+    An account that two communities hold is followed in each by the solves that were counted there.
     """
     solves = activity.where((F.col("event_type") == event_type) & (F.col("event_date") <= cut_off))
-    firsts = solves.groupBy("link").agg(F.min("event_date").alias("first_solve"))
-    followed = accounts(members.where(F.col("signup_date") <= cut_off), *groups, "signup_date")
+    account = ["link", *by]
+    counted = solves.groupBy(*account).agg(F.min("event_date").alias("event_date"))
+    firsts = credit_to_members(counted, members, by).groupBy(*account).agg(F.min("event_date").alias("first_solve"))
+    followed = (
+        members.where(F.col("link").isNotNull() & (F.col("signup_date") <= cut_off))
+        .groupBy(*dict.fromkeys([*account, *groups]))
+        .agg(F.min("signup_date").alias("signup_date"))
+    )
     days = F.greatest(F.datediff(F.coalesce("first_solve", F.lit(cut_off)), "signup_date"), F.lit(0))
     solved = F.col("first_solve").isNotNull()
-    return followed.join(firsts, "link", "left").select("link", *groups, days.alias("days"), solved.alias("solved"))
+    return followed.join(firsts, account, "left").select("link", *groups, days.alias("days"), solved.alias("solved"))
 
 
 def kaplan_meier(durations: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -53,4 +65,4 @@ def time_to_first_problem(
 ) -> DataFrame:
     """The ``kaplan_meier`` curve from sign-up to first problem, for each community and gender."""
     groups = [*by, segment]
-    return kaplan_meier(days_to_first_solve(members, activity, groups, cut_off), groups)
+    return kaplan_meier(days_to_first_solve(members, activity, groups, cut_off, by=by), groups)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import leaderboards, metrics
-from cohortlens.operators.accounts import accounts, solve_totals, tally
+from cohortlens.operators.accounts import member_entries, of_own_member, solve_totals, tally
 from cohortlens.operators.joins import fits_broadcast, lookup
 from cohortlens.schemas import ACTIVITY_FLOWS, DATE, INT, LONG, TEXT, YEARLY_METRICS, table
-from cohortlens.settings import AS_OF_YEAR, SITE, UNKNOWN
+from cohortlens.settings import AS_OF_YEAR, BY_COUNTRY, SITE, UNKNOWN
 from cohortlens.sources.scratch import materialize
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.streaming.runner import LiveTable, StreamJob, cached
@@ -43,10 +43,11 @@ def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> Liv
 
     A batch is tallied per account before it meets the static ``members``, which a stream-static join could
     not do, and is then added to the stored totals. The members' genders are prepared and measured once, at the start.
+    A solve of an account that two countries hold counts once, under the gender that its own country lists.
     """
     published = StoredTable(members.sparkSession, job.path(), GENDER_FLOWS, ["country_id", "month_start", "gender"])
     month = F.trunc("event_date", "month").alias("month_start")
-    genders = materialize(accounts(members, "gender"), "genders")
+    genders = materialize(member_entries(members, {"gender": F.col("gender")}, BY_COUNTRY), "genders")
     few_members = fits_broadcast(genders)
 
     def genders_of(tallied: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def gender_flows(members: DataFrame, activity: DataFrame, job: StreamJob) -> Liv
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(tally(batch, "country_id", month, "link").withColumnRenamed("points", "points_gained")) as tallied:
-            published.accumulate(tallied.join(genders_of(tallied), "link", "left").fillna(UNKNOWN, "gender"), batch_id)
+            joined = tallied.join(genders_of(tallied), "link", "left")
+            labelled = joined.select(*tallied.columns, *of_own_member(["gender"], BY_COUNTRY))
+            published.accumulate(labelled.fillna(UNKNOWN, "gender"), batch_id)
 
     dated = activity.where(F.col("event_date").isNotNull()).drop("name", "year")
     return LiveTable(job.for_each_batch(dated, add_batch), published.read)

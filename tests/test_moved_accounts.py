@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import accounts, distribution, engagement, leaderboards, metrics, quality
+from cohortlens.models.dropout import predict_dropout
+from cohortlens.operators import accounts, distribution, engagement, leaderboards, metrics, quality, survival
 from cohortlens.plans import renewal, report
+from cohortlens.queries import live
 from cohortlens.session import run_together
 from cohortlens.sources.snapshot import save_snapshot
 from tests.odd_tables import link, listing_html, listing_url, profile_html
@@ -41,6 +43,8 @@ OPERATORS = {
     "retention": engagement.cohort_retention,
     "counters": quality.counter_reconciliation,
     "validation": quality.offending_rows,
+    "digest": quality.account_digest,
+    "days to first solve": partial(survival.days_to_first_solve, groups=["country_id"], event_type="exercise"),
 }
 
 
@@ -87,6 +91,33 @@ def test_the_whole_site_counts_every_solve_of_a_moved_account_once(spark):
     assert leaderboards.top_n_by_gender(members, activity, by=()).agg(F.sum("points_gained")).first()[0] == 110
 
 
+def test_site_wide_lists_hold_a_moved_account_once(spark):
+    members, activity = community(spark, MEMBERS[:3], SOLVES[:3])
+    countries = frame(spark, "countries", ({"country_id": one, "country_name": f"Land {one}"} for one in (OLD, NEW)))
+    best = leaderboards.site_top_accounts(members, activity, countries)
+    assert rows(best) == [(2021, 1, link(1), "Ana", "Land 39", 40), (2023, 1, link(1), "Ana", "Land 39", 70)]
+    milestones = engagement.points_milestones(members, activity)
+    assert rows(milestones, "milestone", "days_from_signup") == [(1, 490), (100, 1220)]
+    signups = metrics.site_yearly_metrics(members, activity).where("signups_per_year > 0")
+    assert rows(signups, "year", "signups_per_year") == [(2020, 1)]
+    assert rows(predict_dropout(members, activity, 2023), "link") == [(link(1),)]
+
+
+def test_the_digest_keeps_solves_that_belong_to_neither_country(spark):
+    digest = quality.account_digest(*community(spark, MEMBERS[:3], [*SOLVES[:3], (1, MEMBERLESS, "Ana", 2021, 7)]))
+    assert rows(digest, "country_id", "activity_rows", "points") == [(None, 1, 7), (OLD, 1, 10), (NEW, 2, 100)]
+
+
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_the_stream_counts_each_solve_once_under_the_gender_of_its_country(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    for name, table in zip(("members", "activity"), community(spark, MEMBERS, [*SOLVES[:3], SOLVES[-1]])):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    flows = live.stream_gender_flows(spark, str(tmp_path))
+    expected = [(OLD, "male", 10), (OLD, "unknown", 2), (NEW, "female", 30), (NEW, "female", 70)]
+    assert rows(flows, "country_id", "gender", "points_gained") == expected
+
+
 def test_a_renewal_leaves_a_refused_country_as_it_was_and_rebuilds_another_as_if_alone(spark, tmp_path):
     def delivered(tables):
         return dict(zip(tables, run_together(spark, [lambda name=name: rows(tables[name]) for name in tables])))
