@@ -3,6 +3,10 @@
 Angles on a sphere obey the triangle inequality. If two vectors lie at angles a and b from one direction, their own
 angle is at least |a - b| and at most a + b or 2π - a - b (Schubert, "A Triangle Inequality for Cosine Similarity",
 2021). That bounds their cosine, and with their norms their inner product.
+
+One direction says little about vectors that are far from it, so perpendicular axes are also taken together. With angles
+aᵢ and bᵢ to the axes, and a and b to the space that they span, the cosine lies within sin a sin b of Σ cos aᵢ cos bᵢ.
+For a single axis, that is the triangle inequality again.
 """
 
 from dataclasses import dataclass
@@ -23,14 +27,18 @@ Interval = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Placed:
-    """Vectors by their ``norms`` and their ``angles`` to every direction, of which ``nearest`` is the smallest."""
+    """Vectors by their ``norms`` and their ``angles`` to every direction, of which ``nearest`` is the smallest.
+
+    ``bearings`` are their angles to perpendicular axes and, last, to the space that these span.
+    """
 
     norms: np.ndarray
     angles: np.ndarray
     nearest: np.ndarray
+    bearings: np.ndarray
 
     def __getitem__(self, places: np.ndarray) -> "Placed":
-        return Placed(self.norms[places], self.angles[places], self.nearest[places])
+        return Placed(self.norms[places], self.angles[places], self.nearest[places], self.bearings[places])
 
 
 def as_matrix(lists: pa.Array, width: int, fill: int = 0) -> np.ndarray:
@@ -56,11 +64,21 @@ def choose_directions(sample: np.ndarray, count: int) -> np.ndarray:
     return directions
 
 
-def place(vectors: np.ndarray, directions: np.ndarray) -> Placed:
-    """Measure ``vectors`` against ``directions``. A zero vector is at right angles to all."""
+def choose_axes(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` perpendicular unit vectors, along which a ``sample`` spreads most."""
+    points = _unit(sample.astype(float))
+    return np.linalg.svd(points, full_matrices=False).Vh[:count] if len(points) else points
+
+
+def place(vectors: np.ndarray, directions: np.ndarray, axes: np.ndarray) -> Placed:
+    """Measure ``vectors`` against ``directions`` and perpendicular ``axes``. A zero vector is square to each."""
     exact = vectors.astype(float)
-    angles = np.arccos((_unit(exact) @ directions.T).clip(-1, 1)).astype(np.float32)
-    return Placed(np.linalg.norm(exact, axis=1), angles, angles.argmin(axis=1))
+    points = _unit(exact)
+    angles = np.arccos((points @ directions.T).clip(-1, 1)).astype(np.float32)
+    along = points @ axes.T
+    beside = np.linalg.norm(points - along @ axes, axis=1)
+    bearings = np.column_stack([np.arccos(along.clip(-1, 1)), np.arcsin(beside.clip(max=1))]).astype(np.float32)
+    return Placed(np.linalg.norm(exact, axis=1), angles, angles.argmin(axis=1), bearings)
 
 
 def group_bounds(anchors: Placed, group: Placed) -> Interval:
@@ -82,6 +100,20 @@ def pair_bounds(anchors: Placed, others: Placed) -> Interval:
     return _score_interval(least, most, np.outer(anchors.norms, others.norms))
 
 
+def joint_bounds(anchors: Placed, others: Placed) -> Interval:
+    """The lowest and highest score of each anchor with each other vector, by all axes together."""
+    mine, theirs = _extents(anchors), _extents(others)
+    widened = mine[:, -2:] @ theirs[:, -2:].T
+    along = mine[:, :-2] @ theirs[:, :-2].T
+    return along - widened, along + widened
+
+
+def _extents(vectors: Placed) -> np.ndarray:
+    """How far each vector reaches along every axis and beside them all, and its share of the rounding slack."""
+    bearings, slack = vectors.bearings.astype(float), np.full(len(vectors.norms), np.sqrt(ROUNDING_SLACK))
+    return vectors.norms[:, None] * np.column_stack([np.cos(bearings[:, :-1]), np.sin(bearings[:, -1]), slack])
+
+
 def _score_interval(least_angle: np.ndarray, most_angle: np.ndarray, lengths: np.ndarray) -> Interval:
     return lengths * (np.cos(most_angle) - ROUNDING_SLACK), lengths * (np.cos(least_angle) + ROUNDING_SLACK)
 

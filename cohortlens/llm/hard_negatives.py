@@ -21,7 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import LARGEST_TOTAL, narrowed, wide
-from cohortlens.llm.angles import Interval, Placed, as_matrix, choose_directions, group_bounds, pair_bounds, place
+from cohortlens.llm.angles import (
+    Interval,
+    Placed,
+    as_matrix,
+    choose_axes,
+    choose_directions,
+    group_bounds,
+    joint_bounds,
+    pair_bounds,
+    place,
+)
 from cohortlens.operators.ranking import first_per_key, top_per_group
 from cohortlens.sources.scratch import materialize
 
@@ -41,8 +51,9 @@ class MiningSettings:
     A component x counts as floor(``scale`` × x). An anchor gets ``positives`` positives, and each of them ``negatives``
     negatives that reach from ``min_percent`` to ``max_percent`` of its score.
 
-    No result depends on the rest. The ``directions`` are fitted on ``sample_rows`` vectors. A shard holds about
-    ``shard_values`` components, and a block of anchors a quarter of that.
+    No result depends on the rest. The ``directions`` and the perpendicular ``axes``, at most seven for every eight
+    dimensions, are fitted on ``sample_rows`` vectors. A shard holds about ``shard_values`` components, and a block of
+    anchors a quarter of that.
     """
 
     scale: int = 256
@@ -51,6 +62,7 @@ class MiningSettings:
     min_percent: int = 50
     max_percent: int = 95
     directions: int = 32
+    axes: int = 128
     sample_rows: int = 2048
     shard_values: int = 2**21
 
@@ -114,21 +126,27 @@ def build_index(embeddings: DataFrame, is_anchor: Column, settings: MiningSettin
     )
     size, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(size, 1))) < settings.sample_rows)
-    sample = drawn.select("vector").limit(settings.sample_rows).toArrow()["vector"].combine_chunks()
-    directions = choose_directions(as_matrix(sample, width), settings.directions)
+    sample = as_matrix(drawn.select("vector").limit(settings.sample_rows).toArrow()["vector"].combine_chunks(), width)
+    directions = choose_directions(sample, settings.directions)
+    axes = choose_axes(sample, min(settings.axes, 7 * width // 8))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(settings.shard_values // width, 1)
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            placed = place(as_matrix(part["vector"], width), directions)
-            angles = pa.ListArray.from_arrays(len(directions) * np.arange(len(part) + 1), placed.angles.ravel())
-            yield part.append_column("norm", pa.array(placed.norms)).append_column("angles", angles)
+            placed = place(as_matrix(part["vector"], width), directions, axes)
+            part = part.append_column("norm", pa.array(placed.norms)).append_column("angles", _as_lists(placed.angles))
+            yield part.append_column("bearings", _as_lists(placed.bearings))
 
-    schema = "vec_id long, label long, vector array<long>, is_anchor boolean, norm double, angles array<float>"
+    given = "vec_id long, label long, vector array<long>, is_anchor boolean"
+    schema = f"{given}, norm double, angles array<float>, bearings array<float>"
     measured = first_per_key(vectors, ["vec_id"], ["label", "vector"]).mapInArrow(measure, schema)
     return AngularIndex(materialize(measured, "angles"), size, width)
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
 @dataclass(frozen=True)
 class _Wanted:
     same_label: bool
@@ -147,9 +165,11 @@ class _Rows:
     @staticmethod
     def of(table: pa.Table, width: int, integer: type) -> "_Rows":
         ids, labels, norms = (table[name].to_numpy() for name in ("vec_id", "label", "norm"))
-        angles = table["angles"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        angles, bearings = (
+            table[name].combine_chunks().flatten().to_numpy().reshape(len(table), -1) for name in ("angles", "bearings")
+        )
         vectors = as_matrix(table["vector"].combine_chunks(), width).astype(integer)
-        return _Rows(ids, labels, vectors, Placed(norms, angles, angles.argmin(axis=1)))
+        return _Rows(ids, labels, vectors, Placed(norms, angles, angles.argmin(axis=1), bearings))
 
     def groups(self) -> list[np.ndarray]:
         """The places of rows that share their nearest direction and lie at similar angles from it."""
@@ -233,7 +253,9 @@ def _score_group(
 ) -> None:
     eligible = (anchors.labels[near, None] == rows.labels[group]) == wanted.same_label
     eligible &= anchors.ids[near, None] != rows.ids[group]
-    anchor, row = np.nonzero(eligible & windows.overlap(near, pair_bounds(anchors.placed[near], rows.placed[group])))
+    both = anchors.placed[near], rows.placed[group]
+    lower, upper = zip(pair_bounds(*both), joint_bounds(*both))
+    anchor, row = np.nonzero(eligible & windows.overlap(near, (np.maximum(*lower), np.minimum(*upper))))
     anchor, row, scores = near[anchor], group[row], np.empty(len(row), np.int64)
     for step in (slice(start, start + PAIRS_PER_STEP) for start in range(0, len(row), PAIRS_PER_STEP)):
         scores[step] = np.einsum("ij,ij->i", anchors.vectors.take(anchor[step], 0), rows.vectors.take(row[step], 0))
