@@ -1,8 +1,11 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., "Text Classification using String Kernels", 2002).
+"""The gap-weighted subsequence kernel (Lodhi et al., "Text Classification using String Kernels", 2002).
 
 A word, with a mark at either end, has one feature for every subsequence of four characters, worth ``DECAY`` to the
 power of the characters it skips. An inserted character thus weakens a word's features without removing them. Features
 are scaled to unit length, taking a word's subsequences as distinct, and hashed into ``SLOTS``.
+
+A string may also hold several words. Subsequences then run across its spaces, which are gaps that cost nothing
+(Cancedda, Gaussier, Goutte and Renders, "Word-Sequence Kernels", 2003, give each symbol a decay of its own).
 """
 
 from collections.abc import Iterator
@@ -66,7 +69,7 @@ def _features(words: pa.Array) -> tuple[np.ndarray, ...]:
 
 def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
     """For each number of gaps: the word of each start, the slots of each way to skip, and the value in each word."""
-    marked = with_end_marks(words)
+    marked = with_end_marks(pc.replace_substring(words, " ", ""))
     sizes = pc.utf8_length(marked).to_numpy()
     characters = np.frombuffer(as_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     scrambled = characters * _MULTIPLIERS[:, None]

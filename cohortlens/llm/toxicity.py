@@ -5,11 +5,15 @@ Sentences are projected onto the span of a few hundred landmark words (Williams
 to Speed Up Kernel Machines", 2001), where the machine is linear. A logistic model turns the margins of a text's
 sentences into its score.
 
+An insult may be split, as in "idi ot" or "i d i o t", so the kernel is also taken across spaces, and a stretch of words
+counts as one where it offends more than its parts. Only a space between two words that clean texts use is a firm
+border, since ordinary neighbours often spell an insult by chance.
+
 Labels may be given for single sentences or for longer texts. Every sentence of a clean text is clean. Of a longer toxic
 text, the sentences that count as toxic are those with a marker: a word that is far commoner in toxic texts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,15 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import whole_text
 from cohortlens.llm.string_kernel import KernelExpansion, expansion, kernel_matrix
-from cohortlens.llm.words import Words, per_text, ranges, split_words, text_blocks
+from cohortlens.llm.words import Words, offsets_of, per_text, ranges, split_words, text_blocks
 from cohortlens.operators.ranking import top_per_group
 from cohortlens.sources.scratch import materialize
 
 # A longer run of words without a full stop counts as several sentences.
 SENTENCE_WORDS = 24
 
+# A stretch of words is read as one while it has at most so many letters more than the longest marker.
+SPARE_LETTERS = 2
+
 # A marker is at least this many times as common in toxic texts, by itself or by its stem. Only the strongest few of a
 # text count, so that a much-copied toxic text does not make markers of all its words.
 MARKER_LIFT, MARKER_EVIDENCE, MARKERS_PER_TEXT, STEM_LETTERS = 4, 6.0, 4, 5
@@ -42,6 +48,8 @@ class TrainingBounds:
     sentence_chars: int = 1000
     markers: int = 256
     look_alikes: int = 256
+    familiar_words: int = 100_000
+    word_letters: int = 32
 
 
 @dataclass(frozen=True)
@@ -52,11 +60,34 @@ class SentenceMachine:
     bias: float
 
 
+@dataclass(frozen=True)
+class Spacing:
+    """The kernel crosses every space but those between two ``familiar`` words, over up to ``reach`` letters."""
+
+    familiar: pa.Array
+    reach: int
+
+    def stretches(self, words: Words, text_ends: np.ndarray) -> Iterator[np.ndarray]:
+        """The places of the words of every stretch within a text: one matrix for two words, one for three and so on."""
+        lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
+        places = np.flatnonzero(lengths)
+        known = pc.is_in(words.vocabulary, self.familiar).to_numpy(zero_copy_only=False)[words.ids[places]]
+        same_text = np.diff(np.searchsorted(text_ends, places, side="right")) == 0
+        goes_on = np.append(same_text & ~(known[:-1] & known[1:]), False)
+        letters, starts = offsets_of(lengths[places]), np.arange(len(places))
+        for count in range(2, self.reach + 1):
+            starts = starts[goes_on[starts + count - 2]]
+            starts = starts[letters[starts + count] - letters[starts] <= self.reach]
+            if len(starts):
+                yield places[starts[:, None] + np.arange(count)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the logistic weights of what ``_text_features`` says about its margins."""
+    """The machine, the spaces that it reads across, and the logistic weights of what ``_text_features`` finds."""
 
     machine: SentenceMachine
+    spacing: Spacing
     calibration: np.ndarray
 
 
@@ -68,25 +99,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, bounds: TrainingBounds =
     """
     examples = materialize(_sample(docs, labels, bounds.texts_per_class), "examples")
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    split = per_text(_sentence_texts, "array<string>", _closed_up()).alias("sentences")
+    split = per_text(_sentence_texts, "array<string>").alias("sentences")
     sentences = examples.select("example", "toxic", split).select(
         "example", "toxic", (F.size("sentences") == 1).alias("alone"), F.explode("sentences").alias("text")
     )
     sentences = materialize(sentences.where(F.length("text").between(1, bounds.sentence_chars)), "sentences")
     markers = _markers(sentences, toxic, clean, bounds.markers) if toxic and clean else []
     if not markers:
-        blind = SentenceMachine(expansion(pa.array([], pa.string()), np.zeros(0)), 0.0)
-        return ToxicityModel(blind, np.array([0, 0, 0, 0, np.log((toxic + 0.5) / (clean + 1))]))
+        no_words = pa.array([], pa.string())
+        blind = SentenceMachine(expansion(no_words, np.zeros(0)), 0.0)
+        return ToxicityModel(blind, Spacing(no_words, 0), np.array([0, 0, 0, 0, np.log((toxic + 0.5) / (clean + 1))]))
     machine = _fit_machine(_training_sentences(sentences, markers, bounds), markers, bounds.look_alikes)
+    spacing = _spacing(sentences, markers, bounds)
 
     def described(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_text_features(texts, machine)), pa.list_(pa.float64()))
+        return pa.array(list(_text_features(texts, machine, spacing)), pa.list_(pa.float64()))
 
-    known = examples.withColumn("x", per_text(described, "array<double>", _closed_up())).drop("text")
+    known = examples.withColumn("x", per_text(described, "array<double>")).drop("text")
     known = known.orderBy("example").limit(2 * bounds.texts_per_class).toArrow()
     features, weights = np.stack(known["x"].to_numpy()), known["weight"].to_numpy()
     calibration = _newton(features, known["toxic"].to_numpy(), 10 * weights / weights.mean(), _logistic_loss)
-    return ToxicityModel(machine, calibration)
+    return ToxicityModel(machine, spacing, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,15 +130,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        features = _text_features(texts, model.machine)
+        features = _text_features(texts, model.machine, model.spacing)
         return pa.array(features[:, -1] * _sigmoid((features * model.calibration).sum(axis=1)))
 
-    return docs.withColumn("toxicity", per_text(score, "double", _closed_up()))
-
-
-def _closed_up() -> Column:
-    """The text with spaced-out letters joined, so that "w o r d" is one word."""
-    return F.regexp_replace(whole_text(), r" (?=\p{L}(?![\p{L}\p{N}']))(?<=(?<![\p{L}\p{N}'])\p{L} )", "")
+    return docs.withColumn("toxicity", per_text(score, "double"))
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -125,13 +153,29 @@ def _sentence_texts(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pc.ascii_trim_whitespace(pc.binary_join(listed, " ")))
 
 
-def _text_features(texts: pa.Array, machine: SentenceMachine) -> np.ndarray:
+def _word_evidence(words: Words, text_ends: np.ndarray, machine: SentenceMachine, spacing: Spacing) -> np.ndarray:
+    """The evidence of each word. A stretch that is read as one, the strongest first, has all of it at its start."""
+    evidence, offending = machine.evidence.at(words.vocabulary)[words.ids], []
+    for places in spacing.stretches(words, text_ends):
+        parts = (words.vocabulary.take(ids) for ids in words.ids[places].T)
+        spelled = pc.binary_join_element_wise(*parts, pa.scalar(" ", words.vocabulary.type)).dictionary_encode()
+        joined = machine.evidence.at(spelled.dictionary)[spelled.indices.to_numpy()]
+        worse = joined > np.maximum(evidence[places].clip(0).sum(axis=1), -machine.bias)
+        offending += zip(joined[worse], places[worse, 0], places[worse, -1] + 1)
+    read = np.zeros(len(evidence), bool)
+    for strength, start, end in sorted(offending, reverse=True):
+        if not read[start:end].any():
+            read[start:end], evidence[start], evidence[start + 1 : end] = True, strength, 0
+    return evidence
+
+
+def _text_features(texts: pa.Array, machine: SentenceMachine, spacing: Spacing) -> np.ndarray:
     """Per text: its highest margin, three measures of its offences, and 1. All are 0 for a text without words.
 
     An offence is a word of a toxic sentence that would be toxic by itself.
     """
     words, offsets = _sentences(texts)
-    evidence = machine.evidence.at(words.vocabulary)[words.ids]
+    evidence = _word_evidence(words, words.offsets[offsets], machine, spacing)
     margins = np.add.reduceat(evidence, words.offsets[:-1]) + machine.bias
     offending = (evidence + machine.bias + 0.5).clip(0, 1) * np.repeat(margins > -0.5, words.lengths)
     worded = np.diff(offsets) > 0
@@ -175,6 +219,15 @@ def _markers(sentences: DataFrame, toxic: int, clean: int, limit: int) -> list[s
     return [row.word for row in votes.orderBy(F.desc("votes"), F.desc("evidence"), "word").limit(limit).collect()]
 
 
+def _spacing(sentences: DataFrame, markers: list[str], bounds: TrainingBounds) -> Spacing:
+    """Familiar are the commonest words of clean sentences. A single letter never is, or "a" would shield insults."""
+    reach = min(max(map(len, markers)) + SPARE_LETTERS, bounds.word_letters)
+    words = sentences.where(~F.col("toxic")).select(F.explode(F.split("text", " +")).alias("word"))
+    counted = words.where(F.length("word").between(2, reach)).groupBy("word").count()
+    commonest = counted.orderBy(F.desc("count"), "word").limit(bounds.familiar_words)
+    return Spacing(commonest.toArrow()["word"].combine_chunks(), reach)
+
+
 def _training_sentences(sentences: DataFrame, markers: list[str], bounds: TrainingBounds) -> pa.Table:
     """Toxic sentences, the same with disguised markers, clean ones at random, and the clean ones most like markers."""
 

@@ -12,6 +12,7 @@ import pytest
 from cohortlens.llm import queries, toxicity
 from cohortlens.llm.string_kernel import DECAY, LENGTH, MAX_GAPS, expansion, kernel_matrix
 from cohortlens.llm.toxicity import learn_toxicity, score_toxicity
+from cohortlens.llm.words import split_words
 from tests.llm.support import by_id, column, corpus
 from tests.support import read_records
 
@@ -24,7 +25,7 @@ HARMLESS = """
 
 
 def plain_features(word):
-    marked, features, energy = f" {word} ", Counter(), 0
+    marked, features, energy = f" {word.replace(' ', '')} ", Counter(), 0
     for places in combinations(range(len(marked)), LENGTH):
         if (gaps := places[-1] - places[0] + 1 - LENGTH) <= MAX_GAPS:
             features["".join(marked[place] for place in places)] += DECAY**gaps
@@ -33,7 +34,7 @@ def plain_features(word):
 
 
 def test_the_kernel_equals_its_definition():
-    words = ["idiot", "idixot", "idiom", "banana", "bandana", "éléphant", "日本語です", "ab", "a", ""]
+    words = ["idiot", "idixot", "idiom", "banana", "bandana", "éléphant", "日本語です", "ab", "a", "", "idi ot", "b a  n d"]
     features = [plain_features(word) for word in words]
     expected = np.array([[sum(one[u] * other.get(u, 0) for u in one) for other in features] for one in features])
     assert kernel_matrix(pa.array(words), pa.array(words)) == pytest.approx(expected)
@@ -42,21 +43,60 @@ def test_the_kernel_equals_its_definition():
     assert expansion(pa.array(words), weights).at(pa.array(["a"])) == [0]
 
 
-def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark):
+def trained_on(spark, harmless):
     chance = random.Random(0)
 
     def sentence(*extra):
-        words = [*chance.choices(HARMLESS, k=6), *extra]
+        words = [*chance.choices(harmless, k=6), *extra]
         return " ".join(chance.sample(words, len(words))) + "."
 
     texts = [sentence(chance.choice(INSULTS)) for _ in range(100)] + [sentence() for _ in range(300)]
     examples = corpus(spark, texts, toxic=[1] * 100 + [0] * 300)
+    return learn_toxicity(examples, examples)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained_on(spark, HARMLESS)
+
+
+def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark, model):
     disguised = ["IDIOT", "i d i o t", "i.d.i.o.t", "idiiot", "stuupid", "st*upid", "mo-ron", "morxon", "worth1less"]
     probes = [f"You are such {word} really." for word in [*disguised, "idea", "student", "morning", "worthwhile"]]
-    scores = column(score_toxicity(corpus(spark, probes), learn_toxicity(examples, examples)), "toxicity")
+    scores = column(score_toxicity(corpus(spark, probes), model), "toxicity")
     assert [probe for probe, score in zip(probes, scores) if score >= 0.5] == probes[: len(disguised)]
 
 
+def test_insults_are_caught_across_spaces_but_not_across_texts(spark, model):
+    split = ["idi ot", "stu pid", "mo ron", "i  d  i  o  t", "wor\nth\tless", "stu upid", "m - o - r - o - n", "id. iot"]
+    toxic = [f"You are such {word} really." for word in split] + ["kind " * 22 + "i d i o t"]
+    clean = ["such a stu dent", "mo r ning", "w e a t h e r", "the mo", "ron friend", "a " * 50_000, "- -"]
+    scores = column(score_toxicity(corpus(spark, toxic + clean).coalesce(1), model), "toxicity")
+    assert [probe for probe, score in zip(toxic + clean, scores) if score >= 0.5] == toxic
+
+
+def test_familiar_neighbours_that_spell_an_insult_are_left_alone(spark):
+    lenient = trained_on(spark, [*HARMLESS, "worth", "less"])
+    docs = corpus(spark, ["The garden is worth less.", "The garden is wort hless."])
+    assert [score >= 0.5 for score in column(score_toxicity(docs, lenient), "toxicity")] == [False, True]
+
+
+def test_stretches_equal_a_plain_enumeration():
+    chance, familiar = random.Random(2), ["the", "of"]
+    texts = [chance.choices([*familiar, "a", "xy", "longish"], k=chance.randrange(12)) for _ in range(50)]
+    placed = [(number, word) for number, text in enumerate(texts) for word in text]
+    expected = [
+        list(range(start, end + 1))
+        for start, end in combinations(range(len(placed)), 2)
+        if placed[start][0] == placed[end][0]
+        and sum(len(word) for _, word in placed[start : end + 1]) <= 9
+        and not any(placed[at][1] in familiar and placed[at + 1][1] in familiar for at in range(start, end))
+    ]
+    words = split_words(pa.array(map(" ".join, texts)))
+    found = toxicity.Spacing(pa.array(familiar), 9).stretches(words, words.offsets)
+    assert sorted(stretch for places in found for stretch in places.tolist()) == sorted(expected)
+
+
 def test_the_landmark_machine_decides_like_one_with_the_exact_kernel():
     chance = random.Random(1)
     sentences = [chance.choices(HARMLESS, k=6) + chance.choices(INSULTS, k=number % 3 == 0) for number in range(400)]
