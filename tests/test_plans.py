@@ -82,7 +82,7 @@ def scans(plan, table):
         ("podium_points", "activity", "link name country_id year points", "LessThanOrEqual(year,2025)"),
         ("points_distribution", "activity", "link name country_id year points", "LessThanOrEqual(year,2025)"),
         ("gender_share", "activity", "link country_id year points event_type", "IsNotNull(year)"),
-        ("time_to_first_problem", "activity", "link event_date event_type", "EqualTo(event_type,problem)"),
+        ("time_to_first_problem", "activity", "link country_id event_date event_type", "EqualTo(event_type,problem)"),
         ("rolling_active_members", "activity", "link country_id event_date points", "IsNotNull(event_date)"),
         ("failed_countries", "stored_pages", "fetch_id url fetched_at status", "StringStartsWith(url"),
         ("listing_urls", "stored_pages", "fetch_id url fetched_at status html", "StringStartsWith(url"),
