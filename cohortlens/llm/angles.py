@@ -5,8 +5,8 @@ angle is at least |a - b| and at most a + b or 2π - a - b (Schubert, "A Triangl
 2021). That bounds their cosine, and with their norms their inner product.
 
 One direction says little about vectors that are far from it, so perpendicular axes are also taken together. With angles
-aᵢ and bᵢ to the axes, and a and b to the space that they span, the cosine lies within sin a sin b of Σ cos aᵢ cos bᵢ.
-For a single axis, that is the triangle inequality again.
+aᵢ and bᵢ to the axes, and a and b to the space that they span, the cosine lies within sin a sin b of
+Σ cos aᵢ cos bᵢ. For a single axis, that is the triangle inequality again.
 """
 
 from dataclasses import dataclass

@@ -51,9 +51,9 @@ class MiningSettings:
     A component x counts as floor(``scale`` × x). An anchor gets ``positives`` positives, and each of them ``negatives``
     negatives that reach from ``min_percent`` to ``max_percent`` of its score.
 
-    No result depends on the rest. The ``directions`` and the perpendicular ``axes``, at most seven for every eight
-    dimensions, are fitted on ``sample_rows`` vectors. A shard holds about ``shard_values`` components, and a block of
-    anchors a quarter of that.
+    No result depends on the rest. The ``directions`` and the perpendicular ``axes``, at most seven for every
+    eight dimensions, are fitted on ``sample_rows`` vectors. A shard holds about ``shard_values`` components, and a
+    block of anchors a quarter of that.
     """
 
     scale: int = 256

@@ -34,7 +34,8 @@ def plain_features(word):
 
 
 def test_the_kernel_equals_its_definition():
-    words = ["idiot", "idixot", "idiom", "banana", "bandana", "éléphant", "日本語です", "ab", "a", "", "idi ot", "b a  n d"]
+    words = ["idiot", "idixot", "idiom", "banana", "bandana", "éléphant", "日本語です", "ab", "a", ""]
+    words += ["idi ot", "b a  n d"]
     features = [plain_features(word) for word in words]
     expected = np.array([[sum(one[u] * other.get(u, 0) for u in one) for other in features] for one in features])
     assert kernel_matrix(pa.array(words), pa.array(words)) == pytest.approx(expected)
@@ -68,7 +69,8 @@ def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark, m
 
 
 def test_insults_are_caught_across_spaces_but_not_across_texts(spark, model):
-    split = ["idi ot", "stu pid", "mo ron", "i  d  i  o  t", "wor\nth\tless", "stu upid", "m - o - r - o - n", "id. iot"]
+    split = ["idi ot", "stu pid", "mo ron", "i  d  i  o  t", "wor\nth\tless", "stu upid"]
+    split += ["m - o - r - o - n", "id. iot"]
     toxic = [f"You are such {word} really." for word in split] + ["kind " * 22 + "i d i o t"]
     clean = ["such a stu dent", "mo r ning", "w e a t h e r", "the mo", "ron friend", "a " * 50_000, "- -"]
     scores = column(score_toxicity(corpus(spark, toxic + clean).coalesce(1), model), "toxicity")
