@@ -95,8 +95,12 @@ def yearly_flows_by_gender(
     Solves of any other gender widen the years but are not counted, so the genders need not add up to
     ``yearly_metrics``; ``quality.gender_coverage_gap`` shows the difference.
     """
-    parts = [signups_per_year(members, [*by, segment]), activity_by_gender(members, activity, by, segment)]
-    sparse = add_up(parts, by, ["year", segment], FLOWS)
+    per_account = tally(activity.where("year IS NOT NULL"), *by, "link", "year")
+    signups = dated_accounts(members, *by, segment).withColumn("year", F.col("signup_year"))
+    flows = signups.unionByName(_with_dated_gender(per_account, members, by, segment), allowMissingColumns=True)
+    sparse = flows.groupBy(*by, "year", segment).agg(
+        F.count("signup_year").alias("signups_per_year"), *solve_totals(flows, ACTIVITY_FLOWS)
+    )
     grid = fill_grid(sparse, by, "year", segment, FLOWS, segments_where=F.col("signups_per_year") > 0)
     return fill_gaps(grid, [*by, segment], "year", FLOWS).select(*by, "year", segment, *FLOWS)
 
