@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import export, intake, renewal, report
+from cohortlens.plans import export, intake, readback, renewal, report
 from cohortlens.plans.extraction import CountryUnavailable
 from cohortlens.plans.refresh import Warehouse
 from cohortlens.queries.catalog import all_queries
@@ -81,6 +81,19 @@ def _export(args: argparse.Namespace) -> None:
         print(export.export_from_snapshot(_spark(args), args.source, *options))
 
 
+def _restore(args: argparse.Namespace) -> None:
+    """Rebuild a snapshot from the CSV files of an export, and show its countries."""
+    restored = readback.restore_snapshot(_spark(args), args.export_dir, args.snapshot_dir, _site(args), args.as_of_year)
+    _show(restored.data["scalars"].orderBy("country_id"))
+
+
+def _drift(args: argparse.Namespace) -> None:
+    """Show the tables and countries in which the CSV files of an export differ from a snapshot."""
+    saved = report.report_from_snapshot(_spark(args), args.snapshot_dir)
+    drift = readback.export_drift(saved, args.export_dir, args.country)
+    _show(drift.where("added > 0 OR withdrawn > 0").orderBy("country_id", "table_name"))
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Apply a re-crawl to the stored members, activity and yearly metrics, and show the restated years."""
     spark = _spark(args)
@@ -213,6 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--build", action="store_true", help="extract from pages instead of loading a snapshot")
     added.add_argument("--no-charts", action="store_true", help="write the CSV tables only")
 
+    added = command("restore", _restore, site)
+    added.add_argument("export_dir", help="the folder of an export")
+    added.add_argument("snapshot_dir", help="where the snapshot is saved")
+
+    added = command("drift", _drift)
+    added.add_argument("snapshot_dir", help="a snapshot folder")
+    added.add_argument("export_dir", help="the folder of an export")
+    added.add_argument("--country", type=int, help="the id of one country (default: all)")
+
     added = command("refresh", _refresh, site)
     added.add_argument("data_dir", help="a folder with the raw_profiles and raw_activity tables")
     added.add_argument("warehouse_dir", help="where the stored tables are kept")

@@ -115,6 +115,20 @@ def moved_accounts(members: DataFrame, activity: DataFrame) -> DataFrame:
     return described.withColumns({name: or_zero(name) for name in TOTALS})
 
 
+def solves_bearing_on(country_id: int, members: DataFrame, activity: DataFrame) -> DataFrame:
+    """The activity that one country's report depends on: its own, and that of its members' links elsewhere."""
+    own = F.col("country_id").eqNullSafe(country_id)
+    elsewhere = lookup(activity.where(~own), accounts(members.where(own)), ["link"], "left_semi")
+    return activity.where(own).unionByName(elsewhere)
+
+
+def members_bearing_on(country_id: int, members: DataFrame, activity: DataFrame) -> DataFrame:
+    """The member rows that one country's report depends on: all rows of the links that it lists or has solves of."""
+    own = F.col("country_id") == country_id
+    links = accounts(members.where(own).select("link").union(activity.where(own).select("link")))
+    return lookup(members, links, ["link"], "left_semi")
+
+
 def in_communities_with_members(rows: DataFrame, members: DataFrame, by: Sequence[str]) -> DataFrame:
     """The aggregated ``rows`` of those communities that have at least one member."""
     if not by:

@@ -38,6 +38,10 @@ class LazyTables(Mapping[str, DataFrame]):
     def __or__(self, other: Tables) -> "LazyTables":
         return LazyTables(**{name: partial(tables.__getitem__, name) for tables in (self, other) for name in tables})
 
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> "LazyTables":
+        """All tables after a ``change``, still unbuilt."""
+        return LazyTables(**{name: partial(lambda own: change(self[own]), name) for name in self})
+
     def without(self, *names: str) -> "LazyTables":
         """All other tables, still unbuilt."""
         return LazyTables(**{name: partial(self.__getitem__, name) for name in self if name not in names})

@@ -91,5 +91,5 @@ def renew_snapshot(
 
     save_snapshot(spark, LazyTables(**{name: partial(renewed_table, name) for name in saved}), snapshot_dir)
     renewed = report_from_snapshot(spark, snapshot_dir, site)
-    deliveries = renewed.podiums | renewed.chart_tables | LazyTables(moved_accounts=lambda: renewed.moved_accounts)
+    deliveries = renewed.deliveries() | LazyTables(moved_accounts=lambda: renewed.moved_accounts)
     return Renewal(renewed, requested, publish_tables(spark, deliveries, posixpath.join(snapshot_dir, DELIVERED)))

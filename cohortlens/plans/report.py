@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import distribution, leaderboards, metrics, series
-from cohortlens.operators.accounts import account_years, moved_accounts
+from cohortlens.operators.accounts import account_years, members_bearing_on, moved_accounts, solves_bearing_on
 from cohortlens.operators.timeline import Year, year_range
 from cohortlens.plans.extraction import extract, report_failed_countries, require_fetched
 from cohortlens.plans.lazy_tables import LazyTables, Tables
@@ -106,6 +106,20 @@ class Report:
             .join(self.data["scalars"].drop("first_year", "as_of_year"), "country_id", "left")
         )
 
+    def deliveries(self, country_id: int | None = None) -> LazyTables:
+        """The ``podiums`` and ``chart_tables`` of one country or all.
+
+        One country gets the same rows as among all, but only the accounts that bear on it are shuffled and stored.
+        """
+        everywhere = self.podiums | self.chart_tables
+        if country_id is None:
+            return everywhere
+        members, own = self.data["members"], _is_one_of([country_id])
+        steps = LazyTables(tally=lambda: _stored_tally(solves_bearing_on(country_id, members, self.data["activity"])))
+        related = LazyTables(members=lambda: members_bearing_on(country_id, members, steps["tally"]))
+        narrowed = Report(LazyTables() | self.data | related, self.last_year, self.site, steps).deliveries()
+        return narrowed.each(lambda rows: rows.where(own))
+
     @cached_property
     def _editions(self) -> dict[int, tuple[int, bool]]:
         """Each country's last charted year, and whether its tables were extracted from its own directory."""

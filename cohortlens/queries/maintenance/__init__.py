@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import accounts, cleaning, distribution, exports, leaderboards, merging
-from cohortlens.plans import intake, refresh
+from cohortlens.plans import export, intake, readback, refresh, report
 from cohortlens.sources.scratch import materialize, new_folder
 from cohortlens.sources.stored_table import publish
-from cohortlens.sources.tables import read_table, read_tables
+from cohortlens.sources.tables import read_community, read_table, read_tables
 
 
 def members_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +62,13 @@ def recrawled_top_n_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.top_n_by_gender(*_recrawled_by_country(spark, data_dir))
 
 
+def export_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the saved tables, and count per table and country the records that the re-crawl adds or withdraws."""
+    saved = export.published_tables(report.build_report(*read_community(spark, data_dir)), with_charts=False)
+    export_dir = export.export_tables(spark, saved, output_dir or new_folder(spark, "export"))
+    return readback.export_drift(report.build_report(*_recrawled_by_country(spark, data_dir)), export_dir)
+
+
 def _recrawled_by_country(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     recrawled = {
         "members": cleaning.clean_members(read_table(spark, data_dir, "raw_profiles")),

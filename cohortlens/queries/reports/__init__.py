@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import total
 from cohortlens.operators.quality import account_digest
-from cohortlens.plans import export, renewal, report
+from cohortlens.plans import export, readback, renewal, report
 from cohortlens.plans.extraction import extract
-from cohortlens.settings import AS_OF_YEAR
+from cohortlens.settings import AS_OF_YEAR, SITE
 from cohortlens.sources.csv_report import read_csv_records, summarise_records
 from cohortlens.sources.scratch import new_folder
 from cohortlens.sources.snapshot import load_snapshot, save_snapshot
@@ -72,7 +72,7 @@ def report_from_snapshot(spark: SparkSession, data_dir: str, output_dir: str | N
     snapshot_dir = _saved_snapshot(spark, data_dir, output_dir)
     rebuilt = report.report_from_snapshot(spark, snapshot_dir)
     delivered = posixpath.join(snapshot_dir, report.DELIVERED)
-    return publish_tables(spark, rebuilt.podiums | rebuilt.chart_tables, delivered)["charts"]
+    return publish_tables(spark, rebuilt.deliveries(), delivered)["charts"]
 
 
 def snapshot_country_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,6 +100,14 @@ def fresh_report_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return summarise_records(read_csv_records(spark, folder))
 
 
+def report_from_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the six CSV tables, restore a snapshot from those files alone, and return its 15 charts."""
+    output_dir = output_dir or new_folder(spark, "restored")
+    tables = export.published_tables(report.build_report(*read_community(spark, data_dir)), with_charts=False)
+    export_dir = export.export_tables(spark, tables, posixpath.join(output_dir, "csv"))
+    return readback.restore_snapshot(spark, export_dir, posixpath.join(output_dir, "snapshot"), SITE, AS_OF_YEAR).charts
+
+
 def _saved_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> str:
     snapshot_dir = snapshot_dir or new_folder(spark, "snapshot")
     save_snapshot(spark, report.build_report(*read_community(spark, data_dir)).data, snapshot_dir)

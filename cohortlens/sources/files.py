@@ -21,10 +21,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within ``folder`` that match a glob ``pattern``, in order."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
     found = (status.getPath().toString().split("/") for status in file_system.globStatus(location) or [])
     return sorted("/".join(steps[-1 - pattern.count("/") :]) for steps in found)
 
