@@ -24,21 +24,33 @@ REFINEMENTS = 5
 
 Interval = tuple[np.ndarray, np.ndarray]
 
+# The places of some anchors, and of one other vector for each.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Placed:
     """Vectors by their ``norms`` and their ``angles`` to every direction, of which ``nearest`` is the smallest.
 
-    ``bearings`` are their angles to perpendicular axes and, last, to the space that these span.
+    ``bearings`` are their angles to perpendicular axes and, last, to the space that these span. ``extents`` say how far
+    each vector thus reaches along every axis and beside them all, followed by its share of the rounding slack.
     """
 
     norms: np.ndarray
     angles: np.ndarray
-    nearest: np.ndarray
     bearings: np.ndarray
+    nearest: np.ndarray
+    extents: np.ndarray
+
+    @staticmethod
+    def of(norms: np.ndarray, angles: np.ndarray, bearings: np.ndarray) -> "Placed":
+        """The vectors with these stored figures."""
+        exact, slack = bearings.astype(float), np.full(len(norms), np.sqrt(ROUNDING_SLACK))
+        extents = norms[:, None] * np.column_stack([np.cos(exact[:, :-1]), np.sin(exact[:, -1]), slack])
+        return Placed(norms, angles, bearings, angles.argmin(axis=1), extents)
 
     def __getitem__(self, places: np.ndarray) -> "Placed":
-        return Placed(self.norms[places], self.angles[places], self.nearest[places], self.bearings[places])
+        return Placed(**{name: values.take(places, axis=0) for name, values in vars(self).items()})
 
 
 def as_matrix(lists: pa.Array, width: int, fill: int = 0) -> np.ndarray:
@@ -78,7 +90,7 @@ def place(vectors: np.ndarray, directions: np.ndarray, axes: np.ndarray) -> Plac
     along = points @ axes.T
     beside = np.linalg.norm(points - along @ axes, axis=1)
     bearings = np.column_stack([np.arccos(along.clip(-1, 1)), np.arcsin(beside.clip(max=1))]).astype(np.float32)
-    return Placed(np.linalg.norm(exact, axis=1), angles, angles.argmin(axis=1), bearings)
+    return Placed.of(np.linalg.norm(exact, axis=1), angles, bearings)
 
 
 def group_bounds(anchors: Placed, group: Placed) -> Interval:
@@ -91,27 +103,23 @@ def group_bounds(anchors: Placed, group: Placed) -> Interval:
     return lower.min(axis=0), upper.max(axis=0)
 
 
-def pair_bounds(anchors: Placed, others: Placed) -> Interval:
-    """The lowest and highest score of each anchor with each other vector, by the directions nearest to either."""
-    by_anchor = anchors.angles.min(axis=1)[:, None], others.angles.T[anchors.nearest]
-    by_other = anchors.angles[:, others.nearest], others.angles.min(axis=1)
-    least = np.maximum(*(np.abs(one - other) for one, other in (by_anchor, by_other)))
-    most = np.pi - np.maximum(*(np.abs(np.pi - one - other) for one, other in (by_anchor, by_other)))
-    return _score_interval(least, most, np.outer(anchors.norms, others.norms))
-
-
-def joint_bounds(anchors: Placed, others: Placed) -> Interval:
-    """The lowest and highest score of each anchor with each other vector, by all axes together."""
-    mine, theirs = _extents(anchors), _extents(others)
-    widened = mine[:, -2:] @ theirs[:, -2:].T
-    along = mine[:, :-2] @ theirs[:, :-2].T
-    return along - widened, along + widened
+def joint_bounds(anchors: Placed, others: Placed, floors: np.ndarray) -> tuple[Pairs, Interval]:
+    """The pairs that can reach their anchor's score in ``floors``, with their bounds, by all axes together."""
+    ceilings = anchors.extents @ others.extents.T
+    reaching = np.flatnonzero(ceilings >= floors.astype(float)[:, None])
+    anchor, other = np.divmod(reaching, len(others.norms))
+    doubt = sum(anchors.extents[:, part].take(anchor) * others.extents[:, part].take(other) for part in (-2, -1))
+    upper = ceilings.take(reaching)
+    return (anchor, other), (upper - 2 * doubt, upper)
 
 
-def _extents(vectors: Placed) -> np.ndarray:
-    """How far each vector reaches along every axis and beside them all, and its share of the rounding slack."""
-    bearings, slack = vectors.bearings.astype(float), np.full(len(vectors.norms), np.sqrt(ROUNDING_SLACK))
-    return vectors.norms[:, None] * np.column_stack([np.cos(bearings[:, :-1]), np.sin(bearings[:, -1]), slack])
+def pair_bounds(anchors: Placed, others: Placed, pairs: Pairs) -> Interval:
+    """The lowest and highest score of some ``pairs``, by the directions nearest to either vector."""
+    anchor, other = pairs
+    directions = np.stack([anchors.nearest[anchor], others.nearest[other]])
+    mine, theirs = anchors.angles[anchor, directions], others.angles[other, directions]
+    least, most = np.abs(mine - theirs).max(axis=0), np.pi - np.abs(np.pi - mine - theirs).max(axis=0)
+    return _score_interval(least, most, anchors.norms[anchor] * others.norms[other])
 
 
 def _score_interval(least_angle: np.ndarray, most_angle: np.ndarray, lengths: np.ndarray) -> Interval:

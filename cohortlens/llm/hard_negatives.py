@@ -6,8 +6,9 @@ window of scores, and the best rows of another label within it are wanted.
 
 Every vector is stored with its norm and its angles to some reference directions, which bound its score with any anchor
 (see ``angles``). Blocks of anchors meet shards of rows in tiles of bounded size. A tile rules out first whole groups of
-rows and then single ones whose bounds miss all of an anchor's windows, and scores only the rest, in integers. A window
-narrows as it fills. Rows are dealt to shards by id, so a common label or vector weighs on no task.
+rows, then single ones whose upper bound is below all of an anchor's windows, and of the few that are left those whose
+interval misses every window. It scores only the rest, in integers. A window narrows as it fills. Rows are dealt to
+shards by id, so a common label or vector weighs on no task.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numbers import LARGEST_TOTAL, narrowed, wide
 from cohortlens.llm.angles import (
     Interval,
+    Pairs,
     Placed,
     as_matrix,
     choose_axes,
@@ -169,7 +171,7 @@ class _Rows:
             table[name].combine_chunks().flatten().to_numpy().reshape(len(table), -1) for name in ("angles", "bearings")
         )
         vectors = as_matrix(table["vector"].combine_chunks(), width).astype(integer)
-        return _Rows(ids, labels, vectors, Placed(norms, angles, angles.argmin(axis=1), bearings))
+        return _Rows(ids, labels, vectors, Placed.of(norms, angles, bearings))
 
     def groups(self) -> list[np.ndarray]:
         """The places of rows that share their nearest direction and lie at similar angles from it."""
@@ -190,10 +192,10 @@ class _Windows:
         self.hits = np.empty((0, 3), np.int64)
 
     def overlap(self, anchors: np.ndarray, bounds: Interval) -> np.ndarray:
-        """Whether each interval of a matrix, with a row for each of ``anchors``, meets a window of its anchor."""
+        """Whether each interval meets a window of the one of ``anchors`` that stands in its place."""
         lower, upper = bounds
-        windows = zip(self.low[anchors].T.astype(float), self.high[anchors].T.astype(float))
-        return np.logical_or.reduce([(upper >= low[:, None]) & (lower <= high[:, None]) for low, high in windows])
+        windows = zip(self.low.T.astype(float), self.high.T.astype(float))
+        return np.logical_or.reduce([(upper >= low[anchors]) & (lower <= high[anchors]) for low, high in windows])
 
     def offer(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Keep the best of these and of the earlier hits. A full window then starts at its last score."""
@@ -201,10 +203,11 @@ class _Windows:
         anchors, ids, scores = anchors[likely], ids[likely], scores[likely]
         pair, window = np.nonzero((scores[:, None] >= self.low[anchors]) & (scores[:, None] <= self.high[anchors]))
         offered = np.column_stack([anchors[pair] * self.per_anchor + window, ids[pair], scores[pair]])
-        hits = np.vstack([self.hits, offered])
+        contested = np.bincount(offered[:, 0], minlength=self.low.size)[self.hits[:, 0]] > 0
+        hits = np.vstack([self.hits[contested], offered])
         hits = hits[np.lexsort([hits[:, 1], -hits[:, 2], hits[:, 0]])]
         rank = np.arange(len(hits)) - np.searchsorted(hits[:, 0], hits[:, 0]) + 1
-        self.hits, last = hits[rank <= self.places], hits[rank == self.places]
+        self.hits, last = np.vstack([self.hits[~contested], hits[rank <= self.places]]), hits[rank == self.places]
         self.low.flat[last[:, 0]] = last[:, 2]
 
 
@@ -240,23 +243,30 @@ def _tile_hits(block: pa.Table, shard: pa.Table, wanted: _Wanted) -> Iterator[np
         for at_home in (True, False):
             for group, placed in groups:
                 near = np.flatnonzero((anchors.placed.nearest == placed.nearest[0]) == at_home)
-                lower, upper = group_bounds(anchors.placed[near], placed)
-                near = near[windows.overlap(near, (lower[:, None], upper[:, None])).ravel()]
+                near = near[windows.overlap(near, group_bounds(anchors.placed[near], placed))]
                 if len(near):
-                    _score_group(anchors, near, rows, group, windows, wanted)
+                    anchor, row = _candidates(anchors, near, rows.labels[group], placed, windows, wanted.same_label)
+                    _score(anchors, rows, (anchor, group[row]), windows, wanted)
         anchor, window = np.divmod(windows.hits[:, 0], windows.per_anchor)
         yield np.column_stack([anchors.ids[anchor], window, windows.hits[:, 1:]])
 
 
-def _score_group(
-    anchors: _Rows, near: np.ndarray, rows: _Rows, group: np.ndarray, windows: _Windows, wanted: _Wanted
-) -> None:
-    eligible = (anchors.labels[near, None] == rows.labels[group]) == wanted.same_label
-    eligible &= anchors.ids[near, None] != rows.ids[group]
-    both = anchors.placed[near], rows.placed[group]
-    lower, upper = zip(pair_bounds(*both), joint_bounds(*both))
-    anchor, row = np.nonzero(eligible & windows.overlap(near, (np.maximum(*lower), np.minimum(*upper))))
-    anchor, row, scores = near[anchor], group[row], np.empty(len(row), np.int64)
+def _candidates(
+    anchors: _Rows, near: np.ndarray, labels: np.ndarray, group: Placed, windows: _Windows, same_label: bool
+) -> Pairs:
+    """The pairs of the anchors ``near`` and the rows of a ``group`` that neither ``labels`` nor bounds rule out."""
+    (anchor, row), (lower, upper) = joint_bounds(anchors.placed[near], group, windows.low[near].min(axis=1))
+    eligible = np.flatnonzero((anchors.labels[near][anchor] == labels[row]) == same_label)
+    anchor, row = near[anchor[eligible]], row[eligible]
+    least, most = pair_bounds(anchors.placed, group, (anchor, row))
+    meeting = windows.overlap(anchor, (np.maximum(lower[eligible], least), np.minimum(upper[eligible], most)))
+    return anchor[meeting], row[meeting]
+
+
+def _score(anchors: _Rows, rows: _Rows, pairs: Pairs, windows: _Windows, wanted: _Wanted) -> None:
+    anchor, row = pairs
+    distinct = anchors.ids[anchor] != rows.ids[row]
+    anchor, row, scores = anchor[distinct], row[distinct], np.empty(distinct.sum(), np.int64)
     for step in (slice(start, start + PAIRS_PER_STEP) for start in range(0, len(row), PAIRS_PER_STEP)):
         scores[step] = np.einsum("ij,ij->i", anchors.vectors.take(anchor[step], 0), rows.vectors.take(row[step], 0))
     windows.offer(anchor, rows.ids[row], scores)
