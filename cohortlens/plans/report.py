@@ -111,9 +111,8 @@ class Report:
 
         One country gets the same rows as among all, but only the accounts that bear on it are shuffled and stored.
         """
-        everywhere = self.podiums | self.chart_tables
         if country_id is None:
-            return everywhere
+            return self.podiums | self.chart_tables
         members, own = self.data["members"], _is_one_of([country_id])
         steps = LazyTables(tally=lambda: _stored_tally(solves_bearing_on(country_id, members, self.data["activity"])))
         related = LazyTables(members=lambda: members_bearing_on(country_id, members, steps["tally"]))
