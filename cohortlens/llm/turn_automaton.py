@@ -4,6 +4,10 @@ A signature has one symbol per turn, for its role and its fault. Read from the e
 node of an acyclic word graph, which is built from sorted input while holding only the current path (Daciuk, Mihov,
 Watson and Watson, "Incremental Construction of Minimal Acyclic Finite-State Automata", 2000). For each grammar state a
 node keeps the cost to go and the best edits from there on, as a list that shares its tail with the next node's.
+
+Which edits are best before a suffix depends only on the differences between its costs to go. Nodes that agree in these
+are equivalent, and there are only so many classes however much is read. The choice of edits is made once for each class
+and symbol, so even a suffix that no other conversation has costs just a lookup.
 """
 
 import math
@@ -45,31 +49,42 @@ class EditCosts:
             raise ValueError("Every edit must cost at least 1, and a truncated turn at least 0.")
 
 
+class Move(NamedTuple):
+    """One way to deal with a turn: its ``cost``, its ``edits`` with any insertions first, and the ``state`` after."""
+
+    cost: float
+    edits: str
+    state: int
+
+
 class Plan(NamedTuple):
-    """The ``cost`` to go, the first ``edit``, the ``state`` after it and the ``rest``. The last plan has no edit."""
+    """The ``cost`` to go, the first move's ``edits``, the ``state`` after them and the ``rest``, if there is any."""
 
     cost: float
-    edit: str
+    edits: str
     state: int
     rest: "Plan | None"
 
     def steps(self, state: int) -> Iterator[tuple[str, int]]:
         """Each edit from ``state`` on, with the state in which it is made."""
         plan = self
-        while plan.edit:
-            yield plan.edit, state
-            state, plan = plan.state, plan.rest
+        while plan:
+            for edit in plan.edits:
+                yield edit, state
+                state = _after_due(state) if edit == INSERT else plan.state
+            plan = plan.rest
 
 
 class SuffixGraph:
-    """The nodes of signatures that must end in the state ``goal``, or without one as a complete conversation."""
+    """The nodes of signatures that must end in the state ``goal``, or without one as a complete conversation.
+
+    ``choices`` holds the best move from each state, by a symbol and the class of the node after it.
+    """
 
     def __init__(self, costs: EditCosts, goal: int | None = None):
         self.costs, self.nodes, self._ending = costs, 0, ""
-        goals = COMPLETE if goal is None else (goal,)
-        end = [Plan(0 if state in goals else math.inf, "", state, None) for state in STATES]
-        # Where more turns follow, an insertion belongs to the turn after it.
-        self._path = [self._with_insertions(end) if goal is None else end]
+        self.choices: dict[tuple[str, tuple[float, ...]], list[Move]] = {}
+        self._path = [[self._last_plan(state, goal) for state in STATES]]
 
     def plans(self, backwards: str) -> list[Plan]:
         """The best plan from each state for a reversed signature. In sorted order, no node is computed twice."""
@@ -80,27 +95,37 @@ class SuffixGraph:
         self.nodes, self._ending = self.nodes + len(backwards) - known, backwards
         return self._path[-1]
 
+    def _last_plan(self, state: int, goal: int | None) -> Plan:
+        """Where more turns follow, an insertion belongs to the turn after it."""
+        if goal is not None:
+            return Plan(0 if state == goal else math.inf, "", state, None)
+        return Plan(*min(move for move in self._insertions(state) if move.state in COMPLETE), None)
+
     def _node(self, symbol: str, following: list[Plan]) -> list[Plan]:
-        """A state's choices differ in their first edit, so the least (cost, edit) is also the least audit."""
+        to_go = [plan.cost for plan in following]
+        least = min(to_go)
+        key = symbol, tuple([cost - least for cost in to_go])
+        if key not in self.choices:
+            self.choices[key] = [self._best_move(state, *key) for state in STATES]
+        return [Plan(cost + to_go[to], edits, to, following[to]) for cost, edits, to in self.choices[key]]
+
+    def _best_move(self, state: int, symbol: str, to_go: Sequence[float]) -> Move:
+        """No move's edits start with those of another, so the least (cost, edits) is also the least audit."""
         role, fault = divmod(SYMBOLS.index(symbol), len(FAULTS))
         penalty = {"sound": 0, "truncated": self.costs.truncated}.get(FAULTS[fault], math.inf)
-
-        def best(state: int) -> Plan:
-            choices = [(self.costs.delete, DELETE, state), (self.costs.rerole + penalty, REROLE, _after_due(state))]
-            if (state, ROLES[role]) in NEXT_STATE:
-                choices.append((penalty, KEEP, NEXT_STATE[state, ROLES[role]]))
-            return min(Plan(cost + following[to].cost, edit, to, following[to]) for cost, edit, to in choices)
-
-        return self._with_insertions([best(state) for state in STATES])
-
-    def _with_insertions(self, direct: list[Plan]) -> list[Plan]:
-        """A third insertion in a row would lead to the same state as the first."""
-        plans = direct
-        for _ in range(2):
-            afters = map(_after_due, STATES)
-            inserted = [Plan(self.costs.insert + plans[after].cost, INSERT, after, plans[after]) for after in afters]
-            plans = list(map(min, direct, inserted))
-        return plans
+        moves = []
+        for paid, inserted, reached in self._insertions(state):
+            moves.append(Move(paid + self.costs.delete, inserted + DELETE, reached))
+            moves.append(Move(paid + self.costs.rerole + penalty, inserted + REROLE, _after_due(reached)))
+            if (reached, ROLES[role]) in NEXT_STATE:
+                moves.append(Move(paid + penalty, inserted + KEEP, NEXT_STATE[reached, ROLES[role]]))
+        return min(moves, key=lambda move: (move.cost + to_go[move.state], move.edits))
+
+    def _insertions(self, state: int) -> Iterator[Move]:
+        """None, one and two. A third in a row would lead to the same state as the first."""
+        for count in range(3):
+            yield Move(count * self.costs.insert, count * INSERT, state)
+            state = _after_due(state)
 
 
 def chain_options(segments: Sequence[Sequence[dict]]) -> list[int]:

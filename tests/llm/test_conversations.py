@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cohortlens.llm.conversations import repair_conversations
-from cohortlens.llm.turn_automaton import SYMBOLS, EditCosts, SuffixGraph
+from cohortlens.llm.turn_automaton import STATES, SYMBOLS, EditCosts, SuffixGraph
 from tests.llm.plain_repair import plain_repair
 from tests.support import in_order, rows
 
@@ -83,6 +83,14 @@ def test_each_distinct_suffix_is_solved_once():
     assert graph.nodes == len({signature[start:] for signature in signatures for start in range(len(signature))})
 
 
+@pytest.mark.parametrize("goal", [None, *STATES])
+def test_equivalent_suffixes_share_one_choice_of_edits(goal):
+    chance, graph = random.Random(0), SuffixGraph(EditCosts(), goal)
+    for _ in range(200):
+        graph.plans("".join(chance.choices(SYMBOLS, k=200)))
+    assert graph.nodes > 39_000 and len(graph.choices) < 2000
+
+
 def test_free_edits_are_refused():
     with pytest.raises(ValueError, match="at least 1"):
         EditCosts(insert=0)
