@@ -1,7 +1,7 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 1. Texts are cut into overlapping passages, weighted by TF-IDF with counts over the whole corpus.
-2. A distributed randomised SVD of the benchmark's passages, and of a sample of the corpus's, gives a latent space.
+2. A distributed randomised SVD of all passages, the benchmark's and the corpus's, gives a latent space.
 3. Every passage of the corpus is projected into it, and those with a high cosine to a benchmark passage are candidates.
    So are those that share a phrase with it, since the words around a short item can pull its cosine down. A verbatim
    copy is therefore always a candidate, whatever the length of the item and the size of the benchmark.
@@ -22,14 +22,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import spare_name
 from cohortlens.llm.columns import whole_text
-from cohortlens.llm.corpus import sample_texts
 from cohortlens.llm.passages import (
     OTHER,
+    PASSAGE_WORDS,
     WHOLE_ITEM_WORDS,
     Items,
     Passages,
@@ -48,7 +49,7 @@ from cohortlens.llm.words import offsets_of, text_blocks
 from cohortlens.operators.joins import lookup
 from cohortlens.sources.scratch import materialize
 
-# In the SVD, the corpus sample together weighs this much beside the benchmark. It only has to show what is common.
+# In the SVD, the whole corpus together weighs this much beside the benchmark. It only has to show what is common.
 CORPUS_WEIGHT = 0.5
 
 # The answer check applies to passages with at least this many words of question.
@@ -67,7 +68,10 @@ MAX_COLUMNS = 2**15
 # A shard of documents, which a task holds while the blocks pass, has about this many passages (50 MB).
 SHARD_PASSAGES = 2**18
 
-_ROWS = "terms array<int>, weights array<float>"
+# For the fit, this many passages are stored in one row, and a task unpacks this many rows at a time.
+PASSAGES_PER_ROW, ROWS_PER_PART = 64, 128
+
+_PACKED = "item boolean, passages long, terms binary"
 _MATCHES = "doc_id long, row_key long, item_id long, first_word long, cosine double, overlap double, answered boolean"
 
 
@@ -76,15 +80,14 @@ class LeakSettings:
     """What counts as a leak, and the bounds on what the application holds.
 
     An overlap is the share of a benchmark passage's IDF weight that lies in the common subsequence. The latent space is
-    fitted on the whole benchmark and about ``sample_documents`` documents. A task searches for about ``block_bytes``
-    of the benchmark at a time, which changes no result.
+    fitted on the whole benchmark and the whole corpus. A task searches for about ``block_bytes`` of the benchmark at a
+    time, which changes no result.
     """
 
     rank: int = 128
     min_cosine: float = 0.45
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
-    sample_documents: int = 300
     block_bytes: int = 2**20
 
 
@@ -160,23 +163,24 @@ def fit_space(texts: DataFrame, items: DataFrame, settings: LeakSettings = SETTI
     if not len(slots):
         return None
     vocabulary = Vocabulary(np.sort(slots))
-    counted = texts.select("text").mapInArrow(partial(_count_passages, vocabulary), "term long, passages long")
+    of_texts = texts.select("text").mapInArrow(partial(_pack_passages, vocabulary, False), _PACKED)
+    of_items = items.mapInArrow(partial(_pack_passages, vocabulary, True), _PACKED)
+    # Cutting texts into words costs more than a step of the fit, so it is done once for the counts and all steps.
+    packed = materialize(of_texts.union(of_items), "passages")
+    counted = packed.where(~F.col("item")).mapInArrow(partial(_count_passages, vocabulary), "term long, passages long")
     terms, counts = (column.to_numpy() for column in counted.groupBy("term").sum("passages").toArrow().columns)
     holders = np.bincount(terms, counts, vocabulary.size)
     columns = min(vocabulary.size, MAX_COLUMNS)
     weights = _idf(np.bincount(terms % columns, counts, columns), holders[OTHER])
+    asked = packed.where("item").agg(F.sum("passages")).first()[0]
+    corpus_scale = min(math.sqrt(CORPUS_WEIGHT * asked / max(holders[OTHER], 1)), 1.0)
+
+    def entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for chosen, scale in ((batch["item"], 1.0), (pc.invert(batch["item"]), corpus_scale)):
+            for passages in _unpack_passages(vocabulary, batch.filter(chosen)):
+                yield _scaled_rows(passages % columns, weights, scale)
 
-    def unit_rows(cut, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_unit_rows(cut(block) % columns, weights) for block in _blocks(batches))
-
-    of_items = partial(unit_rows, lambda block: cut_items(block, vocabulary).passages)
-    of_texts = partial(unit_rows, lambda block: cut_passages(block["text"], vocabulary).terms())
-    sample = sample_texts(texts, settings.sample_documents).mapInArrow(of_texts, _ROWS).withColumn("item", F.lit(False))
-    rows = materialize(sample.union(items.mapInArrow(of_items, _ROWS).withColumn("item", F.lit(True))), "passages")
-    asked, sampled = rows.agg(F.count_if("item"), F.count_if(~F.col("item"))).first()
-    scale = F.when(F.col("item"), 1.0).otherwise(min(math.sqrt(CORPUS_WEIGHT * asked / max(sampled, 1)), 1.0))
-    matrix = rows.withColumn("weights", F.transform("weights", lambda weight: (weight * scale).cast("float")))
-    singular_values, directions = randomized_svd(matrix, columns, settings.rank)
+    singular_values, directions = randomized_svd(packed, columns, settings.rank, entries=entries)
     # What all passages of a language share has a large singular value. Damping it leaves cosines to what is specific.
     term_vectors = (weights[:, None] * directions / np.hypot(singular_values, 1)).astype(np.float32)
     return LatentSpace(vocabulary, _idf(holders, holders[OTHER]), int(holders[OTHER]), term_vectors)
@@ -232,11 +236,26 @@ def _used_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"slot": slots_of(search_words(block["text"]).hashes())}) for block in _blocks(batches))
 
 
+def _pack_passages(vocabulary: Vocabulary, of_items: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """The sorted terms of every passage of some items or documents, in the narrowest type that holds them."""
+    for block in _blocks(batches):
+        terms = cut_items(block, vocabulary).passages if of_items else cut_passages(block["text"], vocabulary).terms()
+        terms = np.sort(terms, axis=1).astype(np.min_scalar_type(vocabulary.size))
+        if rows := [terms[start : start + PASSAGES_PER_ROW] for start in range(0, len(terms), PASSAGES_PER_ROW)]:
+            packed = [row.tobytes() for row in rows]
+            yield pa.record_batch({"item": [of_items] * len(rows), "passages": list(map(len, rows)), "terms": packed})
+
+
+def _unpack_passages(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for start in range(0, len(batch), ROWS_PER_PART):
+        packed = b"".join(batch["terms"].slice(start, ROWS_PER_PART).to_pylist())
+        yield np.frombuffer(packed, np.min_scalar_type(vocabulary.size)).reshape(-1, PASSAGE_WORDS).astype(np.int32)
+
+
 def _count_passages(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's passages hold each term, and under ``OTHER`` how many passages it has."""
     holders = np.zeros(vocabulary.size, np.int64)
-    for block in _blocks(batches):
-        terms = np.sort(cut_passages(block["text"], vocabulary).terms(), axis=1)
+    for terms in (part for batch in batches for part in _unpack_passages(vocabulary, batch)):
         holders += np.bincount(terms[np.diff(terms, axis=1, prepend=np.int32(OTHER)) > 0], minlength=len(holders))
         holders[OTHER] += len(terms)
     yield pa.record_batch({"term": np.flatnonzero(holders), "passages": holders[holders > 0]})
@@ -248,12 +267,17 @@ def _idf(holders: np.ndarray, passages: float) -> np.ndarray:
     return idf
 
 
-def _unit_rows(terms: np.ndarray, idf: np.ndarray) -> pa.RecordBatch:
-    uses = (terms[:, :, None] == terms[:, None, :]).sum(axis=2, dtype=np.float32)
-    weights = idf[terms] / np.sqrt((uses * idf[terms] ** 2).sum(axis=1, keepdims=True)).clip(1e-9)
-    known = terms != OTHER
-    listed = partial(pa.ListArray.from_arrays, offsets_of(known.sum(axis=1)))
-    return pa.record_batch({"terms": listed(terms[known]), "weights": listed(weights[known])})
+def _scaled_rows(terms: np.ndarray, idf: np.ndarray, length: float) -> pa.RecordBatch:
+    """The TF-IDF vector of each passage, scaled to a ``length``, as its distinct ``terms`` and their ``weights``."""
+    terms = np.sort(terms, axis=1)
+    firsts = np.flatnonzero(np.diff(terms, axis=1, prepend=np.int32(-1)) != 0)
+    found, uses = terms.take(firsts), np.diff(firsts, append=terms.size).astype(np.float32)
+    known = np.flatnonzero(found != OTHER)
+    found, row = found.take(known), firsts.take(known) // PASSAGE_WORDS
+    weights = idf.take(found) * uses.take(known)
+    weights *= (length / np.sqrt(np.bincount(row, weights**2, len(terms))).clip(1e-9)).astype(np.float32).take(row)
+    listed = partial(pa.ListArray.from_arrays, offsets_of(np.bincount(row, minlength=len(terms))))
+    return pa.record_batch({"terms": listed(found), "weights": listed(weights)})
 
 
 def _search_in_place(index: LatentIndex, settings: LeakSettings, batches: Iterator[pa.RecordBatch]) -> Iterator:

@@ -5,7 +5,7 @@ matrices of columns × rank values reach the application.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +14,48 @@ from pyspark.sql import DataFrame
 OVERSAMPLING, POWER_STEPS = 16, 2
 ROWS_PER_TASK, COLUMNS_PER_STRIPE = 4096, 512
 
+# Every task sends a product of columns × rank values, so their number follows the cluster and not the matrix.
+TASKS_PER_CORE = 2
 
-def randomized_svd(rows: DataFrame, columns: int, rank: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+# A product gathers the vectors of about this many entries at a time, which stay in the processor's cache.
+GATHERED_ENTRIES = 1024
+
+Entries = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
+
+def randomized_svd(
+    rows: DataFrame, columns: int, rank: int, seed: int = 0, entries: Entries = lambda batch: [batch]
+) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values, and their right singular vectors as a matrix of ``columns`` × ``rank``.
 
     Each of ``rows`` lists its entries as ``terms`` (column numbers) and ``weights``; entries of one column add up.
-    They are read once per step, so pass a stored table.
+    They are read once per step, so pass a stored table. If it has another form, ``entries`` unpacks each batch of it.
     """
-    rows = rows.select("terms", "weights").coalesce(max(1, math.ceil(rows.count() / ROWS_PER_TASK)))
+    most_tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.coalesce(min(max(1, math.ceil(rows.count() / ROWS_PER_TASK)), most_tasks))
     image = np.random.default_rng(seed).standard_normal((columns, min(rank + OVERSAMPLING, columns)))
     for _ in range(POWER_STEPS + 1):
         basis = np.linalg.qr(image).Q
-        image = _times_gram_matrix(rows, basis.astype(np.float32))
+        image = _times_gram_matrix(rows, entries, basis.astype(np.float32))
     energy, rotation = np.linalg.eigh(basis.T @ image)
     largest = np.argsort(-energy)[:rank]
     return np.sqrt(energy[largest].clip(0)), basis @ rotation[:, largest]
 
 
-def _times_gram_matrix(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+def _times_gram_matrix(rows: DataFrame, entries: Entries, basis: np.ndarray) -> np.ndarray:
     """AᵀA times ``basis``. Every task multiplies by its own rows, and the products are added stripe by stripe."""
     columns, width = basis.shape
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product, height = np.zeros(basis.shape), max(2**22 // columns, 1)
-        for part in (batch.slice(start, height) for batch in batches for start in range(0, len(batch), height)):
-            dense = np.zeros((len(part), columns), np.float32)
-            row = np.repeat(np.arange(len(part)), part["terms"].value_lengths())
-            np.add.at(dense, (row, part["terms"].flatten().to_numpy()), part["weights"].flatten().to_numpy())
-            product += dense.T @ (dense @ basis)
+        product = np.zeros(basis.shape)
+        for part in (part for batch in batches for part in entries(batch)):
+            lengths = part["terms"].value_lengths().to_numpy()
+            terms = part["terms"].flatten().to_numpy().astype(np.min_scalar_type(columns))
+            weights = part["weights"].flatten().to_numpy().astype(np.float32)
+            image = _sparse_product(lengths, terms, weights, basis)
+            by_column = np.argsort(terms, kind="stable")
+            row = np.repeat(np.arange(len(part)), lengths).take(by_column)
+            product += _sparse_product(np.bincount(terms, minlength=columns), row, weights.take(by_column), image)
         stripes = range(0, columns, COLUMNS_PER_STRIPE)
         values = [product[start : start + COLUMNS_PER_STRIPE].tobytes() for start in stripes]
         yield pa.record_batch({"stripe": list(stripes), "values": values})
@@ -51,6 +65,20 @@ def _times_gram_matrix(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     return np.concatenate([np.frombuffer(values) for _, values in sorted(sums)]).reshape(columns, width)
 
 
+def _sparse_product(lengths: np.ndarray, places: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """A sparse matrix times ``dense``. Its rows have so many (``lengths``) of the ``places`` and ``weights`` each."""
+    product, starts = np.zeros((len(lengths), dense.shape[1]), dense.dtype), np.cumsum(lengths) - lengths
+    by_length = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
+    distinct, firsts = np.unique(lengths[by_length], return_index=True)
+    # Rows of equal length are multiplied together, without padding.
+    for length, alike in zip(distinct.tolist(), np.split(by_length, firsts[1:])):
+        own, height = starts[alike, None] + np.arange(length), max(GATHERED_ENTRIES // length, 1)
+        factors, picked = weights.take(own)[:, None], places.take(own)
+        for part in (slice(start, start + height) for start in range(0, len(alike), height)):
+            product[alike[part]] = (factors[part] @ dense.take(picked[part], axis=0))[:, 0]
+    return product
+
+
 def _add_stripes(parts: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(values.as_buffer()) for values in parts["values"])
     return pa.table({"stripe": parts["stripe"][:1], "values": [total.tobytes()]})

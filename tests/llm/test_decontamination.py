@@ -10,7 +10,7 @@ import pytest
 
 from cohortlens.llm import decontamination, queries, svd
 from cohortlens.llm.decontamination import SETTINGS
-from cohortlens.llm.passages import OTHER, STRIDE, common_subsequence_weights, longest_common_runs
+from cohortlens.llm.passages import OTHER, STRIDE, common_subsequence_weights, longest_common_runs, search_words
 from tests.llm.support import by_id, column, corpus, invented_words
 from tests.support import read_records, rows
 
@@ -160,3 +160,21 @@ def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     padding = [" ".join(invented_words(chance, 50)) + " too short" for _ in range(50)]
     flagged = decontamination.flag_contaminated(corpus(spark, texts + padding), benchmark)
     assert column(flagged, "contaminated") == [True, False, False, True] + [False] * 50
+
+
+def test_the_latent_space_is_that_of_every_passage_of_the_corpus(scattered):
+    chance = random.Random(0)
+    words = invented_words(chance, 20)
+    items, texts = ([chance.choices(words, k=12) for _ in range(count)] for count in (30, 2000))
+    benchmark = corpus(scattered, map(" ".join, items), "item_id", answer=[""] * len(items))
+    space = decontamination.fit_space(corpus(scattered, map(" ".join, texts)), benchmark)
+    terms = space.vocabulary.terms(search_words(pa.array(words)).hashes())
+    idf, vectors = space.idf[terms], space.term_vectors[terms]
+
+    def gram_matrix(passages):
+        weighted = np.array([[passage.count(word) for word in words] for passage in passages]) * idf
+        return weighted.T @ (weighted / (weighted**2).sum(axis=1, keepdims=True))
+
+    whole = gram_matrix(items) + gram_matrix(texts) * decontamination.CORPUS_WEIGHT * len(items) / len(texts)
+    expected = np.outer(idf, idf) * np.linalg.inv(whole + np.eye(len(words)))
+    assert vectors @ vectors.T == pytest.approx(expected, abs=1e-4)
