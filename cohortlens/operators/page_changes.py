@@ -15,7 +15,7 @@ from cohortlens.functions.numbers import total
 from cohortlens.functions.urls import is_profile_url
 from cohortlens.operators.cleaning import FETCH_ORDER, profile_name, type_activity
 from cohortlens.operators.joins import fits_broadcast
-from cohortlens.operators.pages import parse_profiles, succeeded
+from cohortlens.operators.pages import parse_profiles, store_parsed, succeeded
 from cohortlens.operators.ranking import number_rows
 from cohortlens.settings import SITE, Site
 from cohortlens.sources.scratch import materialize
@@ -73,7 +73,7 @@ def compare_profile_versions(fetches: DataFrame, site: Site = SITE) -> PageChang
         versions = versions.join(F.broadcast(wanted), "fetch_id", "left_semi")
     cells = parse_profiles(versions).select(F.col("fetch_id").alias("page"), "profile.*")
     name, score = profile_name(F.lit(None)).alias("name"), counter(F.col("score_raw")).alias("score")
-    pages = materialize(cells.select("page", name, score, "history"), "page-versions")
+    pages = store_parsed(cells.select("page", name, score, "history"), "page-versions")
     compared = sides.join(pages, "page").withColumn("is_later", F.col("page") == F.col("fetch_id"))
     return PageChanges(_profile_changes(compared), materialize(_solve_changes(compared), "solve-changes"))
 
