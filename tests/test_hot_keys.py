@@ -60,6 +60,17 @@ def test_lookup_respects_a_session_without_broadcasts(facts, dimension):
     assert "_salt" in physical_plan(joins.lookup(facts, dimension, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_dimension_is_held_in_bounded_shares_however_small_spark_takes_it_for(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "HASHED_BYTES", 1000)
+    facts, dimension = spark.range(5000), spark.range(0, 4000, 2)
+    found = joins.lookup(facts, dimension, ["id"], how)
+    assert "ShuffledHashJoin" in physical_plan(found) and "SortMergeJoin" not in physical_plan(found)
+    assert found.rdd.getNumPartitions() >= joins.measured_bytes(dimension) / 1000
+    assert rows(found) == rows(facts.join(dimension, "id", how))
+
+
 def test_scatter_join_equals_a_plain_join(facts, dimension):
     assert rows(joins.scatter_join(facts, dimension, ["key"], "fact")) == rows(facts.join(dimension, "key"))
 
