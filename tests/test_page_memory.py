@@ -95,3 +95,8 @@ def frugal(spark, monkeypatch):
 def test_a_renewal_parses_in_small_batches(frugal, heavy_dir):
     renewed = reports.snapshot_country_refresh(frugal, heavy_dir)
     assert rows(renewed, "outcome", "member_rows") == [("rebuilt", ACCOUNTS)]
+
+
+def test_an_overview_parses_in_small_batches(frugal, heavy_dir):
+    overview = reports.report_overview(frugal, heavy_dir)
+    assert rows(overview.where("series = 'signups_per_year'"), "year", "value") == [(2025, ACCOUNTS)]
