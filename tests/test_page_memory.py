@@ -100,3 +100,7 @@ def test_a_renewal_parses_in_small_batches(frugal, heavy_dir):
 def test_an_overview_parses_in_small_batches(frugal, heavy_dir):
     overview = reports.report_overview(frugal, heavy_dir)
     assert rows(overview.where("series = 'signups_per_year'"), "year", "value") == [(2025, ACCOUNTS)]
+
+
+def test_a_country_report_parses_in_small_batches(frugal, heavy_dir):
+    assert rows(reports.country_report(frugal, heavy_dir).where("year = 2025"), "signups_per_year") == [(ACCOUNTS,)]
