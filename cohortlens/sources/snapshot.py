@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.schemas import SNAPSHOT_TABLES
-from cohortlens.session import run_together
+from cohortlens.session import PARTITIONED_WRITING, default_settings, run_together
 from cohortlens.sources import files
 from cohortlens.sources.tables import empty_table
 from cohortlens.sources.versions import current_folder, new_version
@@ -37,7 +37,8 @@ def write_snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
         return _read(spark, folder, name)
 
     names = [name for name in tables if name in SNAPSHOT_TABLES]
-    return dict(zip(names, run_together(spark, [partial(write, name) for name in names])))
+    with default_settings(spark, PARTITIONED_WRITING):
+        return dict(zip(names, run_together(spark, [partial(write, name) for name in names])))
 
 
 def load_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
