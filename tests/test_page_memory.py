@@ -104,3 +104,8 @@ def test_an_overview_parses_in_small_batches(frugal, heavy_dir):
 
 def test_a_country_report_parses_in_small_batches(frugal, heavy_dir):
     assert rows(reports.country_report(frugal, heavy_dir).where("year = 2025"), "signups_per_year") == [(ACCOUNTS,)]
+
+
+def test_renewed_charts_parse_in_small_batches(frugal, heavy_dir):
+    charts = reports.renewed_charts(frugal, heavy_dir)
+    assert rows(charts.where("chart = 'signups_per_year' AND year = 2025"), "value") == [(ACCOUNTS,)]
