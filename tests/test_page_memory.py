@@ -109,3 +109,7 @@ def test_a_country_report_parses_in_small_batches(frugal, heavy_dir):
 def test_renewed_charts_parse_in_small_batches(frugal, heavy_dir):
     charts = reports.renewed_charts(frugal, heavy_dir)
     assert rows(charts.where("chart = 'signups_per_year' AND year = 2025"), "value") == [(ACCOUNTS,)]
+
+
+def test_a_summary_parses_in_small_batches(frugal, heavy_dir):
+    assert rows(reports.report_summary(frugal, heavy_dir), "country_id", "member_rows") == [(1, ACCOUNTS)]
