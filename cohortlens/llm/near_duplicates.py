@@ -6,6 +6,7 @@
    within the radius have a chunk with no more than the allowed errors, so with every choice of that many symbols left
    out of every chunk, they share a key (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
    Hashing", 2012). Signatures that share a key and lie within the radius are connected into clusters.
+   A crowd of near copies is first linked to a few leaders, and keys that only it holds need no more work.
 3. Within each cluster, links are decided on the full sets of shingles.
 4. Pages that share a template form a large cluster with few links. Before they are compared, an exact filter on their
    rarest shingles divides it (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.names import exact_column, spare_name
 from cohortlens.llm.columns import with_fields
 from cohortlens.llm.tiles import Comparison, connect_within_groups
-from cohortlens.llm.words import HASH_STEP, offsets_of, per_text, ranges, split_words, struct_of
+from cohortlens.llm.words import HASH_STEP, as_bytes, offsets_of, per_text, ranges, split_words, struct_of
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.joins import lookup
 from cohortlens.sources.scratch import materialize
@@ -136,7 +137,11 @@ def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTIN
     Many signatures that share a key without being close are not compared pair by pair, but all taken as one cluster.
     """
     signatures = signed.select("member", "signature")
-    members = _distinct_groups(_chunk_keys(signatures, settings), F.count("*") > 1, "member")
+    keys = _chunk_keys(signatures, settings)
+    groups = _distinct_groups(keys, F.count("*") > 1, "member")
+    large = groups.where(F.col("size") > settings.tile_seats)
+    crowds = None if large.isEmpty() else _gather_crowds(signatures, large, settings)
+    members = _members_of(keys, groups) if crowds is None else _unsettled(groups, signatures, crowds, settings)
     by_signature = Comparison(signatures, F.col("signature"), partial(_within_radius, settings))
 
     def link_all(loose: DataFrame) -> DataFrame:
@@ -144,15 +149,68 @@ def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTIN
         return lookup(loose, materialize(lowest, "loose-groups"), ["group"], "inner").select("label", "lowest")
 
     weighted = members.withColumns({"label": F.col("member"), "weight": F.lit(1)})
-    return connect_within_groups(weighted, by_signature, settings.tile_seats, link_all)
+    clusters = connect_within_groups(weighted, by_signature, settings.tile_seats, link_all)
+    return clusters if crowds is None else connected_components(clusters.union(crowds)).toDF(*clusters.columns)
+
+
+def _gather_crowds(signatures: DataFrame, large: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each ``member`` found within the radius of the leader of a ``large`` group, and the ``crowd`` that they form.
+
+    Most members meet a leader in its largest group. Only the others are looked up by all of their keys.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_close(one: pa.Array, other: pa.Array) -> pa.Array:
+        left, right = (as_bytes(side)[0].view(SYMBOL).reshape(-1, settings.symbols) for side in (one, other))
+        return pa.array((left != right).sum(axis=1) <= settings.radius)
+
+    def followers(among: DataFrame, groups: DataFrame) -> DataFrame:
+        met = lookup(_chunk_keys(among, settings), groups.select("group", "leader"), ["group"], "inner")
+        met = materialize(met.groupBy("member").agg(F.collect_set("leader").alias("leaders")), "leaders-met")
+        pairs = lookup(signatures, met, ["member"], "inner").withColumn("leader", F.explode("leaders"))
+        close = lookup(pairs, leaders, ["leader"], "inner").where(is_close("signature", "leading"))
+        return materialize(close.select("member", "leader"), "followers")
+
+    largest = large.groupBy("leader").agg(F.max(F.struct("size", "group"))["group"].alias("group"))
+    leaders = lookup(signatures.toDF("leader", "leading"), largest.select("leader"), ["leader"], "left_semi")
+    leaders = materialize(leaders, "leaders")
+    first = followers(signatures, largest)
+    others = lookup(signatures, first.select("member").distinct(), ["member"], "left_anti")
+    return connected_components(first.union(followers(others, large))).toDF("member", "crowd")
+
+
+def _unsettled(
+    groups: DataFrame, signatures: DataFrame, crowds: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The members of those ``groups`` that do not lie within one of the ``crowds``. No other can add a link.
+
+    Large groups in which the same crowd has the majority become one, so that its members are listed once.
+    """
+    keys = _chunk_keys(lookup(signatures, crowds, ["member"]), settings, "crowd")
+    size, most, majority = F.col("size"), F.col("most"), F.col("majority")
+    held = keys.where(F.col("crowd").isNotNull()).groupBy("group", "crowd").count().where(F.col("count") > 1)
+    largest = held.groupBy("group").agg(F.max(F.struct("count", "crowd")).alias("most"))
+    mixed = groups.join(largest, "group", "left").where(~size.eqNullSafe(most["count"]))
+    leading = F.when((size > settings.tile_seats) & (2 * most["count"] > size), most["crowd"])
+    mixed = materialize(mixed.select("group", leading.alias("majority")), "mixed-groups")
+    others = lookup(keys, mixed, ["group"], "inner").where(majority.isNull() | ~majority.eqNullSafe(F.col("crowd")))
+    cores = lookup(crowds, mixed.select(majority.alias("crowd")).distinct(), ["crowd"], "left_semi")
+    members = others.select(F.coalesce(majority, "group").alias("group"), "member")
+    return materialize(members.union(cores.select("crowd", "member")).distinct(), "members")
 
 
 def _distinct_groups(members: DataFrame, useful: Column, *identity: str) -> DataFrame:
-    """The members of ``useful`` groups. Near copies share dozens, and of groups with the same members one is enough."""
-    groups = members.groupBy("group").agg(F.count("*"), F.bit_xor(F.xxhash64(*identity)), useful)
-    groups = groups.toDF("group", "size", "who", "useful").where("useful")
-    distinct = groups.groupBy("size", "who").agg(F.min("group").alias("group")).select("group")
-    return materialize(lookup(members, materialize(distinct, "groups"), ["group"], "inner"), "members")
+    """The ``useful`` groups, each with its ``size`` and its lowest member as ``leader``.
+
+    Near copies share dozens, and of groups with the same members one is enough.
+    """
+    groups = members.groupBy("group").agg(F.count("*"), F.bit_xor(F.xxhash64(*identity)), F.min("member"), useful)
+    groups = groups.toDF("group", "size", "who", "leader", "useful").where("useful")
+    return materialize(groups.groupBy("size", "who", "leader").agg(F.min("group").alias("group")).drop("who"), "groups")
+
+
+def _members_of(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return materialize(lookup(members, groups.select("group"), ["group"], "inner"), "members")
 
 
 def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -175,17 +233,18 @@ def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSe
     roles = {"guest": 100 * from_here >= percent * size, "host": (100 + percent) * from_here >= 2 * percent * size}
     prefixes = shared.withColumns(roles).where("guest").select("group", *chosen.columns, "host")
     useful = F.bool_or("host") & (F.min("label") < F.max("label"))
-    return _distinct_groups(materialize(prefixes, "prefixes"), useful, "member", "host")
+    prefixes = materialize(prefixes, "prefixes")
+    return _members_of(prefixes, _distinct_groups(prefixes, useful, "member", "host"))
 
 
-def _chunk_keys(signatures: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _chunk_keys(signatures: DataFrame, settings: NearDuplicateSettings, *kept: str) -> DataFrame:
     """One ``group`` key for each chunk and each choice of the symbols in it that may be wrong."""
     size, width = settings.chunk_symbols, SYMBOL.itemsize
     symbols = [F.substring("signature", (F.col("chunk") * size + place) * width + 1, width) for place in range(size)]
     choices = enumerate(combinations(symbols, size - settings.chunk_errors))
     keys = F.array(*(F.xxhash64("chunk", F.lit(choice), *trusted) for choice, trusted in choices))
     chunks = signatures.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(settings.chunks - 1))))
-    return chunks.select(F.explode(keys).alias("group"), "member")
+    return chunks.select(F.explode(keys).alias("group"), "member", *kept)
 
 
 def _shingle_sets(settings: NearDuplicateSettings, texts: pa.Array) -> list[np.ndarray]:

@@ -118,3 +118,13 @@ def test_a_huge_group_of_copies_takes_linear_work_in_bounded_tiles(spark):
     components = connect_within_groups(weighted, comparison, seats)
     assert rows(components.groupBy("component").count()) == [(0, size)]
     assert compared.value < 3 * seats * size
+
+
+def test_a_crowd_of_near_copies_is_not_joined_once_for_each_of_its_keys(spark, monkeypatch):
+    chance, join, joined, size = np.random.default_rng(0), near_duplicates.lookup, [], 1000
+    original, edits = (chance.integers(2**16, size=(count, SETTINGS.symbols)).astype("<u2") for count in (1, size))
+    copies = [copy.tobytes() for copy in np.where(chance.random(edits.shape) < 0.05, edits, original)]
+    monkeypatch.setattr(near_duplicates, "lookup", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    clusters = near_duplicates.hamming_clusters(corpus(spark, [""] * size, "member", signature=copies))
+    assert rows(clusters) == [(member, 0) for member in range(size)]
+    assert sum(table.count() for table in joined if "group" in table.columns) < 40 * size
