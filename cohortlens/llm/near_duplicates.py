@@ -12,6 +12,7 @@
    rarest shingles divides it (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.names import exact_column, spare_name
 from cohortlens.llm.columns import with_fields
-from cohortlens.llm.tiles import Comparison, connect_within_groups
+from cohortlens.llm.tiles import Comparison, connect_within_groups, tasks_for
 from cohortlens.llm.words import HASH_STEP, as_bytes, offsets_of, per_text, ranges, split_words, struct_of
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.joins import lookup
@@ -36,6 +37,9 @@ SYMBOL = np.dtype("<u2")
 # In a tile of full sets, a document takes one seat for every so many shingles.
 SHINGLES_PER_SEAT = 1000
 
+# A task counts about this many keys. Nearly all are distinct, so with many more its hash table would spill.
+KEYS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -58,6 +62,11 @@ class NearDuplicateSettings:
         """The length of a signature."""
         return self.chunks * self.chunk_symbols
 
+    @property
+    def keys(self) -> int:
+        """The number of keys of a signature."""
+        return self.chunks * math.comb(self.chunk_symbols, self.chunk_errors)
+
     @property
     def radius(self) -> int:
         """The greatest distance at which two signatures are sure to share a key."""
@@ -83,20 +92,24 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = SETT
     texts = texts.withColumn("member", F.xxhash64("doc_id", "text"))
     signed = materialize(sign(texts, settings).drop("text"), "signatures")
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    tasks = tasks_for(signed)
     repeated = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    repeated = materialize(repeated.where(F.col("copies") > 1).drop("copies"), "repeated-sets")
+    repeated = materialize(repeated.where(F.col("copies") > 1).drop("copies").coalesce(tasks), "repeated-sets")
     copies = lookup(linkable, repeated, ["fingerprint"], "inner")
     firsts = copies.where(F.col("doc_id") == F.col("original")).drop("original").dropDuplicates(["fingerprint"])
-    originals = lookup(linkable, repeated, ["fingerprint"], "left_anti").unionByName(materialize(firsts, "originals"))
+    originals = lookup(linkable, repeated, ["fingerprint"], "left_anti").unionByName(firsts.coalesce(tasks))
+    # Most of the following steps read these, and more of them do where there are crowds.
+    originals = materialize(originals.drop("fingerprint"), "originals")
 
-    clusters = hamming_clusters(originals, settings).toDF("member", "group").join(originals, "member")
+    clustered = hamming_clusters(originals, settings).toDF("member", "group")
+    clusters = lookup(originals.drop("signature"), clustered, ["member"], "inner")
     seats = F.ceil(F.col("n_shingles") / SHINGLES_PER_SEAT).alias("weight")
     members = materialize(clusters.select("group", "member", F.col("doc_id").alias("label"), seats), "clusters")
     full_sets = per_text(partial(_packed_sets, settings), "binary")
     on_full_sets = Comparison(texts, full_sets, partial(_similar_sets, settings))
 
     def link_by_rare_shingles(loose: DataFrame) -> DataFrame:
-        return connect_within_groups(_prefix_groups(texts, loose, settings), on_full_sets, settings.tile_seats)
+        return connect_within_groups(_prefix_groups(texts, loose, settings, tasks), on_full_sets, settings.tile_seats)
 
     confirmed = connect_within_groups(members, on_full_sets, settings.tile_seats, link_by_rare_shingles)
 
@@ -137,15 +150,16 @@ def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTIN
     Many signatures that share a key without being close are not compared pair by pair, but all taken as one cluster.
     """
     signatures = signed.select("member", "signature")
-    keys = _chunk_keys(signatures, settings)
-    groups = _distinct_groups(keys, F.count("*") > 1, "member")
+    keys, tasks = _chunk_keys(signatures, settings), tasks_for(signatures)
+    dealt = signatures.repartition(max(math.ceil(signatures.count() * settings.keys / KEYS_PER_TASK), tasks), "member")
+    groups = _distinct_groups(_chunk_keys(dealt, settings), F.count("*") > 1, tasks, "member")
     large = groups.where(F.col("size") > settings.tile_seats)
-    crowds = None if large.isEmpty() else _gather_crowds(signatures, large, settings)
-    members = _members_of(keys, groups) if crowds is None else _unsettled(groups, signatures, crowds, settings)
+    crowds = None if large.isEmpty() else _gather_crowds(signatures, large, settings, tasks)
+    members = _members_of(keys, groups) if crowds is None else _unsettled(groups, signatures, crowds, settings, tasks)
     by_signature = Comparison(signatures, F.col("signature"), partial(_within_radius, settings))
 
     def link_all(loose: DataFrame) -> DataFrame:
-        lowest = loose.groupBy("group").agg(F.min("label").alias("lowest"))
+        lowest = loose.groupBy("group").agg(F.min("label").alias("lowest")).coalesce(tasks)
         return lookup(loose, materialize(lowest, "loose-groups"), ["group"], "inner").select("label", "lowest")
 
     weighted = members.withColumns({"label": F.col("member"), "weight": F.lit(1)})
@@ -153,7 +167,7 @@ def hamming_clusters(signed: DataFrame, settings: NearDuplicateSettings = SETTIN
     return clusters if crowds is None else connected_components(clusters.union(crowds)).toDF(*clusters.columns)
 
 
-def _gather_crowds(signatures: DataFrame, large: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _gather_crowds(signatures: DataFrame, large: DataFrame, settings: NearDuplicateSettings, tasks: int) -> DataFrame:
     """Each ``member`` found within the radius of the leader of a ``large`` group, and the ``crowd`` that they form.
 
     Most members meet a leader in its largest group. Only the others are looked up by all of their keys.
@@ -166,66 +180,71 @@ def _gather_crowds(signatures: DataFrame, large: DataFrame, settings: NearDuplic
 
     def followers(among: DataFrame, groups: DataFrame) -> DataFrame:
         met = lookup(_chunk_keys(among, settings), groups.select("group", "leader"), ["group"], "inner")
-        met = materialize(met.groupBy("member").agg(F.collect_set("leader").alias("leaders")), "leaders-met")
+        met = met.groupBy("member").agg(F.collect_set("leader").alias("leaders"))
+        met = materialize(met.coalesce(tasks), "leaders-met")
         pairs = lookup(signatures, met, ["member"], "inner").withColumn("leader", F.explode("leaders"))
         close = lookup(pairs, leaders, ["leader"], "inner").where(is_close("signature", "leading"))
-        return materialize(close.select("member", "leader"), "followers")
+        return close.select("member", "leader")
 
     largest = large.groupBy("leader").agg(F.max(F.struct("size", "group"))["group"].alias("group"))
+    largest = materialize(largest.coalesce(tasks), "largest-groups")
     leaders = lookup(signatures.toDF("leader", "leading"), largest.select("leader"), ["leader"], "left_semi")
     leaders = materialize(leaders, "leaders")
-    first = followers(signatures, largest)
-    others = lookup(signatures, first.select("member").distinct(), ["member"], "left_anti")
+    first = connected_components(followers(signatures, largest)).toDF("member", "leader")
+    others = lookup(signatures, first.select("member"), ["member"], "left_anti")
     return connected_components(first.union(followers(others, large))).toDF("member", "crowd")
 
 
 def _unsettled(
-    groups: DataFrame, signatures: DataFrame, crowds: DataFrame, settings: NearDuplicateSettings
+    groups: DataFrame, signatures: DataFrame, crowds: DataFrame, settings: NearDuplicateSettings, tasks: int
 ) -> DataFrame:
     """The members of those ``groups`` that do not lie within one of the ``crowds``. No other can add a link.
 
     Large groups in which the same crowd has the majority become one, so that its members are listed once.
     """
     keys = _chunk_keys(lookup(signatures, crowds, ["member"]), settings, "crowd")
-    size, most, majority = F.col("size"), F.col("most"), F.col("majority")
-    held = keys.where(F.col("crowd").isNotNull()).groupBy("group", "crowd").count().where(F.col("count") > 1)
-    largest = held.groupBy("group").agg(F.max(F.struct("count", "crowd")).alias("most"))
-    mixed = groups.join(largest, "group", "left").where(~size.eqNullSafe(most["count"]))
-    leading = F.when((size > settings.tile_seats) & (2 * most["count"] > size), most["crowd"])
+    size, count, majority = F.col("size"), F.col("count"), F.col("majority")
+    held = keys.where(F.col("crowd").isNotNull()).groupBy("group", "crowd").count().where(count > 1)
+    led = lookup(held, groups.select("group", "size"), ["group"], "inner").where(2 * count > size)
+    led = materialize(led.drop("size").coalesce(tasks), "led-groups")
+    mixed = lookup(groups, led, ["group"]).where(~size.eqNullSafe(count))
+    leading = F.when(size > settings.tile_seats, F.col("crowd"))
     mixed = materialize(mixed.select("group", leading.alias("majority")), "mixed-groups")
     others = lookup(keys, mixed, ["group"], "inner").where(majority.isNull() | ~majority.eqNullSafe(F.col("crowd")))
-    cores = lookup(crowds, mixed.select(majority.alias("crowd")).distinct(), ["crowd"], "left_semi")
+    cores = lookup(crowds, mixed.select(majority.alias("crowd")).dropna(), ["crowd"], "left_semi")
     members = others.select(F.coalesce(majority, "group").alias("group"), "member")
-    return materialize(members.union(cores.select("crowd", "member")).distinct(), "members")
+    return materialize(members.union(cores.select("crowd", "member")).distinct().coalesce(tasks), "members")
 
 
-def _distinct_groups(members: DataFrame, useful: Column, *identity: str) -> DataFrame:
+def _distinct_groups(members: DataFrame, useful: Column, tasks: int, *identity: str) -> DataFrame:
     """The ``useful`` groups, each with its ``size`` and its lowest member as ``leader``.
 
     Near copies share dozens, and of groups with the same members one is enough.
     """
     groups = members.groupBy("group").agg(F.count("*"), F.bit_xor(F.xxhash64(*identity)), F.min("member"), useful)
     groups = groups.toDF("group", "size", "who", "leader", "useful").where("useful")
-    return materialize(groups.groupBy("size", "who", "leader").agg(F.min("group").alias("group")).drop("who"), "groups")
+    groups = groups.groupBy("size", "who", "leader").agg(F.min("group").alias("group")).drop("who")
+    return materialize(groups.coalesce(tasks), "groups")
 
 
 def _members_of(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(lookup(members, groups.select("group"), ["group"], "inner"), "members")
 
 
-def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSettings, tasks: int) -> DataFrame:
     """The ``loose`` members by their rarest shingles, such that any two linked ones meet in a group with one as host.
 
     With all shingles in one order, the first that two linked sets share comes after no more shingles than either may
     lack of the other. The smaller set, the host, may lack fewer.
     """
     chosen = loose.groupBy("member").agg(*(F.max(name).alias(name) for name in ("label", "weight")))
-    loaded = lookup(texts, materialize(chosen, "loose-members"), ["member"], "inner")
+    loaded = lookup(texts, materialize(chosen.coalesce(tasks), "loose-members"), ["member"], "inner")
     listed = per_text(partial(_listed_sets, settings), "array<long>").alias("shingles")
     sets = materialize(loaded.select(*chosen.columns, listed).dropDuplicates(["member"]), "loose-sets")
     held = sets.select(*chosen.columns, F.size("shingles").alias("size"), F.explode("shingles").alias("group"))
+    shingle_tasks = tasks_for(held)
     holders = held.groupBy("group").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared = lookup(held, materialize(holders, "shared-shingles"), ["group"], "inner")
+    shared = lookup(held, materialize(holders.coalesce(shingle_tasks), "shared-shingles"), ["group"], "inner")
     # Shingles that no other set has come first in the order, so counting from the other end does without them.
     commonest_first = Window.partitionBy("member").orderBy(F.desc("holders"), "group")
     from_here, size = (count.cast("long") for count in (F.row_number().over(commonest_first), F.col("size")))
@@ -233,8 +252,8 @@ def _prefix_groups(texts: DataFrame, loose: DataFrame, settings: NearDuplicateSe
     roles = {"guest": 100 * from_here >= percent * size, "host": (100 + percent) * from_here >= 2 * percent * size}
     prefixes = shared.withColumns(roles).where("guest").select("group", *chosen.columns, "host")
     useful = F.bool_or("host") & (F.min("label") < F.max("label"))
-    prefixes = materialize(prefixes, "prefixes")
-    return _members_of(prefixes, _distinct_groups(prefixes, useful, "member", "host"))
+    prefixes = materialize(prefixes.coalesce(shingle_tasks), "prefixes")
+    return _members_of(prefixes, _distinct_groups(prefixes, useful, shingle_tasks, "member", "host"))
 
 
 def _chunk_keys(signatures: DataFrame, settings: NearDuplicateSettings, *kept: str) -> DataFrame:

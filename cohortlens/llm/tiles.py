@@ -7,6 +7,7 @@ group's largest component are compared with all others of that group, in tiles t
 that matters is lost. That is linear too while they are few. A group with many of them can be left to the caller.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -24,6 +25,9 @@ from cohortlens.sources.scratch import materialize
 # Up to this many tiles' worth of outsiders, comparing them with their whole group is the cheapest exact way.
 FEW_OUTSIDER_BLOCKS = 4
 
+# A task that only keeps the books on members, and compares none, takes about this many of them.
+ROWS_PER_TASK = 50_000
+
 # The kinds of members in a large group, by whether they are in its core and whether they are a host.
 _KINDS = list(product((False, True), repeat=2))
 
@@ -40,6 +44,15 @@ class Comparison:
     similar: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The most tasks that are worth starting to store a table derived from ``rows``, and at least one per core.
+
+    There are dozens of such tables, most of them small. Unless Spark merges partitions itself, a task and a file for
+    each of the session's shuffle partitions cost far more than the comparisons.
+    """
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def connect_within_groups(
     members: DataFrame,
     comparison: Comparison,
@@ -57,18 +70,20 @@ def connect_within_groups(
     blocks = F.ceil(F.sum("weight") / tile_weight).alias("blocks")
     # Groups with largely the same members tend to have the same lowest hash. Taken as one, they share their tiles.
     crowd = F.min(F.xxhash64("member")).alias("crowd")
-    large = materialize(members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1), "large-groups")
+    tasks = tasks_for(members)
+    large = members.groupBy("group").agg(blocks, crowd).where(F.col("blocks") > 1)
+    large = materialize(large.coalesce(tasks), "large-groups")
     sized = materialize(lookup(members, large, ["group"]), "sized-members")
     deals = F.array(*(F.xxhash64("group", F.lit(deal), _block(F.col("blocks"), deal)) for deal in (1, 2)))
     in_large = F.when(F.col("blocks").isNotNull(), F.struct("blocks", "group", deals.alias("tiles")))
     of_largest = F.flatten(F.slice(F.sort_array(F.collect_list(in_large), asc=False), 1, 2)["tiles"])
     tiles = F.concat(F.collect_set(F.when(F.col("blocks").isNull(), F.col("group"))), of_largest)
-    components = connected_components(_links(sized, tiles, comparison))
-    if not large.isEmpty():
-        labelled = _crowds(sized.where(F.col("blocks").isNotNull()), components)
-        layouts = materialize(_layouts(labelled, tile_weight), "layouts")
+    components = connected_components(_links(sized, tiles, comparison, tasks))
+    labelled = None if large.isEmpty() else _split_crowds(sized.where(F.col("blocks").isNotNull()), components, tasks)
+    if labelled is not None:
+        layouts = materialize(_layouts(labelled, tile_weight).coalesce(tasks), "layouts")
         loose = F.lit(link_loose_groups is not None) & (F.col("outsiders") > FEW_OUTSIDER_BLOCKS * tile_weight)
-        links = _remaining_links(lookup(labelled, layouts.where(~loose), ["group"], "inner"), comparison)
+        links = _remaining_links(lookup(labelled, layouts.where(~loose), ["group"], "inner"), comparison, tasks)
         if not layouts.where(loose).isEmpty():
             links = links.union(link_loose_groups(lookup(labelled, layouts.where(loose), ["group"], "left_semi")))
         components = connected_components(components.union(links))
@@ -79,18 +94,25 @@ def _block(blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "member", F.lit(deal)), blocks)
 
 
-def _crowds(in_large_groups: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of each ``crowd``, labelled by their components. Crowds with the same majority become one."""
+def _split_crowds(in_large_groups: DataFrame, components: DataFrame, tasks: int) -> DataFrame | None:
+    """The members of each ``crowd`` that has several components, labelled by them; None if there is no such crowd.
+
+    Crowds with the same majority become one.
+    """
 
     def regrouped(members: DataFrame, group: Column) -> DataFrame:
         once = members.groupBy(group.alias("group"), "member", "label")
-        return once.agg(*(F.max(name).alias(name) for name in ("weight", "host")))
+        return once.agg(*(F.max(name).alias(name) for name in ("weight", "host"))).coalesce(tasks)
 
     labelled = lookup(regrouped(in_large_groups, F.col("crowd")), components.toDF("label", "lowest"), ["label"])
     labelled = materialize(labelled.withColumn("label", F.coalesce("lowest", "label")), "crowds")
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     majority = F.when(2 * F.max("weight") > F.sum("weight"), F.max_by(F.xxhash64("label"), "weight"))
-    led = lookup(labelled, weights.groupBy("group").agg(majority.alias("majority")), ["group"], "inner")
+    split = weights.groupBy("group").agg(majority.alias("majority"), F.count("*").alias("labels"))
+    split = materialize(split.where(F.col("labels") > 1).drop("labels").coalesce(tasks), "split-crowds")
+    if split.isEmpty():
+        return None
+    led = lookup(labelled, split, ["group"], "inner")
     return materialize(regrouped(led, F.coalesce("majority", "group")), "labelled")
 
 
@@ -106,7 +128,7 @@ def _layouts(labelled: DataFrame, tile_weight: int) -> DataFrame:
     return layouts.toDF("group", "core", "outsiders", "blocks").where(F.col("outsiders") > 0)
 
 
-def _remaining_links(unsettled: DataFrame, comparison: Comparison) -> DataFrame:
+def _remaining_links(unsettled: DataFrame, comparison: Comparison, tasks: int) -> DataFrame:
     """Compare every two blocks of a group, unless both are of its core or neither has hosts."""
     in_core, host, blocks = F.col("label") == F.col("core"), F.col("host"), F.col("blocks")
     own_kind = 2 * in_core.cast("int") + host.cast("int")
@@ -120,10 +142,10 @@ def _remaining_links(unsettled: DataFrame, comparison: Comparison) -> DataFrame:
     # A tile compares all its members, so a block meets itself wherever it meets another.
     others = F.array_remove(F.concat(*(partners(kind, *traits) for kind, traits in enumerate(_KINDS))), own)
     tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
-    return _links(unsettled, F.flatten(F.collect_set(tiles)), comparison)
+    return _links(unsettled, F.flatten(F.collect_set(tiles)), comparison, tasks)
 
 
-def _links(members: DataFrame, tiles: Column, comparison: Comparison) -> DataFrame:
+def _links(members: DataFrame, tiles: Column, comparison: Comparison, tasks: int) -> DataFrame:
     """The pairs of ``label`` values that each tile connects, where the aggregate ``tiles`` lists a member's."""
     similar = comparison.similar
 
@@ -138,7 +160,7 @@ def _links(members: DataFrame, tiles: Column, comparison: Comparison) -> DataFra
                 roots[start:end] = ids[start + lowest_connected(*pairs, end - start)]
             yield pa.record_batch({"label": ids[ids != roots], "root": roots[ids != roots]})
 
-    seats = members.groupBy("member", "label").agg(tiles.alias("tiles"))
+    seats = members.groupBy("member", "label").agg(tiles.alias("tiles")).coalesce(tasks)
     loaded = lookup(comparison.source, materialize(seats, "seats"), ["member"], "inner")
     seated = loaded.select(F.struct("label", comparison.payload.alias("payload")).alias("entry"), "tiles")
     tiled = seated.select(F.explode("tiles").alias("tile"), "entry").groupBy("tile")

@@ -27,11 +27,18 @@ def connected_components(edges: DataFrame, edges_per_pass: int = EDGES_PER_PASS)
     takes O(log² n) iterations even for a long chain (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014). Each task also flattens the edges it holds, which saves most of those iterations.
     """
-    links = materialize(edges.toDF("node", "parent").distinct(), "edges")
-    passes = max(1, math.ceil(links.count() / edges_per_pass))
-    links = _flatten(links.coalesce(passes), edges_per_pass)
-    while passes > 1 and not _is_forest_of_stars(links):
-        links = _flatten(_small_star(_flatten(_large_star(links), edges_per_pass)), edges_per_pass)
+
+    def flattened(links: DataFrame) -> DataFrame:
+        return materialize(_flatten(links, edges_per_pass).distinct(), "components")
+
+    links = materialize(edges.toDF("node", "parent"), "edges")
+    passes = math.ceil(links.count() / edges_per_pass)
+    if passes <= 1:
+        # A single pass lists every node once and leaves only stars, so nothing has to be shuffled.
+        return materialize(_flatten(links.coalesce(1), edges_per_pass), "components").toDF("node", "component")
+    links = flattened(links.coalesce(passes))
+    while not _is_forest_of_stars(links):
+        links = flattened(_small_star(flattened(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -124,7 +131,7 @@ def _flatten(links: DataFrame, edges_per_pass: int) -> DataFrame:
         if edges:
             yield _stars(pa.Table.from_batches(run))
 
-    return materialize(links.mapInArrow(flatten_runs, links.schema).distinct(), "components")
+    return links.mapInArrow(flatten_runs, links.schema)
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import definitions, near_duplicates, queries
+from cohortlens.llm import definitions, near_duplicates, queries, tiles
 from cohortlens.llm.near_duplicates import SETTINGS, NearDuplicateSettings
 from cohortlens.llm.tiles import Comparison, connect_within_groups
 from tests.llm.support import assert_columns_match_sql, column, corpus, invented_words
@@ -128,3 +128,47 @@ def test_a_crowd_of_near_copies_is_not_joined_once_for_each_of_its_keys(spark, m
     clusters = near_duplicates.hamming_clusters(corpus(spark, [""] * size, "member", signature=copies))
     assert rows(clusters) == [(member, 0) for member in range(size)]
     assert sum(table.count() for table in joined if "group" in table.columns) < 40 * size
+
+
+def test_copies_are_set_aside_once_however_many_steps_a_crowd_takes(spark, monkeypatch):
+    chance, join, passed = random.Random(4), near_duplicates.lookup, spark.sparkContext.accumulator(0)
+    base = invented_words(chance, 100)
+    texts = [" ".join([*base, word]) for word in invented_words(chance, 40)]
+    counted = F.udf(lambda _: passed.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(facts, dimension, keys, how="left"):
+        joined = join(facts, dimension, keys, how)
+        return joined.where(counted("member")) if (keys, how) == (["fingerprint"], "left_anti") else joined
+
+    monkeypatch.setattr(near_duplicates, "lookup", counting)
+    found = near_duplicates.find_near_duplicates(corpus(spark, texts + texts[:5]), replace(SETTINGS, tile_seats=10))
+    assert column(found, "component_id") == [0] * 45
+    assert passed.value == 35
+
+
+def test_small_tables_are_not_stored_as_a_file_for_each_shuffle_partition(spark, monkeypatch):
+    session, cores, store, stored = spark.newSession(), spark.sparkContext.defaultParallelism, tiles.materialize, []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    monkeypatch.setattr(tiles, "materialize", lambda *table: stored.append(store(*table)) or stored[-1])
+    members = session.range(400).select(F.lit(7).cast("long").alias("group"), F.col("id").alias("member"))
+    half = F.unhex(F.hex(F.col("member") % 2))
+    by_half = Comparison(members.select("member"), half, lambda halves, _: halves[:, None] == halves)
+    components = connect_within_groups(members.withColumns({"label": F.col("member"), "weight": F.lit(1)}), by_half, 50)
+    assert rows(components.groupBy("component").count()) == [(0, 200), (1, 200)]
+    assert max(len(table.inputFiles()) for table in stored) <= cores
+
+
+def test_a_task_counts_a_bounded_number_of_keys(spark, monkeypatch):
+    chance, count, shares = np.random.default_rng(0), near_duplicates._distinct_groups, []
+    signatures = [row.tobytes() for row in chance.integers(2**16, size=(1000, SETTINGS.symbols)).astype("<u2")]
+
+    def measuring(keys, *rest):
+        shares.extend(share for _, share in keys.groupBy(F.spark_partition_id()).count().collect())
+        return count(keys, *rest)
+
+    monkeypatch.setattr(near_duplicates, "KEYS_PER_TASK", 8000, raising=False)
+    monkeypatch.setattr(near_duplicates, "_distinct_groups", measuring)
+    signed = corpus(spark, [""] * 1000, "member", signature=signatures).coalesce(1)
+    assert near_duplicates.hamming_clusters(signed).isEmpty()
+    assert sum(shares) == 160_000 and max(shares) < 16_000
